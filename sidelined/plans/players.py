@@ -84,7 +84,7 @@ def club_history(gameweeks: DataFrame) -> DataFrame:
     )
     return (
         timeline.rows()
-        .groupBy("player_id", "spell_no", "team")
+        .groupBy("player_id", F.col("spell_no").cast("int").alias("spell_no"), "team")
         .agg(
             F.min("kickoff_time").alias("valid_from"),
             F.when(F.count("next_kickoff") == F.count("*"), F.max("next_kickoff")).alias("valid_to"),
