@@ -119,13 +119,17 @@ class _Page:
                     ends[start] = place
             elif (tag := self.tags[place])[-1] == ">":
                 by_name[name].append(place)
-                if name in VOID_TAGS or tag[-2] == "/" and tag[-3] in f" \"'{name[-1]}":
+                if name in VOID_TAGS or (tag[-2] == "/" and self.closes_itself(place)):
                     ends[place] = place
                 else:
                     stack.append((name, place))
                     open_count[name] += 1
         ends.update((start, len(self.tags)) for _, start in stack)
 
+    def closes_itself(self, element: int) -> bool:
+        """Whether the slash at the end of a tag is its own, and not the end of an unquoted value."""
+        return _ATTRIBUTE.sub("", self.attribute_texts[element]).endswith("/>")
+
     def take(self, what: str | tuple | dict, element: int = -1):
         if what == TEXT:
             return "".join(map(unescape, self.texts[element + 1 : self.ends[element] + 1]))

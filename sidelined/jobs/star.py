@@ -51,7 +51,7 @@ def fct_performance(run: Run, transaction: Transaction) -> None:
     dangling = {"date_id": orphans(facts, "date_id", calendar, "date_actual")}
     for dimension in filter(transaction.has, DIMENSIONS):
         key = PRIMARY_KEYS[dimension]
-        dangling[key] = orphans(facts, key, transaction.read(dimension), key)
+        dangling[key] = orphans(facts, key, transaction.read(dimension), key, required=True)
     require_none(union_labelled(dangling, "column"), f"every key of {FACTS} must be in its dimension")
 
 

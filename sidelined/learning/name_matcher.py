@@ -6,11 +6,12 @@ and keeps the work per pair constant.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidelined.functions.dates import utc_day
 from sidelined.functions.numbers import or_zero
 from sidelined.functions.text import fold_letters
 from sidelined.jobs.run import Run
@@ -22,7 +23,7 @@ MODEL = "model_name_matcher"
 QUALITY = "quality_name_matcher"
 PREDICTIONS = "match_probabilities"
 
-CUTOFF = datetime(2022, 12, 22, tzinfo=UTC)
+CUTOFF = date(2022, 12, 22)
 MATCH_THRESHOLD = 0.5
 
 
@@ -53,16 +54,16 @@ def _features() -> dict[str, Column]:
     }
 
 
-def train(run: Run, cutoff: datetime = CUTOFF) -> None:
-    decided = run.sources["match_reviews"].where(F.col("queued_at") < cutoff).dropna(subset="same_player")
+def train(run: Run, cutoff: date = CUTOFF) -> None:
+    decided = run.sources["match_reviews"].where(utc_day(F.col("queued_at")) < cutoff).dropna(subset="same_player")
     model = fit_classifier(_with_evidence(run, decided).withColumnRenamed("same_player", "label"), list(_features()))
     with run.warehouse.transaction() as transaction:
         model.store(transaction, MODEL)
 
 
-def score(run: Run, cutoff: datetime = CUTOFF) -> DataFrame:
+def score(run: Run, cutoff: date = CUTOFF) -> DataFrame:
     """Publish the probability of every pair queued from ``cutoff`` on, and the agreement with its verdict."""
-    queued = _with_evidence(run, run.sources["match_reviews"].where(F.col("queued_at") >= cutoff))
+    queued = _with_evidence(run, run.sources["match_reviews"].where(utc_day(F.col("queued_at")) >= cutoff))
     with run.warehouse.transaction() as transaction:
         probability = LinearModel.load(transaction, MODEL).probability().alias("probability")
         scored = queued.select("review_id", "site_id", "code", "same_player", probability)

@@ -26,12 +26,8 @@ def train(run: Run, styles: int = STYLE_COUNT) -> None:
     profiles = materialize(playing_profiles(run.sources["gameweeks"]))
     moments = [F.struct(F.avg(name).alias("mean"), _deviation(name).alias("deviation")).alias(name) for name in PROFILE_FEATURES]
     with run.warehouse.transaction() as transaction:
-        scaling = transaction.replace(SCALING, profiles.agg(F.count("*").alias("players"), *moments)).first()
-        centres = []
-        if scaling["players"]:
-            assembler = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features")
-            fitted = KMeans(k=styles, seed=0, maxIter=100, tol=_TOLERANCE).fit(assembler.transform(_standardised(profiles, scaling)))
-            centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
+        scaling = transaction.replace(SCALING, profiles.agg(*moments)).first()
+        centres = _fitted_centres(profiles, scaling, styles)
         numbers = pa.array(range(1, len(centres) + 1), pa.int32())
         table = pa.table({"style": numbers, "centre": pa.array(centres, pa.list_(pa.float64()))})
         transaction.replace(CENTRES, run.spark.createDataFrame(table))
@@ -45,10 +41,20 @@ def score(run: Run) -> DataFrame:
             F.struct(sum((F.col(name) - at) ** 2 for name, at in zip(PROFILE_FEATURES, centre)), F.lit(style).alias("style"))
             for style, centre in transaction.read(CENTRES).collect()
         ]
-        nearest = F.array_min(F.array(*distances))["style"] if distances else F.lit(None).cast("int")
+        nearest = F.array_min(F.array(*distances))["style"]
         return transaction.replace(STYLES, profiles.select("player_id", "minutes", nearest.alias("style")))
 
 
+def _fitted_centres(profiles: DataFrame, scaling: Row, styles: int) -> list[list[float]]:
+    if not any(feature["deviation"] for feature in scaling):
+        # K-means needs two different players; with fewer there is one style.
+        return [[0.0] * len(PROFILE_FEATURES)]
+    assembler = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features")
+    points = assembler.transform(_standardised(profiles, scaling))
+    fitted = KMeans(k=styles, seed=0, maxIter=100, tol=_TOLERANCE).fit(points)
+    return sorted(centre.tolist() for centre in fitted.clusterCenters())
+
+
 def _deviation(name: str) -> Column:
     # Rounding can leave a constant feature a tiny deviation, which scaling would blow up.
     return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)

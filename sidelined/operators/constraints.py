@@ -29,9 +29,15 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
 
 
-def orphans(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The non-null values of ``column`` that the parent lacks, as ``missing_value`` text with a ``row_count``."""
-    values = df.dropna(subset=column).groupBy(column).agg(F.count("*").alias("row_count"))
+def orphans(
+    df: DataFrame, column: str, parent: DataFrame, parent_column: str, required: bool = False
+) -> DataFrame:
+    """The values of ``column`` that the parent lacks, as ``missing_value`` text with a ``row_count``.
+
+    Null points to nothing and passes, unless a value is ``required``.
+    """
+    pointing = df if required else df.dropna(subset=column)
+    values = pointing.groupBy(column).agg(F.count("*").alias("row_count"))
     missing = missing_from(values, parent, {column: parent_column})
     return missing.select(F.col(column).cast("string").alias("missing_value"), "row_count")
 

@@ -16,13 +16,13 @@ from tests.support.tables import moment
 SITE = "https://squads.example"
 LONG = "Lo" + "ñ" * 254
 
-FIRST_NAMES = ["Alba", "Bea", "Dina", "Éva", "Éva", "EVA", "Solo", "", "Ivo", "Ilse", "Noor", "𝒜da"]
+FIRST_NAMES = ["Alba", "Bea", "Dina", "Éva", "E\u0301va", "EVA", "Solo", "", "Ivo", "Ilse", "Noor", "𝒜da"]
 SECOND_NAMES = ["Roe", "Rowe", "van Roe", "Cruz", "Cruz Lima", "Moss", "Alba", "O'Dea", " Roe", None, LONG]
 TEAMS = ["Oak", "Elm", "oak", "Fir Town", "Yew", "", None]
 CLUBS = {"Oak FC": "Oak", "Oak Youth": "Oak", "Elm, SC": "Elm", "Fir": "Fir Town", "NA": "Yew", "Blank": ""}
 INJURIES = [
     *("Knock", " knock ", "KNOCK", "Éar", "", "NA", None, LONG, "#1", '"', "\\"),
-    *('Cut, "deep"', "back\\slash\\", "two\nlines", "two\r\nlines\r", "﻿marked", "\ttabbed "),
+    *('Cut, "deep"', "back\\slash\\", "two\nlines", "two\r\nlines\r", "\ufeffmarked", "\ttabbed "),
 ]
 BAD_DATES = [
     *("-", "NA", None, "", "Feb 30, 2022", "sep 5, 2022", "Sep 5, 2022\n", "05.09.2022", "Sep 5, 22"),
@@ -97,14 +97,14 @@ def _raw_injuries(rng: random.Random) -> list[dict]:
         row = {
             "injury_id": injury_id,
             "site_id": str(number),
-            "player": rng.choice([name] * 6 + [f" {name} \n", f"{name}\x1f", f"{name}x", "NA", None, " "]),
+            "player": rng.choice([name] * 6 + [f"\u00a0{name}\u2003\n", f"{name}\x1f", f"{name}x", "NA", None, " "]),
             "dob": births[number % len(births)],
             "height": "180",
             "nationality": ["Norland", "NA", "Sud, Est", "", "all"][number % 5],
             "int_caps": NUMBERS[number % len(NUMBERS)],
             "int_goals": "NA",
             "current_club": club,
-            "shirt_number": rng.choice(["NA", " \t\r\n", " ", "-", "?", "na"]),
+            "shirt_number": rng.choice(["NA", " \t\r\n", "\u00a0", "-", "?", "na"]),
             "season": rng.choice(["22/23"] * 5 + ["02/03", "21/22", "01/02", "21/23", "23/24", "NA", None]),
             "injury": _hot_choice(rng, INJURIES),
             "date_from": _date_text(rng, start),
@@ -182,14 +182,12 @@ def _league_page(rng: random.Random) -> str:
 
 
 def _squad_page(rng: random.Random) -> str:
-    def link() -> str:
-        player = _hot_choice(rng, range(30))
-        odd_hrefs = ["/two/slashes", "a/b/c/d", "/p1/profil/spieler/1/more", f"/{LONG}/profil/spieler/1"]
-        href = rng.choice(odd_hrefs) if rng.random() < 0.15 else f"/p{player}/profil/spieler/{player}"
-        onward = f'<a href="/p{player}/verletzungen/spieler/{player}#list">x</a>' if rng.random() < 0.1 else ""
-        return f'<span class="c show-for-small"><b><A HREF="{href}">P. {player} </A></span>{onward}'
-
-    return "".join(link() for _ in range(9))
+    players = [_hot_choice(rng, range(30)) for _ in range(12)]
+    hrefs = [f"/p{player}/profil/spieler/{player}" for player in players]
+    hrefs += ["/two/slashes", "a/b/c/d", "/p1/profil/spieler/1/more", f"/{LONG}/profil/spieler/1"]
+    rng.shuffle(hrefs)
+    listed = [f'<span class="c show-for-small"><b><A HREF="{href}">P. {href[-2:]} </A></span>' for href in hrefs]
+    return "".join(listed) + f'<a href="/p{players[0]}/verletzungen/spieler/{players[0]}#list">x</a>'
 
 
 def _injury_page(rng: random.Random, player: int, list_links: int | None) -> str:
@@ -209,7 +207,7 @@ def _injury_page(rng: random.Random, player: int, list_links: int | None) -> str
         cells += [rng.choice(["-", "Oct 2, 2022"]), "9 days", f"<span>{rng.randrange(9)}", "extra"]
         return "<TR>" + "".join(f"<td>{cell}</td>" for cell in cells[: rng.choice([6] * 8 + [0, 5, 7])]) + "</tr>"
 
-    headers = "".join(f"<th> H {n} </th>" for n in range(rng.choice([6] * 6 + [0, 5, 7])))
+    headers = "".join(f"<th>\u00a0H {n} </th>" for n in range(rng.choice([6] * 6 + [0, 5, 7])))
     table = f"<table><tr>{headers}</tr>{''.join(table_row() for _ in range(rng.randrange(5)))}</table>"
     pagination = "" if list_links is None else f'<ul class="a tm-pagination">{"<li><a>n</a>" * list_links}</ul>' * 2
     onward = f'<a href="{SITE}/p{player + 1}/verletzungen/spieler/{player + 1}">next</a>'
