@@ -1,4 +1,4 @@
-"""Constant arrays, and searching them."""
+"""Constant arrays."""
 
 from __future__ import annotations
 
@@ -12,13 +12,3 @@ from pyspark.sql import functions as F
 def constant_array(values: Iterable, element_type: str) -> Column:
     """A literal array handed to Spark in one call, where ``lit`` makes one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many entries of a sorted array of up to ``size`` are at most ``value``, by bisection."""
-    steps = constant_array((2**power for power in reversed(range(size.bit_length()))), "int")
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from contextlib import nullcontext
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,38 +16,81 @@ from sidelined.jobs import injuries, lake, star
 from sidelined.jobs.run import Run
 from sidelined.operators.rows import union_labelled
 from sidelined.sinks.warehouse import Snapshot, Transaction
+from sidelined.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Job:
-    """A step that writes ``table`` from ``sources`` and from the tables of earlier steps."""
+    """A step that writes ``table`` from ``sources`` and from the tables of the jobs that it ``needs``."""
 
     name: str
     build: Callable[[Run, Transaction], None]
     table: str
-    sources: tuple[str, ...] = ()
+    sources: Sequence[str] = ()
+    needs: Sequence[str] = ()
 
 
-TEAM_URLS = Job("load_team_urls", lake.load_team_urls, lake.TEAM_URLS, ("crawl_pages",))
-PLAYER_URLS = Job("load_player_urls", lake.load_player_urls, lake.PLAYER_URLS, ("crawl_pages",))
-RAW_INJURIES = Job("load_raw_injuries", lake.load_raw_injuries, lake.HISTORICAL_INJURIES, ("crawl_pages",))
-CLEAN_CRAWLED = Job("clean_injuries", injuries.clean_crawled_injuries, injuries.CLEANED, ("club_aliases",))
+TEAM_URLS = Job("load_team_urls", lake.load_team_urls, lake.TEAM_URLS, sources=["crawl_pages"])
+PLAYER_URLS = Job(
+    "load_player_urls",
+    lake.load_player_urls,
+    lake.PLAYER_URLS,
+    sources=["crawl_pages"],
+    needs=[TEAM_URLS.name],
+)
+RAW_INJURIES = Job(
+    "load_raw_injuries",
+    lake.load_raw_injuries,
+    lake.HISTORICAL_INJURIES,
+    sources=["crawl_pages"],
+    needs=[PLAYER_URLS.name],
+)
+CLEAN_CRAWLED = Job(
+    "clean_injuries",
+    injuries.clean_crawled_injuries,
+    injuries.CLEANED,
+    sources=["club_aliases"],
+    needs=[RAW_INJURIES.name],
+)
 CLEAN_DELIVERED = Job(
-    "clean_injuries", injuries.clean_delivered_injuries, injuries.CLEANED, ("raw_injuries", "club_aliases")
+    CLEAN_CRAWLED.name,
+    injuries.clean_delivered_injuries,
+    injuries.CLEANED,
+    sources=["raw_injuries", "club_aliases"],
 )
 PLAYER_CODES = Job(
-    "assign_player_codes", injuries.assign_player_codes, injuries.MATCHED, ("gameweeks", "code_overrides")
+    "assign_player_codes",
+    injuries.assign_player_codes,
+    injuries.MATCHED,
+    sources=["gameweeks", "code_overrides"],
+    needs=[CLEAN_CRAWLED.name],
 )
-PLAYER_BIOS = Job("player_bios_risk", injuries.player_bios_risk, injuries.PLAYER_BIOS, ("risk_overrides",))
-CLOSED_INJURIES = Job("closed_injuries", injuries.closed_injuries, injuries.CLOSED)
+PLAYER_BIOS = Job(
+    "player_bios_risk",
+    injuries.player_bios_risk,
+    injuries.PLAYER_BIOS,
+    sources=["risk_overrides"],
+    needs=[PLAYER_CODES.name],
+)
+CLOSED_INJURIES = Job("closed_injuries", injuries.closed_injuries, injuries.CLOSED, needs=[PLAYER_CODES.name])
 DIM_PLAYERS = Job(
-    "dim_players", star.dim_players, star.PLAYERS, ("gameweeks", "player_prices", "point_predictions")
+    "dim_players",
+    star.dim_players,
+    star.PLAYERS,
+    sources=["gameweeks", "player_prices", "point_predictions"],
+    needs=[PLAYER_BIOS.name],
+)
+DIM_TEAMS = Job("dim_teams", star.dim_teams, star.TEAMS, sources=["gameweeks"])
+DIM_FIXTURES = Job("dim_fixtures", star.dim_fixtures, star.FIXTURES, sources=["gameweeks"])
+FACTS = Job(
+    "fct_performance",
+    star.fct_performance,
+    star.FACTS,
+    sources=["gameweeks", "calendar_days"],
+    needs=[DIM_TEAMS.name, DIM_FIXTURES.name],
 )
-DIM_TEAMS = Job("dim_teams", star.dim_teams, star.TEAMS, ("gameweeks",))
-DIM_FIXTURES = Job("dim_fixtures", star.dim_fixtures, star.FIXTURES, ("gameweeks",))
-FACTS = Job("fct_performance", star.fct_performance, star.FACTS, ("gameweeks", "calendar_days"))
 
 LAKE = (TEAM_URLS, PLAYER_URLS, RAW_INJURIES)
 STAR = (DIM_PLAYERS, DIM_TEAMS, DIM_FIXTURES, FACTS)
@@ -56,40 +100,55 @@ NIGHTLY = (*LAKE, CLEAN_CRAWLED, PLAYER_CODES, PLAYER_BIOS, CLOSED_INJURIES, *ST
 
 
 def run_jobs(run: Run, jobs: Sequence[Job], input_version: str | None = None) -> Snapshot:
-    """Run the jobs in order and return the warehouse as they left it.
+    """Run each job once the earlier ones that it needs have finished, and return the warehouse afterwards.
 
-    Each job's tables are published when it ends, except that the star's jobs publish together. A
-    failure ends the run, and leaves that job's tables and all later ones as they were. Each commit
-    also records for its jobs the ``input_version`` that they were built from.
+    A job's tables are published when it ends, except that the star's jobs publish together at the very
+    end. A failure stops the jobs that depend on it, and leaves their tables and the star as they were.
+    Each commit also records the ``input_version`` that its jobs were built from.
     """
-    for _, together in groupby(jobs, key=lambda job: job in STAR or job.name):
-        with run.warehouse.transaction() as transaction:
-            for job in together:
-                log.info("%s: started", job.name)
-                started = time.monotonic()
-                job.build(run, transaction)
-                transaction.marks[job.name] = input_version
-                rows = transaction.read(job.table).count()
-                log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)
+
+    def perform(job: Job, needed: list[Future]) -> None:
+        for earlier in needed:
+            earlier.result()
+        log.info("%s: started", job.name)
+        started = time.monotonic()
+        with nullcontext(whole_star) if job in STAR else run.warehouse.transaction() as transaction:
+            job.build(run, transaction)
+            transaction.marks[job.name] = input_version
+            rows = transaction.read(job.table).count()
+        log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)
+
+    with run.warehouse.transaction() as whole_star:
+        with side_by_side(run.spark) as start:
+            running = {}
+            for job in jobs:
+                running[job.name] = start(perform, job, [running[name] for name in job.needs if name in running])
+        if FACTS in jobs:
+            star.check_foreign_keys(run, whole_star)
     return run.warehouse.snapshot()
 
 
 def refresh(run: Run, jobs: Sequence[Job], *, resume: bool = False, stop_after: str | None = None) -> Snapshot:
-    """Check that the sources fit their schemas, then run the jobs, or those up to the one named.
+    """Check that the sources fit their schemas, then run the jobs, or those listed up to the one named.
 
-    With ``resume``, the leading jobs that have finished on this very input and these parameters are
-    skipped. Once one job has to run, all later ones do.
+    With ``resume``, a job is skipped if it has finished on this very input and these parameters,
+    unless a job that it needs runs again.
     """
     sources = sources_of(jobs)
-    for name in sources:
-        run.sources.discover(name)
+    with side_by_side(run.spark) as start:
+        for name in sources:
+            start(run.sources.discover, name)
     version = _input_version(run, sources)
 
-    pending = list(jobs[: [job.name for job in jobs].index(stop_after) + 1] if stop_after else jobs)
-    finished = run.warehouse.snapshot().marks if resume else {}
-    while pending and finished.get(pending[0].name) == version:
-        log.info("%s: already finished", pending.pop(0).name)
-    return run_jobs(run, pending, version)
+    finished, pending = run.warehouse.snapshot().marks if resume else {}, {}
+    for job in jobs:
+        if finished.get(job.name) == version and pending.keys().isdisjoint(job.needs):
+            log.info("%s: already finished", job.name)
+        else:
+            pending[job.name] = job
+        if job.name == stop_after:
+            break
+    return run_jobs(run, list(pending.values()), version)
 
 
 def sources_of(jobs: Sequence[Job]) -> list[str]:

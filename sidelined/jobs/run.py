@@ -13,6 +13,7 @@ from sidelined.plans.crawl import SITE
 from sidelined.sinks.warehouse import Transaction, Warehouse
 from sidelined.sources.catalog import Catalog
 from sidelined.storage import scratch_folder
+from sidelined.threads import side_by_side
 
 
 @dataclass(frozen=True)
@@ -46,5 +47,6 @@ def quarantine_of(table: str) -> str:
 
 def replace_screened(transaction: Transaction, table: str, rows: Screened) -> DataFrame:
     """Replace a table by the accepted rows, and its quarantine by the rejected ones."""
-    transaction.replace(quarantine_of(table), rows.rejected)
-    return transaction.replace(table, rows.accepted)
+    with side_by_side(rows.accepted.sparkSession) as start:
+        start(transaction.replace, quarantine_of(table), rows.rejected)
+        return transaction.replace(table, rows.accepted)

@@ -9,7 +9,7 @@ from sidelined.jobs.run import Run, replace_screened
 from sidelined.operators.constraints import orphans, require_none, require_primary_key, require_rows
 from sidelined.operators.rows import union_labelled
 from sidelined.plans import star
-from sidelined.sinks.warehouse import Transaction
+from sidelined.sinks.warehouse import Snapshot, Transaction
 
 PLAYERS = "dim_players"
 TEAMS = "dim_teams"
@@ -24,7 +24,7 @@ DIMENSIONS = (PLAYERS, TEAMS, FIXTURES)
 
 def dim_players(run: Run, transaction: Transaction) -> None:
     prices, predictions = run.sources["player_prices"], run.sources["point_predictions"]
-    players = star.dim_players(_gameweeks(run), transaction.read(PLAYER_BIOS), prices, predictions)
+    players = star.dim_players(_gameweeks(run), run.warehouse.read(PLAYER_BIOS), prices, predictions)
     replace_screened(transaction, PLAYERS, players)
     _check_primary_key(transaction, PLAYERS)
 
@@ -42,16 +42,19 @@ def dim_fixtures(run: Run, transaction: Transaction) -> None:
 
 
 def fct_performance(run: Run, transaction: Transaction) -> None:
-    """Build the fact on the stored team and fixture numbers, and check it against every stored dimension."""
-    calendar = run.sources["calendar_days"]
-    rows = star.fct_performance(_gameweeks(run), transaction.read(TEAMS), transaction.read(FIXTURE_KEYS), calendar)
-    facts = replace_screened(transaction, FACTS, rows)
+    teams, fixtures = transaction.read(TEAMS), transaction.read(FIXTURE_KEYS)
+    facts = star.fct_performance(_gameweeks(run), teams, fixtures, run.sources["calendar_days"])
+    replace_screened(transaction, FACTS, facts)
     _check_primary_key(transaction, FACTS)
 
-    dangling = {"date_id": orphans(facts, "date_id", calendar, "date_actual")}
-    for dimension in filter(transaction.has, DIMENSIONS):
+
+def check_foreign_keys(run: Run, tables: Snapshot) -> None:
+    """Refuse a fact with a key that the calendar or a stored dimension lacks."""
+    facts = tables.read(FACTS)
+    dangling = {"date_id": orphans(facts, "date_id", run.sources["calendar_days"], "date_actual")}
+    for dimension in filter(tables.has, DIMENSIONS):
         key = PRIMARY_KEYS[dimension]
-        dangling[key] = orphans(facts, key, transaction.read(dimension), key, required=True)
+        dangling[key] = orphans(facts, key, tables.read(dimension), key, required=True)
     require_none(union_labelled(dangling, "column"), f"every key of {FACTS} must be in its dimension")
 
 

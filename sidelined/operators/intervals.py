@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.numbers import or_zero
 from sidelined.operators.joins import lookup
+from sidelined.storage import materialize
 
 _LONGEST_MONTH = 31
 
@@ -39,10 +40,12 @@ def totals_in_spans(
     """Add to each span the sums of whole amounts over its key's events that fall in it.
 
     Spans are not paired with events: a sum is the key's running total at the span's end minus the
-    one just before its start. A span that ends before it starts holds nothing.
+    one just before its start. A span that ends before it starts holds nothing. Pass stored spans.
     """
     start, end = bounds
-    dated = events.dropna(subset=day).select(*keys, day, *[value.alias(name) for name, value in amounts.items()])
+    reach = spans.groupBy(*keys).agg(F.min(start).alias("_earliest"), F.max(end).alias("_latest"))
+    in_reach = lookup(events, reach, keys, "inner").where(F.col(day).between(F.col("_earliest"), F.col("_latest")))
+    dated = in_reach.select(*keys, day, *[value.alias(name) for name, value in amounts.items()])
     edges = spans.select(*keys, F.explode(F.array(start, end)).alias(day), F.lit(True).alias("_edge"))
     daily = (
         dated.unionByName(edges, allowMissingColumns=True)
@@ -56,7 +59,8 @@ def totals_in_spans(
         "_edge",
         F.struct(*[so_far.alias(name) for name, so_far in running.items()]).alias("_through"),
         F.struct(*[(so_far - F.col(name)).alias(name) for name, so_far in running.items()]).alias("_before"),
-    ).where("_edge")
+    )
+    marks = materialize(marks.where("_edge"))
     same_key = {key: key for key in keys}
     spans = lookup(spans, marks.select(*keys, day, "_before"), {**same_key, start: day})
     spans = lookup(spans, marks.select(*keys, day, "_through"), {**same_key, end: day})

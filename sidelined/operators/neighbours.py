@@ -8,19 +8,22 @@ reach into that radius. No box is larger than the others, however the points clu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.functions.arrays import constant_array, count_at_most
+from sidelined.functions.arrays import constant_array
 from sidelined.operators.joins import lookup, missing_from
-from sidelined.operators.ordering import with_row_id
-from sidelined.operators.rows import top_per_key
+from sidelined.operators.ordering import with_bucket, with_row_id
+from sidelined.operators.rows import spread, top_per_key
 from sidelined.storage import materialize
 
-BOX_SIZE = 24
+POINTS_PER_BOX = 32
+BOXES_PER_BOX = 16
 _CURVE_BITS = 40
+_MAX_BITS_PER_FEATURE = 12
 
 
 def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], count: int) -> DataFrame:
@@ -42,62 +45,67 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], cou
 
 def _within_reach(points: DataFrame, key: str, features: Sequence[str], count: int) -> DataFrame:
     """Each point with all points no further away than the ``count``-th nearest in its own box."""
-    size = max(BOX_SIZE, count + 1)
+    size = max(POINTS_PER_BOX, count + 1)
     boxes = max(points.count() // size, 1)
-    curved = points.withColumn("_curve", _curve_position(points, features))
-    placed = with_row_id(curved, "_place", ["_curve", *features, key], start=0)
+    placed = with_row_id(materialize(_on_curve(points, features)), "_place", ["_curve", key], start=0)
     # The last box takes the remainder, so that none has too few points to show a radius.
     own_box = F.least(F.expr(f"_place div {size}"), F.lit(boxes - 1))
     points = materialize(placed.select(key, *features, own_box.alias("box")))
 
-    at = F.struct(*features)
-    levels = [_packed(points.select("box", F.col(key).alias("id"), at.alias("low"), at.alias("high")), features)]
+    # A point is a box without extent.
+    corners = {f"{side}_{name}": F.col(name) for name in features for side in ("low", "high")}
+    levels = [_packed(points.withColumns({"item": F.col(key), **corners}), features)]
     while boxes > 1:
-        contents = levels[-1].select(F.expr(f"box div {size}").alias("box"), F.col("box").alias("id"), "low", "high")
-        levels.append(_packed(contents, features))
-        boxes = -(-boxes // size)
+        regrouped = {"item": F.col("box"), "box": F.expr(f"box div {BOXES_PER_BOX}")}
+        levels.append(_packed(levels[-1].withColumns(regrouped), features))
+        boxes = math.ceil(boxes / BOXES_PER_BOX)
 
     in_own_box = F.sort_array(F.transform("contents", lambda item: _distance(item, features)))
-    probes = lookup(points, levels[0], ["box"]).select(
+    probes = lookup(spread(points, "box"), levels[0], ["box"]).select(
         key,
         *features,
-        F.coalesce(F.get(in_own_box, count), F.lit(float("inf"))).alias("radius"),
-        F.expr(f"box div {size ** (len(levels) - 1)}").alias("box"),
+        F.coalesce(F.get(in_own_box, count), F.lit(math.inf)).alias("radius"),
+        F.expr(f"box div {BOXES_PER_BOX ** (len(levels) - 1)}").alias("box"),
     )
+    probes = spread(materialize(probes), key)
     for level in reversed(levels):
-        opened = lookup(probes, level, ["box"]).select(key, *features, "radius", F.explode("contents").alias("item"))
-        reached = opened.withColumns({"box": F.col("item.id"), "distance": _distance(F.col("item"), features)})
-        probes = reached.where(F.col("distance") <= F.col("radius")).drop("item")
+        opened = lookup(probes, level, ["box"]).select(key, *features, "radius", F.explode("contents"))
+        reached = opened.withColumns({"box": F.col("col.item"), "distance": _distance(F.col("col"), features)})
+        probes = reached.where(F.col("distance") <= F.col("radius")).drop("col")
     return probes.select(key, F.col("box").alias("neighbour"), "distance")
 
 
 def _packed(items: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per box, with its few ``contents`` and the corners that enclose them."""
+    lows, highs = [f"low_{name}" for name in features], [f"high_{name}" for name in features]
     return materialize(
         items.groupBy("box").agg(
-            F.collect_list(F.struct("id", "low", "high")).alias("contents"),
-            F.struct(*[F.min(F.col("low")[name]).alias(name) for name in features]).alias("low"),
-            F.struct(*[F.max(F.col("high")[name]).alias(name) for name in features]).alias("high"),
+            F.collect_list(F.struct("item", *lows, *highs)).alias("contents"),
+            *[F.min(name).alias(name) for name in lows],
+            *[F.max(name).alias(name) for name in highs],
         )
     )
 
 
 def _distance(item: Column, features: Sequence[str]) -> Column:
-    """From the row's point to the nearest spot of the item's box; a point is a box without extent."""
-    gaps = [F.greatest(item["low"][name] - F.col(name), F.col(name) - item["high"][name], F.lit(0.0)) for name in features]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    """From the row's point to the nearest spot of the item's box."""
+    gaps = [
+        F.greatest(item[f"low_{name}"] - F.col(name), F.col(name) - item[f"high_{name}"], F.lit(0.0))
+        for name in features
+    ]
+    return F.sqrt(sum(gap**2 for gap in gaps))
 
 
-def _curve_position(points: DataFrame, features: Sequence[str]) -> Column:
-    """The place on a Z-order curve over each feature's quantiles, which outliers cannot squash."""
-    bits = min(_CURVE_BITS // len(features), 12)
+def _on_curve(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the place on a Z-order ``_curve`` over each feature's quantiles, which outliers cannot squash."""
+    bits = min(_CURVE_BITS // len(features), _MAX_BITS_PER_FEATURE)
     shares = constant_array((cut / 2**bits for cut in range(1, 2**bits)), "double")
     grids = points.agg(*[F.percentile_approx(name, shares) for name in features]).first()
     # Entry n is n with its bits moved apart, to leave room for those of the other features.
     spaced = [sum((cell >> bit & 1) << bit * len(features) for bit in range(bits)) for cell in range(2**bits)]
     spacing = constant_array(spaced, "bigint")
-    cells = [
-        count_at_most(constant_array(grid or [], "double"), 2**bits - 1, F.col(name))
-        for name, grid in zip(features, grids)
-    ]
-    return sum(F.shiftleft(F.get(spacing, cell), offset) for offset, cell in enumerate(cells))
+    points = points.withColumn("_curve", F.lit(0))
+    for name, grid in zip(features, grids):
+        points = with_bucket(points, "_cell", F.col(name), grid or [])
+        points = points.withColumn("_curve", 2 * F.col("_curve") + F.get(spacing, "_cell"))
+    return points.drop("_cell")

@@ -9,14 +9,14 @@ The key columns are read three times before the rows themselves: pass a stored t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sidelined.functions.arrays import constant_array, count_at_most
+from sidelined.functions.arrays import constant_array
 
 # Ranges are hashed to tasks, so several per task even out the load.
 RANGES_PER_PARTITION = 4
@@ -41,35 +41,43 @@ def with_running_totals(
     return ranged.withColumns(totals).drop("_range")
 
 
+def with_bucket(df: DataFrame, name: str, value: Column, cuts: Sequence) -> DataFrame:
+    """Add how many of the ascending ``cuts`` are at most ``value``; 0 for null.
+
+    This is a bisection with one projection per step, which Spark compiles, whereas it would
+    interpret a loop over an array.
+    """
+    kind = df.select(value).dtypes[0][1]
+    df, bucket = df.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = constant_array(cuts[2**power - 1 :: 2 ** (power + 1)], kind)
+        df = df.withColumn(name, 2 * bucket + F.when(F.get(midpoints, bucket) <= value, 1).otherwise(0))
+    return df
+
+
 def _in_ranges(
     df: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The rows with their ``_range``, and per amount its sum over all earlier ranges."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    ranged = df.withColumn("_range", _range_number(df, order_by, ranges))
+    columns = [F.col(part) if isinstance(part, str) else part for part in order_by]
+    key = F.struct(*[column.alias(f"part_{index}") for index, column in enumerate(columns)])
+    cuts = _sampled_cuts(df.select(key.alias("key")))
+    ranged = with_bucket(df, "_range", key, cuts)
     sums = ranged.groupBy("_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     by_range = {row["_range"]: row for row in sums.collect()}
 
     def before(name: str) -> Column:
-        sizes = (by_range[number][name] if number in by_range else 0 for number in range(ranges))
+        sizes = (by_range[number][name] if number in by_range else 0 for number in range(len(cuts)))
         return F.get(constant_array(accumulate(sizes, initial=0), "bigint"), "_range")
 
     return ranged, {name: before(name) for name in amounts}
 
 
-def _range_number(df: DataFrame, order_by: Sequence[Column | str], ranges: int) -> Column:
-    """A number below ``ranges`` that never falls as the key rises.
-
-    The cuts come from a sample. A poor sample makes the ranges uneven, but cannot change a result.
-    """
-    columns = [F.col(part) if isinstance(part, str) else part for part in order_by]
-    key = F.struct(*[column.alias(f"part_{index}") for index, column in enumerate(columns)])
-    keys = df.select(key.alias("key"))
-    share = min(1.0, ranges * SAMPLES_PER_RANGE / max(df.count(), 1))
-    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    step = F.size("keys") / ranges
-    numbers = F.sequence(F.lit(1), F.lit(ranges - 1))
-    evenly_spaced = F.transform(numbers, lambda number: F.get("keys", (number * step).cast("int")))
-    cuts = sample.select(F.to_json(evenly_spaced)).first()[0]
-    return count_at_most(F.from_json(F.lit(cuts), T.ArrayType(keys.schema["key"].dataType)), ranges - 1, key)
+def _sampled_cuts(keys: DataFrame) -> list[dict]:
+    """Ascending keys that part the rows evenly. A poor sample costs balance, but cannot change a result."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
+    sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(keys.count(), 1)), seed=0)
+    in_order = F.sort_array(F.collect_list("key"))
+    cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
+    return json.loads(sample.agg(F.to_json(cuts)).first()[0])

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.functions.arrays import constant_array, count_at_most
+from sidelined.functions.arrays import constant_array
 from sidelined.operators.joins import lookup
-from sidelined.operators.ordering import with_row_id, with_running_totals
+from sidelined.operators.ordering import with_bucket, with_row_id, with_running_totals
 from sidelined.operators.rows import first_per_key
 from sidelined.operators.timeline import Timeline
 from sidelined.storage import materialize
@@ -59,15 +59,12 @@ def with_approx_percentile(df: DataFrame, value: str, name: str, max_error: floa
     # The spacing of the quantiles and the error of the sketch each take a quarter of the allowance.
     steps = math.ceil(4 / max_error)
     shares = constant_array(((step + 0.5) / steps for step in range(steps)), "double")
-    quantiles = df.agg(F.percentile_approx(F.col(value).cast("double"), shares, steps)).first()[0]
-    estimate = count_at_most(constant_array(quantiles or [], "double"), steps, F.col(value)) / steps
-    return df.withColumn(name, F.when(F.col(value).isNotNull(), estimate))
+    number = F.col(value).cast("double")
+    quantiles = df.agg(F.percentile_approx(number, shares, steps)).first()[0]
+    passed = with_bucket(df, name, number, quantiles or [])
+    return passed.withColumn(name, F.when(number.isNotNull(), F.col(name) / steps))
 
 
 def number_by_first_appearance(df: DataFrame, value: str, order_by: str, name: str, start: int = 1) -> DataFrame:
     """The first row of each distinct value, null included, numbered in the order of those rows."""
-    if set(df.columns) == {value, order_by}:
-        firsts = df.groupBy(value).agg(F.min(order_by).alias(order_by))
-    else:
-        firsts = first_per_key(df, [value], [order_by])
-    return with_row_id(materialize(firsts), name, [order_by], start)
+    return with_row_id(materialize(first_per_key(df, [value], [order_by])), name, [order_by], start)

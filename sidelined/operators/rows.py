@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+_FEW_COLUMNS = 8
+
 
 class Screened(NamedTuple):
     """The rows that may be published, and the others, each with its ``reason``."""
@@ -25,20 +28,25 @@ def screen(df: DataFrame, faults: Mapping[str, Column]) -> Screened:
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's first row, whole. ``order_by`` must tell the rows of a key apart."""
-    return _one_per_key(df, keys, order_by, F.min_by)
+    return _one_per_key(df, keys, order_by, "min")
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's last row, whole. ``order_by`` must tell the rows of a key apart."""
-    return _one_per_key(df, keys, order_by, F.max_by)
-
-
-def _one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable) -> DataFrame:
-    # As an aggregate, this sends one row per key and task through the shuffle, however hot the key.
-    rest = [name for name in df.columns if name not in keys]
-    order = F.struct(*order_by) if len(order_by) > 1 else order_by[0]
-    chosen = df.groupBy(*keys).agg(choose(F.struct(*rest), order).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(*df.columns)
+    return _one_per_key(df, keys, order_by, "max")
+
+
+def _one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: str) -> DataFrame:
+    """As an aggregate, this sends one row per key and task through the shuffle, however hot the key."""
+    rest = [name for name in df.columns if name not in keys and name not in order_by]
+    kinds = {kind for name, kind in df.dtypes if name not in keys}
+    if len(order_by) == 1 and len(rest) <= _FEW_COLUMNS and kinds <= _FIXED_WIDTH_TYPES:
+        # Such columns can be aggregated in a hash table, where a struct makes Spark sort the rows.
+        chosen = [F.expr(f"{extreme}_by(`{name}`, `{order_by[0]}`) AS `{name}`") for name in rest]
+        order = F.expr(f"{extreme}(`{order_by[0]}`) AS `{order_by[0]}`")
+        return df.groupBy(*keys).agg(order, *chosen).select(*df.columns)
+    whole = F.call_function(extreme, F.struct(*order_by, *rest))
+    return df.groupBy(*keys).agg(whole.alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
 def top_per_key(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.numbers import or_zero
 from sidelined.operators.intervals import totals_in_spans
-from sidelined.operators.joins import lookup
+from sidelined.operators.joins import found_in, lookup
 from sidelined.operators.rows import top_per_key
 from sidelined.plans.cleaning import is_closed
 from sidelined.plans.players import current_rows
@@ -24,7 +24,7 @@ def absences(matched: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """
     first_day, last_day = gameweeks.agg(F.min("date"), F.max("date")).first()
     start, end = F.col("date_from"), F.col("date_until")
-    relevant = matched.where(is_closed() & (start <= end) & (start <= last_day) & (end >= first_day))
+    relevant = matched.where((end >= first_day) & (start <= last_day) & (start <= end) & is_closed())
     return materialize(relevant.groupBy(*ABSENCE_KEY).agg(F.max("games_missed").alias("reported_missed")))
 
 
@@ -41,8 +41,9 @@ def form_after_return(matched: DataFrame, gameweeks: DataFrame, count: int = APP
     """Per absence: the mean points of the last ``count`` appearances before it and the first after it."""
     rows = current_rows(gameweeks, "code", "date", "minutes", "total_points").dropna(subset=["code", "date"])
     points = or_zero(F.col("total_points")).alias("points")
-    appearances = materialize(rows.where(F.col("minutes") > 0).select("code", "date", "row_seq", points))
     spans = absences(matched, gameweeks)
+    played = found_in(rows.where(F.col("minutes") > 0), spans, ["code"])
+    appearances = materialize(played.select("code", "date", "row_seq", points))
 
     before = _nearest_form(appearances, spans, "date_from", count, later=False).drop("nearest_date")
     after = _nearest_form(appearances, spans, "date_until", count, later=True)

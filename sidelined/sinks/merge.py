@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.operators.joins import found_in, missing_from
+from sidelined.operators.joins import lookup
 from sidelined.sinks.warehouse import Transaction
 from sidelined.storage import materialize
 
@@ -22,33 +22,20 @@ def merge_into(
     """Merge ``batch`` into the table, where ``combine`` reduces rows of the table's shape to one per key.
 
     If ``combine`` ignores order and repeats, as minima and maxima do, then so does the merge: batches
-    can come late or twice.
+    can come late or twice. Of the stored table only the key columns are read whole, and files without
+    a key of the batch stay as they are. ``batch`` is read twice, the first time for its keys alone.
     """
     if not transaction.has(table):
         transaction.replace(table, combine(batch))
         return
-    batch = materialize(combine(batch))
-    rewrite_keys(transaction, table, batch, keys, lambda stored: combine(stored.unionByName(batch)))
-
-
-def rewrite_keys(
-    transaction: Transaction,
-    table: str,
-    changed: DataFrame,
-    keys: Sequence[str],
-    rewrite: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Replace the stored rows whose keys occur in ``changed`` by what ``rewrite`` makes of them.
-
-    Only the key columns of the whole table are read. Files without such a key stay as they are.
-    """
-    stored = transaction.read(table)
+    stored, changed = transaction.read(table), materialize(batch.select(*keys).distinct())
     located = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -2).alias("_part"))
-    hit = found_in(located, changed, keys, null_safe=True).select("_part").distinct()
+    hit = lookup(located, changed, keys, "left_semi", null_safe=True).select("_part").distinct()
     touched = {row["_part"] for row in hit.collect()}
     untouched = {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched
 
     affected = transaction.read(table, sorted(touched)) if touched else stored.where(F.lit(False))
-    bystanders = missing_from(affected, changed, keys, null_safe=True)
-    rewritten = rewrite(found_in(affected, changed, keys, null_safe=True))
-    transaction.replace(table, bystanders.unionByName(rewritten), keep=sorted(untouched))
+    bystanders = lookup(affected, changed, keys, "left_anti", null_safe=True)
+    rivals = lookup(affected, changed, keys, "left_semi", null_safe=True)
+    merged = combine(rivals.union(batch.select(*stored.columns)))
+    transaction.replace(table, bystanders.unionByName(merged), keep=sorted(untouched))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,14 +35,15 @@ _TOTALS = ("player_rows", *_FIGURES)
 def drop_redeliveries(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each version of a match row once: corrections pass, plain repeats do not.
 
-    The state holds a digest per version instead of the row. Streaming deduplication has no step
-    before its shuffle, so copies are first thinned in salted groups, lest a flood of one row meet in
-    one task.
+    The state holds the player and a 128-bit digest per version instead of the row. Streaming
+    deduplication has no step before its shuffle, so copies are first thinned in salted groups;
+    otherwise a flood of one row would meet in one task.
     """
     rows = pace.read(run, "gameweeks")
     salt = F.pmod(F.xxhash64("row_seq"), F.lit(_COPY_SALTS))
-    marked = rows.withColumns({"version": _digest(rows.drop(*DELIVERY_COLUMNS)), "salt": salt})
-    versions = marked.dropDuplicates(["version", "salt"]).dropDuplicates(["version"]).select(*rows.columns)
+    digest = _digest(rows.drop(*DELIVERY_COLUMNS).columns)
+    thinned = rows.withColumns({**digest, "salt": salt}).dropDuplicates(["id", *digest, "salt"])
+    versions = thinned.dropDuplicates(["id", *digest]).select(*rows.columns)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         transaction.append(VERSIONS, batch)
@@ -73,16 +76,10 @@ def track_weekly_points(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     return publish_batches(run, "club_weekly_points", rows, write, pace)
 
 
-def _digest(content: DataFrame) -> Column:
-    """SHA-256 over all columns, equal exactly for equal rows."""
-
-    def canonical(name: str, kind: str) -> Column:
-        if kind == "timestamp":
-            return F.unix_micros(name).alias(name)
-        # Adding zero turns -0.0 into 0.0, which it equals but does not print as.
-        return (F.col(name) + 0.0).alias(name) if kind == "double" else F.col(name)
-
-    return F.unhex(F.sha2(F.to_json(F.struct(*[canonical(*column) for column in content.dtypes])), 256))
+def _digest(columns: Sequence[str]) -> dict[str, Column]:
+    """Two independent 64-bit hashes of the columns. Hashing skips nulls, so their places are hashed too."""
+    content = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return {f"digest_{seed}": F.expr(f"xxhash64({seed}, {content})") for seed in range(2)}
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:

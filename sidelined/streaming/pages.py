@@ -45,8 +45,11 @@ def track_progress(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep counts of fetches, failures and volume per kind of page and five-minute window."""
     keys = ["kind", "window_start"]
 
+    def fullest(windows: DataFrame) -> DataFrame:
+        return last_per_key(windows, keys, ["fetches"])
+
     def write(changed_windows: DataFrame, transaction: Transaction) -> None:
-        merge_into(transaction, CRAWL_PROGRESS, changed_windows, keys, lambda rows: last_per_key(rows, keys, ["fetches"]))
+        merge_into(transaction, CRAWL_PROGRESS, materialize(changed_windows), keys, fullest)
 
     kinds = [F.when(F.col("url").contains(piece), kind) for kind, piece in PAGE_KINDS.items()]
     landed = crawl.succeeded() & F.col("html").isNotNull()

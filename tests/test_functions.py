@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sidelined.functions import dates, numbers, text, urls
-from sidelined.functions.arrays import constant_array, count_at_most
 from tests.support.fixtures import settings
 from tests.support.tables import frame, moment
 
@@ -93,9 +92,3 @@ def test_rounding_leaves_no_negative_zero(spark):
 def test_folding_keeps_only_plain_letters(spark):
     names = frame(spark, "name string", [("Éva O'Dea-2",), ("Éva",), ("Øß",), (None,)])
     assert [row[0] for row in names.select(text.fold_letters(F.col("name"))).collect()] == ["evaodea", "eva", "øß", ""]
-
-
-@pytest.mark.parametrize("entries", [[], [2], [1, 1, 3], [0, 1, 2, 3], [0, 0, 1, 2, 2, 2, 4]])
-def test_bisection_counts_like_a_scan(spark, entries):
-    counts = spark.range(-1, 6).select(count_at_most(constant_array(entries, "bigint"), len(entries), F.col("id")))
-    assert [row[0] for row in counts.collect()] == [sum(entry <= n for entry in entries) for n in range(-1, 6)]

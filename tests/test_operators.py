@@ -20,7 +20,7 @@ from sidelined.operators.intervals import merge_spans, totals_in_spans
 from sidelined.operators.joins import found_in, lookup, missing_from
 from sidelined.operators.matching import apply_overrides, cascade_match
 from sidelined.operators.neighbours import nearest_neighbours
-from sidelined.operators.ordering import with_row_id, with_running_totals
+from sidelined.operators.ordering import with_bucket, with_row_id, with_running_totals
 from sidelined.operators.ranking import number_by_first_appearance, with_approx_percentile, with_percentile, with_place
 from sidelined.operators.rows import first_per_key, last_per_key, screen
 from sidelined.operators.timeline import HOT_KEY_SETTING, Timeline
@@ -49,6 +49,12 @@ def test_row_ids_are_shared_out_although_the_keys_cluster(spark, as_if_large):
     assert max(count for _, count in per_task.collect()) < 10_000
 
 
+@pytest.mark.parametrize("cuts", [[], [2], [1, 1, 3], [0, 1, 2, 3], [0, 0, 1, 2, 2, 2, 4]])
+def test_bisection_counts_like_a_scan(spark, cuts):
+    buckets = with_bucket(spark.range(-1, 6), "bucket", F.col("id"), cuts)
+    assert_same(buckets, [(n, sum(cut <= n for cut in cuts)) for n in range(-1, 6)])
+
+
 def test_running_totals(spark, rng):
     amounts = [rng.randint(-5, 9) for _ in range(500)]
     totals = with_running_totals(frame(spark, "n int, amount int", enumerate(amounts)), ["n"], {"sum": F.col("amount")})

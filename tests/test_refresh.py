@@ -32,15 +32,15 @@ def versions(run) -> dict[str, list[str]]:
 
 
 def test_a_restart_skips_finished_jobs_and_never_shows_a_stopped_one(run, caplog):
-    jobs = refresh.INJURY_WAREHOUSE
+    jobs = [*refresh.INJURY_WAREHOUSE, refresh.DIM_PLAYERS]
     with pytest.raises(Stopped):
         refresh.refresh(run, [stopping(job) if job is refresh.PLAYER_BIOS else job for job in jobs])
     finished = versions(run)
-    assert set(finished) == {injuries.CLEANED, injuries.MATCHED}
+    assert set(finished) == {injuries.CLEANED, injuries.MATCHED, injuries.CLOSED}
 
     with caplog.at_level(logging.INFO, "sidelined"):
         bios = refresh.refresh(run, jobs, resume=True).read(injuries.PLAYER_BIOS)
-    assert finished.items() <= versions(run).items() and injuries.CLOSED in versions(run)
+    assert finished.items() <= versions(run).items() and star.PLAYERS in versions(run)
     assert "assign_player_codes: already finished" in caplog.messages
     assert "player_bios_risk: started" in caplog.messages
     assert f"player_bios_risk: wrote {bios.count()} rows" in caplog.text
