@@ -1,8 +1,8 @@
 """Picking elements out of HTML.
 
 Nesting is the one thing about a page that Spark SQL cannot follow, so this helper does only that:
-it turns a page into arrays of raw texts and attribute values. Choosing among them, reshaping and
-cleaning are ordinary column expressions.
+it turns pages into arrays of raw texts and attribute values. Choosing among them, reshaping and
+cleaning are ordinary column expressions. It works on whole Arrow batches, not page by page.
 
 The rules: entities are decoded; comments, scripts and styles hold neither elements nor text; the
 case of tag and attribute names is ignored; an element left open ends with its parent or the page.
@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import re
 import sys
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Tasks receive this module's code with the function, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,21 +33,25 @@ TEXT = "#text"
 INNER_HTML = "#html"
 CHILD_TEXTS = "#children"
 
-# The HTML elements that never have content.
+# The HTML elements that never have content, and those whose content is not markup.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_TAG = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | [!?][^>]*+>?
-            | (/?(?<=<)(script|style)(?![^\s/>]) | /?[a-z][^\s/>]*+)
-              ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?)
-              (?(3).*?(?=</\3[\s/>]|\Z))
-        ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
+OPAQUE_TAGS = ("script", "style")
+
+_IN_TAG = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*"""
+_TAG_FORMS = [
+    r"!--.*?(?:-->|\z)",
+    r"[!?][^>]*>?",
+    *[rf"{name}(?:[\s/]{_IN_TAG})?>.*?(?:</{name}(?:[\s/][^>]*)?>|\z)" for name in OPAQUE_TAGS],
+    rf"/?[a-z][^\s/>]*{_IN_TAG}>?",
+]
+_TAG = f"(?is)<(?:{'|'.join(_TAG_FORMS)})"
+# This byte never occurs in UTF-8, so it can mark where tags begin and end.
+_MARK = b"\xff"
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _STEP = re.compile(r"([\w-]+)((?:\.[\w-]+|\[[\w-]+(?:=[^\]]*)?\])*)(?:\s+|\Z)")
 _CONDITION = re.compile(r"\.([\w-]+)|\[([\w-]+)(=?)([^\]]*)\]")
+_PAGES_AT_ONCE = 1_000
 
 
 class Pick(NamedTuple):
@@ -66,124 +70,183 @@ class Pick(NamedTuple):
 
 def pick(html: Column, take: Pick | Mapping) -> Column:
     """Make one pick, or a struct of several, reading each page once. Null counts as an empty page."""
-    result_type = _type_of(take)
-    arrow_type = to_arrow_type(result_type)
-    compiled = _compile(take)
 
-    @F.arrow_udf(result_type)
-    def pick_elements(pages: pa.Array) -> pa.Array:
-        return pa.array([_Page(page.as_py() or "").take(compiled) for page in pages], arrow_type)
+    def pick_elements(batch: pa.Array) -> pa.Array:
+        parts = (_Pages(batch.slice(start, _PAGES_AT_ONCE)) for start in range(0, len(batch) or 1, _PAGES_AT_ONCE))
+        return pa.concat_arrays([pages.take(take, pages.roots) for pages in parts])
 
+    # A dry run checks the selectors before any task starts, and shows the type of the result.
+    result_type = from_arrow_type(pick_elements(pa.array([""])).type)
     # The flag stops the optimizer from copying the call into filters, which would run it twice.
-    return pick_elements.asNondeterministic()(html)
-
-
-def _type_of(take: str | Pick | Mapping) -> T.DataType:
-    if isinstance(take, Pick):
-        return _type_of(take.take) if take.first else T.ArrayType(_type_of(take.take))
-    if isinstance(take, Mapping):
-        return T.StructType([T.StructField(name, _type_of(part)) for name, part in take.items()])
-    return T.ArrayType(T.StringType()) if take == CHILD_TEXTS else T.StringType()
-
-
-def _compile(take: str | Pick | Mapping) -> str | tuple | dict:
-    """Read the selectors once, before any task starts."""
-    if isinstance(take, Pick):
-        if not take.selector or _STEP.sub("", take.selector):
-            raise ValueError(f"unsupported selector: {take.selector!r}")
-        steps = [(tag.lower(), _CONDITION.findall(rest)) for tag, rest in _STEP.findall(take.selector)]
-        return steps, _compile(take.take), take.first
-    if isinstance(take, Mapping):
-        return {name: _compile(part) for name, part in take.items()}
-    return take.lower()
-
-
-class _Page:
-    """A page as a flat list of tags. An element is the place of its opening tag; the page is -1."""
-
-    def __init__(self, html: str):
-        parts = _TAG.split(html)
-        self.texts, self.tags, self.attribute_texts = parts[0::5], parts[1::5], parts[4::5]
-        self.ends = ends = {-1: len(self.tags)}
-        self.by_name = by_name = defaultdict(list)
-        stack, open_count = [], defaultdict(int)
-        for place, name in enumerate(parts[2::5]):
-            if name is None:
-                continue
-            name = name.lower()
-            if name[0] == "/":
-                wanted, closed = name[1:], None
-                while open_count[wanted] and closed != wanted:
-                    closed, start = stack.pop()
-                    open_count[closed] -= 1
-                    ends[start] = place
-            elif (tag := self.tags[place])[-1] == ">":
-                by_name[name].append(place)
-                if name in VOID_TAGS or (tag[-2] == "/" and self.closes_itself(place)):
-                    ends[place] = place
-                else:
-                    stack.append((name, place))
-                    open_count[name] += 1
-        ends.update((start, len(self.tags)) for _, start in stack)
-
-    def closes_itself(self, element: int) -> bool:
-        """Whether the slash at the end of a tag is its own, and not the end of an unquoted value."""
-        return _ATTRIBUTE.sub("", self.attribute_texts[element]).endswith("/>")
-
-    def take(self, what: str | tuple | dict, element: int = -1):
+    return F.arrow_udf(pick_elements, result_type).asNondeterministic()(F.make_valid_utf8(html))
+
+
+def if_it_may_have_class(html: Column, css_class: str) -> Column:
+    """The page, or null if it surely has no element of the class, which spares shuffling and reading it."""
+    spelled_with_entities = html.rlike(r"""(?i)class\s*+=\s*+(?:"[^"&]*+|'[^'&]*+|[^\s>&]*+)&""")
+    return F.when(html.contains(css_class) | spelled_with_entities, html)
+
+
+class _Spans(NamedTuple):
+    """Elements, or whole pages, each as the places of its first token and of the token after its content."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+class _Pages:
+    """Pages as one array of tokens, in which each page alternates between text and tag."""
+
+    def __init__(self, html: pa.Array):
+        marked = pc.replace_substring_regex(html.fill_null("").cast(pa.large_binary()), _TAG, _MARK + rb"\0" + _MARK)
+        by_page = pc.split_pattern(marked, _MARK)
+        bounds = by_page.offsets.to_numpy().astype(np.int64)
+        self.roots = _Spans(bounds[:-1], bounds[1:])
+        self.tokens = by_page.values.view(pa.large_string())
+        page_of, places = _places_in(self.roots)
+        self.is_tag = (places - bounds[page_of]) % 2 == 1
+
+        # Tags repeat a lot, so each distinct one is read once.
+        tags = self.tokens.filter(self.is_tag).dictionary_encode()
+        self.tags = tags.dictionary.to_pylist()
+        self.tag_at = np.zeros(len(places), int)
+        self.tag_at[self.is_tag] = tags.indices.to_numpy()
+        readings = [*map(_name_and_nesting, self.tags), ("", 0)]
+        self.tag_at[~self.is_tag] = len(self.tags)
+        self.names = pa.array([name for name, _ in readings])
+        nesting = np.array([step for _, step in readings])[self.tag_at]
+        self.is_element = pc.not_equal(self.names, "").to_numpy(zero_copy_only=False)[self.tag_at] & (nesting >= 0)
+        name_numbers = self.names.dictionary_encode().indices.to_numpy()[self.tag_at]
+        self.ends = _element_ends(name_numbers, nesting, self.roots.ends[page_of])
+
+    def take(self, what: str | Pick | Mapping, spans: _Spans) -> pa.Array:
+        """One value per span."""
+        if isinstance(what, Mapping):
+            return pa.StructArray.from_arrays([self.take(part, spans) for part in what.values()], list(what))
+        if isinstance(what, Pick):
+            owners, found = self._select(what.selector, spans)
+            if not what.first:
+                return _lists(owners, spans, self.take(what.take, self._spans(found)))
+            owners, firsts = np.unique(owners, return_index=True)
+            entries = self.take(what.take, self._spans(found[firsts]))
+            return entries.take(pc.index_in(np.arange(len(spans.starts)), pa.array(owners)))
         if what == TEXT:
-            return "".join(map(unescape, self.texts[element + 1 : self.ends[element] + 1]))
-        if isinstance(what, tuple):
-            steps, inner, first = what
-            found = self.select(steps, element)
-            if first:
-                return self.take(inner, found[0]) if found else None
-            return [self.take(inner, match) for match in found]
-        if isinstance(what, dict):
-            return {name: self.take(part, element) for name, part in what.items()}
+            owners, places = _places_in(spans)
+            is_text = ~self.is_tag[places]
+            return pc.binary_join(_lists(owners[is_text], spans, _decoded(self._strings(places[is_text]))), "")
         if what == INNER_HTML:
-            return self.inner_html(element)
+            owners, places = _places_in(_Spans(spans.starts + 1, spans.ends))
+            return pc.binary_join(_lists(owners, spans, self._strings(places)), "")
         if what == CHILD_TEXTS:
-            return self.child_texts(element)
-        return self.attribute(element, what)
-
-    def select(self, steps: list, scope: int) -> list[int]:
-        found = [scope]
-        for name, conditions in steps:
-            places, ancestors, found, stop = self.by_name[name], found, [], 0
-            for ancestor in ancestors:
-                start = bisect_right(places, ancestor, stop)
-                stop = bisect_left(places, self.ends[ancestor], start)
-                found += places[start:stop]
-            for condition in conditions:
-                found = [element for element in found if self.satisfies(element, *condition)]
-        return found
-
-    def satisfies(self, element: int, css_class: str, name: str, equals: str, value: str) -> bool:
-        if css_class:
-            return css_class in (self.attribute(element, "class") or "").split()
-        actual = self.attribute(element, name.lower())
-        return actual == value.strip("\"'") if equals else actual is not None
-
-    def attribute(self, element: int, wanted: str) -> str | None:
-        for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attribute_texts[element]):
-            if name.lower() == wanted:
-                return unescape(double_quoted or single_quoted or bare)
-        return None
-
-    def inner_html(self, element: int) -> str:
-        end = self.ends[element]
-        inside = "".join(self.texts[place] + self.tags[place] for place in range(element + 1, end))
-        return inside + self.texts[end] if end > element else ""
-
-    def child_texts(self, element: int) -> list[str]:
-        """The text of each child, be it an element or the text between two tags."""
-        children, place, end = [], element + 1, self.ends[element]
-        while place <= end:
-            if self.texts[place]:
-                children.append(unescape(self.texts[place]))
-            if place < end and place in self.ends:
-                children.append(self.take(TEXT, place))
-                place = self.ends[place]
-            place += 1
-        return children
+            owners, places = self._outermost(*_places_in(_Spans(spans.starts + 1, spans.ends)))
+            is_filled = pc.binary_length(self._strings(places)).to_numpy() > 0
+            is_child = np.where(self.is_tag[places], self.is_element[places], is_filled)
+            return _lists(owners[is_child], spans, self.take(TEXT, self._spans(places[is_child])))
+        distinct, positions = np.unique(self.tag_at[spans.starts], return_inverse=True)
+        return pa.array([_attribute(self.tags[tag], what) for tag in distinct], pa.string()).take(positions)
+
+    def _select(self, selector: str, spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the matching elements inside the spans, each with the number of its span."""
+        if not selector or _STEP.sub("", selector):
+            raise ValueError(f"unsupported selector: {selector!r}")
+        owners, found = np.arange(len(spans.starts)), None
+        for name, conditions in _STEP.findall(selector):
+            if found is not None:
+                owners, found = self._outermost(owners, found)
+                spans = self._spans(found)
+            fits = pc.equal(self.names, name.lower()).to_numpy(zero_copy_only=False)
+            for condition in _CONDITION.findall(conditions):
+                fits[fits] = [_satisfies(self.tags[tag], *condition) for tag in np.flatnonzero(fits).tolist()]
+            candidates = np.flatnonzero(fits[self.tag_at] & self.is_element)
+            inside = _Spans(np.searchsorted(candidates, spans.starts + 1), np.searchsorted(candidates, spans.ends))
+            ancestors, positions = _places_in(inside)
+            owners, found = owners[ancestors], candidates[positions]
+        return owners, found
+
+    def _outermost(self, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leave out each place that lies inside an earlier one of the same owner."""
+        shift = owners * len(self.tokens)
+        covered_until = np.maximum.accumulate(np.append(0, shift + self.ends[places]))[:-1]
+        is_outside = shift + places >= covered_until
+        return owners[is_outside], places[is_outside]
+
+    def _spans(self, places: np.ndarray) -> _Spans:
+        return _Spans(places, self.ends[places])
+
+    def _strings(self, places: np.ndarray) -> pa.Array:
+        return self.tokens.take(places).cast(pa.string())
+
+
+def _element_ends(names: np.ndarray, nesting: np.ndarray, page_ends: np.ndarray) -> np.ndarray:
+    """Per token, the place after its content: its closing tag, its parent's, or the end of its page."""
+    ends = np.where(nesting > 0, page_ends, np.arange(1, len(names) + 1))
+    unpaired = np.flatnonzero(nesting)
+    # Innermost pairs are peeled off all at once while that pays. A stack settles the ill-nested rest.
+    while True:
+        left, right = unpaired[:-1], unpaired[1:]
+        is_pair = (nesting[left] > nesting[right]) & (names[left] == names[right]) & (right < page_ends[left])
+        pairs = np.flatnonzero(is_pair)
+        if 50 * len(pairs) <= len(unpaired):
+            break
+        ends[left[pairs]] = right[pairs]
+        unpaired = np.delete(unpaired, np.append(pairs, pairs + 1))
+
+    page_end = 0
+    for place, name, step in zip(unpaired.tolist(), names[unpaired].tolist(), nesting[unpaired].tolist()):
+        if place >= page_end:
+            page_end, stack, open_count = page_ends[place], [], Counter()
+        if step > 0:
+            stack.append((name, place))
+            open_count[name] += 1
+            continue
+        closed = None
+        while open_count[name] and closed != name:
+            closed, start = stack.pop()
+            open_count[closed] -= 1
+            ends[start] = place
+    return ends
+
+
+def _places_in(spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
+    """All places of all spans, each with the number of its span."""
+    sizes = spans.ends - spans.starts
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (spans.ends - np.cumsum(sizes))[owners]
+
+
+def _lists(owners: np.ndarray, spans: _Spans, values: pa.Array) -> pa.Array:
+    """One list per span, of the values that it owns."""
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(spans.starts) + 1)), values)
+
+
+def _decoded(texts: pa.Array) -> pa.Array:
+    has_entity = pc.match_substring(texts, "&")
+    decoded = pa.array([unescape(text) for text in texts.filter(has_entity).to_pylist()], pa.string())
+    return pc.replace_with_mask(texts, has_entity, decoded)
+
+
+def _name_and_nesting(tag: str) -> tuple[str, int]:
+    """A tag's name, with 1 if it opens an element, -1 if it closes one and 0 if it is one by itself."""
+    found = _NAME.match(tag)
+    if not found or not tag.endswith(">"):
+        return "", 0
+    name = found[2].lower()
+    if found[1]:
+        return name, -1
+    # A slash at the end can also belong to an unquoted value.
+    closes_itself = tag.endswith("/>") and _ATTRIBUTE.sub("", tag).endswith("/>")
+    return name, 0 if closes_itself or name in VOID_TAGS or name in OPAQUE_TAGS else 1
+
+
+def _attribute(tag: str, wanted: str) -> str | None:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag):
+        if name.lower() == wanted.lower():
+            return unescape(double_quoted or single_quoted or bare)
+    return None
+
+
+def _satisfies(tag: str, css_class: str, name: str, equals: str, value: str) -> bool:
+    if css_class:
+        return (css_class in tag or "&" in tag) and css_class in (_attribute(tag, "class") or "").split()
+    actual = _attribute(tag, name)
+    return actual == value.strip("\"'") if equals else actual is not None

@@ -11,11 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sidelined.functions.arrays import constant_array
+
 # What the lake holds in place of a value that a page did not show.
 MISSING = "NA"
 
-# The look-behind keeps a long inner run of white space from being scanned once per character.
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with Unicode's property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def null_if_in(text: Column, *sentinels: str) -> Column:
@@ -39,7 +44,7 @@ def matches_fully(text: Column, pattern: str) -> Column:
 
 def trim_white_space(text: Column) -> Column:
     """Trim all Unicode white space, where ``trim`` removes plain spaces only."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze(text: Column) -> Column:
@@ -68,7 +73,7 @@ def ascii_lower(text: Column) -> Column:
 
 def map_values(text: Column, vocabulary: Mapping[str, str]) -> Column:
     """Translate by a closed vocabulary: text that it does not list becomes null."""
-    table = F.map_from_arrays(F.lit(list(vocabulary)), F.lit(list(vocabulary.values())))
+    table = F.map_from_arrays(constant_array(vocabulary, "string"), constant_array(vocabulary.values(), "string"))
     return F.try_element_at(table, text)
 
 

@@ -18,8 +18,9 @@ from sidelined.operators.joins import missing_from
 from sidelined.operators.ranking import number_by_first_appearance
 from sidelined.operators.rows import screen
 from sidelined.plans import crawl, episodes, estimates
-from sidelined.sinks.merge import merge_into
+from sidelined.sinks.merge import merge_into, only_where_repeated
 from sidelined.sinks.warehouse import Warehouse
+from sidelined.storage import scratch_scope
 
 LATEST_PAGES = "latest_pages"
 INJURY_EPISODES = "injury_episodes"
@@ -78,14 +79,14 @@ def merge_gameweeks(warehouse: Warehouse, gameweeks: DataFrame, load: int) -> No
     keys = ["id", "fixture"]
 
     def combine(rows: DataFrame) -> DataFrame:
-        version = F.struct(*[name for name in gameweeks.columns if name not in keys], "last_load")
+        version = F.struct(*rows.drop(*keys, "first_load").columns)
         newest = F.max_by(version, F.struct("row_seq", -F.col("last_load")))
         combined = rows.groupBy(*keys).agg(newest.alias("newest"), F.min("first_load").alias("first_load"))
-        return combined.select(*keys, "first_load", "newest.*").select(*gameweeks.columns, "first_load", "last_load")
+        return combined.select(*keys, "first_load", "newest.*")
 
     accepted, rejected = screen(gameweeks, {"no_fixture": F.col("fixture").isNull()})
-    with warehouse.transaction() as transaction:
-        merge_into(transaction, CURRENT_GAMEWEEKS, _of_load(accepted, load), keys, combine)
+    with scratch_scope(), warehouse.transaction() as transaction:
+        merge_into(transaction, CURRENT_GAMEWEEKS, _of_load(accepted, load), keys, only_where_repeated(combine, keys))
         quarantine = quarantine_of(CURRENT_GAMEWEEKS)
         if transaction.has(quarantine):
             rejected = missing_from(rejected, transaction.read(quarantine), ["row_seq"])
@@ -95,7 +96,7 @@ def merge_gameweeks(warehouse: Warehouse, gameweeks: DataFrame, load: int) -> No
 def extend_fixture_keys(warehouse: Warehouse, gameweeks: DataFrame, load: int) -> None:
     """Number the fixtures that are new in this load after the stored ones, which never change."""
     unseen = gameweeks.dropna(subset="fixture").groupBy("fixture").agg(F.min("row_seq").alias("row_seq"))
-    with warehouse.transaction() as transaction:
+    with scratch_scope(), warehouse.transaction() as transaction:
         highest = 0
         if transaction.has(FIXTURE_KEYS):
             stored = transaction.read(FIXTURE_KEYS)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from sidelined.jobs.lake import HISTORICAL_INJURIES
 from sidelined.jobs.run import Run, replace_screened
-from sidelined.operators.constraints import require_none, require_primary_key
+from sidelined.operators.constraints import require_none
 from sidelined.plans import cleaning, identity, risk
 from sidelined.sinks.warehouse import Transaction
-from sidelined.storage import materialize
 
 UNREADABLE_CELLS = "unreadable_injury_cells"
 CLEANED = "store_clean_historical_injuries"
@@ -34,16 +33,19 @@ def store_unreadable_cells(run: Run, raw: DataFrame) -> DataFrame:
 
 
 def assign_player_codes(run: Run, transaction: Transaction) -> None:
-    roster = materialize(identity.roster(run.sources["gameweeks"]))
-    transaction.replace(MATCHED, identity.assign_codes(transaction.read(CLEANED), roster, run.sources["code_overrides"]))
+    """Give the stored cleaned rows the game's player code; rows that match nobody drop out."""
+    roster, overrides = identity.roster(run.sources["gameweeks"]), run.sources["code_overrides"]
+    transaction.replace(MATCHED, identity.assign_codes(transaction.read(CLEANED), roster, overrides))
 
 
 def player_bios_risk(run: Run, transaction: Transaction) -> None:
+    """Rate the matched players, and quarantine each further biography under one code."""
     bios = risk.player_bios(transaction.read(MATCHED), run.sources["risk_overrides"])
-    require_primary_key(replace_screened(transaction, PLAYER_BIOS, bios), "code", PLAYER_BIOS)
+    replace_screened(transaction, PLAYER_BIOS, bios)
 
 
 def closed_injuries(run: Run, transaction: Transaction) -> None:
+    """Number the matched injuries that are over."""
     transaction.replace(CLOSED, risk.closed_injuries(transaction.read(MATCHED)))
 
 

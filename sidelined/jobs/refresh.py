@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.jobs import injuries, lake, star
 from sidelined.jobs.run import Run
+from sidelined.operators.constraints import require_primary_key
 from sidelined.operators.rows import union_labelled
 from sidelined.sinks.warehouse import Snapshot, Transaction
+from sidelined.storage import scratch_scope
 from sidelined.threads import side_by_side
 
 log = logging.getLogger(__name__)
@@ -23,13 +26,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Job:
-    """A step that writes ``table`` from ``sources`` and from the tables of the jobs that it ``needs``."""
+    """A step that writes ``table`` from ``sources`` and from the tables of the jobs that it ``needs``.
+
+    A table with a ``primary_key`` is published only if that is filled and unique.
+    """
 
     name: str
     build: Callable[[Run, Transaction], None]
     table: str
     sources: Sequence[str] = ()
     needs: Sequence[str] = ()
+    primary_key: str | None = None
 
 
 TEAM_URLS = Job("load_team_urls", lake.load_team_urls, lake.TEAM_URLS, sources=["crawl_pages"])
@@ -73,23 +80,44 @@ PLAYER_BIOS = Job(
     injuries.PLAYER_BIOS,
     sources=["risk_overrides"],
     needs=[PLAYER_CODES.name],
+    primary_key="code",
+)
+CLOSED_INJURIES = Job(
+    "closed_injuries",
+    injuries.closed_injuries,
+    injuries.CLOSED,
+    needs=[PLAYER_CODES.name],
+    primary_key="injury_id",
 )
-CLOSED_INJURIES = Job("closed_injuries", injuries.closed_injuries, injuries.CLOSED, needs=[PLAYER_CODES.name])
 DIM_PLAYERS = Job(
     "dim_players",
     star.dim_players,
     star.PLAYERS,
     sources=["gameweeks", "player_prices", "point_predictions"],
     needs=[PLAYER_BIOS.name],
+    primary_key=star.PRIMARY_KEYS[star.PLAYERS],
+)
+DIM_TEAMS = Job(
+    "dim_teams",
+    star.dim_teams,
+    star.TEAMS,
+    sources=["gameweeks"],
+    primary_key=star.PRIMARY_KEYS[star.TEAMS],
+)
+DIM_FIXTURES = Job(
+    "dim_fixtures",
+    star.dim_fixtures,
+    star.FIXTURES,
+    sources=["gameweeks"],
+    primary_key=star.PRIMARY_KEYS[star.FIXTURES],
 )
-DIM_TEAMS = Job("dim_teams", star.dim_teams, star.TEAMS, sources=["gameweeks"])
-DIM_FIXTURES = Job("dim_fixtures", star.dim_fixtures, star.FIXTURES, sources=["gameweeks"])
 FACTS = Job(
     "fct_performance",
     star.fct_performance,
     star.FACTS,
     sources=["gameweeks", "calendar_days"],
     needs=[DIM_TEAMS.name, DIM_FIXTURES.name],
+    primary_key=star.PRIMARY_KEYS[star.FACTS],
 )
 
 LAKE = (TEAM_URLS, PLAYER_URLS, RAW_INJURIES)
@@ -103,27 +131,22 @@ def run_jobs(run: Run, jobs: Sequence[Job], input_version: str | None = None) ->
     """Run each job once the earlier ones that it needs have finished, and return the warehouse afterwards.
 
     A job's tables are published when it ends, except that the star's jobs publish together at the very
-    end. A failure stops the jobs that depend on it, and leaves their tables and the star as they were.
-    Each commit also records the ``input_version`` that its jobs were built from.
+    end, and only if the fact still joins up. A failure stops the jobs that depend on it, and leaves
+    their tables and the star as they were.
     """
 
     def perform(job: Job, needed: list[Future]) -> None:
         for earlier in needed:
             earlier.result()
-        log.info("%s: started", job.name)
-        started = time.monotonic()
         with nullcontext(whole_star) if job in STAR else run.warehouse.transaction() as transaction:
-            job.build(run, transaction)
-            transaction.marks[job.name] = input_version
-            rows = transaction.read(job.table).count()
-        log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)
+            _build(run, job, transaction, input_version)
 
     with run.warehouse.transaction() as whole_star:
         with side_by_side(run.spark) as start:
             running = {}
             for job in jobs:
                 running[job.name] = start(perform, job, [running[name] for name in job.needs if name in running])
-        if FACTS in jobs:
+        if whole_star.written and whole_star.has(star.FACTS):
             star.check_foreign_keys(run, whole_star)
     return run.warehouse.snapshot()
 
@@ -142,7 +165,7 @@ def refresh(run: Run, jobs: Sequence[Job], *, resume: bool = False, stop_after:
 
     finished, pending = run.warehouse.snapshot().marks if resume else {}, {}
     for job in jobs:
-        if finished.get(job.name) == version and pending.keys().isdisjoint(job.needs):
+        if finished.get(job.name, {}).get("input") == version and pending.keys().isdisjoint(job.needs):
             log.info("%s: already finished", job.name)
         else:
             pending[job.name] = job
@@ -159,17 +182,31 @@ def account(snapshot: Snapshot, jobs: Sequence[Job]) -> DataFrame:
     """Per job, the rows and the null cells of the table that it published."""
 
     def measure(table: DataFrame) -> DataFrame:
-        filled = " + ".join(f"count(`{name}`)" for name in table.columns)
-        return table.selectExpr("count(*) AS row_count", f"count(*) * {len(table.columns)} - ({filled}) AS null_cells")
+        nulls = " + ".join(f"int(`{name}` IS NULL)" for name in table.columns)
+        return table.selectExpr("count(*) AS row_count", f"coalesce(sum({nulls}), 0) AS null_cells")
 
     return union_labelled({job.name: measure(snapshot.read(job.table)) for job in jobs}, "job")
 
 
+def _build(run: Run, job: Job, transaction: Transaction, input_version: str | None) -> None:
+    """Write and check the job's tables, and record in the transaction that it has finished, and on what."""
+    log.info("%s: started", job.name)
+    started = time.monotonic()
+    with scratch_scope():
+        job.build(run, transaction)
+    table = transaction.read(job.table)
+    rows = require_primary_key(table, job.primary_key, job.table) if job.primary_key else table.count()
+    finished = datetime.now(UTC).isoformat(timespec="seconds")
+    transaction.marks[job.name] = {"input": input_version, "rows": rows, "finished": finished}
+    log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)
+
+
 def _input_version(run: Run, sources: Sequence[str]) -> str:
     """Text that changes with the run's parameters and with any file of the sources."""
     version = f"as_of={run.as_of} site={run.site} strict={run.strict}"
     if not sources:
         return version
-    hashes = {name: run.sources.locate(name).version_rows(run.spark).selectExpr("xxhash64(*) AS hash") for name in sources}
+    versions = {name: run.sources.locate(name).version_rows(run.spark) for name in sources}
+    hashes = {name: rows.selectExpr("xxhash64(*) AS hash") for name, rows in versions.items()}
     checksum = F.sum(F.xxhash64("source", "hash").cast("decimal(38, 0)"))
     return f"{version} sources={union_labelled(hashes, 'source').agg(checksum).first()[0]}"

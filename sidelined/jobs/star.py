@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from sidelined.jobs.injuries import PLAYER_BIOS
 from sidelined.jobs.run import Run, replace_screened
-from sidelined.operators.constraints import orphans, require_none, require_primary_key, require_rows
-from sidelined.operators.rows import union_labelled
+from sidelined.operators.constraints import orphans, require_none, require_rows
 from sidelined.plans import star
 from sidelined.sinks.warehouse import Snapshot, Transaction
 
@@ -23,44 +22,41 @@ DIMENSIONS = (PLAYERS, TEAMS, FIXTURES)
 
 
 def dim_players(run: Run, transaction: Transaction) -> None:
+    """Describe each player once, from the published biographies, and quarantine other descriptions."""
     prices, predictions = run.sources["player_prices"], run.sources["point_predictions"]
+    # The star's transaction began before the biographies of this run were published.
     players = star.dim_players(_gameweeks(run), run.warehouse.read(PLAYER_BIOS), prices, predictions)
     replace_screened(transaction, PLAYERS, players)
-    _check_primary_key(transaction, PLAYERS)
 
 
 def dim_teams(run: Run, transaction: Transaction) -> None:
+    """Number the teams of the match rows."""
     transaction.replace(TEAMS, star.dim_teams(_gameweeks(run)))
-    _check_primary_key(transaction, TEAMS)
 
 
 def dim_fixtures(run: Run, transaction: Transaction) -> None:
-    gameweeks = _gameweeks(run)
-    keys = transaction.replace(FIXTURE_KEYS, star.fixture_keys(gameweeks))
-    transaction.replace(FIXTURES, star.dim_fixtures(gameweeks, keys))
-    _check_primary_key(transaction, FIXTURES)
+    """Number the fixtures of the match rows."""
+    fixtures = transaction.replace(FIXTURE_KEYS, star.numbered_fixtures(_gameweeks(run)))
+    transaction.replace(FIXTURES, star.dim_fixtures(fixtures))
 
 
 def fct_performance(run: Run, transaction: Transaction) -> None:
+    """Key the match rows by the stored dimensions, and quarantine those dated outside the calendar."""
     teams, fixtures = transaction.read(TEAMS), transaction.read(FIXTURE_KEYS)
     facts = star.fct_performance(_gameweeks(run), teams, fixtures, run.sources["calendar_days"])
     replace_screened(transaction, FACTS, facts)
-    _check_primary_key(transaction, FACTS)
 
 
 def check_foreign_keys(run: Run, tables: Snapshot) -> None:
-    """Refuse a fact with a key that the calendar or a stored dimension lacks."""
+    """Refuse a fact with a key that the calendar or a stored dimension lacks. Only the date may be null."""
     facts = tables.read(FACTS)
-    dangling = {"date_id": orphans(facts, "date_id", run.sources["calendar_days"], "date_actual")}
+    references = {"date_id": (facts.select("date_id"), run.sources["calendar_days"])}
     for dimension in filter(tables.has, DIMENSIONS):
         key = PRIMARY_KEYS[dimension]
-        dangling[key] = orphans(facts, key, tables.read(dimension), key, required=True)
-    require_none(union_labelled(dangling, "column"), f"every key of {FACTS} must be in its dimension")
+        pointing = facts.selectExpr(f"coalesce(string({key}), 'null') AS {key}")
+        references[key] = pointing, tables.read(dimension).select(key)
+    require_none(orphans(references), f"every key of {FACTS} must be in its dimension")
 
 
 def _gameweeks(run: Run) -> DataFrame:
     return require_rows(run.sources["gameweeks"], "gameweeks")
-
-
-def _check_primary_key(transaction: Transaction, table: str) -> None:
-    require_primary_key(transaction.read(table), PRIMARY_KEYS[table], table)

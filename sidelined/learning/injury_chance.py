@@ -49,7 +49,8 @@ def _histories(raw: DataFrame, years: Sequence[int]) -> DataFrame:
     starts = sightings(raw).select(*EPISODE_KEY).distinct().withColumn("year", F.explode(F.lit(list(years))))
     days_ago = F.datediff(F.make_date("year", F.lit(1), F.lit(1)), "date_from")
     years_ago = F.when(days_ago > 0, days_ago / DAYS_PER_YEAR)
-    figures = (F.count(years_ago), F.count_if(years_ago <= 1), F.count_if(years_ago <= 3), F.max(years_ago), F.min(years_ago))
+    counts = F.count(years_ago), F.count_if(years_ago <= 1), F.count_if(years_ago <= 3)
+    figures = *counts, F.max(years_ago), F.min(years_ago)
     return (
         starts.groupBy("site_id", "year")
         .agg(

@@ -83,5 +83,6 @@ def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) ->
 
 
 def _store_numbers(transaction: Transaction, table: str, key: str, numbers: Mapping[str, float | None]) -> None:
-    rows = pa.table({key: pa.array(list(numbers), pa.string()), "value": pa.array(list(numbers.values()), pa.float64())})
+    schema = pa.schema({key: pa.string(), "value": pa.float64()})
+    rows = pa.table([list(numbers), list(numbers.values())], schema=schema)
     transaction.replace(table, transaction.root.spark.createDataFrame(rows))

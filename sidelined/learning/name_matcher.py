@@ -67,7 +67,8 @@ def score(run: Run, cutoff: date = CUTOFF) -> DataFrame:
     with run.warehouse.transaction() as transaction:
         probability = LinearModel.load(transaction, MODEL).probability().alias("probability")
         scored = queued.select("review_id", "site_id", "code", "same_player", probability)
-        scored = transaction.replace(PREDICTIONS, scored.withColumn("is_match", F.col("probability") >= MATCH_THRESHOLD))
+        is_match = F.col("probability") >= MATCH_THRESHOLD
+        scored = transaction.replace(PREDICTIONS, scored.withColumn("is_match", is_match))
         agreement = scored.agg(
             F.count("same_player").alias("verdicts"),
             F.avg((F.col("is_match") == F.col("same_player")).cast("int")).alias("agreement"),

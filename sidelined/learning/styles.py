@@ -24,9 +24,8 @@ _TOLERANCE = 0.01
 def train(run: Run, styles: int = STYLE_COUNT) -> None:
     """Publish each feature's mean and deviation, and the centre of each style in standardised features."""
     profiles = materialize(playing_profiles(run.sources["gameweeks"]))
-    moments = [F.struct(F.avg(name).alias("mean"), _deviation(name).alias("deviation")).alias(name) for name in PROFILE_FEATURES]
     with run.warehouse.transaction() as transaction:
-        scaling = transaction.replace(SCALING, profiles.agg(*moments)).first()
+        scaling = transaction.replace(SCALING, profiles.agg(*map(_moments, PROFILE_FEATURES))).first()
         centres = _fitted_centres(profiles, scaling, styles)
         numbers = pa.array(range(1, len(centres) + 1), pa.int32())
         table = pa.table({"style": numbers, "centre": pa.array(centres, pa.list_(pa.float64()))})
@@ -38,7 +37,7 @@ def score(run: Run) -> DataFrame:
     with run.warehouse.transaction() as transaction:
         profiles = _standardised(playing_profiles(run.sources["gameweeks"]), transaction.read(SCALING).first())
         distances = [
-            F.struct(sum((F.col(name) - at) ** 2 for name, at in zip(PROFILE_FEATURES, centre)), F.lit(style).alias("style"))
+            F.struct(_squared_distance(centre), F.lit(style).alias("style"))
             for style, centre in transaction.read(CENTRES).collect()
         ]
         nearest = F.array_min(F.array(*distances))["style"]
@@ -55,9 +54,14 @@ def _fitted_centres(profiles: DataFrame, scaling: Row, styles: int) -> list[list
     return sorted(centre.tolist() for centre in fitted.clusterCenters())
 
 
-def _deviation(name: str) -> Column:
+def _moments(name: str) -> Column:
     # Rounding can leave a constant feature a tiny deviation, which scaling would blow up.
-    return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+    deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+    return F.struct(F.avg(name).alias("mean"), deviation.alias("deviation")).alias(name)
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col(name) - coordinate) ** 2 for name, coordinate in zip(PROFILE_FEATURES, centre))
 
 
 def _standardised(profiles: DataFrame, scaling: Row) -> DataFrame:

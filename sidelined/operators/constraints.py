@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.errors import ConstraintError, EmptyInputError
-from sidelined.operators.joins import missing_from
+from sidelined.functions.numbers import or_zero, total
+from sidelined.operators.rows import union_labelled
 
 # The longest text that the warehouse's columns take, in code points.
 MAX_TEXT_LENGTH = 255
@@ -29,17 +30,21 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
 
 
-def orphans(
-    df: DataFrame, column: str, parent: DataFrame, parent_column: str, required: bool = False
-) -> DataFrame:
-    """The values of ``column`` that the parent lacks, as ``missing_value`` text with a ``row_count``.
+def orphans(references: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per named pair of one-column frames: the values of the first that the second lacks.
 
-    Null points to nothing and passes, unless a value is ``required``.
+    The result has ``check_name``, ``missing_value`` as text, and ``row_count``. Null points to nothing
+    and passes. All checks share one count per value, so there is no join and no hot key.
     """
-    pointing = df if required else df.dropna(subset=column)
-    values = pointing.groupBy(column).agg(F.count("*").alias("row_count"))
-    missing = missing_from(values, parent, {column: parent_column})
-    return missing.select(F.col(column).cast("string").alias("missing_value"), "row_count")
+
+    def counted(df: DataFrame, pointing: bool) -> DataFrame:
+        value = F.col(df.columns[0]).cast("string").alias("missing_value")
+        return df.dropna().select(value, F.lit(pointing).alias("pointing"))
+
+    sides = {name: counted(child, True).union(counted(parent, False)) for name, (child, parent) in references.items()}
+    values = union_labelled(sides, "check_name").groupBy("check_name", "missing_value")
+    counts = values.agg(F.count("*").alias("row_count"), F.bool_and("pointing").alias("is_missing"))
+    return counts.where("is_missing").drop("is_missing")
 
 
 def any_overlong(columns: Sequence[str], limit: int = MAX_TEXT_LENGTH) -> Column:
@@ -71,7 +76,16 @@ def require_none(violations: DataFrame, rule: str) -> None:
         raise ConstraintError(f"{rule}, but found {[row.asDict() for row in examples]}")
 
 
-def require_primary_key(df: DataFrame, key: str, table: str) -> None:
-    versions = df.groupBy(key).agg(F.count("*").alias("versions"))
-    broken = versions.where((F.col("versions") > 1) | F.col(key).isNull())
-    require_none(broken, f"{table}.{key} must be filled and unique")
+def require_primary_key(df: DataFrame, key: str, table: str) -> int:
+    """Refuse a table whose whole-number key is ever null or repeated; otherwise return its number of rows.
+
+    Each block of 64 neighbouring keys is one bit mask, so dense ids send little through the shuffle.
+    """
+    masks = df.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("rows"), F.expr(f"bit_or(shiftleft(1L, int(`{key}` & 63)))").alias("seen")
+    )
+    rows, distinct_keys = masks.agg(total("rows"), or_zero(F.sum(F.bit_count("seen")))).first()
+    if rows != distinct_keys:
+        broken = repeated_keys(df, [key]).select(key).union(df.select(key).where(F.col(key).isNull()))
+        require_none(broken, f"{table}.{key} must be filled and unique")
+    return rows

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.operators.constraints import repeated_keys, require_none
-from sidelined.operators.joins import found_in, lookup
+from sidelined.operators.joins import lookup
 
 # One attempt at matching: the left columns, each with the right column that it must equal as text.
 Pass = Mapping[str, str]
@@ -25,12 +25,13 @@ def cascade_match(
     null_safe: bool = True,
     keep_unmatched: bool = False,
     require_unique: bool = False,
+    amend: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give each left row the ``payload`` of the right rows found by its first successful pass.
 
     A left row appears once per right row of that pass, with the pass's number in ``match_pass``;
     ``require_unique`` makes several an error. Rows that no pass matches are dropped, or kept with
-    nulls.
+    nulls. ``amend`` may correct the payload of the matched keys before the rows receive it.
 
     The passes are decided on the distinct keys alone, so the left rows are joined once however many
     passes there are, and a loose late pass is never expanded for a key that an earlier one settled.
@@ -42,7 +43,7 @@ def cascade_match(
     links = lookup(chosen, index, _PASS_KEY, "inner").select(*names, *payload, "match_pass")
     if require_unique:
         require_none(repeated_keys(links, names), "each row must match at most once")
-    return lookup(left, links, names, "left" if keep_unmatched else "inner", null_safe=True)
+    return lookup(left, amend(links) if amend else links, names, "left" if keep_unmatched else "inner", null_safe=True)
 
 
 def with_first_pass(

@@ -1,16 +1,17 @@
 """Row numbers and running totals over a whole table, without sorting it in one task.
 
-The sort key is cut into ranges of about equal size. A window handles each range on its own, and
-what the earlier ranges add up to is added afterwards. The cuts and those offsets, a few per shuffle
-partition, are fixed in the plan as constants, so a retried task gives the same numbers.
+The sort key is cut into ranges of about equal size, one per task. A window handles each range on its
+own, and what the earlier ranges add up to is added afterwards. The cuts and those offsets are fixed
+in the plan as constants, so a retried task gives the same numbers.
 
-The key columns are read three times before the rows themselves: pass a stored table.
+The rows are shuffled once, but their key columns are read up to three times before: pass a stored table.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,27 +19,66 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.arrays import constant_array
 
-# Ranges are hashed to tasks, so several per task even out the load.
-RANGES_PER_PARTITION = 4
-MAX_RANGES = 2**15
-SAMPLES_PER_RANGE = 16
+# No range is planned with fewer rows than this, so a table below twice as many is a single range.
+MIN_RANGE_SETTING = "spark.sidelined.minRangeRows"
+DEFAULT_MIN_RANGE_ROWS = 25_000
+# Ranges of more rows are split even if the session asks for fewer shuffle partitions.
+MAX_RANGE_ROWS = 5_000_000
+MAX_RANGES = 2**16
+SAMPLES_PER_RANGE = 32
 
+RANGE = "_range"
+OrderBy = Sequence[Column | str]
 
-def with_row_id(df: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1) -> DataFrame:
+
+@dataclass(frozen=True)
+class Ranges:
+    """Rows with the number of their range in the column ``RANGE``, which never falls as the key rises."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, df: DataFrame, order_by: OrderBy, balancing: DataFrame | None = None) -> Ranges:
+        """Cut so that the ranges share the rows of ``df`` evenly, or those of its part ``balancing``."""
+        parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
+        named = [part.alias(f"part_{index}") for index, part in enumerate(parts)]
+        key = parts[0] if len(parts) == 1 else F.struct(*named)
+        cuts = _sampled_cuts((df if balancing is None else balancing).select(key.alias("key")))
+        return cls(with_bucket(df, RANGE, key, cuts), len(cuts) + 1)
+
+    def one_per_task(self) -> DataFrame:
+        return self.rows.repartitionById(self.count, RANGE)
+
+    def totals_before(self, amounts: Mapping[str, Column]) -> dict[str, Column]:
+        """Per whole, non-null amount: its sum over all ranges before the row's own."""
+        sums = {}
+        if self.count > 1:
+            per_range = self.rows.groupBy(RANGE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+            sums = {row[RANGE]: row for row in per_range.collect()}
+
+        def before(name: str) -> Column:
+            sizes = (sums[number][name] if number in sums else 0 for number in range(self.count - 1))
+            return F.get(constant_array(accumulate(sizes, initial=0), "bigint"), RANGE)
+
+        return {name: before(name) for name in amounts}
+
+
+def with_row_id(df: DataFrame, name: str, order_by: OrderBy, start: int = 1) -> DataFrame:
     """Put a bigint column ``name`` first that counts the rows from ``start``, ascending and without gaps."""
-    ranged, before = _in_ranges(df, order_by, {name: F.lit(1)})
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return ranged.select((before[name] + within + (start - 1)).alias(name), *df.columns)
+    ranges = Ranges.of(df, order_by)
+    before = ranges.totals_before({name: F.lit(1)})[name]
+    within = F.row_number().over(Window.partitionBy(RANGE).orderBy(*order_by))
+    return ranges.one_per_task().select((before + within + (start - 1)).alias(name), "*").drop(RANGE)
 
 
-def with_running_totals(
-    df: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> DataFrame:
+def with_running_totals(df: DataFrame, order_by: OrderBy, amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of a whole, non-null amount over this row and all before it."""
-    ranged, before = _in_ranges(df, order_by, amounts)
-    so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = Ranges.of(df, order_by)
+    before = ranges.totals_before(amounts)
+    so_far = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: before[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranged.withColumns(totals).drop("_range")
+    return ranges.one_per_task().withColumns(totals).drop(RANGE)
 
 
 def with_bucket(df: DataFrame, name: str, value: Column, cuts: Sequence) -> DataFrame:
@@ -55,29 +95,15 @@ def with_bucket(df: DataFrame, name: str, value: Column, cuts: Sequence) -> Data
     return df
 
 
-def _in_ranges(
-    df: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows with their ``_range``, and per amount its sum over all earlier ranges."""
-    columns = [F.col(part) if isinstance(part, str) else part for part in order_by]
-    key = F.struct(*[column.alias(f"part_{index}") for index, column in enumerate(columns)])
-    cuts = _sampled_cuts(df.select(key.alias("key")))
-    ranged = with_bucket(df, "_range", key, cuts)
-    sums = ranged.groupBy("_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    by_range = {row["_range"]: row for row in sums.collect()}
-
-    def before(name: str) -> Column:
-        sizes = (by_range[number][name] if number in by_range else 0 for number in range(len(cuts)))
-        return F.get(constant_array(accumulate(sizes, initial=0), "bigint"), "_range")
-
-    return ranged, {name: before(name) for name in amounts}
-
-
-def _sampled_cuts(keys: DataFrame) -> list[dict]:
+def _sampled_cuts(keys: DataFrame) -> list:
     """Ascending keys that part the rows evenly. A poor sample costs balance, but cannot change a result."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(keys.count(), 1)), seed=0)
-    in_order = F.sort_array(F.collect_list("key"))
-    cuts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_RANGE == 0)
-    return json.loads(sample.agg(F.to_json(cuts)).first()[0])
+    settings, rows = keys.sparkSession.conf, keys.count()
+    worthwhile = rows // int(settings.get(MIN_RANGE_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
+    wanted = max(int(settings.get("spark.sql.shuffle.partitions")), rows // MAX_RANGE_ROWS)
+    ranges = min(worthwhile, wanted, MAX_RANGES)
+    if ranges < 2:
+        return []
+    sampled = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / rows), seed=0)
+    sample = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    cuts = f"transform(sequence(1L, {ranges - 1}), cut -> get(keys, int(cut * size(keys) div {ranges})))"
+    return json.loads(sample.selectExpr(f"to_json(array_compact({cuts}))").first()[0])

@@ -44,7 +44,7 @@ def _cumulative_counts(df: DataFrame, values: Sequence[str], within: Sequence[st
     counts = materialize(df.groupBy(*within, *values).agg(F.count("*").alias("_tied")))
     sizes = counts.groupBy(*within).agg(F.sum("_tied").alias("_ranked"))
     if within:
-        running = Timeline.of(counts, within, values).running_totals(_up_to=F.col("_tied")).rows()
+        running = Timeline.of(counts, within, values).running_totals(_up_to=F.col("_tied")).rows
         return lookup(running, sizes, within, null_safe=True)
     running = with_running_totals(counts, values, {"_up_to": F.col("_tied")})
     return running.withColumn("_ranked", F.lit(sizes.first()[0]).cast("bigint"))

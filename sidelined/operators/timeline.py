@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sidelined.operators.joins import found_in, lookup, missing_from
-from sidelined.operators.ordering import with_row_id, with_running_totals
+from sidelined.functions.numbers import or_zero
+from sidelined.operators.joins import found_in, lookup
+from sidelined.operators.ordering import RANGE, Ranges
+from sidelined.operators.rows import top_per_key
 from sidelined.storage import materialize
 
 HOT_KEY_SETTING = "spark.sidelined.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in order.
+    """The ``rows`` of each key in the order of ``order_by``, which must tell a key's rows apart.
 
-    A window gives a key's rows to one task. That is the cheapest plan for ordinary keys and is used
-    for them. Keys with more rows than ``spark.sidelined.hotKeyRows`` are kept apart and cut into
-    ranges that many tasks share. Both ways give the same values.
+    A window gives a key's rows to one task. That is the cheapest plan, and the whole plan if no key
+    has more rows than ``spark.sidelined.hotKeyRows``. Such a hot key is cut into ranges with a window
+    each, and the little that a range needs to know of the others is joined to it from a small table.
     """
 
-    ordinary: DataFrame
-    hot: DataFrame | None
+    rows: DataFrame
     keys: Sequence[str]
     order_by: Sequence[str]
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def of(
@@ -39,46 +41,62 @@ class Timeline:
         sizes = (df if sized_by is None else sized_by).groupBy(*keys).count()
         hot_keys = sizes.where(F.col("count") > limit)
         if hot_keys.isEmpty():
-            return cls(df, None, keys, order_by)
+            return cls(df, keys, order_by)
         df, hot_keys = materialize(df), materialize(hot_keys)
-        ordinary = missing_from(df, hot_keys, keys, null_safe=True)
-        return cls(ordinary, found_in(df, hot_keys, keys, null_safe=True), keys, order_by)
-
-    def rows(self) -> DataFrame:
-        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+        ranges = Ranges.of(df, [*keys, *order_by], balancing=found_in(df, hot_keys, keys, null_safe=True))
+        return cls(ranges.rows, keys, order_by, hot_keys)
 
     def where(self, condition: Column) -> Timeline:
-        hot = None if self.hot is None else self.hot.where(condition)
-        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
+        return replace(self, rows=self.rows.where(condition))
 
     def running_totals(self, **amounts: Column) -> Timeline:
         """Add the sums of whole, non-null amounts over this row and the key's rows before it."""
-
-        def in_ranges(hot: DataFrame) -> DataFrame:
-            running = materialize(with_running_totals(hot, [*self.keys, *self.order_by], amounts))
-            before = F.struct(*[(F.col(name) - amount).alias(name) for name, amount in amounts.items()])
-            starts = running.groupBy(*self.keys).agg(F.min_by(before, F.struct(*self.order_by)).alias("_start"))
-            restarted = {name: F.col(name) - F.col("_start")[name] for name in amounts}
-            return lookup(running, starts, self.keys, null_safe=True).withColumns(restarted).drop("_start")
-
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._add({name: F.sum(amount).over(so_far) for name, amount in amounts.items()}, in_ranges)
+        totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        if self.hot_keys is None:
+            return replace(self, rows=self.rows.withColumns(totals))
+
+        earlier_ranges = Window.partitionBy(*self.keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(*[F.sum(name).over(earlier_ranges).alias(name) for name in amounts])
+        sums = self._hot_rows().groupBy(*self._piece).agg(*[F.sum(amounts[name]).alias(name) for name in amounts])
+        rows = self._told(sums.select(*self._piece, before.alias("_before")), on=self._piece)
+        continued = {name: or_zero(F.col("_before")[name]) + total for name, total in totals.items()}
+        return replace(self, rows=rows.withColumns(continued).drop("_before"))
 
     def lag(self, offset: int, **values: Column) -> Timeline:
         """Add values of the key's row ``offset`` places earlier (later, if negative); null if none."""
+        if self.hot_keys is None:
+            lagged = {name: F.lag(value, offset).over(self._window()) for name, value in values.items()}
+            return replace(self, rows=self.rows.withColumns(lagged))
+
+        # Only a row near an end of its range looks into another range, and there it finds such a row too.
+        row_key = [*self.keys, *self.order_by]
+        packed = F.struct(*[value.alias(name) for name, value in values.items()])
+        ends = self._range_ends(self._hot_rows().select(*row_key, RANGE, packed.alias("_values")), abs(offset))
+        across = F.lag("_values", offset).over(Window.partitionBy(*self.keys).orderBy(*self.order_by))
+        rows = self._told(ends.select(*row_key, across.alias("_lagged")), on=row_key)
+        rows = rows.withColumn("_lagged", F.coalesce(F.lag(packed, offset).over(self._window()), "_lagged"))
+        return replace(self, rows=rows.select("*", "_lagged.*").drop("_lagged"))
+
+    def select(self, *columns: Column | str) -> DataFrame:
+        return self.rows.select(*columns).drop(RANGE)
+
+    @property
+    def _piece(self) -> list[str]:
+        """The columns in which the rows of one window agree."""
+        return [*self.keys] if self.hot_keys is None else [*self.keys, RANGE]
 
-        def by_place(hot: DataFrame) -> DataFrame:
-            placed = materialize(with_row_id(hot, "_place", [*self.keys, *self.order_by]))
-            wanted = [value.alias(name) for name, value in values.items()]
-            moved = placed.select(*self.keys, (F.col("_place") + offset).alias("_place"), *wanted)
-            return lookup(placed, moved, [*self.keys, "_place"], null_safe=True).drop("_place")
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._piece).orderBy(*self.order_by)
 
-        window = self._window()
-        return self._add({name: F.lag(value, offset).over(window) for name, value in values.items()}, by_place)
+    def _hot_rows(self) -> DataFrame:
+        return found_in(self.rows, self.hot_keys, self.keys, null_safe=True)
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self.order_by)
+    def _range_ends(self, rows: DataFrame, count: int) -> DataFrame:
+        firsts = top_per_key(rows, self._piece, self.order_by, count, "_place")
+        lasts = top_per_key(rows, self._piece, [F.desc(name) for name in self.order_by], count, "_place")
+        return firsts.union(lasts).drop("_place").distinct()
 
-    def _add(self, windowed: dict[str, Column], for_hot: Callable[[DataFrame], DataFrame]) -> Timeline:
-        hot = None if self.hot is None else for_hot(materialize(self.hot))
-        return replace(self, ordinary=self.ordinary.withColumns(windowed), hot=hot)
+    def _told(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        # Once stored, the facts have a known size, so Spark can join them without shuffling the rows.
+        return lookup(self.rows, materialize(facts), on, null_safe=True)

@@ -72,7 +72,8 @@ def _nearest_form(appearances: DataFrame, spans: DataFrame, day: str, count: int
 
     appearance_order = Window.partitionBy("code", is_appearance).orderBy(towards_day("date"), towards_day("row_seq"))
     form = F.avg("points").over(appearance_order.rowsBetween(1 - count, Window.currentRow))
-    mixed = mixed.withColumn("own", F.when(is_appearance, F.struct(form.alias("form"), F.col("date").alias("nearest_date"))))
+    own = F.when(is_appearance, F.struct(form.alias("form"), F.col("date").alias("nearest_date")))
     so_far = Window.partitionBy("code").orderBy(towards_day("date"), is_appearance, towards_day("row_seq"))
-    carried = mixed.withColumn("carried", F.last("own", ignorenulls=True).over(so_far))
-    return carried.where(~is_appearance & F.col("carried").isNotNull()).select("code", F.col("date").alias(day), "carried.*")
+    carried = mixed.withColumn("own", own).withColumn("carried", F.last("own", ignorenulls=True).over(so_far))
+    answered = carried.where(~is_appearance & F.col("carried").isNotNull())
+    return answered.select("code", F.col("date").alias(day), "carried.*")

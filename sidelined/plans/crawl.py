@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.functions.markup import INNER_HTML, TEXT, Pick, pick
+from sidelined.functions.markup import INNER_HTML, TEXT, Pick, if_it_may_have_class, pick
 from sidelined.functions.urls import (
     drop_segments,
     is_numbered_page,
@@ -30,7 +30,8 @@ INJURY_SECTION = "verletzungen"
 TEAM_LINKS = Pick(
     'td[class="hauptlink no-border-links"] a[href]', {"href": "href", "text": TEXT, "markup": INNER_HTML}
 )
-PLAYER_LINKS = Pick("span.show-for-small a[href]", {"href": "href", "player_name": TEXT})
+PLAYER_CLASS = "show-for-small"
+PLAYER_LINKS = Pick(f"span.{PLAYER_CLASS} a[href]", {"href": "href", "player_name": TEXT})
 
 
 def succeeded() -> Column:
@@ -45,9 +46,16 @@ def is_injury_page() -> Column:
     return F.col("url").contains(f"/{INJURY_SECTION}/")
 
 
-def latest_pages(fetches: DataFrame) -> DataFrame:
-    """Each address's newest successful fetch. Older fetches are dropped before any HTML is read."""
-    return last_per_key(fetches.where(succeeded()).drop("http_status"), ["url"], ["fetched_at", "page_id"])
+def latest_pages(fetches: DataFrame, with_class: str | None = None) -> DataFrame:
+    """Each address's newest successful fetch. Older fetches are dropped before any HTML is read.
+
+    If only pages ``with_class`` matter, the HTML of the others is dropped before the shuffle. Their
+    rows take part, since they can replace an older page that had the class.
+    """
+    landed = fetches.where(succeeded()).drop("http_status")
+    if with_class:
+        landed = landed.withColumn("html", if_it_may_have_class(F.col("html"), with_class))
+    return last_per_key(landed, ["url"], ["fetched_at", "page_id"])
 
 
 def league_lists(fetches: DataFrame, site: str = SITE) -> DataFrame:
@@ -98,7 +106,7 @@ def team_urls(fetches: DataFrame, site: str = SITE) -> Screened:
 
 def listed_players(teams: DataFrame, fetches: DataFrame, site: str = SITE) -> Screened:
     """Each row of ``teams`` with everyone on its squad page, and the address of their injury page."""
-    squads = found_in(latest_pages(fetches), teams, {"url": "team_url"})
+    squads = found_in(latest_pages(fetches, PLAYER_CLASS), teams, {"url": "team_url"})
     squads = squads.select("url", pick(F.col("html"), PLAYER_LINKS).alias("links"))
     listed = lookup(teams, squads, {"team_url": "url"}, "inner").select(
         *teams.columns, F.posexplode("links").alias("index", "link")
@@ -118,7 +126,7 @@ def player_urls(teams: DataFrame, fetches: DataFrame, site: str = SITE) -> Scree
 
 def numbered_pages(fetches: DataFrame) -> DataFrame:
     """The address of every numbered page that a paginated page stands for, landed or not."""
-    first_pages = latest_pages(fetches.where(~is_numbered_page(F.col("url"))))
+    first_pages = latest_pages(fetches.where(~is_numbered_page(F.col("url"))), pages.PAGINATION_CLASS)
     lists = first_pages.select("url", pick(F.col("html"), pages.PAGINATION).alias("pagination"))
     numbers = pages.page_numbers(F.col("url"), F.col("pagination"))
     expanded = lists.select("url", F.explode(numbers).alias("page_no"), F.size(numbers).alias("page_count"))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.functions.numbers import or_zero, total
+from sidelined.functions.numbers import total
 from sidelined.functions.text import fold_letters, is_present
 from sidelined.operators.fuzzy import within_two_edits
 from sidelined.operators.graph import connected_components
-from sidelined.operators.joins import found_in, lookup, missing_from
+from sidelined.operators.joins import found_in, lookup
 from sidelined.operators.matching import apply_overrides, cascade_match, with_first_pass
-from sidelined.operators.rows import first_per_key, union_labelled
+from sidelined.operators.rows import first_per_key
 from sidelined.plans.cleaning import clean_injuries
 from sidelined.storage import materialize
 
@@ -25,6 +26,8 @@ PASSES = (
     {"second_name": "web_name", "team": "team"},
     {"first_name": "web_name", "team": "team"},
 )
+# The columns by which a hand-made rule can name a player.
+OVERRIDE_FIELDS = ("first_name", "second_name")
 
 _NAME_KEY = ["key_kind", "team", "name_1", "name_2"]
 
@@ -40,10 +43,11 @@ def assign_codes(
 ) -> DataFrame:
     """Cleaned injury rows with their ``code`` and ``match_pass``, once per roster row that matches.
 
-    ``cleaned`` and ``game_roster`` are read twice.
+    ``cleaned`` is read twice, the first time for its names and clubs alone.
     """
-    matched = cascade_match(_with_team(cleaned), game_roster, PASSES, ["code"], keep_unmatched=keep_unmatched)
-    return apply_overrides(matched, code_overrides, "code", ["first_name", "second_name"])
+    overridden = partial(apply_overrides, rules=code_overrides, target="code", fields=OVERRIDE_FIELDS)
+    players = _with_team(cleaned)
+    return cascade_match(players, game_roster, PASSES, ["code"], keep_unmatched=keep_unmatched, amend=overridden)
 
 
 def unmatched_players(cleaned: DataFrame, game_roster: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ PROFILE = {
 }
 TABLE_HEADERS = Pick("table", Pick("th"), first=True)
 TABLE = Pick("table", {"headers": Pick("th"), "rows": Pick("tr", Pick("td"))}, first=True)
-PAGINATION = Pick("ul.tm-pagination", Pick("a"), first=True)
+PAGINATION_CLASS = "tm-pagination"
+PAGINATION = Pick(f"ul.{PAGINATION_CLASS}", Pick("a"), first=True)
 
 # A table with fewer header cells is some other table.
 MIN_HEADER_CELLS = len(INJURY_CELLS)

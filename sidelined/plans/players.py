@@ -43,7 +43,7 @@ def form(gameweeks: DataFrame, fixtures: int = FORM_FIXTURES) -> DataFrame:
     so_far = {"played": F.lit(1), "points": or_zero(F.col("total_points")), "time": or_zero(F.col("minutes"))}
     timeline = _by_kickoff(rows, gameweeks).running_totals(**so_far).lag(fixtures, earlier=F.struct(*so_far))
     recent = {name: F.col(name) - or_zero(F.col("earlier")[name]) for name in so_far}
-    return timeline.rows().select(
+    return timeline.select(
         "player_id",
         "fixture",
         "kickoff_time",
@@ -58,17 +58,13 @@ def price_changes(gameweeks: DataFrame) -> DataFrame:
     priced = current_rows(gameweeks, "kickoff_time", "value").dropna(subset="value")
     step = F.col("value").cast("bigint") - F.col("previous")
     changes = _by_kickoff(priced, gameweeks).lag(1, previous=F.col("value")).where(step != 0)
-    return (
-        changes.running_totals(since_start=step)
-        .rows()
-        .select(
-            "player_id",
-            "fixture",
-            "kickoff_time",
-            from_tenths(F.col("previous")).alias("old_price"),
-            from_tenths(F.col("value")).alias("new_price"),
-            from_tenths(F.col("since_start")).alias("change_since_start"),
-        )
+    return changes.running_totals(since_start=step).select(
+        "player_id",
+        "fixture",
+        "kickoff_time",
+        from_tenths(F.col("previous")).alias("old_price"),
+        from_tenths(F.col("value")).alias("new_price"),
+        from_tenths(F.col("since_start")).alias("change_since_start"),
     )
 
 
@@ -83,8 +79,7 @@ def club_history(gameweeks: DataFrame) -> DataFrame:
         .running_totals(spell_no=joined_club.cast("int"))
     )
     return (
-        timeline.rows()
-        .groupBy("player_id", F.col("spell_no").cast("int").alias("spell_no"), "team")
+        timeline.rows.groupBy("player_id", F.col("spell_no").cast("int").alias("spell_no"), "team")
         .agg(
             F.min("kickoff_time").alias("valid_from"),
             F.when(F.count("next_kickoff") == F.count("*"), F.max("next_kickoff")).alias("valid_to"),

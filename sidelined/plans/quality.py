@@ -67,7 +67,7 @@ def unmapped_vocabulary(raw: DataFrame, club_aliases: DataFrame) -> DataFrame:
         "current_club": missing_from(raw, club_aliases, {"current_club": "site_name"}),
         "season": raw.where(~F.col("season").isin(*SEASONS)),
     }
-    cells = {name: rows.select(F.col(name).alias("raw_value"), "site_id", "injury_id") for name, rows in unlisted.items()}
+    cells = {name: rows.selectExpr(f"{name} AS raw_value", "site_id", "injury_id") for name, rows in unlisted.items()}
     return (
         union_labelled(cells, "column_name")
         .where(is_present(F.col("raw_value")))
@@ -101,14 +101,14 @@ def dangling_values(
     code_overrides: DataFrame,
 ) -> DataFrame:
     """The values that point to a row which the other table does not have."""
-    checks = {
-        "gameweeks.date": orphans(gameweeks, "date", calendar, "date_actual"),
-        "gameweeks.code": orphans(gameweeks, "code", prices, "code"),
-        "gameweeks.team": orphans(gameweeks, "team", club_aliases, "short_name"),
-        "point_predictions.player_id": orphans(predictions, "player_id", gameweeks, "id"),
-        "code_overrides.code": orphans(code_overrides, "code", gameweeks, "code"),
+    references = {
+        "gameweeks.date": (gameweeks.select("date"), calendar.select("date_actual")),
+        "gameweeks.code": (gameweeks.select("code"), prices.select("code")),
+        "gameweeks.team": (gameweeks.select("team"), club_aliases.select("short_name")),
+        "point_predictions.player_id": (predictions.select("player_id"), gameweeks.select("id")),
+        "code_overrides.code": (code_overrides.select("code"), gameweeks.select("code")),
     }
-    return union_labelled(checks, "check_name")
+    return orphans(references)
 
 
 def overlong_values(raw: DataFrame, gameweeks: DataFrame) -> DataFrame:

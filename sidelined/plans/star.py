@@ -51,15 +51,15 @@ def dim_teams(gameweeks: DataFrame) -> DataFrame:
     return conform(teams, DIM_TEAMS)
 
 
-def fixture_keys(gameweeks: DataFrame) -> DataFrame:
-    """Every ``fixture`` text, null included, with its ``fixture_id`` and the ``row_seq`` of its first row."""
-    return number_by_first_appearance(gameweeks.select("fixture", "row_seq"), "fixture", "row_seq", "fixture_id")
+def numbered_fixtures(gameweeks: DataFrame) -> DataFrame:
+    """Every ``fixture`` text, null included, with its ``fixture_id`` and the score and round of its first row."""
+    rows = gameweeks.select("fixture", "row_seq", "team_h_score", "team_a_score", "round")
+    return number_by_first_appearance(rows, "fixture", "row_seq", "fixture_id").drop("row_seq")
 
 
-def dim_fixtures(gameweeks: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every fixture with its two sides, and the score and round that its first row gives."""
-    first_rows = gameweeks.join(keys.select("row_seq", "fixture_id"), "row_seq")
-    return conform(first_rows.withColumns(fixture_sides()), DIM_FIXTURES)
+def dim_fixtures(fixtures: DataFrame) -> DataFrame:
+    """The numbered fixtures, each with its two sides in place of its text."""
+    return conform(fixtures.withColumns(fixture_sides()), DIM_FIXTURES)
 
 
 def player_descriptions(gameweeks: DataFrame) -> DataFrame:
@@ -174,7 +174,8 @@ def best_value_picks(players: DataFrame, max_risk: int = 5, picks: int = 10) ->
 
 def _keyed(gameweeks: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
     numbered = with_row_id(gameweeks, "performance_id", ["row_seq"])
-    keyed = lookup(lookup(numbered, teams, ["team"], null_safe=True), fixtures.drop("row_seq"), ["fixture"], null_safe=True)
+    keyed = lookup(numbered, teams, ["team"], null_safe=True)
+    keyed = lookup(keyed, fixtures.select("fixture", "fixture_id"), ["fixture"], null_safe=True)
     return keyed.withColumns({"date_id": F.col("date"), "player_id": F.col("id")})
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from sidelined.plans import cleaning, identity, risk, star
 from sidelined.sources.catalog import Catalog
-from sidelined.storage import materialize
 
 
 def cleaned_injuries(sources: Catalog) -> DataFrame:
@@ -17,7 +16,7 @@ def cleaned_injuries(sources: Catalog) -> DataFrame:
 
 
 def matched_injuries(sources: Catalog) -> DataFrame:
-    roster = materialize(identity.roster(sources["gameweeks"]))
+    roster = identity.roster(sources["gameweeks"])
     return identity.assign_codes(cleaned_injuries(sources), roster, sources["code_overrides"])
 
 

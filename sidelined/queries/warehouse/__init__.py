@@ -11,6 +11,7 @@ from sidelined.plans import risk, star
 from sidelined.queries.inputs import cleaned_injuries
 from sidelined.sources.catalog import Catalog
 from sidelined.storage import materialize, scratch_folder
+from sidelined.threads import side_by_side
 
 
 def clean_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +59,11 @@ def export_historical_injuries_csv(spark: SparkSession, data_dir: str) -> DataFr
 def enrich_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match row with its numbers in the star, and its player's stored biography and price."""
     run = Run.in_scratch(spark, data_dir)
-    bios = refresh.run_jobs(run, refresh.BIOGRAPHIES).read(injuries.PLAYER_BIOS)
     gameweeks = run.sources.discover("gameweeks")
-    teams, fixtures = materialize(star.dim_teams(gameweeks)), materialize(star.fixture_keys(gameweeks))
+    with side_by_side(spark) as start:
+        published = start(refresh.run_jobs, run, refresh.BIOGRAPHIES)
+        teams, fixtures = materialize(star.dim_teams(gameweeks)), materialize(star.numbered_fixtures(gameweeks))
+    bios = published.result().read(injuries.PLAYER_BIOS)
     return star.enriched_gameweeks(gameweeks, teams, fixtures, bios, run.sources["player_prices"])
 
 

@@ -7,19 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.operators.joins import lookup
+from sidelined.operators.constraints import repeated_keys
+from sidelined.operators.joins import found_in, lookup
 from sidelined.sinks.warehouse import Transaction
 from sidelined.storage import materialize
 
+# Reduces rows of a table's shape to those that the table keeps for each key.
+Combine = Callable[[DataFrame], DataFrame]
 
-def merge_into(
-    transaction: Transaction,
-    table: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge ``batch`` into the table, where ``combine`` reduces rows of the table's shape to one per key.
+
+def merge_into(transaction: Transaction, table: str, batch: DataFrame, keys: Sequence[str], combine: Combine) -> None:
+    """Merge ``batch`` into the table, which is created if need be.
 
     If ``combine`` ignores order and repeats, as minima and maxima do, then so does the merge: batches
     can come late or twice. Of the stored table only the key columns are read whole, and files without
@@ -28,14 +26,28 @@ def merge_into(
     if not transaction.has(table):
         transaction.replace(table, combine(batch))
         return
-    stored, changed = transaction.read(table), materialize(batch.select(*keys).distinct())
-    located = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -2).alias("_part"))
-    hit = lookup(located, changed, keys, "left_semi", null_safe=True).select("_part").distinct()
-    touched = {row["_part"] for row in hit.collect()}
+    stored = transaction.read(table)
+    located = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -2).alias("part"))
+    hit = found_in(located, batch, keys, null_safe=True).select("part").distinct()
+    # These are names of files, of which Spark holds the full list here anyway.
+    touched = {row["part"] for row in hit.collect()}
     untouched = {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched
 
-    affected = transaction.read(table, sorted(touched)) if touched else stored.where(F.lit(False))
-    bystanders = lookup(affected, changed, keys, "left_anti", null_safe=True)
-    rivals = lookup(affected, changed, keys, "left_semi", null_safe=True)
-    merged = combine(rivals.union(batch.select(*stored.columns)))
-    transaction.replace(table, bystanders.unionByName(merged), keep=sorted(untouched))
+    rows = batch.select(*stored.columns)
+    if touched:
+        rows = transaction.read(table, sorted(touched)).union(rows)
+    transaction.replace(table, combine(rows).select(*stored.columns), keep=sorted(untouched))
+
+
+def only_where_repeated(combine: Combine, keys: Sequence[str]) -> Combine:
+    """The same as a ``combine`` that leaves a key's only row as it is, but cheaper for wide rows.
+
+    The key columns alone show which keys have several rows, and all other rows bypass the aggregate.
+    """
+
+    def combine_repeats(rows: DataFrame) -> DataFrame:
+        repeated = materialize(repeated_keys(rows, keys).select(*keys))
+        alone = lookup(rows, repeated, keys, "left_anti", null_safe=True)
+        return alone.unionByName(combine(lookup(rows, repeated, keys, "left_semi", null_safe=True)))
+
+    return combine_repeats

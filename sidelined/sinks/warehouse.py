@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sidelined.errors import CommitError, ConstraintError, SourceError
-from sidelined.storage import Location, OwnLocation
+from sidelined.storage import Location, OwnLocation, write_parquet
 
 _COMMIT_LOCK = threading.Lock()
 
@@ -60,7 +60,7 @@ class Transaction(Snapshot):
             raise ConstraintError(f"rows added to {table} must have its columns, not {df.dtypes}")
         folder = (self.root / table).new_child()
         self.written.append(folder)
-        df.write.parquet(folder.path)
+        write_parquet(df, folder)
         self.tables[table] = {"schema": df.schema.jsonValue(), "parts": [*keep, folder.name]}
         return self.read(table, [folder.name])
 

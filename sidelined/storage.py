@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cache
 
@@ -20,7 +23,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -74,6 +77,7 @@ def _unique_name() -> str:
 
 
 _SCRATCH_NAME = f"sidelined-{_unique_name()}"
+_tables_in_scope: ContextVar[list[OwnLocation] | None] = ContextVar("tables_in_scope", default=None)
 
 
 @cache
@@ -97,6 +101,29 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors and ends the lineage. Unlike a checkpoint, it
     can be read column by column, and Spark chooses later joins by its real size, not an estimate.
     """
-    path = scratch_folder(df.sparkSession).new_child().path
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = scratch_folder(df.sparkSession).new_child()
+    if (scope := _tables_in_scope.get()) is not None:
+        scope.append(table)
+    write_parquet(df, table)
+    return df.sparkSession.read.schema(df.schema).parquet(table.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the tables that this thread materializes in it.
+
+    Jobs and micro-batches run in such a block, so a stream that runs for weeks does not fill the folder.
+    """
+    tables = []
+    outer = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+def write_parquet(df: DataFrame, folder: OwnLocation) -> None:
+    """Fill a new folder. Nobody learns of it before it is complete, so it needs no ``_SUCCESS`` marker."""
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.jobs.run import Run
 from sidelined.sinks.warehouse import Transaction
+from sidelined.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ def publish_batches(
     mark = f"stream:{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
-        with run.warehouse.transaction() as transaction:
+        with scratch_scope(), run.warehouse.transaction() as transaction:
             if number > transaction.marks.get(mark, -1):
                 write(batch, transaction)
                 transaction.marks[mark] = number

@@ -28,6 +28,7 @@ BAD_DATES = [
     *("-", "NA", None, "", "Feb 30, 2022", "sep 5, 2022", "Sep 5, 2022\n", "05.09.2022", "Sep 5, 22"),
     *("Sep 0, 2022", "Sept 5, 2022", "Sep ٥, 2022", "Sep 5, 0000", "Sep 005, 2022", "Sep5,2022"),
 ]
+DURATIONS = ["10 days", "1 day", "3 weeks", "? days", "12", "5 say ", " 5 days", "days", "NA", None]
 NUMBERS = ["0", "1", "2", "3", "7", "25", "007", "-", "?", "NA", None, "", " 4", "1.85", "٣", "9999999999", "-2"]
 
 
@@ -109,7 +110,7 @@ def _raw_injuries(rng: random.Random) -> list[dict]:
             "injury": _hot_choice(rng, INJURIES),
             "date_from": _date_text(rng, start),
             "date_until": rng.choice([end] * 5 + ["-"]),
-            "days": rng.choice(["10 days", "1 day", "3 weeks", "? days", "12", "5 say ", " 5 days", "days", "NA", None]),
+            "days": rng.choice(DURATIONS),
             "games_missed": rng.choice(NUMBERS),
             "upload_time": moment(rng.choice(["2022-12-04 01:02:03.000004", "2022-12-20", "2022-12-31"])),
         }
@@ -203,7 +204,8 @@ def _injury_page(rng: random.Random, player: int, list_links: int | None) -> str
     ]
 
     def table_row() -> str:
-        cells = ["22/23", rng.choice(["<i>Knock</i> ", "Cut &amp; bruise", "Flu", LONG]), f"Sep {rng.randint(1, 30)}, 2022"]
+        injury = rng.choice(["<i>Knock</i> ", "Cut &amp; bruise", "Flu", LONG])
+        cells = ["22/23", injury, f"Sep {rng.randint(1, 30)}, 2022"]
         cells += [rng.choice(["-", "Oct 2, 2022"]), "9 days", f"<span>{rng.randrange(9)}", "extra"]
         return "<TR>" + "".join(f"<td>{cell}</td>" for cell in cells[: rng.choice([6] * 8 + [0, 5, 7])]) + "</tr>"
 
@@ -216,7 +218,7 @@ def _injury_page(rng: random.Random, player: int, list_links: int | None) -> str
 
 
 def _fetches(rng: random.Random) -> list[dict]:
-    makers = {f"{SITE}/{name}/startseite/wettbewerb/L1": lambda: _league_page(rng) for name in ("b", "B", "é", "ａ", "😀")}
+    makers = {f"{SITE}/{name}/startseite/wettbewerb/L1": lambda: _league_page(rng) for name in "bBéａ😀"}
     makers |= {f"{SITE}/t{team}/startseite/verein/{team}": lambda: _squad_page(rng) for team in range(7)}
     makers[f"{SITE}/t0/startseite/verein/0/saison_id/2022"] = lambda: _squad_page(rng)
     for player in range(28):

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from sidelined.jobs.run import Run
+from sidelined.operators.ordering import MIN_RANGE_SETTING
 from sidelined.operators.timeline import HOT_KEY_SETTING
 from sidelined.session import build_session
 from sidelined.sinks.warehouse import Warehouse
@@ -21,6 +22,7 @@ LARGE_SCALE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     HOT_KEY_SETTING: "20",
+    MIN_RANGE_SETTING: "2",
 }
 
 
@@ -38,7 +40,11 @@ def settings(spark, values):
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    options = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -23,14 +23,16 @@ def test_learned_forecasts_can_feed_the_player_dimension(command, small_dir, war
     assert_same(warehouse.read(injuries.PLAYER_BIOS), stated(small_dir, "player_bios_risk"))
     assert not warehouse.snapshot().has(injuries.CLOSED)
 
-    assert command("model", "train", "points", "--cutoff", 18) == command("model", "score", "points", "--cutoff", 18) == 0
+    for step in ("train", "score"):
+        assert command("model", step, "points", "--cutoff", 18) == 0
     (tmp_path / "sources.toml").write_text('[sources]\npoint_predictions = { published = "stage_predictions" }')
     assert command("refresh", "--only", "dim_players", "--config", tmp_path / "sources.toml") == 0
     shown = warehouse.read(star.PLAYERS).select("player_id", "predicted_points").dropna()
     assert_same(shown, warehouse.read(points.PREDICTIONS).toArrow())
 
     assert command("export", tmp_path / "csv") == 0
-    assert {part.parent.name for part in tmp_path.glob("csv/*/*.csv")} == {"player_bios", "current_injuries", "historical_injuries"}
+    exported = {part.parent.name for part in tmp_path.glob("csv/*/*.csv")}
+    assert exported == {"player_bios", "current_injuries", "historical_injuries"}
 
 
 @pytest.mark.parametrize(

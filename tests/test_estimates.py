@@ -26,7 +26,8 @@ def test_risk_percentiles_are_within_one_percent(spark, data_dir):
 def test_recovery_quantiles_are_within_one_percent(spark, data_dir):
     durations = {(level, season): days for level, season, days in tuples(stated(data_dir, "reported_durations"))}
     estimated = tuples(injury_reports.approx_recovery_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimated] == [(*group, percent) for group in durations for percent in (25, 50, 75, 90, 99)]
+    wanted = [(*group, percent) for group in durations for percent in (25, 50, 75, 90, 99)]
+    assert [row[:3] for row in estimated] == wanted
     for level, season, percent, row_count, days_out in estimated:
         days = np.array(durations[level, season])
         assert row_count == len(days) and days_out in days
@@ -66,7 +67,8 @@ def test_fuzzy_suggestions_equal_comparing_all_team_mates(spark, data_dir):
         joined = unicodedata.normalize("NFD", "".join(name or "" for name in names)).lower()
         return "".join(letter for letter in joined if unicodedata.category(letter).startswith("L"))
 
-    roster = [(folded(first, second), team, code) for first, second, _, team, code in tuples(stated(data_dir, "roster"))]
+    listed = tuples(stated(data_dir, "roster"))
+    roster = [(folded(first, second), team, code) for first, second, _, team, code in listed]
     expected = []
     for first, second, team, *_ in tuples(stated(data_dir, "unmatched_players")):
         name = folded(first, second)

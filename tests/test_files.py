@@ -53,7 +53,8 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
 
     exports = Location(spark, tmp_path)
     export_csv(spark.range(5), exports, "bios")
-    export_csv(frame(spark, "name string, club string, dob date, age int", [("Éva", "", date(1990, 1, 5), 33)]), exports, "bios")
+    bios = frame(spark, "name string, club string, dob date, age int", [("Éva", "", date(1990, 1, 5), 33)])
+    export_csv(bios, exports, "bios")
     with pytest.raises(PySparkException):
         export_csv(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), exports, "bios")
     assert lines() == {"name,club,dob,age", "Éva,,1990-01-05,33"}
@@ -82,7 +83,8 @@ def test_broken_records_are_quarantined_with_their_text(run, tmp_path):
     }
     (tmp_path / "drop.csv").write_text("\n".join([old, *broken, new]))
     accepted = intake.load_injury_drops(run, str(tmp_path / "drop.csv"))
-    assert_same(accepted.select("injury_id", "games_missed", "upload_time"), [(1, None, None), (2, "x", moment("2022-12-15"))])
+    expected = [(1, None, None), (2, "x", moment("2022-12-15"))]
+    assert_same(accepted.select("injury_id", "games_missed", "upload_time"), expected)
     assert_same(run.warehouse.read(quarantine_of(intake.RAW_INJURIES)).select("raw_record", "reason"), broken.items())
 
 
@@ -104,7 +106,16 @@ def test_text_is_typed_and_null_words_become_null(spark, kind, expected):
 
 @pytest.mark.parametrize(
     ("kind", "cell"),
-    [("int", "4.5"), ("int", ""), ("int", "3000000000"), ("double", "1d"), ("double", "NAN"), ("boolean", "yes"), ("date", "2022"), ("date", "2022-02-30")],
+    [
+        ("int", "4.5"),
+        ("int", ""),
+        ("int", "3000000000"),
+        ("double", "1d"),
+        ("double", "NAN"),
+        ("boolean", "yes"),
+        ("date", "2022"),
+        ("date", "2022-02-30"),
+    ],
 )
 def test_text_that_fits_no_type_fails_the_load(spark, kind, cell):
     with pytest.raises(PySparkException, match=f"column cell holds text that is no {kind}: {cell}"):

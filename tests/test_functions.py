@@ -48,17 +48,29 @@ CASES = {
         {"10 days": 10, "1 day": 1, "4": 4, "5 say ": 5, **dict.fromkeys(["? days", "3 weeks", " 1 day", "days"])},
     ),
     "half-even": (numbers.round_half_even, "double", {2.5: 2.0, 3.5: 4.0, -2.5: -2.0, math.inf: math.inf}),
-    "rate without exposure": (lambda amount: numbers.rate(amount, F.lit(0)), "int", {4: math.inf, -4: -math.inf, 0: None}),
+    "rate without exposure": (
+        lambda amount: numbers.rate(amount, F.lit(0)),
+        "int",
+        {4: math.inf, -4: -math.inf, 0: None},
+    ),
     "NaN": (numbers.nan_to_null, "double", {math.nan: None, 1.5: 1.5}),
     "tenths": (numbers.from_tenths, "int", {55: 5.5}),
     "sentinels": (lambda value: text.null_if_in(value, "NA", "-"), "string", {"NA": None, "-": None, "na": "na"}),
     "trim": (text.trim_white_space, "string", {" \xa0\n a  b\u2003\x85": "a  b", "\u3000": "", "\x1fa": "\x1fa"}),
     "squeeze": (text.squeeze, "string", {" a\tb\n": "ab", "a\xa0b": "a\xa0b"}),
     "drop last": (lambda value: text.drop_last(value, 4), "string", {"Jan1,1990(33)": "Jan1,1990", "abc": ""}),
-    "rest of a name": (lambda value: text.piece(value, " ", 1, limit=2), "string", {"Alba van Roe": "van Roe", "Solo": None}),
+    "rest of a name": (
+        lambda value: text.piece(value, " ", 1, limit=2),
+        "string",
+        {"Alba van Roe": "van Roe", "Solo": None},
+    ),
     "full name": (lambda second: text.full_name(F.lit("Alba"), second), "string", {"Roe": "Alba Roe"}),
     "lower": (text.ascii_lower, "string", {"ÉAR": "Éar"}),
-    "vocabulary": (lambda value: text.map_values(value, {"22/23": "2022/23"}), "string", {"22/23": "2022/23", "99/00": None}),
+    "vocabulary": (
+        lambda value: text.map_values(value, {"22/23": "2022/23"}),
+        "string",
+        {"22/23": "2022/23", "99/00": None},
+    ),
     "last segment": (urls.last_segment, "string", {"/a/7": "7", "a/": "", "a": None}),
     "drop segments": (
         lambda href: urls.drop_segments(href, 2),
@@ -68,10 +80,18 @@ CASES = {
     "section": (
         lambda href: urls.with_section(href, "verletzungen"),
         "string",
-        {"/alba-roe/profil/spieler/77": "/alba-roe/verletzungen/spieler/77", "a/b/c/d": "a/verletzungen/d", "/a/b": None},
+        {
+            "/alba-roe/profil/spieler/77": "/alba-roe/verletzungen/spieler/77",
+            "a/b/c/d": "a/verletzungen/d",
+            "/a/b": None,
+        },
     ),
     "resolve": (lambda href: urls.resolve(href, "site"), "string", {"/a#b#c": "site/a", "a": "a", "#": ""}),
-    "page number": (urls.without_page_number, "string", {"u/page/12": "u", "u/page/": "u/page/", "u/page/1\n": "u/page/1\n"}),
+    "page number": (
+        urls.without_page_number,
+        "string",
+        {"u/page/12": "u", "u/page/": "u/page/", "u/page/1\n": "u/page/1\n"},
+    ),
 }
 
 

@@ -39,7 +39,8 @@ def test_match_rows_without_a_fixture_are_quarantined(spark, awkward_dir, wareho
 
 
 def test_summaries_of_several_loads_count_each_player_once(spark, awkward_dir, warehouse):
-    loads = incremental.loads_between(Catalog(spark, awkward_dir)["raw_injuries"], "upload_time", [moment("2022-12-20")])
+    raw = Catalog(spark, awkward_dir)["raw_injuries"]
+    loads = incremental.loads_between(raw, "upload_time", [moment("2022-12-20")])
     for number, rows in loads.items():
         incremental.extend_player_summaries(warehouse, rows, number)
     estimated = estimates.distinct_players(warehouse.read(incremental.PLAYER_SUMMARIES))

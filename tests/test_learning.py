@@ -34,7 +34,8 @@ def test_point_forecasts_beat_the_overall_mean(spark, medium_dir):
     actual = future.groupby("id").total_points.mean().reindex(predicted.index)
     error, baseline = (((actual - guess) ** 2).mean() ** 0.5 for guess in (predicted, history.total_points.mean()))
     assert error <= 0.95 * baseline
-    assert_same(warehouse.read(points.QUALITY), [("players", actual.count()), ("rmse", error), ("baseline_rmse", baseline)])
+    reported = [("players", actual.count()), ("rmse", error), ("baseline_rmse", baseline)]
+    assert_same(warehouse.read(points.QUALITY), reported)
 
 
 def test_recovery_estimates_beat_the_overall_median(spark, medium_dir):
@@ -58,7 +59,8 @@ def test_injury_chances_rank_the_injured_higher(spark, medium_dir):
     assert rated.past_episodes.to_dict() == episodes[episodes.date_from < NEW_YEAR].site_id.value_counts().to_dict()
 
     injured = rated.index.isin(episodes[[start.year == 2022 for start in episodes.date_from]].site_id)
-    auc = (np.sign(np.subtract.outer(*(rated.probability[side].to_numpy() for side in (injured, ~injured)))).mean() + 1) / 2
+    leads = np.subtract.outer(rated.probability[injured].to_numpy(), rated.probability[~injured].to_numpy())
+    auc = (np.sign(leads).mean() + 1) / 2
     assert auc >= 0.6 and rated.probability.between(0, 1).all()
     assert dict(warehouse.read(injury_chance.QUALITY).collect())["auc"] == pytest.approx(auc)
 
@@ -69,7 +71,8 @@ def test_the_name_matcher_agrees_with_later_verdicts(spark, medium_dir):
     is_match = {row[0]: row[-1] for row in tuples(scored)}
     assert sorted(is_match) == sorted(row["review_id"] for row in later)
 
-    agreement = np.mean([is_match[row["review_id"]] == row["same_player"] for row in later if row["same_player"] is not None])
+    decided = [row for row in later if row["same_player"] is not None]
+    agreement = np.mean([is_match[row["review_id"]] == row["same_player"] for row in decided])
     assert agreement >= 0.9
     assert dict(warehouse.read(name_matcher.QUALITY).collect())["agreement"] == pytest.approx(agreement)
 
@@ -101,7 +104,8 @@ def starts_in_2022(row) -> bool:
     ],
 )
 def test_held_out_rows_do_not_change_a_prediction(spark, awkward_dir, tmp_path, model, source, is_held_out, change):
-    tables = {name: read_source(awkward_dir, name) for name in ("gameweeks", "raw_injuries", "match_reviews", "club_aliases")}
+    used = ("gameweeks", "raw_injuries", "match_reviews", "club_aliases")
+    tables = {name: read_source(awkward_dir, name) for name in used}
     tables[source] = [row | change if is_held_out(row) else row for row in tables[source]]
     original = trained_and_scored(spark, awkward_dir, model)[0].toArrow()
     assert original.num_rows > 10 and not any(column.null_count for column in original.columns)

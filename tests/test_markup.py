@@ -18,7 +18,11 @@ def picked(spark, html, take):
     [
         (None, Pick("a"), []),
         (None, Pick("a", first=True), None),
-        ("<A TITLE='x > y' HREF=/p>&lt;a&gt;</a>", Pick("a[href]", {"to": "HREF", "text": TEXT}), [{"to": "/p", "text": "<a>"}]),
+        (
+            "<A TITLE='x > y' HREF=/p>&lt;a&gt;</a>",
+            Pick("a[href]", {"to": "HREF", "text": TEXT}),
+            [{"to": "/p", "text": "<a>"}],
+        ),
         ("<a href=/dir/>in</a>", Pick("a", {"to": "href", "text": TEXT}), [{"to": "/dir/", "text": "in"}]),
         ("<a href=/a/>in</a><a/>out", Pick("a"), ["in", ""]),
         ('<a data-href="1" title=" href=2 ">x</a>', Pick("a[href]"), []),

@@ -20,7 +20,7 @@ from sidelined.operators.intervals import merge_spans, totals_in_spans
 from sidelined.operators.joins import found_in, lookup, missing_from
 from sidelined.operators.matching import apply_overrides, cascade_match
 from sidelined.operators.neighbours import nearest_neighbours
-from sidelined.operators.ordering import with_bucket, with_row_id, with_running_totals
+from sidelined.operators.ordering import MIN_RANGE_SETTING, with_bucket, with_row_id, with_running_totals
 from sidelined.operators.ranking import number_by_first_appearance, with_approx_percentile, with_percentile, with_place
 from sidelined.operators.rows import first_per_key, last_per_key, screen
 from sidelined.operators.timeline import HOT_KEY_SETTING, Timeline
@@ -35,6 +35,13 @@ def rng():
     return random.Random(7)
 
 
+@pytest.fixture(autouse=True)
+def small_ranges(spark):
+    """Let these small tables be cut into ranges as large ones are."""
+    with settings(spark, {MIN_RANGE_SETTING: "2"}):
+        yield
+
+
 def test_row_ids_follow_a_composite_key_with_nulls_and_any_script(spark, rng):
     words = [None, "", "a", "B", "é", "ａ", "😀", '"\\', *["hot"] * 4]
     rows = [(rng.choice(words), n) for n in rng.sample(range(-2000, 2000), 3000)]
@@ -61,8 +68,8 @@ def test_running_totals(spark, rng):
     assert [row[-1] for row in tuples(totals)] == list(itertools.accumulate(amounts))
 
 
-@pytest.mark.parametrize("hot_key_rows", ["1", "60", "1000"])
-def test_timeline_gives_the_same_values_for_hot_and_ordinary_keys(spark, rng, hot_key_rows):
+@pytest.mark.parametrize(("hot_key_rows", "ranges"), [("1", "4"), ("1", "200"), ("60", "4"), ("1000", "4")])
+def test_timeline_gives_the_same_values_for_hot_and_ordinary_keys(spark, rng, hot_key_rows, ranges):
     rows = [(rng.choice([None, None, 1, 1, 1, 2, 3, 4, 5]), n, rng.randint(-3, 9)) for n in range(400)]
     expected = []
     for key in {row[0] for row in rows}:
@@ -72,10 +79,11 @@ def test_timeline_gives_the_same_values_for_hot_and_ordinary_keys(spark, rng, ho
         expected += [(*row, totals[at], values.get(at - 3), values.get(at + 1)) for at, row in enumerate(own)]
 
     value = F.col("value")
-    with settings(spark, {HOT_KEY_SETTING: hot_key_rows}):
+    with settings(spark, {HOT_KEY_SETTING: hot_key_rows, "spark.sql.shuffle.partitions": ranges}):
         timeline = Timeline.of(frame(spark, "key int, n int, value int", rows), ["key"], ["n"])
-    assert (timeline.hot is None) == (hot_key_rows == "1000")
-    assert_same(timeline.where(value != 0).running_totals(sum=value).lag(3, back=value).lag(-1, on=value).rows(), expected)
+    assert (timeline.hot_keys is None) == (hot_key_rows == "1000")
+    timeline = timeline.where(value != 0).running_totals(sum=value).lag(3, back=value).lag(-1, on=value)
+    assert_same(timeline.select("*"), expected)
 
 
 @pytest.mark.parametrize("within", [(), ("club",)])
@@ -85,12 +93,14 @@ def test_percentiles_share_the_mean_rank(spark, rng, within):
     rates = rows[2].astype(float)
     expected = (rates.groupby(rows[1]) if within else rates).rank(pct=True)
     ranked = with_percentile(frame(spark, "n int, club string, rate double", rows.values), "rate", "share", within)
-    assert_same(ranked.select("n", "share"), [(n, None if math.isnan(share) else share) for n, share in expected.items()])
+    shares = [(n, None if math.isnan(share) else share) for n, share in expected.items()]
+    assert_same(ranked.select("n", "share"), shares)
 
 
 def test_places_are_shared_by_ties(spark):
     table = frame(spark, "points int, margin int", [(9, 1), (9, 2), (3, 5), (9, 1), (0, 0)])
-    assert_same(with_place(table, ["points", "margin"], "place"), [(9, 2, 1), (9, 1, 2), (9, 1, 2), (3, 5, 4), (0, 0, 5)])
+    expected = [(9, 2, 1), (9, 1, 2), (9, 1, 2), (3, 5, 4), (0, 0, 5)]
+    assert_same(with_place(table, ["points", "margin"], "place"), expected)
 
 
 def test_approximate_percentiles_keep_their_bound(spark):
@@ -122,7 +132,8 @@ def test_null_keys_match_only_on_request(spark, null_safe):
     rows = frame(spark, "key int", [(0,), (1,), (None,)])
     table = frame(spark, "id int, label string", [(1, "one"), (None, "none")])
     on = {"key": "id"}
-    assert_same(lookup(rows, table, on, null_safe=null_safe), [(0, None), (1, "one"), (None, "none" if null_safe else None)])
+    labelled = [(0, None), (1, "one"), (None, "none" if null_safe else None)]
+    assert_same(lookup(rows, table, on, null_safe=null_safe), labelled)
     assert_same(found_in(rows, table.union(table), on, null_safe), [(1,), (None,)] if null_safe else [(1,)])
     assert_same(missing_from(rows, table, on, null_safe), [(0,)] if null_safe else [(0,), (None,)])
 
@@ -163,8 +174,9 @@ class TestCascade:
     def test_the_highest_rule_wins_and_unmatched_rows_stay_so(self, spark):
         rules = [(1, "first_name", "Dina", 30), (2, "second_name", "Moss", 20), (3, "first_name", "No", 40)]
         rules = frame(spark, "rule_id int, name_field string, name_value string, code bigint", rules)
-        corrected = apply_overrides(self.matched(spark, keep_unmatched=True), rules, "code", ["first_name", "second_name"])
-        assert dict(corrected.select("first_name", "code").collect()) == {"Alba": 1, "Bea": 2, "Dina": 20, "Solo": 4, "No": None}
+        matched = self.matched(spark, keep_unmatched=True)
+        corrected = apply_overrides(matched, rules, "code", ["first_name", "second_name"]).select("first_name", "code")
+        assert dict(corrected.collect()) == {"Alba": 1, "Bea": 2, "Dina": 20, "Solo": 4, "No": None}
 
 
 def test_fuzzy_join_misses_no_pair(spark, rng):
@@ -204,7 +216,8 @@ def test_totals_in_spans(spark, rng):
         (key, start, end, sum(amount or 0 for owner, on, amount in events if owner == key and start <= on <= end))
         for key, start, end in spans
     ]
-    spans, events = frame(spark, "key int, start date, end date", spans), frame(spark, "key int, day date, n int", events)
+    spans = frame(spark, "key int, start date, end date", spans)
+    events = frame(spark, "key int, day date, n int", events)
     assert_same(totals_in_spans(spans, events, ["key"], ("start", "end"), "day", {"sum": F.col("n")}), expected)
 
 
@@ -235,7 +248,8 @@ def test_distances_are_shortest_and_chains_take_few_steps(spark, rng, extra_edge
     edges = [(n, n + 1) for n in range(300)] + [(400, 401), (401, 402), (402, 400), (402, 290), (7, 7)]
     edges += [(rng.randrange(350), rng.randrange(350)) for _ in range(extra_edges)]
     with jobs_run(spark) as jobs:
-        hops = distances_from(frame(spark, "node bigint", [(0,), (999,)]), frame(spark, "src bigint, dst bigint", edges))
+        roots = frame(spark, "node bigint", [(0,), (999,)])
+        hops = distances_from(roots, frame(spark, "src bigint, dst bigint", edges))
     assert len(jobs) < 200
     assert_same(hops, breadth_first([0, 999], edges).items())
 

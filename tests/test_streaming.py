@@ -44,7 +44,7 @@ def fed_from(spark, folder: Path, source: str, other_sources: str, warehouse: Wa
         (gameweeks.track_weekly_points, "gameweeks"),
     ],
 )
-def test_batches_and_stops_do_not_change_the_tables(spark, awkward_dir, warehouse, tmp_path, monkeypatch, start, source):
+def test_batches_and_stops_change_no_table(spark, awkward_dir, warehouse, tmp_path, monkeypatch, start, source):
     in_one_batch = Run.in_scratch(spark, awkward_dir)
     start(in_one_batch).awaitTermination()
 

@@ -41,8 +41,10 @@ def test_failures_are_outcomes(monkeypatch, url, failure, status):
 
 def test_only_passing_failures_are_retried(spark):
     answers = {"fine": [200], "gone": [404], "busy": [429, None, 200], "down": [503, 503, 503]}
-    fetched = fetch_pages(frame(spark, "url string", zip(answers)), lambda request, n: (answers[request["url"]][n], ""), NO_PAUSES)
-    assert tuples(fetched.select("url", "http_status")) == tuples((url, status) for url in answers for status in answers[url])
+    requests = frame(spark, "url string", zip(answers))
+    fetched = fetch_pages(requests, lambda request, attempt: (answers[request["url"]][attempt], ""), NO_PAUSES)
+    expected = [(url, status) for url in answers for status in answers[url]]
+    assert tuples(fetched.select("url", "http_status")) == tuples(expected)
 
 
 def test_a_crawl_follows_the_lists_and_a_second_one_adds_to_the_table(spark, run):
@@ -57,6 +59,7 @@ def test_a_crawl_follows_the_lists_and_a_second_one_adds_to_the_table(spark, run
     def transport(request, _):
         return (200, site[request["url"]]) if request["url"] in site else (404, None)
 
-    crawl = partial(crawl_site, run, frame(spark, "url string", [(league,)]), partial(fetch_pages, transport=transport, manners=NO_PAUSES))
+    fetch = partial(fetch_pages, transport=transport, manners=NO_PAUSES)
+    crawl = partial(crawl_site, run, frame(spark, "url string", [(league,)]), fetch)
     assert dict(crawl().select("url", "html").collect()) == site | {f"{history}/page/2": None}
     assert tuples(crawl().select("page_id")) == list(zip(range(1, 11)))
