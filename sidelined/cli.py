@@ -10,7 +10,7 @@ from functools import partial
 
 from sidelined.config import Config
 from sidelined.errors import SidelinedError
-from sidelined.jobs import database_sync, exports, fetching, incremental, injuries, intake, refresh
+from sidelined.jobs import database_sync, exports, fetching, incremental, injuries, intake, refresh, upkeep
 from sidelined.jobs.run import Run
 from sidelined.learning import injury_chance, name_matcher, points, recovery, styles
 from sidelined.plans.crawl import SITE
@@ -121,6 +121,19 @@ def _sync(run: Run, options: Namespace) -> None:
     database_sync.sync(run, *map(options.config.database, (options.injury_database, options.star_database)))
 
 
+def _status(run: Run, options: Namespace) -> None:
+    """Show the size of every table and quarantine, and the folders that no table uses any more."""
+    for table, outcome, row_count in sorted(upkeep.status(run.warehouse.snapshot()).collect()):
+        print(f"{table:<36}{outcome:<26}{row_count:>16,}")
+    for folder in run.warehouse.unused_folders():
+        print(f"unused: {folder}")
+
+
+def _compact(run: Run, options: Namespace) -> None:
+    """Rewrite a table that a stream or many loads left in small files."""
+    upkeep.compact(run.warehouse, options.table)
+
+
 def _query(run: Run, options: Namespace) -> None:
     """Run one query over the input folder; show its first rows, or publish them all to --output."""
     result = all_queries()[options.name](run.spark, options.input)
@@ -180,5 +193,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("injury_database")
     sub.add_argument("star_database")
 
+    add("status", _status)
+    add("compact", _compact).add_argument("table")
     add("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser

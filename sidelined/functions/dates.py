@@ -46,6 +46,12 @@ def age_in_years(born: Column, as_of: date) -> Column:
     return F.rint(F.datediff(F.lit(as_of), born) / DAYS_PER_YEAR).cast("int")
 
 
+def completed_years(born: Column, day: Column) -> Column:
+    """The age as people state it, which rises on each birthday; negative before birth."""
+    before_birthday = 100 * F.month(day) + F.dayofmonth(day) < 100 * F.month(born) + F.dayofmonth(born)
+    return F.year(day) - F.year(born) - before_birthday.cast("int")
+
+
 def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 

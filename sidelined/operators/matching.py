@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sidelined.operators.constraints import repeated_keys, require_none
 from sidelined.operators.joins import lookup
+from sidelined.storage import materialize
 
 # One attempt at matching: the left columns, each with the right column that it must equal as text.
 Pass = Mapping[str, str]
@@ -43,7 +44,9 @@ def cascade_match(
     links = lookup(chosen, index, _PASS_KEY, "inner").select(*names, *payload, "match_pass")
     if require_unique:
         require_none(repeated_keys(links, names), "each row must match at most once")
-    return lookup(left, amend(links) if amend else links, names, "left" if keep_unmatched else "inner", null_safe=True)
+    # Once stored, the links have a known size, so Spark shuffles the left rows only if it has to.
+    links = materialize(amend(links) if amend else links)
+    return lookup(left, links, names, "left" if keep_unmatched else "inner", null_safe=True)
 
 
 def with_first_pass(
@@ -57,18 +60,21 @@ def with_first_pass(
 
 
 def apply_overrides(df: DataFrame, rules: DataFrame, target: str, fields: Sequence[str]) -> DataFrame:
-    """Overwrite the non-null values of ``target`` by hand-made rules.
+    """Overwrite the non-null values of ``target`` by those of the winning rules. No row is added or removed."""
+    corrected = F.when(F.col(target).isNotNull(), F.coalesce(F.col("rule")[target], target))
+    return with_winning_rule(df, rules, target, fields).withColumn(target, corrected).drop("rule")
 
-    A rule (``rule_id``, ``name_field``, ``name_value`` and the target) hits the rows whose column
-    ``name_field``, one of ``fields``, equals ``name_value``. The highest ``rule_id`` wins. No row is
-    added or removed.
+
+def with_winning_rule(df: DataFrame, rules: DataFrame, target: str, fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``rule``: the ``rule_id`` and ``target`` of the highest rule that hits the row, or null.
+
+    A hand-made rule hits the rows whose column ``name_field``, one of ``fields``, equals its ``name_value``.
     """
     hits = [f"_rule_{field}" for field in fields]
     for field, hit in zip(fields, hits):
         by_value = rules.where(F.col("name_field") == field).groupBy("name_value")
         df = lookup(df, by_value.agg(F.max(F.struct("rule_id", target)).alias(hit)), {field: "name_value"})
-    corrected = F.coalesce(F.array_max(F.array(*hits))[target], target)
-    return df.withColumn(target, F.when(F.col(target).isNotNull(), corrected)).drop(*hits)
+    return df.withColumn("rule", F.array_max(F.array(*hits))).drop(*hits)
 
 
 def _left_columns(passes: Sequence[Pass]) -> list[str]:

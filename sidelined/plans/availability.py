@@ -1,7 +1,9 @@
-"""What finished injuries meant on the pitch: the site's absences laid over the game's match rows."""
+"""What injuries mean on the pitch: the site's absences laid over the game's match rows."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from sidelined.functions.numbers import or_zero
 from sidelined.operators.intervals import totals_in_spans
 from sidelined.operators.joins import found_in, lookup
 from sidelined.operators.rows import top_per_key
-from sidelined.plans.cleaning import is_closed
+from sidelined.plans import episodes, identity, scrapes
+from sidelined.plans.cleaning import DEFAULT_AS_OF, STILL_OPEN, clean_injuries, is_closed
 from sidelined.plans.players import current_rows
 from sidelined.storage import materialize
 
@@ -17,6 +20,32 @@ ABSENCE_KEY = ["code", "date_from", "date_until"]
 APPEARANCES_COMPARED = 3
 
 
+def outlook(
+    raw: DataFrame,
+    club_aliases: DataFrame,
+    game_roster: DataFrame,
+    code_overrides: DataFrame,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Each injury that is open in its player's latest scrape, with the day by which half of its kind are over.
+
+    ``code`` is the lowest that matching finds, or null. A kind that has never ended has no ``expected_return``.
+    """
+    still_open = scrapes.latest_scrapes(raw).where(F.col("date_until") == STILL_OPEN)
+    cleaned = clean_injuries(still_open, club_aliases, as_of, keep=["site_id"]).dropna(subset=episodes.EPISODE_KEY)
+    matched = identity.assign_codes(materialize(cleaned), game_roster, code_overrides, keep_unmatched=True)
+    injured = matched.groupBy(*episodes.EPISODE_KEY).agg(F.min("code").alias("code"))
+
+    usual = episodes.recovery_times(raw).select("injury_kind", "median_days")
+    expected_return = F.date_add("date_from", "median_days")
+    return lookup(injured.withColumn("injury_kind", episodes.injury_kind()), usual, ["injury_kind"]).select(
+        *injured.columns,
+        F.datediff(F.lit(as_of), "date_from").alias("days_out"),
+        expected_return.alias("expected_return"),
+        (expected_return < as_of).alias("overdue"),
+    )
+
+
 def absences(matched: DataFrame, gameweeks: DataFrame) -> DataFrame:
     """Each code's distinct finished absences that touch the period of the match rows.
 

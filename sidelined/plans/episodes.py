@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidelined.functions.dates import parse_date
+from sidelined.functions.dates import completed_years, parse_compact_date, parse_date
 from sidelined.functions.numbers import total
 from sidelined.functions.text import ascii_lower, is_present
 from sidelined.operators.intervals import merge_spans, monthly_coverage
@@ -64,6 +64,17 @@ def burden_rollup(raw: DataFrame, club_aliases: DataFrame) -> DataFrame:
     )
 
 
+def by_age(raw: DataFrame) -> DataFrame:
+    """Per age in completed years on the day of the injury: episodes, injured players and mean duration."""
+    age = completed_years(parse_compact_date(F.col("dob")), F.col("date_from"))
+    aged = episodes(raw, ["dob"]).withColumn("age", age).where(F.col("age") >= 0)
+    return aged.groupBy("age").agg(
+        F.count("*").alias("episodes"),
+        F.count_distinct("site_id").alias("players"),
+        F.avg(duration()).alias("mean_days"),
+    )
+
+
 def recovery_times(raw: DataFrame) -> DataFrame:
     """Per kind of injury: the mean, exact median, exact 90th percentile and longest duration."""
     timed = episodes(raw).select("injury", duration().alias("days")).dropna(subset="days")

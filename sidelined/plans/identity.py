@@ -13,7 +13,7 @@ from sidelined.functions.text import fold_letters, is_present
 from sidelined.operators.fuzzy import within_two_edits
 from sidelined.operators.graph import connected_components
 from sidelined.operators.joins import found_in, lookup
-from sidelined.operators.matching import apply_overrides, cascade_match, with_first_pass
+from sidelined.operators.matching import apply_overrides, cascade_match, with_first_pass, with_winning_rule
 from sidelined.operators.rows import first_per_key
 from sidelined.plans.cleaning import clean_injuries
 from sidelined.storage import materialize
@@ -81,6 +81,33 @@ def ambiguous_keys(game_roster: DataFrame) -> DataFrame:
     return groups.where(F.col("roster_rows") > 1)
 
 
+def override_audit(cleaned: DataFrame, game_roster: DataFrame, code_overrides: DataFrame) -> DataFrame:
+    """Each hand-made rule with the matched players that it hits, decides and recodes, and a ``verdict``.
+
+    A rule is ``unused`` if it hits nobody, ``shadowed`` if later rules always win, ``redundant`` if
+    matching finds its code anyway, ``too_broad`` if it gives one code to several players, else ``useful``.
+    """
+    links = cascade_match(_with_team(cleaned).select(*PLAYER).distinct(), game_roster, PASSES, ["code"])
+    only_code = F.when(F.min("code") == F.max("code"), F.min("code"))
+    players = links.groupBy(*PLAYER).agg(only_code.alias("only_code"))
+    ruled = materialize(with_winning_rule(players, code_overrides, "code", OVERRIDE_FIELDS).dropna(subset="rule"))
+
+    name = ["name_field", "name_value"]
+    hits = ruled.unpivot([], list(OVERRIDE_FIELDS), *name).groupBy(*name).agg(F.count("*").alias("players_hit"))
+    wins = ruled.groupBy(F.col("rule.rule_id").alias("rule_id")).agg(
+        F.count("*").alias("players_decided"),
+        F.count_if(~F.col("only_code").eqNullSafe(F.col("rule.code"))).alias("players_recoded"),
+    )
+    verdict = (
+        F.when(F.col("players_hit") == 0, "unused")
+        .when(F.col("players_decided") == 0, "shadowed")
+        .when(F.col("players_recoded") == 0, "redundant")
+        .when(F.col("players_decided") > 1, "too_broad")
+        .otherwise("useful")
+    )
+    return lookup(lookup(code_overrides, hits, name), wins, ["rule_id"]).fillna(0).withColumn("verdict", verdict)
+
+
 def fuzzy_suggestions(cleaned: DataFrame, game_roster: DataFrame) -> DataFrame:
     """For unmatched players, the code of the team-mate whose name is nearest, if at most two edits away.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sidelined.operators.constraints import orphans, overlong_cells, repeated_ke
 from sidelined.operators.joins import lookup, missing_from
 from sidelined.operators.rows import union_labelled
 from sidelined.plans import risk, star
-from sidelined.plans.cleaning import SEASONS
+from sidelined.plans.cleaning import DEFAULT_AS_OF, SEASONS
 from sidelined.storage import materialize
 
 # Per source: the column that says what a row is about, and the one that says when it arrived.
@@ -80,6 +81,23 @@ def unmapped_vocabulary(raw: DataFrame, club_aliases: DataFrame) -> DataFrame:
     )
 
 
+def implausible_injuries(cleaned: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per cleaned row and ``problem``: a way in which its values cannot all be true."""
+    start, end = F.col("date_from"), F.col("date_until")
+    years_into_season = F.year(start) - F.substring("season", 1, 4).cast("int")
+    problems = {
+        "ends_before_start": end < start,
+        "starts_in_future": start > as_of,
+        "starts_before_birth": start < F.col("dob"),
+        "starts_outside_season": ~years_into_season.between(0, 1),
+        # The site may or may not count the last day.
+        "days_disagree_with_dates": (start <= end) & ~(F.col("days_injured") - F.datediff(end, start)).between(0, 1),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in problems.items()]))
+    shown = ["dob", "season", "date_from", "date_until", "days_injured"]
+    return cleaned.select("injury_id", F.explode(found).alias("problem"), *shown)
+
+
 def key_violations(matched: DataFrame, gameweeks: DataFrame, prices: DataFrame, predictions: DataFrame) -> DataFrame:
     """The keys with several versions, which would break a primary key or multiply rows in a join."""
     keys = {

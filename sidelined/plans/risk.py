@@ -27,20 +27,22 @@ INJURY_END = ["date_until_day", "date_until_mon", "date_until_year", "date_until
 INJURY_COST = ["days_injured", "games_missed"]
 
 
+def summed_per_biography(injuries: DataFrame, *more_keys: str) -> DataFrame:
+    """One row per biography of known age, with its summed ``games_missed`` and its lowest ``injury_id``."""
+    groups = injuries.dropna(subset="age").groupBy(*more_keys, *BIOGRAPHY)
+    return groups.agg(total("games_missed"), F.min("injury_id").alias("injury_id"))
+
+
 def careers(matched: DataFrame) -> DataFrame:
     """One row per code and biography of known age, with the games missed per adult year.
 
     ``exact_rate`` is that number and ``rate`` its rounding. A code has several careers if its player's
     profile changed between scrapes, or if two players were matched to it.
     """
-    summed = (
-        matched.withColumnRenamed("team", "current_club")
-        .dropna(subset="age")
-        .groupBy("code", *BIOGRAPHY)
-        .agg(total("games_missed"), F.min("injury_id").alias("first_injury_id"))
-    )
+    summed = summed_per_biography(matched.withColumnRenamed("team", "current_club"), "code")
     exact_rate = rate(F.col("games_missed"), F.col("age") - CAREER_START_AGE)
-    return summed.withColumns({"exact_rate": exact_rate, "rate": round_half_even(exact_rate)})
+    rated = summed.withColumns({"exact_rate": exact_rate, "rate": round_half_even(exact_rate)})
+    return rated.withColumnRenamed("injury_id", "first_injury_id")
 
 
 def rated_careers(matched: DataFrame, risk_overrides: DataFrame) -> Screened:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.text import is_present
-from sidelined.operators.joins import lookup
+from sidelined.operators.joins import found_in, lookup
 from sidelined.operators.rows import top_per_key
 
 _TRACKED = ("date_until", "days", "games_missed")
 
 
+def latest_scrapes(rows: DataFrame) -> DataFrame:
+    """The rows of each player's latest scrape, which replaces all earlier ones. ``rows`` is read twice."""
+    latest = rows.where(is_present(F.col("site_id"))).groupBy("site_id").agg(F.max("upload_time").alias("upload_time"))
+    return found_in(rows, latest, ["site_id", "upload_time"])
+
+
 def load_changes(raw: DataFrame) -> DataFrame:
     """The entries added, removed or changed between each player's last two scrapes, as raw text."""
     scrapes = raw.where(is_present(F.col("site_id"))).select("site_id", "upload_time").distinct()
@@ -23,14 +29,10 @@ def load_changes(raw: DataFrame) -> DataFrame:
     )
     entries = raw.where(is_present(F.col("injury")) & is_present(F.col("date_from")))
     compared = lookup(entries, last_two, ["site_id"], "inner").where(F.col("upload_time") >= F.col("old_time"))
-    sides = [
-        F.max_by(F.struct(*_TRACKED), F.when(F.col("upload_time") == F.col(f"{side}_time"), F.col("injury_id"))).alias(side)
-        for side in ("old", "new")
-    ]
     old, new = F.col("old"), F.col("new")
     return (
         compared.groupBy("site_id", "injury", "date_from")
-        .agg(*sides)
+        .agg(_entry_in("old"), _entry_in("new"))
         .where(~old.eqNullSafe(new))
         .select(
             "site_id",
@@ -40,3 +42,9 @@ def load_changes(raw: DataFrame) -> DataFrame:
             *[F.col(side)[name].alias(f"{side}_{name}") for name in _TRACKED for side in ("old", "new")],
         )
     )
+
+
+def _entry_in(scrape: str) -> Column:
+    """Aggregate: the tracked values of the entry's last row in that scrape; null if it has none."""
+    in_scrape = F.col("upload_time") == F.col(f"{scrape}_time")
+    return F.max_by(F.struct(*_TRACKED), F.when(in_scrape, F.col("injury_id"))).alias(scrape)

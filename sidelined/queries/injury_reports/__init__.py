@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidelined.plans import availability, episodes, estimates, risk, scrapes
-from sidelined.queries.inputs import matched_injuries
+from sidelined.plans import availability, episodes, estimates, identity, risk, scrapes
+from sidelined.queries.inputs import matched_injuries, matched_profiles
 from sidelined.sources.catalog import Catalog
 
 
@@ -46,6 +46,18 @@ def monthly_injured_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.monthly_injured(sources["raw_injuries"], sources["club_aliases"], sources["calendar_days"])
 
 
+def injuries_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and for how long players are injured at each age."""
+    return episodes.by_age(Catalog(spark, data_dir)["raw_injuries"])
+
+
+def injured_player_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is out now, under which code the game knows them, and when such an injury is usually over."""
+    sources = Catalog(spark, data_dir)
+    roster = identity.roster(sources["gameweeks"])
+    return availability.outlook(sources["raw_injuries"], sources["club_aliases"], roster, sources["code_overrides"])
+
+
 def fixtures_missed_injured(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fixtures each finished injury really cost."""
     sources = Catalog(spark, data_dir)
@@ -61,9 +73,9 @@ def form_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_within_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's injury risk among club-mates, beside the risk among all players."""
     sources = Catalog(spark, data_dir)
-    return risk.risk_within_club(matched_injuries(sources), sources["risk_overrides"])
+    return risk.risk_within_club(matched_profiles(sources), sources["risk_overrides"])
 
 
 def approx_injury_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fine-grained injury percentile for every adult, to within one percent."""
-    return risk.approx_risk_percentiles(matched_injuries(Catalog(spark, data_dir)))
+    return risk.approx_risk_percentiles(matched_profiles(Catalog(spark, data_dir)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from sidelined.plans import cleaning, identity, risk, star
 from sidelined.sources.catalog import Catalog
+from sidelined.storage import materialize
 
 
 def cleaned_injuries(sources: Catalog) -> DataFrame:
@@ -16,10 +17,18 @@ def cleaned_injuries(sources: Catalog) -> DataFrame:
 
 
 def matched_injuries(sources: Catalog) -> DataFrame:
-    roster = identity.roster(sources["gameweeks"])
-    return identity.assign_codes(cleaned_injuries(sources), roster, sources["code_overrides"])
+    return _with_codes(sources, cleaned_injuries(sources))
+
+
+def matched_profiles(sources: Catalog) -> DataFrame:
+    """Stands in for the matched rows where only careers matter, and is summed up before the matching."""
+    return _with_codes(sources, materialize(risk.summed_per_biography(cleaned_injuries(sources))))
 
 
 def player_dimension(sources: Catalog) -> DataFrame:
-    bios = risk.player_bios(matched_injuries(sources), sources["risk_overrides"]).accepted
+    bios = risk.player_bios(matched_profiles(sources), sources["risk_overrides"]).accepted
     return star.dim_players(sources["gameweeks"], bios, sources["player_prices"], sources["point_predictions"]).accepted
+
+
+def _with_codes(sources: Catalog, cleaned: DataFrame) -> DataFrame:
+    return identity.assign_codes(cleaned, identity.roster(sources["gameweeks"]), sources["code_overrides"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sidelined.jobs import injuries
 from sidelined.jobs.run import Run
 from sidelined.plans import identity, quality
-from sidelined.queries.inputs import cleaned_injuries, matched_injuries
+from sidelined.queries.inputs import cleaned_injuries, matched_profiles
 from sidelined.sources.catalog import Catalog
 from sidelined.storage import materialize
 
@@ -29,6 +29,11 @@ def strict_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return injuries.store_unreadable_cells(run, run.sources["raw_injuries"])
 
 
+def implausible_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The injury rows whose cells are each readable but contradict one another."""
+    return quality.implausible_injuries(cleaned_injuries(Catalog(spark, data_dir)))
+
+
 def unmapped_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clubs and seasons that the vocabularies do not list."""
     sources = Catalog(spark, data_dir)
@@ -39,7 +44,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of prices, forecasts, players and biographies that have several versions."""
     sources = Catalog(spark, data_dir)
     return quality.key_violations(
-        matched_injuries(sources), sources["gameweeks"], sources["player_prices"], sources["point_predictions"]
+        matched_profiles(sources), sources["gameweeks"], sources["player_prices"], sources["point_predictions"]
     )
 
 
@@ -84,6 +89,13 @@ def match_rate_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.match_rates(cleaned_injuries(sources), identity.roster(sources["gameweeks"]))
 
 
+def override_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hand-made code rule does today, to find those that can go and those that hit too many."""
+    sources = Catalog(spark, data_dir)
+    roster = identity.roster(sources["gameweeks"])
+    return identity.override_audit(cleaned_injuries(sources), roster, sources["code_overrides"])
+
+
 def fuzzy_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A code for each unmatched player whose name is nearly that of a team-mate in the game."""
     sources = Catalog(spark, data_dir)

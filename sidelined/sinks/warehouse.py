@@ -104,7 +104,7 @@ class Warehouse:
             self._commit(transaction)
 
     def publish(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace one table and return it. Publishing a table's own rows compacts it."""
+        """Replace one table and return it."""
         with self.transaction() as transaction:
             return transaction.replace(table, df)
 

@@ -12,7 +12,7 @@ from sidelined.functions.dates import utc_day, week_start
 from sidelined.functions.numbers import total
 from sidelined.jobs.run import Run
 from sidelined.operators.joins import found_in
-from sidelined.operators.rows import last_per_key
+from sidelined.operators.rows import last_per_key, thin_repeats
 from sidelined.plans.players import current_rows
 from sidelined.sinks.merge import merge_into
 from sidelined.sinks.warehouse import Transaction
@@ -25,7 +25,6 @@ WEEKLY_POINTS = "live_club_weekly_points"
 
 # These say when a row came, not what it holds.
 DELIVERY_COLUMNS = ("row_seq", "loaded_at")
-_COPY_SALTS = 64
 _ROW_KEY = ["player_id", "fixture"]
 _WEEK_KEY = ["team", "week_start"]
 _FIGURES = ("total_points", "goals_scored", "minutes")
@@ -36,14 +35,13 @@ def drop_redeliveries(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each version of a match row once: corrections pass, plain repeats do not.
 
     The state holds the player and a 128-bit digest per version instead of the row. Streaming
-    deduplication has no step before its shuffle, so copies are first thinned in salted groups;
+    deduplication has no step before its shuffle, so copies are first thinned where they are read;
     otherwise a flood of one row would meet in one task.
     """
     rows = pace.read(run, "gameweeks")
-    salt = F.pmod(F.xxhash64("row_seq"), F.lit(_COPY_SALTS))
     digest = _digest(rows.drop(*DELIVERY_COLUMNS).columns)
-    thinned = rows.withColumns({**digest, "salt": salt}).dropDuplicates(["id", *digest, "salt"])
-    versions = thinned.dropDuplicates(["id", *digest]).select(*rows.columns)
+    version_key = ["id", *digest]
+    versions = thin_repeats(rows.withColumns(digest), version_key).dropDuplicates(version_key).drop(*digest)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         transaction.append(VERSIONS, batch)

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.functions.text import is_present
 from sidelined.jobs.run import Run
-from sidelined.operators.joins import found_in
-from sidelined.plans import cleaning, episodes, identity
+from sidelined.plans import cleaning, episodes, identity, scrapes
 from sidelined.sinks.merge import merge_into
 from sidelined.sinks.warehouse import Snapshot, Transaction
 from sidelined.storage import materialize
 from sidelined.streaming.publishing import CATCH_UP, Pace, publish_batches
+from sidelined.threads import side_by_side
 
 ROUTE_TABLES = {"closed": "live_closed_injuries", "open": "live_open_injuries", "no_history": "live_no_history"}
 MATCHED = "live_matched_injuries"
@@ -29,8 +29,9 @@ def clean_and_route(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         cleaned = _cleaned(run, batch)
-        for route, belongs in routes.items():
-            transaction.append(ROUTE_TABLES[route], cleaned.where(belongs))
+        with side_by_side(run.spark) as start:
+            for route, belongs in routes.items():
+                start(transaction.append, ROUTE_TABLES[route], cleaned.where(belongs))
 
     return publish_batches(run, "clean_injuries", pace.read(run, "raw_injuries"), write, pace)
 
@@ -40,10 +41,10 @@ def assign_codes(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     roster = materialize(identity.roster(run.sources["gameweeks"]))
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        overrides = run.sources["code_overrides"]
-        coded = materialize(identity.assign_codes(_cleaned(run, batch), roster, overrides, keep_unmatched=True))
-        transaction.append(MATCHED, coded.where(F.col("code").isNotNull()))
-        transaction.append(UNMATCHED, coded.where(F.col("code").isNull()))
+        coded = identity.assign_codes(_cleaned(run, batch), roster, run.sources["code_overrides"], keep_unmatched=True)
+        with side_by_side(run.spark) as start:
+            start(transaction.append, MATCHED, coded.where(F.col("code").isNotNull()))
+            start(transaction.append, UNMATCHED, coded.where(F.col("code").isNull()))
 
     return publish_batches(run, "assign_codes", pace.read(run, "raw_injuries"), write, pace)
 
@@ -56,9 +57,7 @@ def track_open_injuries(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """
 
     def only_latest(rows: DataFrame) -> DataFrame:
-        rows = rows.distinct()
-        latest = rows.groupBy("site_id").agg(F.max("upload_time").alias("upload_time"))
-        return found_in(rows, latest, ["site_id", "upload_time"])
+        return scrapes.latest_scrapes(rows.distinct())
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         still_open = episodes.sightings(batch).where("is_open").select(*episodes.EPISODE_KEY, "upload_time")
@@ -78,4 +77,4 @@ def injured_now(snapshot: Snapshot, as_of: date) -> DataFrame:
 
 
 def _cleaned(run: Run, batch: DataFrame) -> DataFrame:
-    return materialize(cleaning.clean_injuries(batch, run.sources["club_aliases"], run.as_of))
+    return cleaning.clean_injuries(batch, run.sources["club_aliases"], run.as_of)

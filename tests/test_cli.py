@@ -5,9 +5,10 @@ import pytest
 from sidelined.cli import main
 from sidelined.config import Config
 from sidelined.jobs import incremental, injuries, star
+from sidelined.jobs.run import quarantine_of
 from sidelined.learning import points
 from sidelined.streaming import pages
-from tests.support.tables import assert_same, stated
+from tests.support.tables import assert_same, frame, stated
 
 
 @pytest.fixture
@@ -48,6 +49,19 @@ def test_a_command_publishes_its_table(command, warehouse, words, table):
     assert not warehouse.read(table).isEmpty()
 
 
+def test_status_lists_tables_quarantines_and_what_compacting_left(spark, command, warehouse, capsys):
+    assert command("status") == 1
+    with warehouse.transaction() as transaction:
+        for _ in range(3):
+            transaction.append("numbers", spark.range(400))
+        transaction.append(quarantine_of("numbers"), frame(spark, "reason string", [("odd",), ("odd",), ("late",)]))
+    assert command("compact", "numbers") == command("status") == 0
+    assert len(warehouse.read("numbers").inputFiles()) == 1
+    shown = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert shown[:3] == [["numbers", "late", "1"], ["numbers", "odd", "2"], ["numbers", "published", "1,200"]]
+    assert [line[0] for line in shown[3:]] == ["unused:"] * 3
+
+
 def test_a_refusal_is_a_message_and_an_exit_code(command, caplog):
     assert command("refresh", "--only", "closed_injuries") == 1
     assert f"{injuries.MATCHED} has not been published" in caplog.text

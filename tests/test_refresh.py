@@ -1,6 +1,7 @@
 """Running the batch jobs: order, failures, restarts and quarantines."""
 
 import logging
+import threading
 from dataclasses import replace
 from datetime import date
 
@@ -59,7 +60,8 @@ def test_new_input_or_another_date_redoes_every_job(spark, run, tmp_path):
     def resumed(run):
         ran.clear()
         refresh.refresh(run, [job("first"), job("second", "player_prices")], resume=True)
-        return list(ran)
+        # Neither job needs the other, so they run at the same time.
+        return sorted(ran)
 
     run = replace(run, sources=Catalog(spark, write_sources(tmp_path / "in", {})))
     assert resumed(run) == ["first", "second"]
@@ -69,6 +71,29 @@ def test_new_input_or_another_date_redoes_every_job(spark, run, tmp_path):
     assert resumed(replace(run, as_of=date(2024, 1, 1))) == ["first", "second"]
 
 
+def test_a_job_waits_for_those_that_it_needs_and_for_no_others(spark, run):
+    other_has_started = threading.Event()
+
+    def slow(_, transaction):
+        assert other_has_started.wait(timeout=60)
+        transaction.replace("slow", spark.range(3))
+
+    def dependant(_, transaction):
+        transaction.replace("dependant", transaction.read("slow"))
+
+    def other(_, transaction):
+        other_has_started.set()
+        transaction.replace("other", spark.range(1))
+
+    jobs = [
+        refresh.Job("slow", slow, "slow"),
+        refresh.Job("dependant", dependant, "dependant", needs=["slow"]),
+        refresh.Job("other", other, "other"),
+    ]
+    marks = refresh.run_jobs(run, jobs).marks
+    assert {name: mark["rows"] for name, mark in marks.items()} == {"slow": 3, "dependant": 3, "other": 1}
+
+
 def test_the_star_is_published_whole_or_not_at_all(spark, run, awkward_dir):
     def contents():
         return [tuples(run.warehouse.read(table)) for table in star.PRIMARY_KEYS]
