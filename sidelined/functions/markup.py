@@ -78,7 +78,7 @@ def pick(html: Column, take: Pick | Mapping) -> Column:
     # A dry run checks the selectors before any task starts, and shows the type of the result.
     result_type = from_arrow_type(pick_elements(pa.array([""])).type)
     # The flag stops the optimizer from copying the call into filters, which would run it twice.
-    return F.arrow_udf(pick_elements, result_type).asNondeterministic()(F.make_valid_utf8(html))
+    return F.arrow_udf(pick_elements, result_type).asNondeterministic()(html)
 
 
 def if_it_may_have_class(html: Column, css_class: str) -> Column:
@@ -98,7 +98,7 @@ class _Pages:
     """Pages as one array of tokens, in which each page alternates between text and tag."""
 
     def __init__(self, html: pa.Array):
-        marked = pc.replace_substring_regex(html.fill_null("").cast(pa.large_binary()), _TAG, _MARK + rb"\0" + _MARK)
+        marked = pc.replace_substring_regex(_valid_bytes(html), _TAG, _MARK + rb"\0" + _MARK)
         by_page = pc.split_pattern(marked, _MARK)
         bounds = by_page.offsets.to_numpy().astype(np.int64)
         self.roots = _Spans(bounds[:-1], bounds[1:])
@@ -177,6 +177,16 @@ class _Pages:
         return self.tokens.take(places).cast(pa.string())
 
 
+def _valid_bytes(html: pa.Array) -> pa.Array:
+    """The pages as UTF-8. Spark lets broken bytes through, which become the replacement character here."""
+    pages = html.fill_null("").cast(pa.large_binary())
+    try:
+        html.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([page.decode(errors="replace").encode() for page in pages.to_pylist()], pages.type)
+    return pages
+
+
 def _element_ends(names: np.ndarray, nesting: np.ndarray, page_ends: np.ndarray) -> np.ndarray:
     """Per token, the place after its content: its closing tag, its parent's, or the end of its page."""
     ends = np.where(nesting > 0, page_ends, np.arange(1, len(names) + 1))

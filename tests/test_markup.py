@@ -1,12 +1,14 @@
 """Picking elements out of pages. The broken markup is made up for the tests."""
 
+import random
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from sidelined.functions.markup import CHILD_TEXTS, INNER_HTML, TEXT, Pick, pick
-from tests.support.tables import frame
+from sidelined.functions.markup import CHILD_TEXTS, INNER_HTML, TEXT, Pick, if_it_may_have_class, pick
+from tests.support import plain_crawl as plain
+from tests.support.tables import assert_same, frame
 
 
 def picked(spark, html, take):
@@ -38,6 +40,7 @@ def picked(spark, html, take):
         ('<i class="a b">1</i><i class="b  a">2</i><i class="A b">3</i>', Pick("I.a.b"), ["1", "2"]),
         ('<i class="a b">1</i><i class="b a">2</i>', Pick('i[class="a b"]'), ["1"]),
         ("<h1>\n<span>9</span> A <b>R<i>o</i>e</h1>", Pick("h1", CHILD_TEXTS), [["\n", "9", " A ", "Roe"]]),
+        ("<h1>a<script>b</script>c<!-- d --><br></h1>", Pick("h1", CHILD_TEXTS), [["a", "", "c", ""]]),
         ('<a>x<img src="c.png">y</a><img>', Pick("a", INNER_HTML), ['x<img src="c.png">y']),
         ("<tr><td>1</td><td>2</td></tr><tr></tr>", Pick("tr", Pick("td")), [["1", "2"], []]),
     ],
@@ -57,3 +60,29 @@ def test_hostile_pages_are_read_whole_and_in_linear_time(spark, noise):
     started = time.monotonic()
     assert picked(spark, noise * 100_000 + '">"><h1>end</h1>', Pick("h1")) == ["end"]
     assert time.monotonic() - started < 20
+
+
+def test_pages_of_one_batch_do_not_run_into_each_other(spark):
+    rng = random.Random(3)
+    pieces = ["<a>", "</a>", "<b>", "</B>", '<p class="k">', "<p>", "</p>", "<br>", "<b/>", "é&amp;", "t", "<!--<a>-->"]
+    pages = [None, *("".join(rng.choices(pieces, k=rng.randrange(20))) for _ in range(2_500))]
+
+    def plainly(html):
+        links = plain.parse(html).find("a", inside=lambda outer: outer.fits("p", "k"))
+        return [{"text": link.text, "bold": [inner.text for inner in link.find("b")]} for link in links]
+
+    take = Pick("p.k a", {"text": TEXT, "bold": Pick("b")})
+    one_batch = frame(spark, "n int, html string", enumerate(pages)).coalesce(1)
+    assert_same(one_batch.select("n", pick(F.col("html"), take)), enumerate(map(plainly, pages)))
+
+
+def test_broken_bytes_do_not_fail_a_page(spark):
+    html = F.unhex(F.lit(b"<p>a\xffb</p>".hex())).cast("string")
+    assert spark.range(1).select(pick(html, Pick("p"))).first()[0] == ["a�b"]
+
+
+def test_only_pages_that_cannot_have_a_class_are_dropped(spark):
+    having = ['<i class="x wide">', "<i CLASS = 'a>b w&#105;de'>", "<i class=&#119;ide>"]
+    pages = frame(spark, "html string", zip([*having, '<i class="narrow" title="a &amp; b">', None]))
+    assert_same(pages.select(if_it_may_have_class(F.col("html"), "wide")).dropna(), zip(having))
+    assert all(picked(spark, html, Pick("i.wide")) == [""] for html in having)
