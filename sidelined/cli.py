@@ -16,6 +16,7 @@ from sidelined.learning import injury_chance, name_matcher, points, recovery, st
 from sidelined.plans.crawl import SITE
 from sidelined.queries.index import all_queries
 from sidelined.session import build_session
+from sidelined.sinks.database import TableLoad, load_tables
 from sidelined.sinks.warehouse import Warehouse
 from sidelined.sources.catalog import Catalog
 from sidelined.sources.web import Manners, fetch_pages
@@ -80,9 +81,12 @@ def _refresh(run: Run, options: Namespace) -> None:
 
 
 def _crawl(run: Run, options: Namespace) -> None:
-    """Fetch the pages that the leagues lead to, and append them to the table crawl_pages."""
+    """Fetch the pages that the leagues lead to, or those still missing, and append them to crawl_pages."""
     fetch = partial(fetch_pages, manners=Manners(options.connections, options.pause))
-    fetching.crawl_site(run, run.spark.read.text(options.leagues).where("value != ''"), fetch)
+    if options.missing:
+        fetching.fetch_missing(run, fetch)
+    else:
+        fetching.crawl_site(run, run.spark.read.text(options.leagues).where("value != ''"), fetch)
 
 
 def _take_in(run: Run, options: Namespace) -> None:
@@ -121,6 +125,12 @@ def _sync(run: Run, options: Namespace) -> None:
     database_sync.sync(run, *map(options.config.database, (options.injury_database, options.star_database)))
 
 
+def _push(run: Run, options: Namespace) -> None:
+    """Load one published table, such as a lake table, into a configured database."""
+    load = TableLoad(options.table, run.warehouse.read(options.table), options.key)
+    load_tables(run.spark, options.config.database(options.database), [load])
+
+
 def _status(run: Run, options: Namespace) -> None:
     """Show the size of every table and quarantine, and the folders that no table uses any more."""
     for table, outcome, row_count in sorted(upkeep.status(run.warehouse.snapshot()).collect()):
@@ -168,7 +178,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="refuse to clean while any cell is unreadable")
 
     sub = add("crawl", _crawl)
-    sub.add_argument("leagues", help="text file with one league address per line")
+    start = sub.add_mutually_exclusive_group(required=True)
+    start.add_argument("--leagues", help="text file with one league address per line")
+    start.add_argument("--missing", action="store_true", help="fetch only what earlier crawls did not land")
     sub.add_argument("--connections", type=int, default=Manners().connections, help="requests at a time")
     sub.add_argument("--pause", type=float, default=Manners().pause_seconds, help="seconds before a request")
 
@@ -193,6 +205,11 @@ def _parser() -> ArgumentParser:
     sub.add_argument("injury_database")
     sub.add_argument("star_database")
 
+    sub = add("push", _push)
+    sub.add_argument("table")
+    sub.add_argument("database")
+    sub.add_argument("--key", required=True, help="column to declare as the primary key")
+
     add("status", _status)
     add("compact", _compact).add_argument("table")
     add("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

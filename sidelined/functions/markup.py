@@ -51,7 +51,8 @@ _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _STEP = re.compile(r"([\w-]+)((?:\.[\w-]+|\[[\w-]+(?:=[^\]]*)?\])*)(?:\s+|\Z)")
 _CONDITION = re.compile(r"\.([\w-]+)|\[([\w-]+)(=?)([^\]]*)\]")
-_PAGES_AT_ONCE = 1_000
+# Working arrays take about ten times the pages' size.
+_BYTES_AT_ONCE = 2**22
 
 
 class Pick(NamedTuple):
@@ -72,7 +73,8 @@ def pick(html: Column, take: Pick | Mapping) -> Column:
     """Make one pick, or a struct of several, reading each page once. Null counts as an empty page."""
 
     def pick_elements(batch: pa.Array) -> pa.Array:
-        parts = (_Pages(batch.slice(start, _PAGES_AT_ONCE)) for start in range(0, len(batch) or 1, _PAGES_AT_ONCE))
+        step = 1 + len(batch) * _BYTES_AT_ONCE // (batch.nbytes + 1)
+        parts = (_Pages(batch.slice(start, step)) for start in range(0, len(batch) or 1, step))
         return pa.concat_arrays([pages.take(take, pages.roots) for pages in parts])
 
     # A dry run checks the selectors before any task starts, and shows the type of the result.
@@ -93,6 +95,9 @@ class _Spans(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    def contents(self) -> _Spans:
+        return _Spans(self.starts + 1, self.ends)
+
 
 class _Pages:
     """Pages as one array of tokens, in which each page alternates between text and tag."""
@@ -104,17 +109,16 @@ class _Pages:
         self.roots = _Spans(bounds[:-1], bounds[1:])
         self.tokens = by_page.values.view(pa.large_string())
         page_of, places = _places_in(self.roots)
-        self.is_tag = (places - bounds[page_of]) % 2 == 1
+        is_tag = (places - bounds[page_of]) % 2 == 1
+        self.is_text = ~is_tag & (pc.binary_length(self.tokens).to_numpy() > 0)
 
-        # Tags repeat a lot, so each distinct one is read once.
-        tags = self.tokens.filter(self.is_tag).dictionary_encode()
-        self.tags = tags.dictionary.to_pylist()
+        # Tags repeat a lot, so each distinct one is read once. Text counts as the empty tag, number 0.
+        distinct = self.tokens.filter(is_tag).dictionary_encode()
+        self.tags = ["", *distinct.dictionary.to_pylist()]
         self.tag_at = np.zeros(len(places), int)
-        self.tag_at[self.is_tag] = tags.indices.to_numpy()
-        readings = [*map(_name_and_nesting, self.tags), ("", 0)]
-        self.tag_at[~self.is_tag] = len(self.tags)
-        self.names = pa.array([name for name, _ in readings])
-        nesting = np.array([step for _, step in readings])[self.tag_at]
+        self.tag_at[is_tag] = distinct.indices.to_numpy() + 1
+        names, steps = zip(*map(_name_and_nesting, self.tags))
+        self.names, nesting = pa.array(names), np.array(steps, np.int8)[self.tag_at]
         self.is_element = pc.not_equal(self.names, "").to_numpy(zero_copy_only=False)[self.tag_at] & (nesting >= 0)
         name_numbers = self.names.dictionary_encode().indices.to_numpy()[self.tag_at]
         self.ends = _element_ends(name_numbers, nesting, self.roots.ends[page_of])
@@ -131,17 +135,14 @@ class _Pages:
             entries = self.take(what.take, self._spans(found[firsts]))
             return entries.take(pc.index_in(np.arange(len(spans.starts)), pa.array(owners)))
         if what == TEXT:
-            owners, places = _places_in(spans)
-            is_text = ~self.is_tag[places]
-            return pc.binary_join(_lists(owners[is_text], spans, _decoded(self._strings(places[is_text]))), "")
+            owners, places = _marked_in(spans, self.is_text)
+            return pc.binary_join(_lists(owners, spans, _decoded(self._strings(places))), "")
         if what == INNER_HTML:
-            owners, places = _places_in(_Spans(spans.starts + 1, spans.ends))
+            owners, places = _places_in(spans.contents())
             return pc.binary_join(_lists(owners, spans, self._strings(places)), "")
         if what == CHILD_TEXTS:
-            owners, places = self._outermost(*_places_in(_Spans(spans.starts + 1, spans.ends)))
-            is_filled = pc.binary_length(self._strings(places)).to_numpy() > 0
-            is_child = np.where(self.is_tag[places], self.is_element[places], is_filled)
-            return _lists(owners[is_child], spans, self.take(TEXT, self._spans(places[is_child])))
+            owners, children = self._outermost(*_marked_in(spans.contents(), self.is_text | self.is_element))
+            return _lists(owners, spans, self.take(TEXT, self._spans(children)))
         distinct, positions = np.unique(self.tag_at[spans.starts], return_inverse=True)
         return pa.array([_attribute(self.tags[tag], what) for tag in distinct], pa.string()).take(positions)
 
@@ -157,10 +158,8 @@ class _Pages:
             fits = pc.equal(self.names, name.lower()).to_numpy(zero_copy_only=False)
             for condition in _CONDITION.findall(conditions):
                 fits[fits] = [_satisfies(self.tags[tag], *condition) for tag in np.flatnonzero(fits).tolist()]
-            candidates = np.flatnonzero(fits[self.tag_at] & self.is_element)
-            inside = _Spans(np.searchsorted(candidates, spans.starts + 1), np.searchsorted(candidates, spans.ends))
-            ancestors, positions = _places_in(inside)
-            owners, found = owners[ancestors], candidates[positions]
+            ancestors, found = _marked_in(spans.contents(), fits[self.tag_at] & self.is_element)
+            owners = owners[ancestors]
         return owners, found
 
     def _outermost(self, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,6 +223,13 @@ def _places_in(spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) + (spans.ends - np.cumsum(sizes))[owners]
 
 
+def _marked_in(spans: _Spans, is_marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marked places of all spans, each with the number of its span."""
+    marked = np.flatnonzero(is_marked)
+    owners, positions = _places_in(_Spans(np.searchsorted(marked, spans.starts), np.searchsorted(marked, spans.ends)))
+    return owners, marked[positions]
+
+
 def _lists(owners: np.ndarray, spans: _Spans, values: pa.Array) -> pa.Array:
     """One list per span, of the values that it owns."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(spans.starts) + 1)), values)

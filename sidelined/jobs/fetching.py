@@ -1,4 +1,8 @@
-"""Crawling the site: leagues, then their teams, their players' injury pages and those pages' numbered ones."""
+"""Crawling the site: leagues, then their teams, their players' injury pages and those pages' numbered ones.
+
+Every attempt is appended to the page table, failed ones too. Each wave of fetches is committed before
+the next begins, so a stop keeps what has landed.
+"""
 
 from __future__ import annotations
 
@@ -9,28 +13,42 @@ from pyspark.sql import functions as F
 
 from sidelined.jobs.run import Run
 from sidelined.operators.ordering import with_row_id
-from sidelined.plans import crawl
+from sidelined.plans import crawl, crawl_health
 from sidelined.sources.web import fetch_pages
-from sidelined.storage import materialize
+from sidelined.storage import materialize, scratch_scope
 
 CRAWL_PAGES = "crawl_pages"
 
+# Turns rows with a ``url`` into one row per attempt to fetch it.
+Fetch = Callable[[DataFrame], DataFrame]
 
-def crawl_site(run: Run, league_urls: DataFrame, fetch: Callable[[DataFrame], DataFrame] = fetch_pages) -> DataFrame:
-    """Fetch everything that the one column of ``league_urls`` leads to, and return the page table.
 
-    Every attempt is appended to that table, failed ones too. Each of the four waves is committed
-    before the next begins, so a stop keeps what has landed.
-    """
+def crawl_site(run: Run, league_urls: DataFrame, fetch: Fetch = fetch_pages) -> DataFrame:
+    """Fetch everything that the one column of ``league_urls`` leads to, and return the page table."""
+    with scratch_scope():
+        leagues = _land(run, league_urls, fetch)
+        teams = crawl.listed_teams(leagues, run.site).accepted.select("team_url").distinct()
+        squads = _land(run, teams, fetch)
+        players = crawl.listed_players(teams, squads, run.site).accepted.select("player_url")
+        histories = _land(run, players, fetch)
+        _land(run, crawl.numbered_pages(histories).select("page_url"), fetch)
+    return run.warehouse.read(CRAWL_PAGES)
 
-    def land(addresses: DataFrame) -> DataFrame:
-        fetched = materialize(fetch(addresses.toDF("url").distinct()))
-        with run.warehouse.transaction() as transaction:
-            landed = transaction.has(CRAWL_PAGES) and transaction.read(CRAWL_PAGES).agg(F.max("page_id")).first()[0]
-            numbered = with_row_id(fetched, "page_id", ["fetched_at", "url"], start=(landed or 0) + 1)
-            return transaction.append(CRAWL_PAGES, numbered)
 
-    teams = crawl.listed_teams(land(league_urls), run.site).accepted.select("team_url").distinct()
-    players = crawl.listed_players(teams, land(teams), run.site).accepted.select("player_url")
-    land(crawl.numbered_pages(land(players)).select("page_url"))
+def fetch_missing(run: Run, fetch: Fetch = fetch_pages) -> DataFrame:
+    """Finish a stopped or unlucky crawl: fetch only the pages that are called for but never landed."""
+    for kind in crawl_health.FRONTIER_KINDS:
+        with scratch_scope():
+            missing = crawl_health.frontier(run.warehouse.read(CRAWL_PAGES), run.site)
+            _land(run, missing.where(F.col("kind") == kind).select("url"), fetch)
     return run.warehouse.read(CRAWL_PAGES)
+
+
+def _land(run: Run, addresses: DataFrame, fetch: Fetch) -> DataFrame:
+    """Fetch each address, and return the rows that this appended to the page table."""
+    fetched = materialize(fetch(addresses.toDF("url").distinct()))
+    with run.warehouse.transaction() as transaction:
+        highest = 0
+        if transaction.has(CRAWL_PAGES):
+            highest = transaction.read(CRAWL_PAGES).agg(F.max("page_id")).first()[0] or 0
+        return transaction.append(CRAWL_PAGES, with_row_id(fetched, "page_id", ["fetched_at", "url"], highest + 1))

@@ -52,8 +52,9 @@ def merge_pages(warehouse: Warehouse, fetches: DataFrame, load: int) -> None:
         combined = rows.groupBy("url").agg(newest.alias("newest"), *_load_span())
         return combined.select("url", "newest.*", "first_load", "last_load")
 
-    with warehouse.transaction() as transaction:
-        merge_into(transaction, LATEST_PAGES, _of_load(fetches.where(crawl.succeeded()), load), ["url"], combine)
+    landed = _of_load(fetches.where(crawl.succeeded()).select("url", "page_id", "fetched_at", "html"), load)
+    with scratch_scope(), warehouse.transaction() as transaction:
+        merge_into(transaction, LATEST_PAGES, landed, ["url"], only_where_repeated(combine, ["url"]))
 
 
 def merge_episodes(warehouse: Warehouse, raw: DataFrame, load: int) -> None:
@@ -110,10 +111,10 @@ def extend_player_summaries(warehouse: Warehouse, raw: DataFrame, load: int) ->
     """Add a load to the stored sketches of injured players, without reading earlier loads again."""
     with warehouse.transaction() as transaction:
         # Sketches ignore repeats, but the row counts beside them would not.
-        if load > transaction.marks.get(PLAYER_SUMMARIES, 0):
+        if load not in (added := transaction.marks.get(PLAYER_SUMMARIES, [])):
             summaries = estimates.player_summaries(raw)
             merge_into(transaction, PLAYER_SUMMARIES, summaries, estimates.SUMMARY_KEY, estimates.combine_summaries)
-            transaction.marks[PLAYER_SUMMARIES] = load
+            transaction.marks[PLAYER_SUMMARIES] = [*added, load]
 
 
 def _of_load(rows: DataFrame, load: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from sidelined.jobs.lake import HISTORICAL_INJURIES
 from sidelined.jobs.run import Run, replace_screened
 from sidelined.operators.constraints import require_none
+from sidelined.operators.rows import spread
 from sidelined.plans import cleaning, identity, risk
 from sidelined.sinks.warehouse import Transaction
 
@@ -52,4 +53,5 @@ def closed_injuries(run: Run, transaction: Transaction) -> None:
 def _clean(run: Run, transaction: Transaction, raw: DataFrame) -> None:
     if run.strict:
         require_none(store_unreadable_cells(run, raw), f"every cell must be readable (see {UNREADABLE_CELLS})")
-    transaction.replace(CLEANED, cleaning.clean_injuries(raw, run.sources["club_aliases"], run.as_of))
+    cleaned = cleaning.clean_injuries(spread(raw, "injury_id"), run.sources["club_aliases"], run.as_of)
+    transaction.replace(CLEANED, cleaned)

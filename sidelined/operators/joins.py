@@ -21,7 +21,8 @@ def lookup(
     No broadcast is forced, because lookup tables grow with the data: Spark broadcasts ``table`` only
     if its size is under the session's threshold, and otherwise splits the hot partitions of ``rows``.
     It can split them only when both sides come straight from a shuffle, which an aggregate on the
-    join key does not. Comparing with ``<=>`` gives such a table a shuffle of its own.
+    join key does not. Comparing with ``<=>`` gives such a table a shuffle of its own. Spark finds hot
+    partitions by their compressed size, so rows that hold nothing but the key should be counted first.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     if not null_safe:

@@ -14,12 +14,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sidelined.functions.arrays import constant_array
 
-# No range is planned with fewer rows than this, so a table below twice as many is a single range.
+# A range of fewer rows is not worth a task and a file, so a small table gets few ranges, but never just one.
 MIN_RANGE_SETTING = "spark.sidelined.minRangeRows"
 DEFAULT_MIN_RANGE_ROWS = 25_000
 # Ranges of more rows are split even if the session asks for fewer shuffle partitions.
@@ -33,9 +33,10 @@ OrderBy = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Ranges:
-    """Rows with the number of their range in the column ``RANGE``, which never falls as the key rises."""
+    """``rows`` with the number of their range in the column ``RANGE``, which never falls as the key rises."""
 
     rows: DataFrame
+    order_by: OrderBy
     count: int
 
     @classmethod
@@ -45,17 +46,30 @@ class Ranges:
         named = [part.alias(f"part_{index}") for index, part in enumerate(parts)]
         key = parts[0] if len(parts) == 1 else F.struct(*named)
         cuts = _sampled_cuts((df if balancing is None else balancing).select(key.alias("key")))
-        return cls(with_bucket(df, RANGE, key, cuts), len(cuts) + 1)
+        return cls(with_bucket(df, RANGE, key, cuts), order_by, len(cuts) + 1)
 
-    def one_per_task(self) -> DataFrame:
-        return self.rows.repartitionById(self.count, RANGE)
+    def one_per_task(self, rows: DataFrame) -> DataFrame:
+        """Give each range a task of its own, where hashing would give some tasks several and others none."""
+        return rows.repartitionById(self.count, RANGE)
 
-    def totals_before(self, amounts: Mapping[str, Column]) -> dict[str, Column]:
-        """Per whole, non-null amount: its sum over all ranges before the row's own."""
-        sums = {}
-        if self.count > 1:
-            per_range = self.rows.groupBy(RANGE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-            sums = {row[RANGE]: row for row in per_range.collect()}
+    def row_id(self, start: int = 1) -> Column:
+        """The row's place among all rows. Rows may gain columns before this is applied, but none may come or go."""
+        before = self._totals_before({"rows": F.lit(1)})["rows"]
+        return before + F.row_number().over(self._window()) + (start - 1)
+
+    def running_totals(self, amounts: Mapping[str, Column]) -> dict[str, Column]:
+        """Per whole, non-null amount: its sum over this row and all before it."""
+        before = self._totals_before(amounts)
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: before[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(RANGE).orderBy(*self.order_by)
+
+    def _totals_before(self, amounts: Mapping[str, Column]) -> dict[str, Column]:
+        """Each amount's sum over all ranges before the row's own."""
+        per_range = self.rows.groupBy(RANGE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        sums = {row[RANGE]: row for row in per_range.collect()}
 
         def before(name: str) -> Column:
             sizes = (sums[number][name] if number in sums else 0 for number in range(self.count - 1))
@@ -67,18 +81,13 @@ class Ranges:
 def with_row_id(df: DataFrame, name: str, order_by: OrderBy, start: int = 1) -> DataFrame:
     """Put a bigint column ``name`` first that counts the rows from ``start``, ascending and without gaps."""
     ranges = Ranges.of(df, order_by)
-    before = ranges.totals_before({name: F.lit(1)})[name]
-    within = F.row_number().over(Window.partitionBy(RANGE).orderBy(*order_by))
-    return ranges.one_per_task().select((before + within + (start - 1)).alias(name), "*").drop(RANGE)
+    return ranges.one_per_task(ranges.rows).select(ranges.row_id(start).alias(name), "*").drop(RANGE)
 
 
 def with_running_totals(df: DataFrame, order_by: OrderBy, amounts: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of a whole, non-null amount over this row and all before it."""
     ranges = Ranges.of(df, order_by)
-    before = ranges.totals_before(amounts)
-    so_far = Window.partitionBy(RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: before[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranges.one_per_task().withColumns(totals).drop(RANGE)
+    return ranges.one_per_task(ranges.rows).withColumns(ranges.running_totals(amounts)).drop(RANGE)
 
 
 def with_bucket(df: DataFrame, name: str, value: Column, cuts: Sequence) -> DataFrame:
@@ -100,10 +109,8 @@ def _sampled_cuts(keys: DataFrame) -> list:
     settings, rows = keys.sparkSession.conf, keys.count()
     worthwhile = rows // int(settings.get(MIN_RANGE_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
     wanted = max(int(settings.get("spark.sql.shuffle.partitions")), rows // MAX_RANGE_ROWS)
-    ranges = min(worthwhile, wanted, MAX_RANGES)
-    if ranges < 2:
-        return []
-    sampled = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / rows), seed=0)
+    ranges = max(2, min(worthwhile, wanted, MAX_RANGES))
+    sampled = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
     sample = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     cuts = f"transform(sequence(1L, {ranges - 1}), cut -> get(keys, int(cut * size(keys) div {ranges})))"
     return json.loads(sample.selectExpr(f"to_json(array_compact({cuts}))").first()[0])

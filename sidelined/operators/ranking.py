@@ -47,7 +47,7 @@ def _cumulative_counts(df: DataFrame, values: Sequence[str], within: Sequence[st
         running = Timeline.of(counts, within, values).running_totals(_up_to=F.col("_tied")).rows
         return lookup(running, sizes, within, null_safe=True)
     running = with_running_totals(counts, values, {"_up_to": F.col("_tied")})
-    return running.withColumn("_ranked", F.lit(sizes.first()[0]).cast("bigint"))
+    return running.withColumn("_ranked", sizes.scalar())
 
 
 def with_approx_percentile(df: DataFrame, value: str, name: str, max_error: float) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sidelined.functions.numbers import or_zero
-from sidelined.operators.joins import found_in, lookup
-from sidelined.operators.ordering import RANGE, Ranges
+from sidelined.operators.joins import lookup
+from sidelined.operators.ordering import MAX_RANGES, RANGE, Ranges
 from sidelined.operators.rows import top_per_key
 from sidelined.storage import materialize
 
@@ -18,13 +18,23 @@ HOT_KEY_SETTING = "spark.sidelined.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
 
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than ``spark.sidelined.hotKeyRows``, or None if there are none."""
+    limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot = df.groupBy(*keys).count().where(F.col("count") > limit)
+    if hot.isEmpty():
+        return None
+    # Any further key is smaller than a range could be, and its plain window is just as exact.
+    return materialize(hot.orderBy(F.desc("count")).limit(MAX_RANGES).select(*keys))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The ``rows`` of each key in the order of ``order_by``, which must tell a key's rows apart.
 
     A window gives a key's rows to one task. That is the cheapest plan, and the whole plan if no key
-    has more rows than ``spark.sidelined.hotKeyRows``. Such a hot key is cut into ranges with a window
-    each, and the little that a range needs to know of the others is joined to it from a small table.
+    is hot. A hot key is cut into ranges with a window each, and the little that a range needs to know
+    of the others is joined to it from a small table.
     """
 
     rows: DataFrame
@@ -33,18 +43,16 @@ class Timeline:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str], sized_by: DataFrame | None = None
-    ) -> Timeline:
-        """Find the hot keys, counting in ``sized_by`` if that is a cheaper superset of ``df``."""
-        limit = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        sizes = (df if sized_by is None else sized_by).groupBy(*keys).count()
-        hot_keys = sizes.where(F.col("count") > limit)
-        if hot_keys.isEmpty():
-            return cls(df, keys, order_by)
-        df, hot_keys = materialize(df), materialize(hot_keys)
-        ranges = Ranges.of(df, [*keys, *order_by], balancing=found_in(df, hot_keys, keys, null_safe=True))
-        return cls(ranges.rows, keys, order_by, hot_keys)
+    def of(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Timeline:
+        return cls(df, keys, order_by).split(find_hot_keys(df, keys))
+
+    def split(self, hot_keys: DataFrame | None) -> Timeline:
+        """Cut the keys that ``find_hot_keys`` found, if any, into ranges."""
+        if hot_keys is None:
+            return self
+        uncut = replace(self, rows=materialize(self.rows), hot_keys=hot_keys)
+        ranges = Ranges.of(uncut.rows, [*self.keys, *self.order_by], balancing=uncut._hot_rows())
+        return replace(uncut, rows=ranges.rows)
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
@@ -59,7 +67,7 @@ class Timeline:
         earlier_ranges = Window.partitionBy(*self.keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*[F.sum(name).over(earlier_ranges).alias(name) for name in amounts])
         sums = self._hot_rows().groupBy(*self._piece).agg(*[F.sum(amounts[name]).alias(name) for name in amounts])
-        rows = self._told(sums.select(*self._piece, before.alias("_before")), on=self._piece)
+        rows = self._with_facts(sums.select(*self._piece, before.alias("_before")), on=self._piece)
         continued = {name: or_zero(F.col("_before")[name]) + total for name, total in totals.items()}
         return replace(self, rows=rows.withColumns(continued).drop("_before"))
 
@@ -74,7 +82,7 @@ class Timeline:
         packed = F.struct(*[value.alias(name) for name, value in values.items()])
         ends = self._range_ends(self._hot_rows().select(*row_key, RANGE, packed.alias("_values")), abs(offset))
         across = F.lag("_values", offset).over(Window.partitionBy(*self.keys).orderBy(*self.order_by))
-        rows = self._told(ends.select(*row_key, across.alias("_lagged")), on=row_key)
+        rows = self._with_facts(ends.select(*row_key, across.alias("_lagged")), on=row_key)
         rows = rows.withColumn("_lagged", F.coalesce(F.lag(packed, offset).over(self._window()), "_lagged"))
         return replace(self, rows=rows.select("*", "_lagged.*").drop("_lagged"))
 
@@ -90,13 +98,13 @@ class Timeline:
         return Window.partitionBy(*self._piece).orderBy(*self.order_by)
 
     def _hot_rows(self) -> DataFrame:
-        return found_in(self.rows, self.hot_keys, self.keys, null_safe=True)
+        return lookup(self.rows, F.broadcast(self.hot_keys), self.keys, "left_semi", null_safe=True)
 
     def _range_ends(self, rows: DataFrame, count: int) -> DataFrame:
         firsts = top_per_key(rows, self._piece, self.order_by, count, "_place")
         lasts = top_per_key(rows, self._piece, [F.desc(name) for name in self.order_by], count, "_place")
         return firsts.union(lasts).drop("_place").distinct()
 
-    def _told(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-        # Once stored, the facts have a known size, so Spark can join them without shuffling the rows.
-        return lookup(self.rows, materialize(facts), on, null_safe=True)
+    def _with_facts(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Join facts that have a few rows per range and hot key, both of which ``MAX_RANGES`` bounds."""
+        return lookup(self.rows, F.broadcast(materialize(facts)), on, null_safe=True)

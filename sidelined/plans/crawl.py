@@ -16,7 +16,7 @@ from sidelined.functions.urls import (
 from sidelined.operators.constraints import any_overlong
 from sidelined.operators.joins import found_in, lookup
 from sidelined.operators.ordering import with_row_id
-from sidelined.operators.rows import Screened, last_per_key, screen
+from sidelined.operators.rows import Screened, last_per_key, screen, spread
 from sidelined.plans import pages
 from sidelined.sources.schemas import INJURY_CELLS, PROFILE_FIELDS
 from sidelined.storage import materialize
@@ -139,10 +139,7 @@ def injury_rows(players: DataFrame, fetches: DataFrame) -> Screened:
     A paginated history is taken from its numbered pages, oldest first. Every page is read once,
     however many players list it.
     """
-    histories = players.select(without_page_number(F.col("player_url")).alias("history"))
-    landed = latest_pages(fetches).withColumn("history", without_page_number(F.col("url")))
-    read = materialize(pages.read_injury_pages(found_in(landed, histories, ["history"])))
-
+    read = materialize(pages.read_injury_pages(_pages_of_histories(players, fetches)))
     first_pages = lookup(players, read.select("url", "pagination"), {"player_url": "url"}, "inner")
     paginated, player_url = F.col("pagination").isNotNull(), F.col("player_url")
     numbers = F.when(paginated, pages.page_numbers(player_url, F.col("pagination"))).otherwise(F.array(F.lit(1)))
@@ -159,3 +156,14 @@ def injury_rows(players: DataFrame, fetches: DataFrame) -> Screened:
     accepted, rejected = screen(materialize(rows), faults)
     numbered = with_row_id(accepted, "injury_id", ["paginated", "player_url_id", -F.col("page_no"), "row_no"])
     return Screened(numbered.select("injury_id", *values), rejected.drop("paginated", "page_no"))
+
+
+def _pages_of_histories(players: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The latest pages under the players' addresses, numbered ones included.
+
+    They are chosen by their addresses alone, so the HTML passes one evenly spread shuffle at most.
+    """
+    histories = players.select(without_page_number(F.col("player_url")).alias("history"))
+    latest = latest_pages(fetches.drop("html")).select("page_id", without_page_number(F.col("url")).alias("history"))
+    chosen = found_in(latest, histories, ["history"]).select("page_id")
+    return spread(fetches.where(succeeded()), "page_id").join(chosen, "page_id", "left_semi")

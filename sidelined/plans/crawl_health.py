@@ -17,6 +17,9 @@ from sidelined.plans import crawl, pages
 from sidelined.sources.schemas import PROFILE_FIELDS
 from sidelined.storage import materialize
 
+# The kinds of missing pages; each is called for by pages of the kind before it.
+FRONTIER_KINDS = ("team", "player", "numbered")
+
 
 def header_layouts(fetches: DataFrame) -> DataFrame:
     """How often, and from when to when, injury pages showed each set of headers after the first."""
@@ -57,11 +60,8 @@ def frontier(fetches: DataFrame, site: str = crawl.SITE) -> DataFrame:
     teams = crawl.listed_teams(fetches, site).accepted
     players = crawl.listed_players(teams.select("team_url").distinct(), fetches, site).accepted
     numbered = crawl.numbered_pages(found_in(fetches, players, {"url": "player_url"}))
-    addresses = {
-        "team": teams.select(F.col("team_url").alias("url")),
-        "player": players.select(F.col("player_url").alias("url")),
-        "numbered": numbered.select(F.col("page_url").alias("url")),
-    }
+    lists = teams.select("team_url"), players.select("player_url"), numbered.select("page_url")
+    addresses = {kind: listed.toDF("url") for kind, listed in zip(FRONTIER_KINDS, lists)}
     outcomes = fetches.groupBy("url").agg(
         F.count_if(crawl.succeeded()).alias("successes"),
         F.count("*").alias("attempts"),

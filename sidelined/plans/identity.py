@@ -12,7 +12,7 @@ from sidelined.functions.numbers import total
 from sidelined.functions.text import fold_letters, is_present
 from sidelined.operators.fuzzy import within_two_edits
 from sidelined.operators.graph import connected_components
-from sidelined.operators.joins import found_in, lookup
+from sidelined.operators.joins import lookup
 from sidelined.operators.matching import apply_overrides, cascade_match, with_first_pass, with_winning_rule
 from sidelined.operators.rows import first_per_key
 from sidelined.plans.cleaning import clean_injuries
@@ -146,9 +146,10 @@ def identity_clusters(raw: DataFrame, club_aliases: DataFrame, gameweeks: DataFr
     site_links = materialize(lookup(site_names, lowest_per_name, _NAME_KEY, "inner", null_safe=True))
 
     # A name ties its codes together only by way of a site player who bears it.
-    borne_names = found_in(code_names, site_links, _NAME_KEY, null_safe=True)
-    edges = _to_lowest(listed, ["id"]).union(_to_lowest(borne_names, _NAME_KEY))
-    components = connected_components(edges.union(_to_lowest(site_links, ["site_id"])))
+    borne_names = site_links.select(*_NAME_KEY, F.col("code").alias("dst")).distinct()
+    by_name = lookup(code_names, borne_names, _NAME_KEY, "inner", null_safe=True).selectExpr("code AS src", "dst")
+    edges = by_name.union(_to_lowest(listed, ["id"])).union(_to_lowest(site_links, ["site_id"]))
+    components = connected_components(edges)
 
     sites = site_links.groupBy("site_id").agg(F.min("code").alias("code"))
     codes = listed.select("code").unionByName(sites, allowMissingColumns=True).groupBy("code")

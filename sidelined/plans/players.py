@@ -9,7 +9,7 @@ from sidelined.functions.numbers import finite_or_zero, from_tenths, nan_to_null
 from sidelined.operators.neighbours import nearest_neighbours
 from sidelined.operators.ranking import with_percentile
 from sidelined.operators.rows import last_per_key, top_per_key
-from sidelined.operators.timeline import Timeline
+from sidelined.operators.timeline import Timeline, find_hot_keys
 from sidelined.storage import materialize
 
 FORM_FIXTURES = 5
@@ -39,9 +39,9 @@ def season_totals(gameweeks: DataFrame) -> DataFrame:
 
 def form(gameweeks: DataFrame, fixtures: int = FORM_FIXTURES) -> DataFrame:
     """After every match: the player's mean points and minutes over their last ``fixtures``, and points so far."""
-    rows = current_rows(gameweeks, "kickoff_time", "total_points", "minutes")
+    matches = _by_kickoff(gameweeks, "total_points", "minutes")
     so_far = {"played": F.lit(1), "points": or_zero(F.col("total_points")), "time": or_zero(F.col("minutes"))}
-    timeline = _by_kickoff(rows, gameweeks).running_totals(**so_far).lag(fixtures, earlier=F.struct(*so_far))
+    timeline = matches.running_totals(**so_far).lag(fixtures, earlier=F.struct(*so_far))
     recent = {name: F.col(name) - or_zero(F.col("earlier")[name]) for name in so_far}
     return timeline.select(
         "player_id",
@@ -55,9 +55,9 @@ def form(gameweeks: DataFrame, fixtures: int = FORM_FIXTURES) -> DataFrame:
 
 def price_changes(gameweeks: DataFrame) -> DataFrame:
     """Every match at which a player's price differs from the one at their match before."""
-    priced = current_rows(gameweeks, "kickoff_time", "value").dropna(subset="value")
+    priced = _by_kickoff(gameweeks, "value").where(F.col("value").isNotNull())
     step = F.col("value").cast("bigint") - F.col("previous")
-    changes = _by_kickoff(priced, gameweeks).lag(1, previous=F.col("value")).where(step != 0)
+    changes = priced.lag(1, previous=F.col("value")).where(step != 0)
     return changes.running_totals(since_start=step).select(
         "player_id",
         "fixture",
@@ -70,21 +70,18 @@ def price_changes(gameweeks: DataFrame) -> DataFrame:
 
 def club_history(gameweeks: DataFrame) -> DataFrame:
     """Each player's unbroken spells at one club, each valid until the next begins."""
-    rows = current_rows(gameweeks, "kickoff_time", "team").dropna(subset="team")
     joined_club = ~F.col("team").eqNullSafe(F.col("previous_team"))
     timeline = (
-        _by_kickoff(rows, gameweeks)
+        _by_kickoff(gameweeks, "team")
+        .where(F.col("team").isNotNull())
         .lag(1, previous_team=F.col("team"))
         .lag(-1, next_kickoff=F.col("kickoff_time"))
         .running_totals(spell_no=joined_club.cast("int"))
     )
-    return (
-        timeline.rows.groupBy("player_id", F.col("spell_no").cast("int").alias("spell_no"), "team")
-        .agg(
-            F.min("kickoff_time").alias("valid_from"),
-            F.when(F.count("next_kickoff") == F.count("*"), F.max("next_kickoff")).alias("valid_to"),
-            F.count("*").alias("fixtures"),
-        )
+    return timeline.rows.groupBy("player_id", F.col("spell_no").cast("int").alias("spell_no"), "team").agg(
+        F.min("kickoff_time").alias("valid_from"),
+        F.when(F.count("next_kickoff") == F.count("*"), F.max("next_kickoff")).alias("valid_to"),
+        F.count("*").alias("fixtures"),
     )
 
 
@@ -117,7 +114,11 @@ def similar_players(gameweeks: DataFrame, count: int = 5) -> DataFrame:
     return nearest.withColumnRenamed("neighbour", "similar_id")
 
 
-def _by_kickoff(rows: DataFrame, gameweeks: DataFrame) -> Timeline:
-    """Each player's rows in the order played, so that a postponed match counts when it took place."""
-    deliveries = gameweeks.select(F.col("id").alias("player_id"))
-    return Timeline.of(rows.dropna(subset="kickoff_time"), ["player_id"], ["kickoff_time", "row_seq"], deliveries)
+def _by_kickoff(gameweeks: DataFrame, *columns: str) -> Timeline:
+    """Each player's current rows in the order played, so that a postponed match counts when it took place."""
+    hot_players = find_hot_keys(gameweeks.select(F.col("id").alias("player_id")), ["player_id"])
+    if hot_players is None:
+        # No player is too much for a task, so one shuffle serves both the choice of rows and the windows.
+        gameweeks = gameweeks.repartition("id")
+    rows = current_rows(gameweeks, "kickoff_time", *columns).dropna(subset="kickoff_time")
+    return Timeline(rows, ["player_id"], ["kickoff_time", "row_seq"]).split(hot_players)

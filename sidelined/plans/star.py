@@ -9,7 +9,7 @@ from sidelined.functions.numbers import from_tenths, nan_to_null, or_zero, per_m
 from sidelined.functions.text import full_name, piece
 from sidelined.operators.constraints import conform
 from sidelined.operators.joins import lookup
-from sidelined.operators.ordering import with_row_id
+from sidelined.operators.ordering import RANGE, Ranges
 from sidelined.operators.ranking import number_by_first_appearance
 from sidelined.operators.rows import Screened, first_per_key, screen, top_per_key
 from sidelined.sources.schemas import columns
@@ -115,18 +115,24 @@ def fct_performance(gameweeks: DataFrame, teams: DataFrame, fixtures: DataFrame,
 
 
 def team_summary(facts: DataFrame, players: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Per team, totals over its facts joined to all three dimensions, which shows that the star joins up."""
-    joined = lookup(facts, teams, ["team_id"], "inner")
-    joined = lookup(joined, fixtures.select("fixture_id", "home_team"), ["fixture_id"], "inner")
-    per_player = joined.groupBy("team_id", "team", "player_id").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(F.col("home_team") == F.col("team")).alias("home_rows"),
-        total("total_points"),
+    """Per team, totals over its facts joined to all three dimensions, which shows that the star joins up.
+
+    Only the fixtures are joined to every fact; players and teams are joined to sums.
+    """
+    hosts = lookup(fixtures, teams.withColumnRenamed("team_id", "host_id"), {"home_team": "team"})
+    per_player = (
+        lookup(facts, hosts.select("fixture_id", "host_id"), ["fixture_id"], "inner")
+        .groupBy("team_id", "player_id")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.col("host_id") == F.col("team_id")).alias("home_rows"),
+            total("total_points"),
+        )
     )
     rated_rows = F.when(F.col("injury_risk").isNotNull(), F.col("fact_rows")).otherwise(0)
-    return (
+    per_team = (
         lookup(per_player, players.select("player_id", "injury_risk"), ["player_id"], "inner")
-        .groupBy("team_id", "team")
+        .groupBy("team_id")
         .agg(
             total("fact_rows"),
             F.count("*").alias("players"),
@@ -135,6 +141,7 @@ def team_summary(facts: DataFrame, players: DataFrame, teams: DataFrame, fixture
             total("total_points"),
         )
     )
+    return teams.join(per_team, "team_id")
 
 
 def points_by_risk(facts: DataFrame, players: DataFrame) -> DataFrame:
@@ -173,10 +180,12 @@ def best_value_picks(players: DataFrame, max_risk: int = 5, picks: int = 10) ->
 
 
 def _keyed(gameweeks: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-    numbered = with_row_id(gameweeks, "performance_id", ["row_seq"])
-    keyed = lookup(numbered, teams, ["team"], null_safe=True)
-    keyed = lookup(keyed, fixtures.select("fixture", "fixture_id"), ["fixture"], null_safe=True)
-    return keyed.withColumns({"date_id": F.col("date"), "player_id": F.col("id")})
+    """The match rows with the fact's keys. They are numbered last, so that the fact is stored in order."""
+    ranges = Ranges.of(gameweeks, ["row_seq"])
+    rows = lookup(ranges.rows, teams, ["team"], null_safe=True)
+    rows = lookup(rows, fixtures.select("fixture", "fixture_id"), ["fixture"], null_safe=True)
+    keys = {"performance_id": ranges.row_id(), "date_id": F.col("date"), "player_id": F.col("id")}
+    return ranges.one_per_task(rows).withColumns(keys).drop(RANGE)
 
 
 def _code_facts(bios: DataFrame, prices: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.jobs import exports, injuries, refresh
 from sidelined.jobs import star as star_jobs
 from sidelined.jobs.run import Run
-from sidelined.plans import risk, star
-from sidelined.queries.inputs import cleaned_injuries
+from sidelined.operators.rows import spread
+from sidelined.plans import cleaning, risk, star
 from sidelined.sources.catalog import Catalog
-from sidelined.storage import materialize, scratch_folder
+from sidelined.storage import Location, materialize, scratch_folder
 from sidelined.threads import side_by_side
 
 
@@ -41,19 +43,17 @@ def closed_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_player_bios_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the distinct cleaned biographies as CSV, and read them back."""
-    return exports.export_player_bios(cleaned_injuries(Catalog(spark, data_dir)), scratch_folder(spark).new_child())
+    return _exported_by(spark, data_dir, exports.export_player_bios)
 
 
 def export_current_injuries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the injuries without an end as CSV, and read them back."""
-    cleaned = cleaned_injuries(Catalog(spark, data_dir))
-    return exports.export_current_injuries(cleaned, scratch_folder(spark).new_child())
+    return _exported_by(spark, data_dir, exports.export_current_injuries)
 
 
 def export_historical_injuries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the finished injuries as CSV, and read them back."""
-    cleaned = cleaned_injuries(Catalog(spark, data_dir))
-    return exports.export_historical_injuries(cleaned, scratch_folder(spark).new_child())
+    return _exported_by(spark, data_dir, exports.export_historical_injuries)
 
 
 def enrich_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +109,10 @@ def resume_injury_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published_by(spark: SparkSession, data_dir: str, *jobs: refresh.Job) -> DataFrame:
     """Run the jobs, and read the last one's table."""
     return refresh.run_jobs(Run.in_scratch(spark, data_dir), jobs).read(jobs[-1].table)
+
+
+def _exported_by(spark: SparkSession, data_dir: str, export: Callable[[DataFrame, Location], DataFrame]) -> DataFrame:
+    """Clean the raw rows and export them in one pass."""
+    sources = Catalog(spark, data_dir)
+    cleaned = cleaning.clean_injuries(spread(sources["raw_injuries"], "injury_id"), sources["club_aliases"])
+    return export(cleaned, scratch_folder(spark).new_child())

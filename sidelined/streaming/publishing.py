@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sidelined.errors import CommitError
 from sidelined.jobs.run import Run
 from sidelined.sinks.warehouse import Transaction
 from sidelined.storage import scratch_scope
@@ -43,15 +44,20 @@ def publish_batches(
     """Start the stream, giving ``write`` each micro-batch and a transaction to write it in.
 
     The batch's number is committed with its tables. After a stop, Spark offers the last batch again
-    unless it saw it finish; the number tells whether that batch is already in the tables.
+    unless it saw it finish; the number tells whether that batch is already in the tables. Numbers
+    start again with a new checkpoint, so the tables accept only the stream that began them.
     """
     mark = f"stream:{name}"
 
     def publish(batch: DataFrame, number: int) -> None:
+        stream_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(), run.warehouse.transaction() as transaction:
-            if number > transaction.marks.get(mark, -1):
+            published = transaction.marks.get(mark, {"stream": stream_id, "batch": -1})
+            if published["stream"] != stream_id:
+                raise CommitError(f"the checkpoint of stream {name} is not the one that its tables were built with")
+            if number > published["batch"]:
                 write(batch, transaction)
-                transaction.marks[mark] = number
+                transaction.marks[mark] = {"stream": stream_id, "batch": number}
             else:
                 # Stateful steps save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()

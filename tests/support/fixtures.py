@@ -45,7 +45,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

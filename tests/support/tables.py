@@ -88,9 +88,9 @@ def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(result, key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | Iterable[tuple]) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:
     """Equal rows in any order, doubles to nine digits. Against a table, names and types must agree too."""
-    result = actual.toArrow()
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     if isinstance(expected, pa.Table):
         assert _layout(result) == _layout(expected)
     actual_rows, expected_rows = tuples(result), tuples(expected)

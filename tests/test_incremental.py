@@ -38,10 +38,10 @@ def test_match_rows_without_a_fixture_are_quarantined(spark, awkward_dir, wareho
     assert_same(rejected.drop("reason"), rows.where("fixture IS NULL").toArrow())
 
 
-def test_summaries_of_several_loads_count_each_player_once(spark, awkward_dir, warehouse):
+def test_summaries_of_loads_in_any_order_count_each_player_once(spark, awkward_dir, warehouse):
     raw = Catalog(spark, awkward_dir)["raw_injuries"]
     loads = incremental.loads_between(raw, "upload_time", [moment("2022-12-20")])
-    for number, rows in loads.items():
+    for number, rows in reversed(loads.items()):
         incremental.extend_player_summaries(warehouse, rows, number)
     estimated = estimates.distinct_players(warehouse.read(incremental.PLAYER_SUMMARIES))
     assert_same(estimated, stated(awkward_dir, "exact_distinct_players"))

@@ -291,7 +291,12 @@ def test_length_counts_characters_not_bytes(spark):
     assert_same(constraints.overlong_cells(rows, "id"), [(2, "a", 256), (2, "b", 300)])
 
 
-@pytest.mark.parametrize("keys", [[1, 1], [1, None]])
+def test_keys_of_any_size_and_sign_pass_as_a_primary_key(spark):
+    keys = [*range(-130, 130), 2**63 - 1, -(2**63), 2**40, 2**40 + 64]
+    assert constraints.require_primary_key(frame(spark, "id bigint", zip(keys)), "id", "players") == len(keys)
+
+
+@pytest.mark.parametrize("keys", [[1, 1], [1, None], [-1, 63, -1]])
 def test_broken_primary_keys_are_refused(spark, keys):
     with pytest.raises(ConstraintError, match="players.id"):
         constraints.require_primary_key(frame(spark, "id int", zip(keys)), "id", "players")

@@ -94,3 +94,10 @@ def test_a_correction_takes_its_points_to_another_club(spark, empty_dir, warehou
     assert totals_after(1, "Oak", 5) == [("Oak", 1, 5)]
     assert totals_after(3, "Elm", 2) == [("Elm", 1, 2)]
     assert totals_after(2, "Oak", 9) == [("Elm", 1, 2)]
+
+
+def test_tables_refuse_a_stream_that_lost_its_checkpoint(run):
+    with run.warehouse.transaction() as transaction:
+        transaction.marks["stream:crawl_progress"] = {"stream": None, "batch": 0}
+    with pytest.raises(StreamingQueryException, match="checkpoint of stream crawl_progress"):
+        pages.track_progress(run).awaitTermination()

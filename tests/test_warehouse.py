@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sidelined.errors import CommitError, ConstraintError, SidelinedError, SourceError
 from sidelined.operators.rows import last_per_key
-from sidelined.sinks.merge import merge_into
-from sidelined.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from sidelined.sinks.merge import merge_into, only_where_repeated
+from sidelined.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from tests.support.fixtures import settings
 from tests.support.tables import assert_same, frame
 
@@ -81,6 +81,14 @@ def test_a_merge_rewrites_only_the_files_with_its_keys(spark, warehouse):
     assert file_of(1) != before[0] and file_of(3) == before[1]
 
 
+def test_rows_without_a_rival_bypass_the_combining(spark):
+    def negated_sums(rows):
+        return rows.groupBy("key").agg((-F.sum("n")).alias("n"))
+
+    rows = frame(spark, "key int, n bigint", [(1, 1), (2, 1), (2, 5), (None, 3), (None, 4)])
+    assert_same(only_where_repeated(negated_sums, ["key"])(rows), [(1, 1), (2, -6), (None, -7)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     (tmp_path / "someone_elses").touch()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
@@ -90,6 +98,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     assert list(Path(tmp_path).iterdir()) == [tmp_path / "someone_elses"]
 
 
+def test_a_scope_removes_its_own_intermediate_tables_even_after_a_failure(spark):
+    earlier = materialize(spark.range(3))
+    before = scratch_folder(spark).names()
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        materialize(earlier).count() / 0
+    assert scratch_folder(spark).names() == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -10,12 +10,19 @@ from unittest.mock import Mock
 
 import pytest
 
-from sidelined.jobs.fetching import crawl_site
+from sidelined.jobs.fetching import crawl_site, fetch_missing
 from sidelined.plans.crawl import SITE
 from sidelined.sources.web import Manners, fetch_pages, http_get
 from tests.support.tables import frame, tuples
 
 NO_PAUSES = Manners(connections=2, pause_seconds=0)
+LEAGUE, HISTORY = f"{SITE}/l/startseite/wettbewerb/1", f"{SITE}/p/verletzungen/spieler/7"
+PAGES = {
+    LEAGUE: '<td class="hauptlink no-border-links">' + '<a href="/t/startseite/verein/9/saison_id/2022">T</a>' * 2,
+    f"{SITE}/t/startseite/verein/9": '<span class="show-for-small"><a href="/p/profil/spieler/7">P</a>',
+    HISTORY: '<ul class="tm-pagination">' + "<a></a>" * 4,
+    f"{HISTORY}/page/1": "rows",
+}
 
 
 def test_a_body_is_decoded_by_its_charset(monkeypatch):
@@ -47,19 +54,20 @@ def test_only_passing_failures_are_retried(spark):
     assert tuples(fetched.select("url", "http_status")) == tuples(expected)
 
 
-def test_a_crawl_follows_the_lists_and_a_second_one_adds_to_the_table(spark, run):
-    league, history = f"{SITE}/l/startseite/wettbewerb/1", f"{SITE}/p/verletzungen/spieler/7"
-    site = {
-        league: '<td class="hauptlink no-border-links">' + '<a href="/t/startseite/verein/9/saison_id/2022">T</a>' * 2,
-        f"{SITE}/t/startseite/verein/9": '<span class="show-for-small"><a href="/p/profil/spieler/7">P</a>',
-        history: '<ul class="tm-pagination">' + "<a></a>" * 4,
-        f"{history}/page/1": "rows",
-    }
-
+def serving(pages: dict[str, str]):
     def transport(request, _):
-        return (200, site[request["url"]]) if request["url"] in site else (404, None)
+        return (200, pages[request["url"]]) if request["url"] in pages else (404, None)
+
+    return partial(fetch_pages, transport=transport, manners=NO_PAUSES)
+
 
-    fetch = partial(fetch_pages, transport=transport, manners=NO_PAUSES)
-    crawl = partial(crawl_site, run, frame(spark, "url string", [(league,)]), fetch)
-    assert dict(crawl().select("url", "html").collect()) == site | {f"{history}/page/2": None}
+def test_a_crawl_follows_the_lists_and_a_second_one_adds_to_the_table(spark, run):
+    crawl = partial(crawl_site, run, frame(spark, "url string", [(LEAGUE,)]), serving(PAGES))
+    assert dict(crawl().select("url", "html").collect()) == PAGES | {f"{HISTORY}/page/2": None}
     assert tuples(crawl().select("page_id")) == list(zip(range(1, 11)))
+
+
+def test_missing_pages_are_fetched_with_all_that_they_lead_to(spark, run):
+    crawl_site(run, frame(spark, "url string", [(LEAGUE,)]), serving({LEAGUE: PAGES[LEAGUE]}))
+    landed = fetch_missing(run, serving(PAGES)).where("http_status = 200")
+    assert tuples(landed.select("url", "html")) == tuples(PAGES.items())
