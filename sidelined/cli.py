@@ -56,6 +56,7 @@ MODELS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code, which is 1 if a job refused to go on."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

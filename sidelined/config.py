@@ -29,6 +29,8 @@ from sidelined.sources.published import PublishedSource
 
 @dataclass(frozen=True)
 class Config:
+    """The file's two sections; an empty one leaves every source in the input folder."""
+
     databases: Mapping[str, Mapping] = field(default_factory=dict)
     sources: Mapping[str, str | Mapping] = field(default_factory=dict)
 

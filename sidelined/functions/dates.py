@@ -53,6 +53,7 @@ def completed_years(born: Column, day: Column) -> Column:
 
 
 def utc_day(moment: Column) -> Column:
+    """The day of a timestamp in UTC, where a cast would use the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 

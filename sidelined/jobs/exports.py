@@ -14,14 +14,17 @@ from sidelined.storage import Location
 
 
 def export_player_bios(cleaned: DataFrame, exports: Location) -> DataFrame:
+    """Export each distinct biography; a player whose caps changed between scrapes has two."""
     return export_csv(cleaned.select(*BIOGRAPHY).distinct(), exports, "player_bios")
 
 
 def export_current_injuries(cleaned: DataFrame, exports: Location) -> DataFrame:
+    """Export the injuries that have no end, under their players' names."""
     current = cleaned.where(is_open()).select(*NAME_AND_CLUB, *INJURY_START, *INJURY_COST)
     return export_csv(current, exports, "current_injuries")
 
 
 def export_historical_injuries(cleaned: DataFrame, exports: Location) -> DataFrame:
+    """Export the injuries that are over, under their players' names."""
     finished = cleaned.where(is_closed()).select(*NAME_AND_CLUB, *INJURY_START, *INJURY_END, *INJURY_COST)
     return export_csv(finished, exports, "historical_injuries")

@@ -16,18 +16,21 @@ HISTORICAL_INJURIES = "historical_injuries"
 
 
 def load_team_urls(run: Run, transaction: Transaction) -> None:
+    """List the teams of every landed league page."""
     fetches = run.sources["crawl_pages"]
     require_rows(fetches.where(crawl.succeeded() & crawl.is_league_page()), "the landed league pages")
     _load(transaction, TEAM_URLS, crawl.team_urls(fetches, run.site))
 
 
 def load_player_urls(run: Run, transaction: Transaction) -> None:
+    """Follow the stored team list to the squad pages, and list their players."""
     teams = require_rows(transaction.read(TEAM_URLS), TEAM_URLS)
     fetches = require_rows(run.sources["crawl_pages"], "crawl_pages")
     _load(transaction, PLAYER_URLS, crawl.player_urls(teams, fetches, run.site))
 
 
 def load_raw_injuries(run: Run, transaction: Transaction) -> None:
+    """Follow the stored player list to the injury pages, and load their rows."""
     players = require_rows(transaction.read(PLAYER_URLS), PLAYER_URLS)
     fetches = require_rows(run.sources["crawl_pages"], "crawl_pages")
     _load(transaction, HISTORICAL_INJURIES, crawl.injury_rows(players, fetches))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from sidelined.jobs.run import Run
 from sidelined.operators.constraints import require_primary_key
 from sidelined.operators.rows import union_labelled
 from sidelined.sinks.warehouse import Snapshot, Transaction
+from sidelined.sources.base import FrozenSource
+from sidelined.sources.catalog import Catalog
 from sidelined.storage import scratch_scope
 from sidelined.threads import side_by_side
 
@@ -152,16 +154,14 @@ def run_jobs(run: Run, jobs: Sequence[Job], input_version: str | None = None) ->
 
 
 def refresh(run: Run, jobs: Sequence[Job], *, resume: bool = False, stop_after: str | None = None) -> Snapshot:
-    """Check that the sources fit their schemas, then run the jobs, or those listed up to the one named.
+    """Check and freeze the sources, then run the jobs, or those listed up to the one named.
 
     With ``resume``, a job is skipped if it has finished on this very input and these parameters,
     unless a job that it needs runs again.
     """
-    sources = sources_of(jobs)
-    with side_by_side(run.spark) as start:
-        for name in sources:
-            start(run.sources.discover, name)
-    version = _input_version(run, sources)
+    frozen = run.sources.freeze(sources_of(jobs))
+    run = replace(run, sources=Catalog(run.spark, locations=frozen))
+    version = _input_version(run, frozen)
 
     finished, pending = run.warehouse.snapshot().marks if resume else {}, {}
     for job in jobs:
@@ -201,12 +201,11 @@ def _build(run: Run, job: Job, transaction: Transaction, input_version: str | No
     log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)
 
 
-def _input_version(run: Run, sources: Sequence[str]) -> str:
-    """Text that changes with the run's parameters and with any file of the sources."""
+def _input_version(run: Run, sources: Mapping[str, FrozenSource]) -> str:
+    """Text that changes with the run's parameters and with any of the sources."""
     version = f"as_of={run.as_of} site={run.site} strict={run.strict}"
     if not sources:
         return version
-    versions = {name: run.sources.locate(name).version_rows(run.spark) for name in sources}
-    hashes = {name: rows.selectExpr("xxhash64(*) AS hash") for name, rows in versions.items()}
+    hashes = {name: source.version.selectExpr("xxhash64(*) AS hash") for name, source in sources.items()}
     checksum = F.sum(F.xxhash64("source", "hash").cast("decimal(38, 0)"))
     return f"{version} sources={union_labelled(hashes, 'source').agg(checksum).first()[0]}"

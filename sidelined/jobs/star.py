@@ -50,11 +50,11 @@ def fct_performance(run: Run, transaction: Transaction) -> None:
 def check_foreign_keys(run: Run, tables: Snapshot) -> None:
     """Refuse a fact with a key that the calendar or a stored dimension lacks. Only the date may be null."""
     facts = tables.read(FACTS)
-    references = {"date_id": (facts.select("date_id"), run.sources["calendar_days"])}
-    for dimension in filter(tables.has, DIMENSIONS):
-        key = PRIMARY_KEYS[dimension]
-        pointing = facts.selectExpr(f"coalesce(string({key}), 'null') AS {key}")
-        references[key] = pointing, tables.read(dimension).select(key)
+    keys = {PRIMARY_KEYS[dimension]: tables.read(dimension) for dimension in DIMENSIONS if tables.has(dimension)}
+    references = {key: (facts.select(key), dimension.select(key)) for key, dimension in keys.items()}
+    references["date_id"] = facts.select("date_id"), run.sources["calendar_days"]
+    unkeyed = facts.where("team_id IS NULL OR fixture_id IS NULL").select("performance_id", "team_id", "fixture_id")
+    require_none(unkeyed, f"every row of {FACTS} must have a team and a fixture")
     require_none(orphans(references), f"every key of {FACTS} must be in its dimension")
 
 

@@ -27,6 +27,7 @@ FEATURES = ("log_episodes", "log_last_year", "log_last_three_years", "log_years_
 
 
 def train(run: Run, year: int = YEAR) -> None:
+    """Publish the model learned from the years before ``year``."""
     examples = _histories(run.sources["raw_injuries"], range(year - TRAINING_YEARS, year))
     model = fit_classifier(examples, FEATURES)
     with run.warehouse.transaction() as transaction:

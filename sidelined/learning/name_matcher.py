@@ -55,6 +55,7 @@ def _features() -> dict[str, Column]:
 
 
 def train(run: Run, cutoff: date = CUTOFF) -> None:
+    """Publish the model learned from the pairs queued before ``cutoff`` that have a verdict."""
     decided = run.sources["match_reviews"].where(utc_day(F.col("queued_at")) < cutoff).dropna(subset="same_player")
     model = fit_classifier(_with_evidence(run, decided).withColumnRenamed("same_player", "label"), list(_features()))
     with run.warehouse.transaction() as transaction:

@@ -28,6 +28,7 @@ FEATURES = (*_AVERAGED, "recent_minutes")
 
 
 def train(run: Run, last_known: int = LAST_KNOWN_GAMEWEEK) -> None:
+    """Publish the model learned from the gameweeks up to ``last_known``."""
     history = materialize(_counted(run.sources["gameweeks"].where(F.col("round") <= last_known)))
     split = (history.agg(F.max("round")).first()[0] or 0) - TARGET_GAMEWEEKS
     earlier, later = history.where(F.col("round") <= split), history.where(F.col("round") > split)

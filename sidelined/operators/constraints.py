@@ -34,17 +34,15 @@ def orphans(references: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per named pair of one-column frames: the values of the first that the second lacks.
 
     The result has ``check_name``, ``missing_value`` as text, and ``row_count``. Null points to nothing
-    and passes. All checks share one count per value, so there is no join and no hot key.
+    and passes. Both sides go into one count per value, so there is no join and no hot key.
     """
 
-    def counted(df: DataFrame, pointing: bool) -> DataFrame:
-        value = F.col(df.columns[0]).cast("string").alias("missing_value")
-        return df.dropna().select(value, F.lit(pointing).alias("pointing"))
+    def missing(child: DataFrame, parent: DataFrame) -> DataFrame:
+        both = child.select("*", F.lit(True)).union(parent.select("*", F.lit(False))).toDF("value", "is_child")
+        counts = both.dropna().groupBy("value").agg(F.count("*").alias("row_count"), F.every("is_child").alias("lost"))
+        return counts.where("lost").select(F.col("value").cast("string").alias("missing_value"), "row_count")
 
-    sides = {name: counted(child, True).union(counted(parent, False)) for name, (child, parent) in references.items()}
-    values = union_labelled(sides, "check_name").groupBy("check_name", "missing_value")
-    counts = values.agg(F.count("*").alias("row_count"), F.bool_and("pointing").alias("is_missing"))
-    return counts.where("is_missing").drop("is_missing")
+    return union_labelled({name: missing(*sides) for name, sides in references.items()}, "check_name")
 
 
 def any_overlong(columns: Sequence[str], limit: int = MAX_TEXT_LENGTH) -> Column:

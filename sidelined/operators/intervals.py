@@ -77,7 +77,7 @@ def monthly_coverage(
     Only the days in ``calendar`` count, and a member's overlapping spans count once. A month's days
     are the bits of one number, so a span becomes one row per month, not one per day.
     """
-    first_day, last_day = (F.lit(edge).cast("date") for edge in calendar.agg(F.min(day), F.max(day)).first())
+    first_day, last_day = calendar.agg(F.min(day)).scalar(), calendar.agg(F.max(day)).scalar()
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day) - 1)
     months = calendar.groupBy(F.trunc(day, "month").alias("month_start")).agg(F.bit_or(day_bit).alias("_listed"))
 

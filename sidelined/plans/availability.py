@@ -16,7 +16,8 @@ from sidelined.plans.cleaning import DEFAULT_AS_OF, STILL_OPEN, clean_injuries,
 from sidelined.plans.players import current_rows
 from sidelined.storage import materialize
 
-ABSENCE_KEY = ["code", "date_from", "date_until"]
+_SPAN = ("date_from", "date_until")
+ABSENCE_KEY = ["code", *_SPAN]
 APPEARANCES_COMPARED = 3
 
 
@@ -46,15 +47,23 @@ def outlook(
     )
 
 
-def absences(matched: DataFrame, gameweeks: DataFrame) -> DataFrame:
-    """Each code's distinct finished absences that touch the period of the match rows.
+def closed_during(cleaned: DataFrame, gameweeks: DataFrame) -> DataFrame:
+    """The finished injuries that touch the period of the match rows, with the columns that matching needs.
 
-    Histories reach back decades and match rows do not, so this leaves a small part of them.
+    Histories reach back decades and match rows do not, so this leaves a small part of them, and the
+    reports below give the same for that part as for the whole.
     """
-    first_day, last_day = gameweeks.agg(F.min("date"), F.max("date")).first()
-    start, end = F.col("date_from"), F.col("date_until")
-    relevant = matched.where((end >= first_day) & (start <= last_day) & (start <= end) & is_closed())
-    return materialize(relevant.groupBy(*ABSENCE_KEY).agg(F.max("games_missed").alias("reported_missed")))
+    first_day, last_day = gameweeks.agg(F.min("date")).scalar(), gameweeks.agg(F.max("date")).scalar()
+    touches = (F.col("date_until") >= first_day) & (F.col("date_from") <= last_day) & is_closed()
+    # As one expression it stops at the first part that fails. Split up, each part would read its date twice.
+    relevant = cleaned.where(F.coalesce(touches, F.lit(False)))
+    return relevant.select("first_name", "second_name", "current_club", "season", *_SPAN, "games_missed")
+
+
+def absences(matched: DataFrame) -> DataFrame:
+    """Each code's distinct finished absences, with the most missed games that the site reports for each."""
+    finished = matched.where(is_closed() & (F.col("date_from") <= F.col("date_until")))
+    return materialize(finished.groupBy(*ABSENCE_KEY).agg(F.max("games_missed").alias("reported_missed")))
 
 
 def fixtures_missed(matched: DataFrame, gameweeks: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def fixtures_missed(matched: DataFrame, gameweeks: DataFrame) -> DataFrame:
     minutes = F.col("minutes")
     counts = {"fixtures": F.lit(1), "missed": (minutes == 0).cast("int"), "played": (minutes > 0).cast("int")}
     rows = current_rows(gameweeks, "code", "date", "minutes").dropna(subset="code")
-    counted = totals_in_spans(absences(matched, gameweeks), rows, ["code"], ("date_from", "date_until"), "date", counts)
+    counted = totals_in_spans(absences(matched), rows, ["code"], _SPAN, "date", counts)
     return counted.where(F.col("fixtures") > 0).select(*ABSENCE_KEY, *counts, "reported_missed")
 
 
@@ -70,7 +79,7 @@ def form_after_return(matched: DataFrame, gameweeks: DataFrame, count: int = APP
     """Per absence: the mean points of the last ``count`` appearances before it and the first after it."""
     rows = current_rows(gameweeks, "code", "date", "minutes", "total_points").dropna(subset=["code", "date"])
     points = or_zero(F.col("total_points")).alias("points")
-    spans = absences(matched, gameweeks)
+    spans = absences(matched)
     played = found_in(rows.where(F.col("minutes") > 0), spans, ["code"])
     appearances = materialize(played.select("code", "date", "row_seq", points))
 

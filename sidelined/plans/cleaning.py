@@ -98,6 +98,7 @@ def has_history() -> Column:
 
 
 def is_open() -> Column:
+    """An injury counts as open whenever it has no readable end."""
     return has_history() & F.col("date_until").isNull()
 
 

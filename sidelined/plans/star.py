@@ -42,6 +42,7 @@ def player_name() -> Column:
 
 
 def fixture_sides() -> dict[str, Column]:
+    """The two clubs in a ``fixture`` text, which reads ``HOME-AWAY``."""
     return {"home_team": piece(F.col("fixture"), "-", 0), "away_team": piece(F.col("fixture"), "-", 1)}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.plans import availability, episodes, estimates, identity, risk, scrapes
-from sidelined.queries.inputs import matched_injuries, matched_profiles
+from sidelined.queries.inputs import matched_absences, matched_profiles
 from sidelined.sources.catalog import Catalog
 
 
@@ -61,13 +61,13 @@ def injured_player_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixtures_missed_injured(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fixtures each finished injury really cost."""
     sources = Catalog(spark, data_dir)
-    return availability.fixtures_missed(matched_injuries(sources), sources["gameweeks"])
+    return availability.fixtures_missed(matched_absences(sources), sources["gameweeks"])
 
 
 def form_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """A player's points just before each injury and just after the return."""
     sources = Catalog(spark, data_dir)
-    return availability.form_after_return(matched_injuries(sources), sources["gameweeks"])
+    return availability.form_after_return(matched_absences(sources), sources["gameweeks"])
 
 
 def risk_within_club(spark: SparkSession, data_dir: str) -> DataFrame:

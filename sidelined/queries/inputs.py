@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sidelined.plans import cleaning, identity, risk, star
+from sidelined.plans import availability, cleaning, identity, risk, star
 from sidelined.sources.catalog import Catalog
 from sidelined.storage import materialize
 
@@ -16,8 +16,10 @@ def cleaned_injuries(sources: Catalog) -> DataFrame:
     return cleaning.clean_injuries(sources["raw_injuries"], sources["club_aliases"])
 
 
-def matched_injuries(sources: Catalog) -> DataFrame:
-    return _with_codes(sources, cleaned_injuries(sources))
+def matched_absences(sources: Catalog) -> DataFrame:
+    """Stands in for the matched rows where only finished injuries around the match rows matter."""
+    relevant = availability.closed_during(cleaned_injuries(sources), sources["gameweeks"])
+    return _with_codes(sources, materialize(relevant))
 
 
 def matched_profiles(sources: Catalog) -> DataFrame:

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.errors import SourceError
+from sidelined.sources.base import FrozenSource, Source
 from sidelined.sources.schemas import SOURCE_COLUMNS, ddl
+from sidelined.threads import side_by_side
 
-
-class Source(Protocol):
-    """One table somewhere."""
-
-    def read(self, spark: SparkSession, declared: Mapping[str, str]) -> DataFrame:
-        """The declared columns."""
-
-    def discover(self, spark: SparkSession) -> DataFrame:
-        """The table with the columns that it describes itself."""
-
-    def version_rows(self, spark: SparkSession) -> DataFrame:
-        """Rows that change whenever the table does, as cheaply as they can be had."""
+# Per declared type, the other types that it can be read from without loss. A time without a zone is taken as UTC.
+_READABLE_FROM = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+    "timestamp": ("timestamp_ntz",),
+}
 
 
 @dataclass(frozen=True)
@@ -39,8 +35,10 @@ class ParquetSource:
     def discover(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
-    def version_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format("binaryFile").load(self.path).select("path", "length", "modificationTime")
+    def freeze(self, spark: SparkSession, declared: Mapping[str, str]) -> FrozenSource:
+        # A DataFrame lists its files once, so it does not see those that land later.
+        files = spark.read.format("binaryFile").load(self.path).select("path", "length", "modificationTime")
+        return FrozenSource(self.read(spark, declared), version=files)
 
     def stream(self, spark: SparkSession, declared: Mapping[str, str], options: Mapping[str, str]) -> DataFrame:
         # A file stream takes a folder or a pattern. As a pattern, the path may be a single file too.
@@ -77,17 +75,27 @@ class Catalog:
             df = self.locate(name).discover(self.spark)
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"source {name} cannot be read: {error}") from error
-        # Files that leave out the time zone are read as UTC by the declared schema.
-        found = {column: kind.removesuffix("_ntz") for column, kind in df.dtypes}
+        found = dict(df.dtypes)
         faults = [
             f"{column} is {found.get(column, 'missing')}, expected {kind}"
             for column, kind in SOURCE_COLUMNS[name].items()
-            if found.get(column) != kind
+            if found.get(column) not in (kind, *_READABLE_FROM.get(kind, ()))
         ]
         if faults:
             raise SourceError(f"source {name} does not fit its schema: {'; '.join(faults)}")
         return df
 
+    def freeze(self, names: Sequence[str]) -> dict[str, FrozenSource]:
+        """Check the sources and fix their content, so that all the passes of all the jobs of a run agree."""
+
+        def checked(name: str) -> FrozenSource:
+            self.discover(name)
+            return self.locate(name).freeze(self.spark, SOURCE_COLUMNS[name])
+
+        with side_by_side(self.spark) as start:
+            pending = {name: start(checked, name) for name in names}
+        return {name: source.result() for name, source in pending.items()}
+
     def stream(self, name: str, **options: str) -> DataFrame:
         """The source's files as they land, with its declared schema."""
         source = self.locate(name)

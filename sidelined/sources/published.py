@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.operators.constraints import conform
 from sidelined.sinks.warehouse import Snapshot
+from sidelined.sources.base import FrozenSource
 
 
 @dataclass(frozen=True)
@@ -25,5 +26,6 @@ class PublishedSource:
     def discover(self, spark: SparkSession) -> DataFrame:
         return self.snapshot.read(self.table)
 
-    def version_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.table({"part": self.snapshot.tables[self.table]["parts"]}))
+    def freeze(self, spark: SparkSession, declared: Mapping[str, str]) -> FrozenSource:
+        parts = pa.table({"part": self.snapshot.tables[self.table]["parts"]})
+        return FrozenSource(self.read(spark, declared), version=spark.createDataFrame(parts))

@@ -154,6 +154,8 @@ def _gameweeks(rng: random.Random) -> list[dict]:
             row = dict(rng.choice(rows))
         loaded_at = moment(rng.choice(["2022-09-01", "2022-10-01", "2022-10-31 23:59:59", "2022-11-01", "2022-12-01"]))
         rows.append(row | {"row_seq": row_seq, "loaded_at": loaded_at})
+    rows[0] |= {"row_seq": -(2**63), "date": date.min, "kickoff_time": moment("1969-12-31 23:59:59.5")}
+    rows[1] |= {"row_seq": 2**63 - 1, "date": date.max}
     return rows
 
 

@@ -71,6 +71,17 @@ def test_new_input_or_another_date_redoes_every_job(spark, run, tmp_path):
     assert resumed(replace(run, as_of=date(2024, 1, 1))) == ["first", "second"]
 
 
+def test_files_that_land_during_a_refresh_wait_for_the_next(spark, run, tmp_path):
+    def build(run, transaction):
+        land(tmp_path / "in", "player_prices", [{"code": 2}])
+        transaction.replace("prices", run.sources["player_prices"].select("code"))
+
+    run = replace(run, sources=Catalog(spark, write_sources(tmp_path / "in", {"player_prices": [{"code": 1}]})))
+    jobs = [refresh.Job("prices", build, "prices", ["player_prices"])]
+    assert tuples(refresh.refresh(run, jobs).read("prices")) == [(1,)]
+    assert tuples(refresh.refresh(run, jobs, resume=True).read("prices")) == [(1,), (2,)]
+
+
 def test_a_job_waits_for_those_that_it_needs_and_for_no_others(spark, run):
     other_has_started = threading.Event()
 
