@@ -11,11 +11,11 @@ from functools import partial
 from sidelined.config import Config
 from sidelined.errors import SidelinedError
 from sidelined.jobs import database_sync, exports, fetching, incremental, injuries, intake, refresh, upkeep
-from sidelined.jobs.run import Run
+from sidelined.jobs.run import AS_OF_SETTING, Run
 from sidelined.learning import injury_chance, name_matcher, points, recovery, styles
 from sidelined.plans.crawl import SITE
 from sidelined.queries.index import all_queries
-from sidelined.session import build_session
+from sidelined.session import build_session, settings
 from sidelined.sinks.database import TableLoad, load_tables
 from sidelined.sinks.warehouse import Warehouse
 from sidelined.sources.catalog import Catalog
@@ -147,7 +147,8 @@ def _compact(run: Run, options: Namespace) -> None:
 
 def _query(run: Run, options: Namespace) -> None:
     """Run one query over the input folder; show its first rows, or publish them all to --output."""
-    result = all_queries()[options.name](run.spark, options.input)
+    with settings(run.spark, {AS_OF_SETTING: run.as_of.isoformat()}):
+        result = all_queries()[options.name](run.spark, options.input)
     if options.output:
         run.warehouse.publish(options.name, result)
     else:
@@ -164,9 +165,9 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--input", required=command is _query, help="folder with the sources as NAME.parquet")
         sub.add_argument("--output", required=command is not _query, help="folder of the warehouse")
         sub.add_argument("--master", help="Spark master, unless spark-submit names one")
+        sub.add_argument("--as-of", type=date.fromisoformat, help="day to measure ages to; today if unset")
         if command is not _query:
             sub.add_argument("--config", type=Config.load, help="TOML file of databases and source locations")
-            sub.add_argument("--as-of", type=date.fromisoformat, help="day to measure ages to; today if unset")
             sub.add_argument("--site", help="address that the site's relative links start from")
         return sub
 

@@ -22,7 +22,7 @@ from pathlib import Path
 
 from sidelined.errors import SourceError
 from sidelined.sinks.warehouse import Warehouse
-from sidelined.sources.catalog import Source
+from sidelined.sources.base import Source
 from sidelined.sources.database import Database, DatabaseSource
 from sidelined.sources.published import PublishedSource
 

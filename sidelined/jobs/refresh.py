@@ -157,15 +157,15 @@ def refresh(run: Run, jobs: Sequence[Job], *, resume: bool = False, stop_after:
     """Check and freeze the sources, then run the jobs, or those listed up to the one named.
 
     With ``resume``, a job is skipped if it has finished on this very input and these parameters,
-    unless a job that it needs runs again.
+    unless a job that it needs has run since or runs again.
     """
     frozen = run.sources.freeze(sources_of(jobs))
     run = replace(run, sources=Catalog(run.spark, locations=frozen))
     version = _input_version(run, frozen)
 
-    finished, pending = run.warehouse.snapshot().marks if resume else {}, {}
+    marks, pending = run.warehouse.snapshot().marks, {}
     for job in jobs:
-        if finished.get(job.name, {}).get("input") == version and pending.keys().isdisjoint(job.needs):
+        if resume and _is_current(job, marks, version) and pending.keys().isdisjoint(job.needs):
             log.info("%s: already finished", job.name)
         else:
             pending[job.name] = job
@@ -196,11 +196,17 @@ def _build(run: Run, job: Job, transaction: Transaction, input_version: str | No
         job.build(run, transaction)
     table = transaction.read(job.table)
     rows = require_primary_key(table, job.primary_key, job.table) if job.primary_key else table.count()
-    finished = datetime.now(UTC).isoformat(timespec="seconds")
+    finished = datetime.now(UTC).isoformat(timespec="microseconds")
     transaction.marks[job.name] = {"input": input_version, "rows": rows, "finished": finished}
     log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)
 
 
+def _is_current(job: Job, marks: Mapping[str, dict], input_version: str) -> bool:
+    if job.name not in marks or marks[job.name]["input"] != input_version:
+        return False
+    return all(marks[name]["finished"] < marks[job.name]["finished"] for name in job.needs if name in marks)
+
+
 def _input_version(run: Run, sources: Mapping[str, FrozenSource]) -> str:
     """Text that changes with the run's parameters and with any of the sources."""
     version = f"as_of={run.as_of} site={run.site} strict={run.strict}"

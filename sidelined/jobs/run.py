@@ -15,6 +15,13 @@ from sidelined.sources.catalog import Catalog
 from sidelined.storage import scratch_folder
 from sidelined.threads import side_by_side
 
+AS_OF_SETTING = "spark.sidelined.asOf"
+
+
+def session_day(spark: SparkSession) -> date:
+    """The day that queries measure ages and open injuries to, since they take no parameters of their own."""
+    return date.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF.isoformat()))
+
 
 @dataclass(frozen=True)
 class Run:
@@ -31,9 +38,10 @@ class Run:
     strict: bool = False
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, data_dir: str, **parameters) -> Run:
+    def in_scratch(cls, spark: SparkSession, data_dir: str) -> Run:
         """A run over the tables in ``data_dir`` that publishes to a new warehouse in the scratch folder."""
-        return cls(Catalog(spark, data_dir), Warehouse(spark, scratch_folder(spark).new_child().path), **parameters)
+        warehouse = Warehouse(spark, scratch_folder(spark).new_child().path)
+        return cls(Catalog(spark, data_dir), warehouse, session_day(spark))
 
     @property
     def spark(self) -> SparkSession:

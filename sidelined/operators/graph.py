@@ -24,16 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        seed = F.lit(len(renamings))
-        own, other = F.xxhash64(seed, "src"), F.xxhash64(seed, "dst")
-        lowest = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
-        names = materialize(both_ways.groupBy(F.col("src").alias("node")).agg(lowest.alias("component")))
+        names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
         for end in ("src", "dst"):
             edges = lookup(edges, names, {end: "node"}).drop(end).withColumnRenamed("component", end)
         edges = _simplified(edges)
         renamings.append(names)
 
+    # No edges are left, so this starts empty. Each earlier renaming then leads to the final names.
     components = edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     for names in reversed(renamings):
         later = lookup(names, components.withColumnRenamed("component", "_final"), {"component": "node"})
@@ -41,7 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component``: whichever of itself and its neighbours has the lowest hash."""
+    both_ways = edges.union(edges.select("dst", "src"))
+    own, other = F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst")
+    lowest = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
+    return both_ways.groupBy(F.col("src").alias("node")).agg(lowest.alias("component"))
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, stored."""
     ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     return materialize(ordered.where(F.col("src") != F.col("dst")).distinct())
 
@@ -64,6 +70,7 @@ def distances_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _extended(paths: DataFrame) -> DataFrame:
+    """One step of the search: the shortest path per (``src``, ``dst``), and whether the step ``_improved`` it."""
     is_known = F.col("src").isNull()
     arrivals = paths.groupBy(F.col("dst").alias("node")).agg(
         F.min(F.when(is_known, F.col("hops"))).alias("_distance"),
@@ -76,12 +83,11 @@ def _extended(paths: DataFrame) -> DataFrame:
         hops = (lead + F.col("hops")).alias("hops")
         return F.when(condition, F.struct(src.alias("src"), hops, F.lit(is_new).alias("_new")))
 
-    onward = F.array(
-        path(is_known | (F.col("_ways_in") > 1), F.col("src"), F.lit(0), is_new=False),
-        path(F.col("_ways_in") == 1, F.col("_via"), F.col("_via_hops"), is_new=False),
-        path(F.col("_distance").isNotNull(), F.lit(None), F.col("_distance"), is_new=True),
-    )
-    offers = lookup(paths, arrivals, {"src": "node"}).select("dst", F.inline(onward))
+    # What becomes of a path depends on what arrives at its start. If no edge does, it has served and goes.
+    kept = path(is_known | (F.col("_ways_in") > 1), F.col("src"), F.lit(0), is_new=False)
+    bypassing = path(F.col("_ways_in") == 1, F.col("_via"), F.col("_via_hops"), is_new=False)
+    from_a_root = path(F.col("_distance").isNotNull(), F.lit(None), F.col("_distance"), is_new=True)
+    offers = lookup(paths, arrivals, {"src": "node"}).select("dst", F.inline(F.array(kept, bypassing, from_a_root)))
     shortest, shortest_before = F.min("hops"), F.min(F.when(~F.col("_new"), F.col("hops")))
     return (
         offers.where(F.col("hops").isNotNull() & ~F.col("src").eqNullSafe(F.col("dst")))

@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the sources as ``<name>.parquet``. A query that publishes tables does so to a new
 warehouse in the scratch folder, and returns what it reads back from there. To publish to a lasting
-place, use ``sidelined.jobs`` or the command line.
+place, use ``sidelined.jobs`` or the command line. Ages and open injuries are measured to the day in the
+session's setting ``spark.sidelined.asOf``.
 
 Beside the queries lie ``.sql`` files that state their results in plain SQL; see ``specs``.
 """

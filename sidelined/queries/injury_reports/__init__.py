@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sidelined.jobs.run import session_day
 from sidelined.plans import availability, episodes, estimates, identity, risk, scrapes
 from sidelined.queries.inputs import matched_absences, matched_profiles
 from sidelined.sources.catalog import Catalog
@@ -37,13 +38,14 @@ def injury_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's unbroken absences, in which no day counts twice."""
-    return episodes.absence_spells(Catalog(spark, data_dir)["raw_injuries"])
+    return episodes.absence_spells(Catalog(spark, data_dir)["raw_injuries"], session_day(spark))
 
 
 def monthly_injured_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's injured players, days lost and worst day, per month."""
     sources = Catalog(spark, data_dir)
-    return episodes.monthly_injured(sources["raw_injuries"], sources["club_aliases"], sources["calendar_days"])
+    raw, club_aliases = sources["raw_injuries"], sources["club_aliases"]
+    return episodes.monthly_injured(raw, club_aliases, sources["calendar_days"], session_day(spark))
 
 
 def injuries_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,8 @@ def injuries_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def injured_player_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is out now, under which code the game knows them, and when such an injury is usually over."""
     sources = Catalog(spark, data_dir)
-    roster = identity.roster(sources["gameweeks"])
-    return availability.outlook(sources["raw_injuries"], sources["club_aliases"], roster, sources["code_overrides"])
+    raw, club_aliases, roster = sources["raw_injuries"], sources["club_aliases"], identity.roster(sources["gameweeks"])
+    return availability.outlook(raw, club_aliases, roster, sources["code_overrides"], session_day(spark))
 
 
 def fixtures_missed_injured(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sidelined.jobs.run import session_day
 from sidelined.plans import availability, cleaning, identity, risk, star
 from sidelined.sources.catalog import Catalog
 from sidelined.storage import materialize
 
 
 def cleaned_injuries(sources: Catalog) -> DataFrame:
-    return cleaning.clean_injuries(sources["raw_injuries"], sources["club_aliases"])
+    return cleaning.clean_injuries(sources["raw_injuries"], sources["club_aliases"], session_day(sources.spark))
 
 
 def matched_absences(sources: Catalog) -> DataFrame:

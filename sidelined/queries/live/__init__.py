@@ -7,9 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sidelined.jobs.run import Run
+from sidelined.jobs.run import Run, session_day
 from sidelined.operators.rows import union_labelled
-from sidelined.plans.cleaning import DEFAULT_AS_OF
 from sidelined.sinks.warehouse import Snapshot
 from sidelined.streaming import gameweeks, injuries, pages
 
@@ -43,7 +42,7 @@ def stream_assign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_open_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is injured now, according to each player's latest scrape."""
-    return injuries.injured_now(_caught_up(spark, data_dir, injuries.track_open_injuries), DEFAULT_AS_OF)
+    return injuries.injured_now(_caught_up(spark, data_dir, injuries.track_open_injuries), session_day(spark))
 
 
 def stream_gameweek_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.jobs import injuries
-from sidelined.jobs.run import Run
+from sidelined.jobs.run import Run, session_day
 from sidelined.plans import identity, quality
 from sidelined.queries.inputs import cleaned_injuries, matched_profiles
 from sidelined.sources.catalog import Catalog
@@ -31,7 +31,7 @@ def strict_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The injury rows whose cells are each readable but contradict one another."""
-    return quality.implausible_injuries(cleaned_injuries(Catalog(spark, data_dir)))
+    return quality.implausible_injuries(cleaned_injuries(Catalog(spark, data_dir)), session_day(spark))
 
 
 def unmapped_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

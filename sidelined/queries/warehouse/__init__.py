@@ -11,8 +11,7 @@ from sidelined.jobs import star as star_jobs
 from sidelined.jobs.run import Run
 from sidelined.operators.rows import spread
 from sidelined.plans import cleaning, risk, star
-from sidelined.sources.catalog import Catalog
-from sidelined.storage import Location, materialize, scratch_folder
+from sidelined.storage import Location, materialize
 from sidelined.threads import side_by_side
 
 
@@ -113,6 +112,6 @@ def _published_by(spark: SparkSession, data_dir: str, *jobs: refresh.Job) -> Dat
 
 def _exported_by(spark: SparkSession, data_dir: str, export: Callable[[DataFrame, Location], DataFrame]) -> DataFrame:
     """Clean the raw rows and export them in one pass."""
-    sources = Catalog(spark, data_dir)
-    cleaned = cleaning.clean_injuries(spread(sources["raw_injuries"], "injury_id"), sources["club_aliases"])
-    return export(cleaned, scratch_folder(spark).new_child())
+    run = Run.in_scratch(spark, data_dir)
+    raw = spread(run.sources["raw_injuries"], "injury_id")
+    return export(cleaning.clean_injuries(raw, run.sources["club_aliases"], run.as_of), run.warehouse.root)

@@ -81,8 +81,9 @@ _tables_in_scope: ContextVar[list[OwnLocation] | None] = ContextVar("tables_in_s
 
 
 @cache
-def _local_stand_in() -> str:
-    return tempfile.mkdtemp(prefix="sidelined-")
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    """The shared folder of a local session that names none. It ends with the process."""
+    return tempfile.TemporaryDirectory(prefix="sidelined-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession) -> OwnLocation:
@@ -91,7 +92,7 @@ def scratch_folder(spark: SparkSession) -> OwnLocation:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise SidelinedError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = _local_stand_in()
+        shared = _local_stand_in().name
     return OwnLocation(Location(spark, shared), _SCRATCH_NAME)
 
 

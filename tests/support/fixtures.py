@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from sidelined.jobs.run import Run
 from sidelined.operators.ordering import MIN_RANGE_SETTING
 from sidelined.operators.timeline import HOT_KEY_SETTING
-from sidelined.session import build_session
+from sidelined.session import build_session, settings
 from sidelined.sinks.warehouse import Warehouse
 from sidelined.sources.catalog import Catalog
 from tests.support import awkward
@@ -26,18 +25,6 @@ LARGE_SCALE_SETTINGS = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def spark():
     options = {

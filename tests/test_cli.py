@@ -1,6 +1,7 @@
 """The command line, and the configuration file."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sidelined.cli import main
 from sidelined.config import Config
@@ -49,6 +50,12 @@ def test_a_command_publishes_its_table(command, warehouse, words, table):
     assert not warehouse.read(table).isEmpty()
 
 
+def test_a_query_measures_to_the_given_day(command, small_dir, warehouse):
+    assert command("query", "stream_open_injuries", "--as-of", "2023-01-11") == 0
+    ten_days_earlier = warehouse.read("stream_open_injuries").withColumn("days_out", F.col("days_out") - 10)
+    assert_same(ten_days_earlier, stated(small_dir, "stream_open_injuries"))
+
+
 def test_status_lists_tables_quarantines_and_what_compacting_left(spark, command, warehouse, capsys):
     assert command("status") == 1
     with warehouse.transaction() as transaction:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sidelined.functions import dates, numbers, text, urls
-from tests.support.fixtures import settings
+from sidelined.session import settings
 from tests.support.tables import frame, moment
 
 CASES = {

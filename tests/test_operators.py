@@ -25,7 +25,7 @@ from sidelined.operators.ranking import number_by_first_appearance, with_approx_
 from sidelined.operators.rows import first_per_key, last_per_key, screen
 from sidelined.operators.timeline import HOT_KEY_SETTING, Timeline
 from sidelined.plans.identity import PASSES
-from tests.support.fixtures import settings
+from sidelined.session import settings
 from tests.support.measures import edit_distance, jobs_run
 from tests.support.tables import assert_same, frame, tuples
 

@@ -71,6 +71,19 @@ def test_new_input_or_another_date_redoes_every_job(spark, run, tmp_path):
     assert resumed(replace(run, as_of=date(2024, 1, 1))) == ["first", "second"]
 
 
+def test_a_job_resumed_alone_notices_that_its_stored_input_was_rebuilt(spark, run):
+    def numbers(size: int) -> refresh.Job:
+        return refresh.Job("numbers", lambda _, tables: tables.replace("numbers", spark.range(size)), "numbers")
+
+    def copy(_, transaction):
+        transaction.replace("copy", transaction.read("numbers"))
+
+    for size in (1, 2):
+        refresh.refresh(run, [numbers(size)])
+        published = refresh.refresh(run, [refresh.Job("copy", copy, "copy", needs=["numbers"])], resume=True)
+        assert published.read("copy").count() == size
+
+
 def test_files_that_land_during_a_refresh_wait_for_the_next(spark, run, tmp_path):
     def build(run, transaction):
         land(tmp_path / "in", "player_prices", [{"code": 2}])

@@ -10,8 +10,8 @@ from sidelined.operators.ordering import with_row_id
 from sidelined.operators.rows import thin_repeats
 from sidelined.operators.timeline import Timeline
 from sidelined.queries import crawl, injury_reports, match_reports
+from sidelined.session import settings
 from sidelined.storage import materialize
-from tests.support.fixtures import settings
 from tests.support.tables import assert_same
 
 ROWS = 60_000

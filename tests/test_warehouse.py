@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sidelined.errors import CommitError, ConstraintError, SidelinedError, SourceError
 from sidelined.operators.rows import last_per_key
+from sidelined.session import settings
 from sidelined.sinks.merge import merge_into, only_where_repeated
 from sidelined.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
-from tests.support.fixtures import settings
 from tests.support.tables import assert_same, frame
 
 
