@@ -27,6 +27,15 @@ def screen(df: DataFrame, faults: Mapping[str, Column]) -> Screened:
     return Screened(df.where(reason.isNull()), df.withColumn("reason", reason).dropna(subset="reason"))
 
 
+def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column to a costly value, and drop the rows where that is null.
+
+    After a plain projection, Spark would copy the expression into the filter, computing it twice, and
+    push that filter below any aggregate, computing it for every input row.
+    """
+    return df.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's first row, whole. ``order_by`` must tell the rows of a key apart."""
     return _one_per_key(df, keys, order_by, "min")

@@ -10,8 +10,8 @@ from sidelined.functions.text import matches_fully
 from sidelined.operators.equations import solve_on_graph
 from sidelined.operators.joins import lookup
 from sidelined.operators.ranking import with_place
+from sidelined.operators.rows import with_required
 from sidelined.plans.players import current_rows
-from sidelined.plans.star import fixture_sides
 from sidelined.storage import materialize
 
 POINTS_PER_WIN = 3
@@ -24,14 +24,16 @@ RATING_PER_WIN = 400
 
 
 def results(gameweeks: DataFrame) -> DataFrame:
-    """Every match with its last reported score, once from each side's point of view."""
-    scored = gameweeks.dropna(subset=["team_h_score", "team_a_score"]).groupBy("fixture")
-    matches = (
-        scored.agg(F.max_by("team_h_score", "row_seq").alias("home"), F.max_by("team_a_score", "row_seq").alias("away"))
-        .withColumns(fixture_sides())
-        .where(matches_fully(F.col("fixture"), "[^-]+-[^-]+") & (F.col("home_team") != F.col("away_team")))
+    """Every match of two different clubs with its last reported score, once from each side's point of view."""
+    scores = (
+        gameweeks.dropna(subset=["team_h_score", "team_a_score"])
+        .groupBy("fixture")
+        .agg(F.max_by("team_h_score", "row_seq").alias("home"), F.max_by("team_a_score", "row_seq").alias("away"))
     )
-    both_sides = F.stack(F.lit(2), "home_team", "away_team", "home", "away", "away_team", "home_team", "away", "home")
+    clubs = F.when(matches_fully(F.col("fixture"), "[^-]+-[^-]+"), F.split("fixture", "-"))
+    host, guest = F.col("clubs")[0], F.col("clubs")[1]
+    matches = with_required(scores, "clubs", clubs).where(host != guest)
+    both_sides = F.stack(F.lit(2), host, guest, "home", "away", guest, host, "away", "home")
     return matches.select(both_sides.alias("club", "opponent", "goals_for", "goals_against"))
 
 

@@ -12,7 +12,7 @@ from sidelined.functions.dates import completed_years, parse_compact_date, parse
 from sidelined.functions.numbers import total
 from sidelined.functions.text import ascii_lower, is_present
 from sidelined.operators.intervals import merge_spans, monthly_coverage
-from sidelined.operators.rows import last_per_key
+from sidelined.operators.rows import last_per_key, with_required
 from sidelined.plans.cleaning import DEFAULT_AS_OF, STILL_OPEN, with_short_club
 
 EPISODE_KEY = ["site_id", "injury", "date_from"]
@@ -23,16 +23,14 @@ RELAPSE_DAYS = 60
 def sightings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw rows that name a player, an injury and a readable start, with their dates read."""
     named = raw.where(is_present(F.col("site_id")) & is_present(F.col("injury")))
-    return named.select(
-        "site_id",
-        "injury",
-        parse_date(F.col("date_from")).alias("date_from"),
+    return with_required(named, "date_from", parse_date(F.col("date_from"))).select(
+        *EPISODE_KEY,
         parse_date(F.col("date_until")).alias("date_until"),
         F.col("date_until").eqNullSafe(STILL_OPEN).alias("is_open"),
         "injury_id",
         "upload_time",
         *keep,
-    ).dropna(subset="date_from")
+    )
 
 
 def episodes(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -66,8 +64,8 @@ def burden_rollup(raw: DataFrame, club_aliases: DataFrame) -> DataFrame:
 
 def by_age(raw: DataFrame) -> DataFrame:
     """Per age in completed years on the day of the injury: episodes, injured players and mean duration."""
-    age = completed_years(parse_compact_date(F.col("dob")), F.col("date_from"))
-    aged = episodes(raw, ["dob"]).withColumn("age", age).where(F.col("age") >= 0)
+    born = with_required(episodes(raw, ["dob"]), "dob", parse_compact_date(F.col("dob")))
+    aged = born.withColumn("age", completed_years(F.col("dob"), F.col("date_from"))).where(F.col("age") >= 0)
     return aged.groupBy("age").agg(
         F.count("*").alias("episodes"),
         F.count_distinct("site_id").alias("players"),

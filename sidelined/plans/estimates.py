@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.numbers import parse_days, total
 from sidelined.functions.text import is_present
+from sidelined.operators.rows import with_required
 
 # What a subtotal shows in a column that it is not grouped by.
 ALL = "all"
@@ -21,8 +22,8 @@ SUMMARY_KEY = ["season", "nationality"]
 
 def recovery_quantiles(raw: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Quantiles of the reported days out, per raw season and overall, from one pass over the rows."""
-    timed = raw.where(is_present(F.col("season"))).select("season", parse_days(F.col("days")).alias("days"))
-    sketched = timed.dropna(subset="days").rollup("season").agg(
+    timed = with_required(raw.where(is_present(F.col("season"))), "days", parse_days(F.col("days")))
+    sketched = timed.rollup("season").agg(
         F.count("*").alias("row_count"),
         F.percentile_approx("days", [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("quantiles"),
     )

@@ -72,6 +72,15 @@ def test_retried_tasks_publish_each_row_once_under_the_same_number(spark, as_if_
     assert_same(warehouse.publish("numbers", numbered), [(n, 1_000 - n) for n in range(1_000)])
 
 
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark, skewed):
+    numbered = with_row_id(skewed, "place", ["key", "id"])
+    before = sorted(numbered.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+    assert [row["place"] for row in before] == list(range(1, ROWS + 1))
+
+
 def test_page_filters_reach_the_scan_and_each_page_is_read_once(spark, small_dir, capsys):
     plan = plan_of(crawl.aligned_team_links(spark, small_dir), capsys)
     assert "EqualTo(http_status,200)" in plan and "StringContains(url," in plan
