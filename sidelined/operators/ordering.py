@@ -40,12 +40,12 @@ class Ranges:
     count: int
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: OrderBy, balancing: DataFrame | None = None) -> Ranges:
+    def of(cls, df: DataFrame, order_by: OrderBy, balancing: DataFrame | None = None, per_task: int = 1) -> Ranges:
         """Cut so that the ranges share the rows of ``df`` evenly, or those of its part ``balancing``."""
         parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
         named = [part.alias(f"part_{index}") for index, part in enumerate(parts)]
         key = parts[0] if len(parts) == 1 else F.struct(*named)
-        cuts = _sampled_cuts((df if balancing is None else balancing).select(key.alias("key")))
+        cuts = _sampled_cuts((df if balancing is None else balancing).select(key.alias("key")), per_task)
         return cls(with_bucket(df, RANGE, key, cuts), order_by, len(cuts) + 1)
 
     def one_per_task(self, rows: DataFrame) -> DataFrame:
@@ -104,11 +104,11 @@ def with_bucket(df: DataFrame, name: str, value: Column, cuts: Sequence) -> Data
     return df
 
 
-def _sampled_cuts(keys: DataFrame) -> list:
+def _sampled_cuts(keys: DataFrame, per_task: int) -> list:
     """Ascending keys that part the rows evenly. A poor sample costs balance, but cannot change a result."""
     settings, rows = keys.sparkSession.conf, keys.count()
     worthwhile = rows // int(settings.get(MIN_RANGE_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
-    wanted = max(int(settings.get("spark.sql.shuffle.partitions")), rows // MAX_RANGE_ROWS)
+    wanted = max(per_task * int(settings.get("spark.sql.shuffle.partitions")), rows // MAX_RANGE_ROWS)
     ranges = max(2, min(worthwhile, wanted, MAX_RANGES))
     sampled = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
     sample = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from sidelined.functions.numbers import or_zero
 from sidelined.operators.joins import lookup
 from sidelined.operators.ordering import MAX_RANGES, RANGE, Ranges
-from sidelined.operators.rows import top_per_key
 from sidelined.storage import materialize
 
 HOT_KEY_SETTING = "spark.sidelined.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
+# Windows hash their rows to tasks, so it takes several ranges per task to even out the load.
+_RANGES_PER_TASK = 4
+_IS_HOT = "_is_hot"
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -40,19 +42,20 @@ class Timeline:
     rows: DataFrame
     keys: Sequence[str]
     order_by: Sequence[str]
-    hot_keys: DataFrame | None = None
+    is_split: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Timeline:
         return cls(df, keys, order_by).split(find_hot_keys(df, keys))
 
     def split(self, hot_keys: DataFrame | None) -> Timeline:
-        """Cut the keys that ``find_hot_keys`` found, if any, into ranges."""
+        """Cut the keys that ``find_hot_keys`` found, which are ``MAX_RANGES`` at most, into ranges."""
         if hot_keys is None:
             return self
-        uncut = replace(self, rows=materialize(self.rows), hot_keys=hot_keys)
-        ranges = Ranges.of(uncut.rows, [*self.keys, *self.order_by], balancing=uncut._hot_rows())
-        return replace(uncut, rows=ranges.rows)
+        flags = F.broadcast(hot_keys.withColumn(_IS_HOT, F.lit(True)))
+        rows = materialize(lookup(self.rows, flags, self.keys, null_safe=True))
+        ranges = Ranges.of(rows, [*self.keys, *self.order_by], rows.where(_IS_HOT), _RANGES_PER_TASK)
+        return replace(self, rows=ranges.rows, is_split=True)
 
     def where(self, condition: Column) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
@@ -61,49 +64,46 @@ class Timeline:
         """Add the sums of whole, non-null amounts over this row and the key's rows before it."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        if self.hot_keys is None:
+        if not self.is_split:
             return replace(self, rows=self.rows.withColumns(totals))
 
         earlier_ranges = Window.partitionBy(*self.keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*[F.sum(name).over(earlier_ranges).alias(name) for name in amounts])
-        sums = self._hot_rows().groupBy(*self._piece).agg(*[F.sum(amounts[name]).alias(name) for name in amounts])
+        per_range = self.rows.where(_IS_HOT).groupBy(*self._piece)
+        sums = per_range.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         rows = self._with_facts(sums.select(*self._piece, before.alias("_before")), on=self._piece)
         continued = {name: or_zero(F.col("_before")[name]) + total for name, total in totals.items()}
         return replace(self, rows=rows.withColumns(continued).drop("_before"))
 
     def lag(self, offset: int, **values: Column) -> Timeline:
         """Add values of the key's row ``offset`` places earlier (later, if negative); null if none."""
-        if self.hot_keys is None:
+        if not self.is_split:
             lagged = {name: F.lag(value, offset).over(self._window()) for name, value in values.items()}
             return replace(self, rows=self.rows.withColumns(lagged))
 
         # Only a row near an end of its range looks into another range, and there it finds such a row too.
         row_key = [*self.keys, *self.order_by]
         packed = F.struct(*[value.alias(name) for name, value in values.items()])
-        ends = self._range_ends(self._hot_rows().select(*row_key, RANGE, packed.alias("_values")), abs(offset))
+        ends = self._range_ends(self.rows.where(_IS_HOT).withColumn("_values", packed), abs(offset))
         across = F.lag("_values", offset).over(Window.partitionBy(*self.keys).orderBy(*self.order_by))
         rows = self._with_facts(ends.select(*row_key, across.alias("_lagged")), on=row_key)
         rows = rows.withColumn("_lagged", F.coalesce(F.lag(packed, offset).over(self._window()), "_lagged"))
         return replace(self, rows=rows.select("*", "_lagged.*").drop("_lagged"))
 
     def select(self, *columns: Column | str) -> DataFrame:
-        return self.rows.select(*columns).drop(RANGE)
+        return self.rows.select(*columns).drop(_IS_HOT, RANGE)
 
     @property
     def _piece(self) -> list[str]:
-        """The columns in which the rows of one window agree."""
-        return [*self.keys] if self.hot_keys is None else [*self.keys, RANGE]
+        """The columns in which the rows of one window agree. Filters on them are applied before the window."""
+        return [*self.keys, _IS_HOT, RANGE] if self.is_split else [*self.keys]
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._piece).orderBy(*self.order_by)
 
-    def _hot_rows(self) -> DataFrame:
-        return lookup(self.rows, F.broadcast(self.hot_keys), self.keys, "left_semi", null_safe=True)
-
     def _range_ends(self, rows: DataFrame, count: int) -> DataFrame:
-        firsts = top_per_key(rows, self._piece, self.order_by, count, "_place")
-        lasts = top_per_key(rows, self._piece, [F.desc(name) for name in self.order_by], count, "_place")
-        return firsts.union(lasts).drop("_place").distinct()
+        before, after = F.lag(RANGE, count).over(self._window()), F.lead(RANGE, count).over(self._window())
+        return rows.withColumn("_near_an_end", before.isNull() | after.isNull()).where("_near_an_end")
 
     def _with_facts(self, facts: DataFrame, on: Sequence[str]) -> DataFrame:
         """Join facts that have a few rows per range and hot key, both of which ``MAX_RANGES`` bounds."""

@@ -28,11 +28,12 @@ INVENTORY = {
 
 # The ways in which a text can be missing, as SQL conditions; no text meets two.
 _MISSING_KINDS = {
-    "null_count": "IS NULL",
-    "na_count": f"= '{MISSING}'",
-    "dash_count": "= '-'",
-    "question_count": "= '?'",
-    "blank_count": r"RLIKE r'\A[ \t\r\n]*\z'",
+    "null_count": "{text} IS NULL",
+    "na_count": f"{{text}} = '{MISSING}'",
+    "dash_count": "{text} = '-'",
+    "question_count": "{text} = '?'",
+    # Blank text sorts before '!', and that comparison spares nearly all values the pattern.
+    "blank_count": r"{text} < '!' AND {text} RLIKE r'\A[ \t\r\n]*\z'",
 }
 
 
@@ -54,8 +55,9 @@ def missing_values(df: DataFrame) -> DataFrame:
     """Per text column, how many values are missing in each way, from one pass and no shuffle of rows."""
 
     def counts(column: str) -> str:
-        kinds = ", ".join(f"count_if(`{column}` {test}) AS {kind}" for kind, test in _MISSING_KINDS.items())
-        return f"struct(count(*) AS row_count, {kinds}) AS `{column}`"
+        text = f"`{column}`"
+        kinds = ", ".join(f"count_if({test.format(text=text)}) AS {kind}" for kind, test in _MISSING_KINDS.items())
+        return f"struct(count(*) AS row_count, {kinds}) AS {text}"
 
     profile = df.selectExpr(*map(counts, text_columns(df))).unpivot([], None, "column_name", "counts")
     others = F.col("row_count") - sum(map(F.col, _MISSING_KINDS))

@@ -81,7 +81,7 @@ def test_timeline_gives_the_same_values_for_hot_and_ordinary_keys(spark, rng, ho
     value = F.col("value")
     with settings(spark, {HOT_KEY_SETTING: hot_key_rows, "spark.sql.shuffle.partitions": ranges}):
         timeline = Timeline.of(frame(spark, "key int, n int, value int", rows), ["key"], ["n"])
-    assert (timeline.hot_keys is None) == (hot_key_rows == "1000")
+    assert timeline.is_split == (hot_key_rows != "1000")
     timeline = timeline.where(value != 0).running_totals(sum=value).lag(3, back=value).lag(-1, on=value)
     assert_same(timeline.select("*"), expected)
 
