@@ -9,8 +9,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cache
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sidelined.errors import SidelinedError
 
@@ -29,6 +32,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, by which a task can reach this without the session's default file system."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -76,7 +84,13 @@ def _unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
 
 
+class _Stored(NamedTuple):
+    folder: OwnLocation
+    rows: int
+
+
 _SCRATCH_NAME = f"sidelined-{_unique_name()}"
+_stored: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
 _tables_in_scope: ContextVar[list[OwnLocation] | None] = ContextVar("tables_in_scope", default=None)
 
 
@@ -105,8 +119,21 @@ def materialize(df: DataFrame) -> DataFrame:
     table = scratch_folder(df.sparkSession).new_child()
     if (scope := _tables_in_scope.get()) is not None:
         scope.append(table)
-    write_parquet(df, table)
-    return df.sparkSession.read.schema(df.schema).parquet(table.path)
+    rows = write_parquet(df, table)
+    result = df.sparkSession.read.schema(df.schema).parquet(table.path)
+    _stored[result] = _Stored(table, rows)
+    return result
+
+
+def row_count(df: DataFrame) -> int:
+    """The number of rows. For a result of ``materialize`` it is known from the write, and costs no job."""
+    return _stored[df].rows if df in _stored else df.count()
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again, such as the earlier steps of an iteration."""
+    for table in tables:
+        _stored.pop(table).folder.remove()
 
 
 @contextmanager
@@ -125,6 +152,9 @@ def scratch_scope() -> Iterator[None]:
             table.remove()
 
 
-def write_parquet(df: DataFrame, folder: OwnLocation) -> None:
-    """Fill a new folder. Nobody learns of it before it is complete, so it needs no ``_SUCCESS`` marker."""
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+def write_parquet(df: DataFrame, folder: OwnLocation) -> int:
+    """Fill a new folder and count its rows. Nobody learns of it before it is complete, so it needs no marker."""
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+    return written.get["rows"]
