@@ -6,6 +6,7 @@ shuffled; lines travel as hashes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,10 @@ class QualityRules:
     min_kept_share: float = 0.5
 
 
-def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``doc_id``: its measures, the verdict ``kept``, and its ``text`` without boilerplate.
+def judge_quality(
+    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules(), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``doc_id``: its measures, the verdict ``kept``, its ``text`` without boilerplate, and the ``carry`` columns.
 
     The measures describe the text as it came: ``n_words``, ``word_chars`` (code points in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``
@@ -49,12 +52,12 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: QualityRules = Q
     All documents without a host share one. A null or empty text has no words and fails. Ids that are
     null or repeated, and other columns, are read as ``corpus.documents`` says.
     """
-    docs = documents(docs, host).withColumnRenamed(host, "host")
-    lines = stored(_hashed_lines(docs))
+    docs = documents(docs, *dict.fromkeys([host, *carry]))
+    lines = stored(_hashed_lines(docs.select("doc_id", "text", F.col(host).alias("host"))))
     removed = stored(_boilerplate_per_document(lines, rules))
     release(lines)
 
-    measured = docs.select("doc_id", "text", F.inline(F.array(_measures(F.col("text")))))
+    measured = docs.select("doc_id", "text", *carry, F.inline(F.array(_measures(F.col("text")))))
     n_words, n_removed = F.col("n_words"), F.coalesce("n_words_removed", F.lit(0))
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     depleted = n_words - n_removed < F.greatest(rules.min_kept_share * n_words, F.lit(rules.min_words))

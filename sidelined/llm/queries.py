@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidelined.llm import decontamination, mixing, quality, simhash, token_files
+from sidelined.llm import (
+    chat,
+    de_bruijn,
+    decontamination,
+    fuzzy_lines,
+    mixing,
+    quality,
+    sanitising,
+    simhash,
+    suffix_dedup,
+    token_files,
+)
 from sidelined.llm.corpus import read_table
 from sidelined.storage import scratch_folder
 
@@ -16,6 +27,23 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of personal data, a digest of their places, and all spans that sanitising replaces."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return sanitising.sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in sanitising.ENTITY_PATTERNS],
+        F.sha2(listed(of_kind(*sanitising.ENTITY_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it is kept once its source's boilerplate is gone."""
     return quality.judge_quality(read_table(spark, data_dir, "documents")).drop("text")
@@ -33,6 +61,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.mark_contaminated(docs, items)
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly equal an earlier one of the corpus."""
+    return fuzzy_lines.remove_similar_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in repeated windows of twenty, and a digest of the others."""
+    cut = de_bruijn.remove_repeated_spans(read_table(spark, data_dir, "documents"), separator=" ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in repeated strings of a hundred, and a digest of the others."""
+    cut = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered and masked once for each of its participants as the assistant."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).documents
