@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import string
-import unicodedata
 from collections.abc import Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,13 +80,12 @@ def map_values(text: Column, vocabulary: Mapping[str, str]) -> Column:
 def fold_letters(text: Column) -> Column:
     """Only the letters of the text, in lower case and without accents; null counts as empty.
 
-    Spark SQL cannot decompose accents, so this runs in Python. Apply it to distinct names.
+    Spark SQL cannot decompose accents, so Arrow does that one step, a batch at a time.
     """
 
     @F.arrow_udf("string")
-    def folded(texts: pa.Array) -> pa.Array:
-        decomposed = (unicodedata.normalize("NFD", value or "").lower() for value in texts.to_pylist())
-        return pa.array(["".join(filter(str.isalpha, value)) for value in decomposed], pa.string())
+    def decomposed(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
 
     # The flag stops the optimizer from copying the call into filters, which would run it twice.
-    return folded.asNondeterministic()(text)
+    return F.regexp_replace(F.lower(decomposed.asNondeterministic()(F.coalesce(text, F.lit("")))), r"\P{L}+", "")

@@ -26,9 +26,12 @@ TRAINING_YEARS = 3
 FEATURES = ("log_episodes", "log_last_year", "log_last_three_years", "log_years_known", "log_years_fit")
 
 
-def train(run: Run, year: int = YEAR) -> None:
-    """Publish the model learned from the years before ``year``."""
-    examples = _histories(run.sources["raw_injuries"], range(year - TRAINING_YEARS, year))
+def train(run: Run, year: int = YEAR, training_years: int = TRAINING_YEARS) -> None:
+    """Publish the model learned from the outcomes of the last ``training_years`` before ``year``.
+
+    That bounds the labelled examples to so many per player. Their features still cover all earlier episodes.
+    """
+    examples = _histories(run.sources["raw_injuries"], range(year - training_years, year))
     model = fit_classifier(examples, FEATURES)
     with run.warehouse.transaction() as transaction:
         model.store(transaction, MODEL)

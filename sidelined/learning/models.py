@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidelined.errors import SidelinedError
 from sidelined.sinks.warehouse import Snapshot, Transaction
 from sidelined.storage import materialize
 
@@ -25,14 +26,17 @@ REGULARISATION = 0.001
 # Sums depend on the order of rows in their last digits; rounding the weights makes reruns agree.
 _WEIGHT_DECIMALS = 6
 _INTERCEPT = "(intercept)"
+_FITTED = "(fitted)"
+MAX_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight per feature column, and an intercept."""
+    """A weight per feature column, and an intercept. It is not ``fitted`` if the examples had nothing to teach."""
 
     intercept: float
     weights: Mapping[str, float]
+    fitted: bool = True
 
     def value(self) -> Column:
         return sum((weight * F.col(name) for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
@@ -41,28 +45,38 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
     def store(self, transaction: Transaction, table: str) -> None:
-        _store_numbers(transaction, table, "term", {_INTERCEPT: self.intercept, **self.weights})
+        if not self.fitted:
+            log.warning("%s: the examples have fewer than two different labels, so this is only a stand-in", table)
+        terms = {_INTERCEPT: self.intercept, _FITTED: float(self.fitted), **self.weights}
+        _store_numbers(transaction, table, "term", terms)
 
     @classmethod
     def load(cls, snapshot: Snapshot, table: str) -> LinearModel:
         weights = dict(snapshot.read(table).collect())
-        return cls(weights.pop(_INTERCEPT), weights)
+        intercept, fitted = weights.pop(_INTERCEPT), weights.pop(_FITTED)
+        return cls(intercept, weights, bool(fitted))
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str]) -> LinearModel:
     """Least squares for ``label``. Where labels do not vary, the model is that constant."""
     examples, count, lowest, highest = _prepared(examples, features)
     if count == 0 or lowest == highest:
-        return LinearModel(lowest or 0.0, {})
-    return _fit(LinearRegression(solver="normal", regParam=REGULARISATION), examples, features)
+        return LinearModel(lowest or 0.0, {}, fitted=False)
+    return _fit(LinearRegression(solver="normal", regParam=REGULARISATION, maxIter=MAX_ITERATIONS), examples, features)
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> LinearModel:
     """Logistic regression for a boolean ``label``. With one class or none, the model is smoothed odds."""
     examples, count, lowest, highest = _prepared(examples, features)
     if count == 0 or lowest == highest:
-        return LinearModel(math.log(count + 1) * (1 if lowest else -1), {})
-    return _fit(LogisticRegression(regParam=REGULARISATION, tol=1e-4), examples, features)
+        return LinearModel(math.log(count + 1) * (1 if lowest else -1), {}, fitted=False)
+    return _fit(LogisticRegression(regParam=REGULARISATION, tol=1e-4, maxIter=MAX_ITERATIONS), examples, features)
+
+
+def require_convergence(iterations: int, limit: int) -> None:
+    """Refuse a fit that ended only because it ran out of iterations."""
+    if iterations >= limit:
+        raise SidelinedError(f"the fit did not converge within {limit} iterations; no model is published")
 
 
 def report_quality(transaction: Transaction, table: str, figures: Mapping[str, float | None]) -> None:
@@ -78,6 +92,7 @@ def _prepared(examples: DataFrame, features: Sequence[str]) -> tuple[DataFrame,
 
 def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
     fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
+    require_convergence(fitted.summary.totalIterations, estimator.getMaxIter())
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray())
     return LinearModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights)))
 

@@ -1,7 +1,7 @@
 """Whether a site player and a game player are one person, learned from pairs that have a verdict.
 
-Each side is described by how it was first and last listed, which covers a change of club or name
-and keeps the work per pair constant.
+The evidence is every name and every club under which either side has been listed. Names and clubs
+are compared apart, so that their numbers do not multiply.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from sidelined.jobs.run import Run
 from sidelined.learning.models import LinearModel, fit_classifier, report_quality
 from sidelined.operators.joins import found_in, lookup
 from sidelined.plans.cleaning import clean_injuries
+from sidelined.storage import materialize
 
 MODEL = "model_name_matcher"
 QUALITY = "quality_name_matcher"
@@ -26,6 +27,9 @@ PREDICTIONS = "match_probabilities"
 CUTOFF = date(2022, 12, 22)
 MATCH_THRESHOLD = 0.5
 
+_PAIR = ["site_id", "code"]
+_CLUB_FEATURES = ["same_club", "other_club"]
+
 
 def _likeness(one: Column, other: Column) -> Column:
     """From 1 for equal names to 0 for names with nothing in common."""
@@ -37,7 +41,7 @@ def _agree(short: Column, long: Column) -> Column:
     return (short != "") & (long.contains(short) | (F.levenshtein(short, long) <= 1))
 
 
-def _features() -> dict[str, Column]:
+def _name_features() -> dict[str, Column]:
     first, second, web_name = F.col("site.first_name"), F.col("site.second_name"), F.col("game.web_name")
     first_agrees, second_agrees = _agree(first, F.col("game.first_name")), _agree(second, F.col("game.second_name"))
     return {
@@ -47,8 +51,6 @@ def _features() -> dict[str, Column]:
         "second_name_agrees": second_agrees,
         "both_names_agree": first_agrees & second_agrees,
         "only_name_is_display_name": (second == "") & _agree(first, web_name),
-        "same_club": F.col("site.team") == F.col("game.team"),
-        "other_club": F.col("site.team") != F.col("game.team"),
         "site_side_unknown": first.isNull(),
         "game_side_unknown": web_name.isNull(),
     }
@@ -57,7 +59,8 @@ def _features() -> dict[str, Column]:
 def train(run: Run, cutoff: date = CUTOFF) -> None:
     """Publish the model learned from the pairs queued before ``cutoff`` that have a verdict."""
     decided = run.sources["match_reviews"].where(utc_day(F.col("queued_at")) < cutoff).dropna(subset="same_player")
-    model = fit_classifier(_with_evidence(run, decided).withColumnRenamed("same_player", "label"), list(_features()))
+    examples = _with_evidence(run, decided).withColumnRenamed("same_player", "label")
+    model = fit_classifier(examples, [*_name_features(), *_CLUB_FEATURES])
     with run.warehouse.transaction() as transaction:
         model.store(transaction, MODEL)
 
@@ -78,21 +81,38 @@ def score(run: Run, cutoff: date = CUTOFF) -> DataFrame:
     return scored.drop("same_player")
 
 
-def _with_evidence(run: Run, pairs: DataFrame) -> DataFrame:
-    """Add each feature at its highest over the descriptions of the pair's two sides."""
-    raw = found_in(run.sources["raw_injuries"], pairs, ["site_id"])
-    scraped = clean_injuries(raw, run.sources["club_aliases"], keep=["site_id", "injury_id"])
-    site_sides = _descriptions(scraped.withColumnRenamed("current_club", "team"), "site_id", "injury_id", "site")
-    game_sides = _descriptions(found_in(run.sources["gameweeks"], pairs, ["code"]), "code", "row_seq", "game")
-    described = lookup(lookup(pairs, site_sides, ["site_id"]), game_sides, ["code"])
-    highest = [or_zero(F.max(feature.cast("double"))).alias(name) for name, feature in _features().items()]
-    return described.groupBy(*pairs.columns).agg(*highest)
-
-
-def _descriptions(rows: DataFrame, key: str, order_by: str, side: str) -> DataFrame:
-    """Each key's first and last club and folded names, as one or two rows with a struct named ``side``."""
-    names = [name for name in ("first_name", "second_name", "web_name") if name in rows.columns]
-    description = F.struct("team", *names)
-    ends = F.array_distinct(F.array(F.min_by(description, order_by), F.max_by(description, order_by)))
-    listed = rows.groupBy(key).agg(ends.alias("ends")).select(key, F.inline("ends"))
-    return listed.select(key, F.struct("team", *[fold_letters(F.col(name)).alias(name) for name in names]).alias(side))
+def _with_evidence(run: Run, reviews: DataFrame) -> DataFrame:
+    """Add each feature at its highest over all descriptions of the pair's two sides."""
+    raw = found_in(run.sources["raw_injuries"], reviews, ["site_id"])
+    scraped = clean_injuries(raw, run.sources["club_aliases"], keep=["site_id"]).withColumnRenamed("current_club", "team")
+    site = materialize(scraped.select("site_id", "team", "first_name", "second_name").distinct())
+    listed = run.sources["gameweeks"].select("code", "team", "first_name", "second_name", "web_name").distinct()
+    game = materialize(found_in(listed, reviews, ["code"]))
+
+    pairs = reviews.select(*_PAIR).distinct()
+    named = lookup(lookup(pairs, _names(site, "site_id", "site"), ["site_id"]), _names(game, "code", "game"), ["code"])
+    highest = [or_zero(F.max(feature.cast("double"))).alias(name) for name, feature in _name_features().items()]
+    evidence = named.groupBy(*_PAIR).agg(*highest).join(_club_evidence(pairs, site, game), _PAIR, "left")
+    return lookup(reviews, evidence.fillna(0.0, _CLUB_FEATURES), _PAIR)
+
+
+def _names(descriptions: DataFrame, key: str, side: str) -> DataFrame:
+    """Each key's distinct folded names, as a struct named ``side``."""
+    names = descriptions.drop("team").distinct()
+    folded = [fold_letters(F.col(name)).alias(name) for name in names.drop(key).columns]
+    return names.select(key, F.struct(*folded).alias(side)).distinct()
+
+
+def _club_evidence(pairs: DataFrame, site: DataFrame, game: DataFrame) -> DataFrame:
+    """Whether some club of one side is, and whether some is not, a club of the other, without pairing clubs."""
+
+    def clubs(descriptions: DataFrame, key: str) -> DataFrame:
+        own = descriptions.select(key, "team").dropna().distinct()
+        return lookup(pairs, own, [key], "inner").withColumn("on_site", F.lit(descriptions is site))
+
+    per_club = clubs(site, "site_id").union(clubs(game, "code")).groupBy(*_PAIR, "team")
+    sides = per_club.agg(F.bool_or("on_site").alias("on_site"), F.bool_or(~F.col("on_site")).alias("in_game"))
+    same = F.bool_or(F.col("on_site") & F.col("in_game"))
+    other = F.bool_or("on_site") & F.bool_or("in_game") & (F.count("*") > 1)
+    features = [feature.cast("double").alias(name) for name, feature in zip(_CLUB_FEATURES, (same, other))]
+    return sides.groupBy(*_PAIR).agg(*features)

@@ -28,15 +28,18 @@ FEATURES = (*_AVERAGED, "recent_minutes")
 
 
 def train(run: Run, last_known: int = LAST_KNOWN_GAMEWEEK) -> None:
-    """Publish the model learned from the gameweeks up to ``last_known``."""
+    """Publish the model learned from the gameweeks up to ``last_known``.
+
+    A short history is split in the middle. Where even that leaves nothing to learn, as with one gameweek,
+    the forecast is the player's mean so far, and the stored model says that it is not fitted.
+    """
     history = materialize(_counted(run.sources["gameweeks"].where(F.col("round") <= last_known)))
-    split = (history.agg(F.max("round")).first()[0] or 0) - TARGET_GAMEWEEKS
+    first, last = (gameweek or 0 for gameweek in history.agg(F.min("round"), F.max("round")).first())
+    split = max(last - TARGET_GAMEWEEKS, (first + last) // 2)
     earlier, later = history.where(F.col("round") <= split), history.where(F.col("round") > split)
-    if earlier.isEmpty():
-        # With too short a history to look back on, the forecast is the player's mean so far.
-        model = LinearModel(0.0, {"total_points": 1.0})
-    else:
-        model = fit_regression(_features(earlier, split).join(_outcomes(later), "player_id"), FEATURES)
+    model = fit_regression(_features(earlier, split).join(_outcomes(later), "player_id"), FEATURES)
+    if not model.fitted:
+        model = LinearModel(0.0, {"total_points": 1.0}, fitted=False)
     with run.warehouse.transaction() as transaction:
         model.store(transaction, MODEL)
 

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sidelined.jobs.run import Run
+from sidelined.learning.models import MAX_ITERATIONS, report_quality, require_convergence
 from sidelined.plans.players import PROFILE_FEATURES, playing_profiles
 from sidelined.storage import materialize
 
 SCALING = "model_style_scaling"
 CENTRES = "model_style_centres"
+QUALITY = "quality_player_styles"
 STYLES = "player_styles"
 
 STYLE_COUNT = 6
@@ -21,12 +23,17 @@ STYLE_COUNT = 6
 _TOLERANCE = 0.01
 
 
-def train(run: Run, styles: int = STYLE_COUNT) -> None:
-    """Publish each feature's mean and deviation, and the centre of each style in standardised features."""
+def train(run: Run, styles: int = STYLE_COUNT, max_iterations: int = MAX_ITERATIONS) -> None:
+    """Publish each feature's mean and deviation, the centre of each style in standardised features, and how it went.
+
+    A fit that has not converged within ``max_iterations`` is an error.
+    """
     profiles = materialize(playing_profiles(run.sources["gameweeks"]))
     with run.warehouse.transaction() as transaction:
         scaling = transaction.replace(SCALING, profiles.agg(*map(_moments, PROFILE_FEATURES))).first()
-        centres = _fitted_centres(profiles, scaling, styles)
+        centres, iterations = _fitted_centres(profiles, scaling, styles, max_iterations)
+        outcome = {"styles": len(centres), "iterations": iterations, "fitted": float(iterations > 0)}
+        report_quality(transaction, QUALITY, outcome)
         numbers = pa.array(range(1, len(centres) + 1), pa.int32())
         table = pa.table({"style": numbers, "centre": pa.array(centres, pa.list_(pa.float64()))})
         transaction.replace(CENTRES, run.spark.createDataFrame(table))
@@ -44,14 +51,17 @@ def score(run: Run) -> DataFrame:
         return transaction.replace(STYLES, profiles.select("player_id", "minutes", nearest.alias("style")))
 
 
-def _fitted_centres(profiles: DataFrame, scaling: Row, styles: int) -> list[list[float]]:
+def _fitted_centres(
+    profiles: DataFrame, scaling: Row, styles: int, max_iterations: int
+) -> tuple[list[list[float]], int]:
     if not any(feature["deviation"] for feature in scaling):
         # K-means needs two different players; with fewer there is one style.
-        return [[0.0] * len(PROFILE_FEATURES)]
+        return [[0.0] * len(PROFILE_FEATURES)], 0
     assembler = VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="features")
     points = assembler.transform(_standardised(profiles, scaling))
-    fitted = KMeans(k=styles, seed=0, maxIter=100, tol=_TOLERANCE).fit(points)
-    return sorted(centre.tolist() for centre in fitted.clusterCenters())
+    fitted = KMeans(k=styles, seed=0, maxIter=max_iterations, tol=_TOLERANCE).fit(points)
+    require_convergence(fitted.summary.numIter, max_iterations)
+    return sorted(centre.tolist() for centre in fitted.clusterCenters()), fitted.summary.numIter
 
 
 def _moments(name: str) -> Column:

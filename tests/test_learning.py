@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sidelined.errors import SourceError
+from sidelined.errors import SidelinedError, SourceError
 from sidelined.jobs.run import Run
 from sidelined.learning import injury_chance, name_matcher, points, recovery, styles
-from sidelined.learning.models import fit_classifier, fit_regression
+from sidelined.learning.models import LinearModel, fit_classifier, fit_regression
 from tests.support.tables import assert_same, frame, moment, read_source, stated, tuples, write_sources
 
 NEW_YEAR = date(2022, 1, 1)
@@ -114,8 +114,53 @@ def test_held_out_rows_do_not_change_a_prediction(spark, awkward_dir, tmp_path,
 
 def test_identical_players_share_one_style(spark, tmp_path):
     rows = [{"row_seq": n, "id": n, "fixture": "Oak-Elm", "minutes": 450, "threat": 0.7} for n in range(3)]
-    grouped, _ = trained_and_scored(spark, write_sources(tmp_path, {"gameweeks": rows}), styles)
+    grouped, warehouse = trained_and_scored(spark, write_sources(tmp_path, {"gameweeks": rows}), styles)
     assert tuples(grouped) == [(n, 450, 1) for n in range(3)]
+    assert dict(warehouse.read(styles.QUALITY).collect()) == {"styles": 1, "iterations": 0, "fitted": 0}
+
+
+def test_styles_that_have_not_converged_are_refused(run):
+    with pytest.raises(SidelinedError, match="converge"):
+        styles.train(run, max_iterations=1)
+    assert run.warehouse.snapshot().tables == {}
+
+
+def test_a_name_and_club_in_the_middle_of_a_codes_history_give_a_match(spark, tmp_path):
+    def name(number):
+        return "".join(np.random.default_rng(number).choice(list("abcdefghijklmnop"), 8))
+
+    def listed(person, club):
+        return {"first_name": name(person), "second_name": name(person + 500), "web_name": name(person), "team": club}
+
+    site = [{"site_id": str(n), "player": f"{name(n)} {name(n + 500)}", "current_club": "Oak"} for n in range(31)]
+    game = [listed(n, "Oak") | {"code": n} for n in range(30)]
+    game += [listed(*description) | {"code": 30} for description in [(90, "Elm"), (30, "Oak"), (91, "Ash")]]
+    verdicts = [(n, (n + shift) % 30, "2022-12-10", shift == 0) for n in range(30) for shift in (0, 1)]
+    verdicts += [(30, 30, "2022-12-25", None), (0, 30, "2022-12-25", None)]
+    tables = {
+        "raw_injuries": [row | {"injury_id": n} for n, row in enumerate(site)],
+        "gameweeks": [row | {"row_seq": n} for n, row in enumerate(game)],
+        "club_aliases": [{"site_name": "Oak", "short_name": "Oak"}],
+        "match_reviews": [
+            {"review_id": n, "site_id": str(site_id), "code": code, "queued_at": moment(day), "same_player": verdict}
+            for n, (site_id, code, day, verdict) in enumerate(verdicts)
+        ],
+    }
+    scored, _ = trained_and_scored(spark, write_sources(tmp_path, tables), name_matcher)
+    assert tuples(scored.select("site_id", "is_match")) == [("0", False), ("30", True)]
+
+
+@pytest.mark.parametrize("gameweeks", [1, 2])
+def test_a_short_history_is_learned_from_or_says_that_it_cannot_be(spark, tmp_path, gameweeks):
+    rows = [
+        {"row_seq": 100 * week + n, "id": n, "fixture": f"week {week}", "round": week, "total_points": week * n}
+        for week in range(1, gameweeks + 1)
+        for n in range(20)
+    ]
+    run = Run.in_scratch(spark, write_sources(tmp_path, {"gameweeks": rows}))
+    points.train(run)
+    model = LinearModel.load(run.warehouse.snapshot(), points.MODEL)
+    assert (model.fitted, model.weights["total_points"]) == (gameweeks > 1, pytest.approx(gameweeks, abs=0.01))
 
 
 def test_scoring_needs_a_stored_model(run):
