@@ -14,7 +14,7 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Mapping
-from html import unescape
+from html import entities, unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +49,7 @@ _TAG = f"(?is)<(?:{'|'.join(_TAG_FORMS)})"
 _MARK = b"\xff"
 _NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]+[;=]?))", re.ASCII)
 _STEP = re.compile(r"([\w-]+)((?:\.[\w-]+|\[[\w-]+(?:=[^\]]*)?\])*)(?:\s+|\Z)")
 _CONDITION = re.compile(r"\.([\w-]+)|\[([\w-]+)(=?)([^\]]*)\]")
 # Working arrays take about ten times the pages' size.
@@ -257,10 +258,15 @@ def _name_and_nesting(tag: str) -> tuple[str, int]:
 def _attribute(tag: str, wanted: str) -> str | None:
     for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag):
         if name.lower() == wanted.lower():
-            return unescape(double_quoted or single_quoted or bare)
+            return _ENTITY.sub(_entity_in_attribute, double_quoted or single_quoted or bare)
     return None
 
 
+def _entity_in_attribute(entity: re.Match) -> str:
+    """Unlike in text, a name that runs on into letters, digits or ``=`` is no entity, so query strings survive."""
+    return entities.html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
+
+
 def _satisfies(tag: str, css_class: str, name: str, equals: str, value: str) -> bool:
     if css_class:
         return (css_class in tag or "&" in tag) and css_class in (_attribute(tag, "class") or "").split()

@@ -19,10 +19,10 @@ GAMEWEEKS = "gameweeks"
 FORMER_NAMES = {"club": "team"}
 
 
-def load_injury_drops(run: Run, folder: str) -> DataFrame:
+def load_injury_drops(run: Run, folder: str, line_breaks: bool = True) -> DataFrame:
     """Publish headerless CSV drops of raw injury rows. Older drops lack the last field, ``upload_time``."""
     declared = SOURCE_COLUMNS[RAW_INJURIES]
-    records = read_positional_csv(run.spark, folder, declared, widths=(len(declared) - 1, len(declared)))
+    records = read_positional_csv(run.spark, folder, declared, (len(declared) - 1, len(declared)), line_breaks)
     with run.warehouse.transaction() as transaction:
         return replace_screened(transaction, RAW_INJURIES, records)
 

@@ -12,16 +12,20 @@ from sidelined.storage import Location
 def export_csv(df: DataFrame, exports: Location, name: str) -> DataFrame:
     """Replace the folder ``exports/name`` by CSV files with a header line, and return what they hold.
 
-    Every task writes its own file. The folder is swapped in only once it is complete, and the
-    earlier export is kept under ``exports/_earlier/name``.
+    Every task writes its own file. The folder is swapped in only once it is complete. The earlier
+    export is kept under ``exports/_earlier/name``, and is put back if the swap fails.
     """
     target, draft = exports / name, (exports / "_drafts").new_child()
+    earlier = (exports / "_earlier" / name).new_child()
     try:
         df.write.options(**CSV_DIALECT).csv(draft.path, header=True)
         if target.exists():
-            target.move_to((exports / "_earlier" / name).new_child())
+            target.move_to(earlier)
         if not draft.move_to(target):
             raise CommitError(f"could not replace {target.path}")
-    finally:
+    except BaseException:
+        if earlier.exists():
+            earlier.move_to(target)
         draft.remove()
+        raise
     return read_csv(exports.spark, target.path, df.schema)

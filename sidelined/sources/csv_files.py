@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sidelined.errors import SourceError
+from sidelined.functions.text import matches_fully
 from sidelined.operators.rows import Screened, screen
 from sidelined.sources.schemas import ddl
 from sidelined.storage import materialize
@@ -24,6 +26,8 @@ CSV_DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+_FILES_NAMED = 5
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -32,27 +36,45 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_positional_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, str], widths: Collection[int]
+    spark: SparkSession, path: str, declared: Mapping[str, str], widths: Collection[int], line_breaks: bool = True
 ) -> Screened:
-    """Headerless records, named by position. Older layouts lack the last columns, which become null.
+    """Headerless records that end in LF or CRLF, named by position. Older layouts lack the last columns: null.
 
     A record is rejected, with its ``raw_record`` and ``source_file``, if its number of fields is not
-    among ``widths`` or a field does not fit its type.
+    among ``widths``, a quote is left open, or a field does not fit its type.
+
+    If fields can hold ``line_breaks``, a file is read by one task, and an open quote would swallow the
+    records after it, so it fails the read with the file's name. Otherwise files are read in splits.
     """
-    as_text = ddl(dict.fromkeys([*declared, "raw_record"], "string"))
+    # Spark notes a record's raw text only if its width is not the schema's, hence the spare column, and judges
+    # that only when all columns are read. Storing the records first makes the outcome the same for any query.
+    fields = [*declared, "spare"]
+    as_text = ddl(dict.fromkeys([*fields, "raw_record"], "string"))
     reader = spark.read.options(**CSV_DIALECT)
-    records = reader.csv(path, as_text, multiLine=True, columnNameOfCorruptRecord="raw_record")
-    # Spark notes a record's raw text only if its width is not the schema's, and judges that only
-    # when all columns are read. Storing the records first makes the outcome the same for any query.
-    records = materialize(records.withColumn("source_file", F.col("_metadata.file_path")))
+    records = reader.csv(path, as_text, multiLine=line_breaks, columnNameOfCorruptRecord="raw_record")
+    raw = F.coalesce("raw_record", F.to_csv(F.struct(*fields), CSV_DIALECT))
+    described = {
+        "raw_record": F.regexp_replace(raw, r"\r?\n?\z", ""),
+        "width": F.length(F.regexp_replace(raw, r'"[^"]*+"|[^,"]++|"', "")) + 1,
+        "source_file": F.col("_metadata.file_path"),
+    }
+    records = materialize(records.withColumns(described)).where(F.col("raw_record") != "")
+
+    raw, width = F.col("raw_record"), F.col("width")
+    has_open_quote = raw.contains('"') & ~matches_fully(raw, f"{_FIELD}(?:,{_FIELD})*+")
+    if line_breaks:
+        swallowing = records.where(raw.contains("\n") & has_open_quote).select("source_file").distinct()
+        if files := [row[0] for row in swallowing.take(_FILES_NAMED)]:
+            raise SourceError(f"a quote is left open and hides the records after it in {', '.join(files)}")
+
+    def without_loose_return(name: str, place: int) -> Column:
+        ends_record = (width == place) & ~raw.endswith('\r"')
+        return F.when(ends_record, F.nullif(F.regexp_replace(name, r"\r\z", ""), F.lit(""))).otherwise(F.col(name))
 
-    separators = F.regexp_replace("raw_record", r'"[^"]*+"|[^,"]++|"', "")
-    width = F.coalesce(F.length(separators) + 1, F.lit(len(declared)))
+    last_fields = {name: place for place, name in enumerate(declared, start=1) if place in widths}
+    records = records.withColumns({name: without_loose_return(name, place) for name, place in last_fields.items()})
     typed = {name: F.col(name).try_cast(kind) for name, kind in declared.items() if kind != "string"}
-    faults = {f"bad_{name}": F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
-    accepted, rejected = screen(records, {"wrong_field_count": ~width.isin(*widths), **faults})
-    raw_record = F.coalesce("raw_record", F.to_csv(F.struct(*declared), CSV_DIALECT))
-    return Screened(
-        accepted.withColumns(typed).select(*declared),
-        rejected.select(F.regexp_replace(raw_record, r"\n\z", "").alias("raw_record"), "source_file", "reason"),
-    )
+    faults = {"open_quote": has_open_quote, "wrong_field_count": ~width.isin(*widths)}
+    faults |= {f"bad_{name}": F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
+    accepted, rejected = screen(records, faults)
+    return Screened(accepted.withColumns(typed).select(*declared), rejected.select("raw_record", "source_file", "reason"))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sidelined.errors import SourceError
+from sidelined.errors import CommitError, SourceError
 from sidelined.jobs import intake
 from sidelined.jobs.run import quarantine_of
+from sidelined.session import settings
 from sidelined.sinks.csv_export import export_csv
 from sidelined.sources.catalog import Catalog
 from sidelined.sources.csv_files import CSV_DIALECT, read_positional_csv
@@ -61,6 +62,39 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
     assert len((exports / "_earlier/bios").names()) == 1 and (exports / "_drafts").names() == []
 
 
+def test_an_export_is_put_back_if_the_swap_fails(spark, tmp_path, monkeypatch):
+    exports, move = Location(spark, tmp_path), Location.move_to
+    export_csv(spark.range(0, 2, numPartitions=1), exports, "ids")
+    monkeypatch.setattr(Location, "move_to", lambda folder, target: "_drafts" not in folder.path and move(folder, target))
+    with pytest.raises(CommitError):
+        export_csv(spark.range(9), exports, "ids")
+    assert [part.read_text() for part in (tmp_path / "ids").glob("*.csv")] == ["id\n0\n1\n"]
+
+
+def read_drop(spark, path, content: bytes, line_breaks: bool):
+    path.write_bytes(content)
+    return read_positional_csv(spark, str(path), columns("id int, a string, b string"), (2, 3), line_breaks)
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_crlf_ends_a_record_of_either_layout_but_a_quoted_return_survives(spark, tmp_path, line_breaks):
+    content = b'1,2\r\n2,x,y\r\n3,"x\r"\r\n4,x,"y\r"\r\n\r\n5,\r\n6,x,\r\n7,"x"\r\n8\r\n'
+    accepted, rejected = read_drop(spark, tmp_path / "drop.csv", content, line_breaks)
+    expected = [(1, "2", None), (2, "x", "y"), (3, "x\r", None), (4, "x", "y\r")]
+    assert_same(accepted, [*expected, (5, None, None), (6, "x", None), (7, "x", None)])
+    assert_same(rejected.select("raw_record", "reason"), [("8", "wrong_field_count")])
+
+
+def test_an_open_quote_fails_its_file_or_costs_only_its_line(spark, tmp_path):
+    content = b'1,a\n2,"open\n' + b"".join(b"%d,a\n" % number for number in range(3, 1001))
+    with pytest.raises(SourceError, match="drop.csv"):
+        read_drop(spark, tmp_path / "drop.csv", content, line_breaks=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        accepted, rejected = read_drop(spark, tmp_path / "drop.csv", content, line_breaks=False)
+    assert accepted.count() == 999 and len(accepted.inputFiles()) == 3
+    assert_same(rejected.select("raw_record", "reason"), [('2,"open', "open_quote")])
+
+
 @pytest.mark.parametrize("width", [3, 4])
 def test_any_text_survives_a_drop_of_either_layout(spark, tmp_path, width):
     declaration = "id int, a string, b string, at timestamp"

@@ -26,6 +26,8 @@ def picked(spark, html, take):
             [{"to": "/p", "text": "<a>"}],
         ),
         ("<a href=/dir/>in</a>", Pick("a", {"to": "href", "text": TEXT}), [{"to": "/dir/", "text": "in"}]),
+        ('<a href="/s?a=1&region=eu&section=2&copy=3">', Pick("a", "href"), ["/s?a=1&region=eu&section=2&copy=3"]),
+        ('<a title="&amp;reg &reg &reg; &#65;&#x42 &notit;">', Pick("a", "title"), ["&reg ® ® AB &notit;"]),
         ("<a href=/a/>in</a><a/>out", Pick("a"), ["in", ""]),
         ('<a data-href="1" title=" href=2 ">x</a>', Pick("a[href]"), []),
         ("<div><b>open</div>after", Pick("b"), ["open"]),
