@@ -10,10 +10,11 @@ from functools import partial
 
 from sidelined.config import Config
 from sidelined.errors import SidelinedError
-from sidelined.jobs import database_sync, exports, fetching, incremental, injuries, intake, refresh, upkeep
+from sidelined.jobs import database_sync, exports, fetching, incremental, injuries, intake, refresh, star, upkeep
 from sidelined.jobs.run import AS_OF_SETTING, Run
 from sidelined.learning import injury_chance, name_matcher, points, recovery, styles
 from sidelined.plans.crawl import SITE
+from sidelined.plans.squad import SquadRules, pick_squad
 from sidelined.queries.index import all_queries
 from sidelined.session import build_session, settings
 from sidelined.sinks.database import TableLoad, load_tables
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     scratch = scratch_folder(spark)
     try:
-        warehouse = Warehouse(spark, options.output or scratch.new_child().path)
+        warehouse = Warehouse(spark, options.output or scratch.new_child().path, options.allow_new_schemas)
         sources = Catalog(spark, options.input, options.config.locations(warehouse))
         options.command(Run(sources, warehouse, options.as_of, options.site, options.strict), options)
     except SidelinedError as refusal:
@@ -92,7 +93,7 @@ def _crawl(run: Run, options: Namespace) -> None:
 
 def _take_in(run: Run, options: Namespace) -> None:
     """Publish headerless CSV drops of injury rows as the table raw_injuries."""
-    intake.load_injury_drops(run, options.folder)
+    intake.load_injury_drops(run, options.folder, line_breaks=not options.one_line_records)
 
 
 def _export(run: Run, options: Namespace) -> None:
@@ -121,6 +122,13 @@ def _model(run: Run, options: Namespace) -> None:
     (model.train if options.step == "train" else model.score)(run, *cutoff)
 
 
+def _squad(run: Run, options: Namespace) -> None:
+    """Publish the best squad from the published player dimension, as the table squad."""
+    quotas = dict(zip(SquadRules().quotas, options.quotas))
+    rules = SquadRules(options.budget, quotas, options.club_limit, options.max_risk)
+    run.warehouse.publish("squad", pick_squad(run.warehouse.read(star.PLAYERS), run.sources["gameweeks"], rules))
+
+
 def _sync(run: Run, options: Namespace) -> None:
     """Rebuild the injury tables and the star, and load them into two configured databases."""
     database_sync.sync(run, *map(options.config.database, (options.injury_database, options.star_database)))
@@ -142,7 +150,7 @@ def _status(run: Run, options: Namespace) -> None:
 
 def _compact(run: Run, options: Namespace) -> None:
     """Rewrite a table that a stream or many loads left in small files."""
-    upkeep.compact(run.warehouse, options.table)
+    upkeep.compact(run.warehouse, options.table, options.file_bytes)
 
 
 def _query(run: Run, options: Namespace) -> None:
@@ -166,6 +174,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--output", required=command is not _query, help="folder of the warehouse")
         sub.add_argument("--master", help="Spark master, unless spark-submit names one")
         sub.add_argument("--as-of", type=date.fromisoformat, help="day to measure ages to; today if unset")
+        sub.add_argument("--allow-new-schemas", action="store_true", help="let replaced tables change their columns")
         if command is not _query:
             sub.add_argument("--config", type=Config.load, help="TOML file of databases and source locations")
             sub.add_argument("--site", help="address that the site's relative links start from")
@@ -186,7 +195,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--connections", type=int, default=Manners().connections, help="requests at a time")
     sub.add_argument("--pause", type=float, default=Manners().pause_seconds, help="seconds before a request")
 
-    add("take-in", _take_in).add_argument("folder")
+    sub = add("take-in", _take_in)
+    sub.add_argument("folder")
+    sub.add_argument("--one-line-records", action="store_true", help="no field holds a line break: read in splits")
+
     add("export", _export).add_argument("folder")
 
     sub = add("merge", _merge)
@@ -203,6 +215,12 @@ def _parser() -> ArgumentParser:
     sub.add_argument("name", choices=MODELS)
     sub.add_argument("--cutoff", help="last known gameweek, year to predict, or first day to predict")
 
+    sub, usual = add("squad", _squad), SquadRules()
+    sub.add_argument("--budget", type=float, default=usual.budget)
+    sub.add_argument("--quotas", type=int, nargs=4, default=list(usual.quotas.values()), metavar=tuple(usual.quotas))
+    sub.add_argument("--club-limit", type=int, default=usual.club_limit)
+    sub.add_argument("--max-risk", type=int, default=usual.max_risk)
+
     sub = add("sync", _sync)
     sub.add_argument("injury_database")
     sub.add_argument("star_database")
@@ -213,6 +231,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--key", required=True, help="column to declare as the primary key")
 
     add("status", _status)
-    add("compact", _compact).add_argument("table")
+
+    sub = add("compact", _compact)
+    sub.add_argument("table")
+    sub.add_argument("--file-bytes", type=int, default=upkeep.TARGET_FILE_BYTES, help="size to aim for")
+
     add("query", _query).add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     return parser

@@ -13,9 +13,26 @@ class EmptyInputError(SidelinedError):
     """A job would have replaced a table from an input without rows."""
 
 
+class EmptyExtractionError(EmptyInputError):
+    """Pages gave no usable row among their ``extracted_rows``, while the stored table has some."""
+
+    def __init__(self, table: str, extracted_rows: int):
+        super().__init__(f"none of the {extracted_rows} rows extracted for {table} is usable; the stored table stays")
+        self.extracted_rows = extracted_rows
+
+
 class ConstraintError(SidelinedError):
     """Rows break a key or another rule that the table must keep."""
 
 
+class SchemaChangeError(ConstraintError):
+    """Rows do not have a table's columns. ``faults`` says of each column: ``missing``, ``extra`` or ``type``."""
+
+    def __init__(self, table: str, faults: dict[str, str]):
+        listed = ", ".join(f"{column} ({problem})" for column, problem in faults.items())
+        super().__init__(f"rows for {table} must have its columns and types, but differ in {listed}")
+        self.faults = faults
+
+
 class CommitError(SidelinedError):
     """Written files could not be published; the earlier tables are unchanged."""

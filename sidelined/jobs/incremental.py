@@ -18,7 +18,7 @@ from sidelined.operators.joins import missing_from
 from sidelined.operators.ranking import number_by_first_appearance
 from sidelined.operators.rows import screen
 from sidelined.plans import crawl, episodes, estimates
-from sidelined.sinks.merge import merge_into, only_where_repeated
+from sidelined.sinks.merge import MergeRule
 from sidelined.sinks.warehouse import Warehouse
 from sidelined.storage import scratch_scope
 
@@ -28,6 +28,16 @@ CURRENT_GAMEWEEKS = "current_gameweeks"
 FIXTURE_KEYS = "fixture_keys"
 PLAYER_SUMMARIES = "injured_player_summaries"
 
+_FIRST_LOAD = {"first_load": "min(first_load)"}
+_LOAD_SPAN = _FIRST_LOAD | {"last_load": "max(last_load)"}
+_NEWEST_PAGE = MergeRule(["url"], ["fetched_at", "page_id"], _LOAD_SPAN, wide=True)
+_NEWEST_SIGHTING = MergeRule(
+    episodes.EPISODE_KEY, ["last_seen", "injury_id"], _LOAD_SPAN | {"first_seen": "min(first_seen)"}
+)
+# Here ``last_load`` is the first load that brought the current row.
+_NEWEST_MATCH_ROW = MergeRule(["id", "fixture"], ["row_seq", "-last_load"], _FIRST_LOAD, wide=True)
+_JOINT_SUMMARY = MergeRule(estimates.SUMMARY_KEY, totals=estimates.SUMMARY_TOTALS)
+
 
 def loads_between(df: DataFrame, arrival: str, cutoffs: Sequence[datetime]) -> dict[int, DataFrame]:
     """Cut a table into loads 1, 2 and so on by time of arrival; each cutoff starts a new load."""
@@ -46,48 +56,24 @@ def action_of(load: int) -> Column:
 
 def merge_pages(warehouse: Warehouse, fetches: DataFrame, load: int) -> None:
     """Keep each address's newest successful fetch; a failed fetch never replaces a page."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id"))
-        combined = rows.groupBy("url").agg(newest.alias("newest"), *_load_span())
-        return combined.select("url", "newest.*", "first_load", "last_load")
-
     landed = _of_load(fetches.where(crawl.succeeded()).select("url", "page_id", "fetched_at", "html"), load)
     with scratch_scope(), warehouse.transaction() as transaction:
-        merge_into(transaction, LATEST_PAGES, landed, ["url"], only_where_repeated(combine, ["url"]))
+        transaction.merge(LATEST_PAGES, landed, _NEWEST_PAGE)
 
 
 def merge_episodes(warehouse: Warehouse, raw: DataFrame, load: int) -> None:
     """Keep one row per injury as last seen, so that a new scrape closes an open injury in place."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("date_until", "is_open", "injury_id"), F.struct("last_seen", "injury_id"))
-        combined = rows.groupBy(*episodes.EPISODE_KEY).agg(
-            newest.alias("newest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            *_load_span(),
-        )
-        return combined.select(*episodes.EPISODE_KEY, "newest.*", "first_seen", "last_seen", "first_load", "last_load")
-
-    seen = episodes.sightings(raw).withColumns(dict.fromkeys(["first_seen", "last_seen"], F.col("upload_time")))
+    times = [F.col("upload_time").alias(name) for name in ("first_seen", "last_seen")]
+    seen = episodes.sightings(raw).select(*episodes.EPISODE_KEY, "date_until", "is_open", "injury_id", *times)
     with warehouse.transaction() as transaction:
-        merge_into(transaction, INJURY_EPISODES, _of_load(seen, load), episodes.EPISODE_KEY, combine)
+        transaction.merge(INJURY_EPISODES, _of_load(seen, load), _NEWEST_SIGHTING)
 
 
 def merge_gameweeks(warehouse: Warehouse, gameweeks: DataFrame, load: int) -> None:
     """Keep the highest ``row_seq`` per player and fixture, so a late row never undoes its correction."""
-    keys = ["id", "fixture"]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        version = F.struct(*rows.drop(*keys, "first_load").columns)
-        newest = F.max_by(version, F.struct("row_seq", -F.col("last_load")))
-        combined = rows.groupBy(*keys).agg(newest.alias("newest"), F.min("first_load").alias("first_load"))
-        return combined.select(*keys, "first_load", "newest.*")
-
     accepted, rejected = screen(gameweeks, {"no_fixture": F.col("fixture").isNull()})
     with scratch_scope(), warehouse.transaction() as transaction:
-        merge_into(transaction, CURRENT_GAMEWEEKS, _of_load(accepted, load), keys, only_where_repeated(combine, keys))
+        transaction.merge(CURRENT_GAMEWEEKS, _of_load(accepted, load), _NEWEST_MATCH_ROW)
         quarantine = quarantine_of(CURRENT_GAMEWEEKS)
         if transaction.has(quarantine):
             rejected = missing_from(rejected, transaction.read(quarantine), ["row_seq"])
@@ -112,14 +98,9 @@ def extend_player_summaries(warehouse: Warehouse, raw: DataFrame, load: int) ->
     with warehouse.transaction() as transaction:
         # Sketches ignore repeats, but the row counts beside them would not.
         if load not in (added := transaction.marks.get(PLAYER_SUMMARIES, [])):
-            summaries = estimates.player_summaries(raw)
-            merge_into(transaction, PLAYER_SUMMARIES, summaries, estimates.SUMMARY_KEY, estimates.combine_summaries)
+            transaction.merge(PLAYER_SUMMARIES, estimates.player_summaries(raw), _JOINT_SUMMARY)
             transaction.marks[PLAYER_SUMMARIES] = [*added, load]
 
 
 def _of_load(rows: DataFrame, load: int) -> DataFrame:
     return rows.withColumns(dict.fromkeys(["first_load", "last_load"], F.lit(load)))
-
-
-def _load_span() -> list[Column]:
-    return [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]

@@ -1,14 +1,22 @@
-"""From landed pages to the lake's three tables, which hold text as the site shows it."""
+"""From landed pages to the lake's three tables, which hold text as the site shows it.
+
+A blocked or redesigned site still answers, but its pages yield nothing. So each job checks what it has
+extracted, and refuses to put no usable rows in the place of some.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sidelined.errors import EmptyExtractionError, EmptyInputError
+from sidelined.functions.text import MISSING
 from sidelined.jobs.run import Run, replace_screened
 from sidelined.operators.constraints import require_rows
 from sidelined.operators.rows import Screened
 from sidelined.plans import crawl
-from sidelined.sinks.warehouse import Transaction
+from sidelined.sinks.warehouse import Snapshot, Transaction
+from sidelined.sources.schemas import INJURY_CELLS, PROFILE_FIELDS
 
 TEAM_URLS = "team_urls"
 PLAYER_URLS = "player_urls"
@@ -17,25 +25,47 @@ HISTORICAL_INJURIES = "historical_injuries"
 
 def load_team_urls(run: Run, transaction: Transaction) -> None:
     """List the teams of every landed league page."""
-    fetches = run.sources["crawl_pages"]
-    require_rows(fetches.where(crawl.succeeded() & crawl.is_league_page()), "the landed league pages")
+    fetches = require_rows(run.sources["crawl_pages"], "crawl_pages")
     _load(transaction, TEAM_URLS, crawl.team_urls(fetches, run.site))
 
 
 def load_player_urls(run: Run, transaction: Transaction) -> None:
     """Follow the stored team list to the squad pages, and list their players."""
-    teams = require_rows(transaction.read(TEAM_URLS), TEAM_URLS)
+    teams = _filled(transaction, TEAM_URLS)
     fetches = require_rows(run.sources["crawl_pages"], "crawl_pages")
     _load(transaction, PLAYER_URLS, crawl.player_urls(teams, fetches, run.site))
 
 
 def load_raw_injuries(run: Run, transaction: Transaction) -> None:
     """Follow the stored player list to the injury pages, and load their rows."""
-    players = require_rows(transaction.read(PLAYER_URLS), PLAYER_URLS)
+    players = _filled(transaction, PLAYER_URLS)
     fetches = require_rows(run.sources["crawl_pages"], "crawl_pages")
     _load(transaction, HISTORICAL_INJURIES, crawl.injury_rows(players, fetches))
 
 
+def usable_rows(tables: Snapshot, table: str) -> DataFrame:
+    """A lake table without the injury rows that say nothing at all, which is what a page without content gives."""
+    return tables.read(table).where(_says_something()) if table == HISTORICAL_INJURIES else tables.read(table)
+
+
+def _says_something() -> Column:
+    return F.expr(" OR ".join(f"{name} <> '{MISSING}'" for name in (*PROFILE_FIELDS, *INJURY_CELLS)))
+
+
+def _has_usable_rows(tables: Snapshot, table: str) -> bool:
+    if not tables.has(table) or not tables.stored_rows(table):
+        return False
+    return table != HISTORICAL_INJURIES or not usable_rows(tables, table).isEmpty()
+
+
+def _filled(tables: Snapshot, table: str) -> DataFrame:
+    if not tables.stored_rows(table):
+        raise EmptyInputError(f"no rows in {table}; nothing is published")
+    return tables.read(table)
+
+
 def _load(transaction: Transaction, table: str, rows: Screened) -> None:
     stamped = rows.accepted.withColumn("upload_time", F.current_timestamp())
     replace_screened(transaction, table, Screened(stamped, rows.rejected))
+    if _has_usable_rows(transaction.base, table) and not _has_usable_rows(transaction, table):
+        raise EmptyExtractionError(table, transaction.stored_rows(table))

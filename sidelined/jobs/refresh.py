@@ -194,8 +194,9 @@ def _build(run: Run, job: Job, transaction: Transaction, input_version: str | No
     started = time.monotonic()
     with scratch_scope():
         job.build(run, transaction)
-    table = transaction.read(job.table)
-    rows = require_primary_key(table, job.primary_key, job.table) if job.primary_key else table.count()
+    if job.primary_key:
+        require_primary_key(transaction.read(job.table), job.primary_key, job.table)
+    rows = transaction.stored_rows(job.table)
     finished = datetime.now(UTC).isoformat(timespec="microseconds")
     transaction.marks[job.name] = {"input": input_version, "rows": rows, "finished": finished}
     log.info("%s: wrote %d rows to %s in %.1f s", job.name, rows, job.table, time.monotonic() - started)

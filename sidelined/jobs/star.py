@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from sidelined.jobs.injuries import PLAYER_BIOS
 from sidelined.jobs.run import Run, replace_screened
-from sidelined.operators.constraints import orphans, require_none, require_rows
+from sidelined.operators.constraints import require_foreign_keys, require_rows
 from sidelined.plans import star
 from sidelined.sinks.warehouse import Snapshot, Transaction
 
@@ -49,13 +49,9 @@ def fct_performance(run: Run, transaction: Transaction) -> None:
 
 def check_foreign_keys(run: Run, tables: Snapshot) -> None:
     """Refuse a fact with a key that the calendar or a stored dimension lacks. Only the date may be null."""
-    facts = tables.read(FACTS)
-    keys = {PRIMARY_KEYS[dimension]: tables.read(dimension) for dimension in DIMENSIONS if tables.has(dimension)}
-    references = {key: (facts.select(key), dimension.select(key)) for key, dimension in keys.items()}
-    references["date_id"] = facts.select("date_id"), run.sources["calendar_days"]
-    unkeyed = facts.where("team_id IS NULL OR fixture_id IS NULL").select("performance_id", "team_id", "fixture_id")
-    require_none(unkeyed, f"every row of {FACTS} must have a team and a fixture")
-    require_none(orphans(references), f"every key of {FACTS} must be in its dimension")
+    parents = {PRIMARY_KEYS[name]: tables.read(name).select(PRIMARY_KEYS[name]) for name in filter(tables.has, DIMENSIONS)}
+    parents["date_id"] = run.sources["calendar_days"]
+    require_foreign_keys(tables.read(FACTS), parents, FACTS, optional=["date_id"])
 
 
 def _gameweeks(run: Run) -> DataFrame:

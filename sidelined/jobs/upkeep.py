@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.errors import SourceError
 from sidelined.jobs.run import quarantine_of
 from sidelined.operators.rows import union_labelled
-from sidelined.sinks.warehouse import Snapshot, Warehouse
+from sidelined.sinks.warehouse import Snapshot, Transaction, Warehouse
+
+log = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 * 2**20
+
+
+class Compaction(NamedTuple):
+    files_before: int
+    files_after: int
 
 
 def status(snapshot: Snapshot) -> DataFrame:
@@ -26,7 +39,29 @@ def status(snapshot: Snapshot) -> DataFrame:
     return union_labelled({table: outcomes(table) for table in snapshot.tables if table not in quarantines}, "table")
 
 
-def compact(warehouse: Warehouse, table: str) -> DataFrame:
-    """Rewrite a table that grew in many small batches as one folder of evenly sized files."""
+def compact(warehouse: Warehouse, table: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Fold a table's small files into files of about ``target_bytes``. Loads may go on meanwhile.
+
+    Superseded files that this run wrote are removed; older ones are left to the retention policy.
+    """
     with warehouse.transaction() as transaction:
-        return transaction.replace(table, transaction.read(table).hint("rebalance"))
+        outcome = fold_small_files(transaction, table, target_bytes)
+    warehouse.remove_superseded(table)
+    return outcome
+
+
+def fold_small_files(transaction: Transaction, table: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Rewrite the parts that fit one file or whose files are small on average, unless that would save no file."""
+    before = _file_sizes(transaction, table)
+    small = [part for part, sizes in before.items() if sum(sizes) <= target_bytes * max(1, len(sizes) / 2)]
+    sizes = [size for part in small for size in before[part]]
+    files = max(1, math.ceil(sum(sizes) / target_bytes))
+    if files < len(sizes) or (len(sizes) > 1 and sum(sorted(sizes)[:2]) <= target_bytes):
+        transaction.fold(table, small, min(files, len(sizes) - 1))
+    outcome = Compaction(*[sum(map(len, state.values())) for state in (before, _file_sizes(transaction, table))])
+    log.info("%s: compacted from %d files to %d", table, *outcome)
+    return outcome
+
+
+def _file_sizes(tables: Snapshot, table: str) -> dict[str, list[int]]:
+    return {part: (tables.root / table / part).file_sizes() for part in tables.parts(table)}

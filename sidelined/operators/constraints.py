@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sidelined.errors import ConstraintError, EmptyInputError
+from sidelined.errors import ConstraintError, EmptyInputError, SchemaChangeError
 from sidelined.functions.numbers import or_zero, total
 from sidelined.operators.rows import union_labelled
 
@@ -68,6 +69,41 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
+def require_columns(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """Return ``df`` in the column order of ``schema``, or refuse it unless it has just those columns and types."""
+    wanted, offered = {field.name: field.dataType.simpleString() for field in schema}, dict(df.dtypes)
+    faults = {
+        name: "missing" if name not in offered else "extra" if name not in wanted else "type"
+        for name in wanted | offered
+        if wanted.get(name) != offered.get(name)
+    }
+    if faults:
+        raise SchemaChangeError(table, faults)
+    return df if df.columns == list(wanted) else df.select(*wanted)
+
+
+def require_foreign_keys(
+    df: DataFrame, parents: Mapping[str, DataFrame], table: str, optional: Collection[str] = ()
+) -> None:
+    """Refuse a table with a key that the column's one-column parent lacks. Only ``optional`` keys may be null.
+
+    All keys are checked in one scan and one aggregate, so there is no join and no hot key.
+    """
+    kinds = {name: kind for name, kind in df.dtypes if name in parents}
+
+    def only(key: str) -> list[str]:
+        values = [f"`{name}`" if name == key else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in kinds.items()]
+        return [f"'{key}' AS key", f"`{key}` IS NULL AS is_null", *values]
+
+    rows = df.selectExpr(f"inline(array({', '.join('struct(' + ', '.join(only(key)) + ')' for key in kinds)}))", "true AS lost")
+    for key, parent in parents.items():
+        rows = rows.union(parent.toDF(key).dropna().selectExpr(*only(key), "false"))
+    needed = rows.where(~(F.col("is_null") & F.col("key").isin(*optional)))
+    lost = needed.groupBy("key", *kinds).agg(F.every("lost").alias("lost")).where("lost")
+    value = F.coalesce(*[F.col(name).cast("string") for name in kinds]).alias("missing_value")
+    require_none(lost.select("key", value), f"every key of {table} must be in its dimension")
+
+
 def require_none(violations: DataFrame, rule: str) -> None:
     """Raise, with a few examples, if there is any violation of the rule."""
     if examples := violations.take(_EXAMPLES_SHOWN):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sidelined.errors import SidelinedError
 from sidelined.operators.joins import lookup
-from sidelined.storage import materialize
+from sidelined.storage import Steps
 
 MAX_STEPS = 1_000
 # A value of 0 can meet no relative bound, so this absolute error is always good enough.
@@ -39,8 +39,9 @@ def solve_on_graph(
     )
     correction = F.col("residual") / F.col("diagonal")
     energy_before = stride = None
+    steps = Steps()
     for _ in range(MAX_STEPS):
-        state = materialize(_with_effect(state, edges))
+        state = steps.store(_with_effect(state, edges))
         energy, curvature, largest_residual, smallest_value = state.agg(
             F.sum(F.col("residual") * correction),
             F.sum(F.col("effect") * correction),

@@ -33,8 +33,8 @@ def within_two_edits(
     as_written = [(first, second, 0, 0) for first, second in _GAP_PAIRS]
     left = _keyed(probes, probe_text, block, _possible_edits())
     right = _keyed(candidates, candidate_text, block, as_written)
-    # Size estimates ignore how much the keys multiply the rows, so they must not lead to a broadcast.
-    pairs = left.hint("shuffle_hash").join(right, [*block, "_key"])
+    # Size estimates ignore how much the keys multiply the rows, so ask for a join that can spill.
+    pairs = left.hint("merge").join(right, [*block, "_key"])
     distance = F.levenshtein(probe_text, candidate_text, MAX_EDITS).alias("distance")
     measured = pairs.select(*block, probe_text, candidate_text, distance)
     return measured.where(F.col("distance") >= 0).distinct()

@@ -1,7 +1,8 @@
 """Connected components and link distances, as repeated joins.
 
 Every step is an aggregate or a lookup, so a node with a third of all edges is never gathered in one
-task. Each step's tables are stored, so a lost executor costs one step at most.
+task. Each step's tables are stored, so a lost executor costs one step at most, and are removed
+once they have served.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.operators.joins import lookup
-from sidelined.storage import materialize
+from sidelined.storage import Steps, materialize, release, row_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrink any graph by a constant factor, so even a long chain needs only logarithmically many steps
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    renamings = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
+    renamings, steps = [], Steps()
+    edges = steps.store(_simplified(edges))
+    while row_count(edges):
         names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
         for end in ("src", "dst"):
             edges = lookup(edges, names, {end: "node"}).drop(end).withColumnRenamed("component", end)
-        edges = _simplified(edges)
+        edges = steps.store(_simplified(edges))
         renamings.append(names)
 
     # No edges are left, so this starts empty. Each earlier renaming then leads to the final names.
@@ -35,6 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for names in reversed(renamings):
         later = lookup(names, components.withColumnRenamed("component", "_final"), {"component": "node"})
         components = later.select("node", F.coalesce("_final", "component").alias("component"))
+    components = steps.store(components)
+    release(*renamings)
     return components
 
 
@@ -47,9 +50,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """Each edge between two different nodes once, stored."""
+    """Each edge between two different nodes once."""
     ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize(ordered.where(F.col("src") != F.col("dst")).distinct())
+    return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
 def distances_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
@@ -63,8 +66,9 @@ def distances_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
     known = roots.select(nowhere.alias("src"), F.col("node").alias("dst"), F.lit(0).alias("hops"))
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("hops"))
     paths = known.unionByName(links).withColumn("hops", F.col("hops").cast("bigint"))
+    steps = Steps()
     while True:
-        paths = materialize(_extended(paths))
+        paths = steps.store(_extended(paths))
         if paths.where("_improved").isEmpty():
             return paths.where(F.col("src").isNull()).select(F.col("dst").alias("node"), "hops")
 

@@ -28,7 +28,8 @@ def lookup(
     if not null_safe:
         table = table.dropna(subset=list(pairs.values()))
         if how in ("inner", "left_semi"):
-            rows = rows.dropna(subset=list(pairs))
+            for name in pairs:
+                rows = rows.where(F.col(name).isNotNull())
     hidden = {name: f"_lookup_{name}" for name in pairs.values()}
     condition = [F.col(left).eqNullSafe(F.col(hidden[right])) for left, right in pairs.items()]
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())

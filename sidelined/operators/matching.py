@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.operators.constraints import repeated_keys, require_none
-from sidelined.operators.joins import lookup
+from sidelined.operators.joins import found_in, lookup
 from sidelined.storage import materialize
 
 # One attempt at matching: the left columns, each with the right column that it must equal as text.
@@ -37,9 +37,32 @@ def cascade_match(
     The passes are decided on the distinct keys alone, so the left rows are joined once however many
     passes there are, and a loose late pass is never expanded for a key that an earlier one settled.
     """
-    names = _left_columns(passes)
-    index = _keyed(right, [step.values() for step in passes], payload, null_safe)
-    chosen = with_first_pass(left.select(*names).distinct(), right, passes, null_safe)
+    index = match_index(right, passes, payload, null_safe)
+    return match_indexed(left, index, passes, keep_unmatched=keep_unmatched, require_unique=require_unique, amend=amend)
+
+
+def match_index(right: DataFrame, passes: Sequence[Pass], payload: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """The right rows' ``payload`` under the key of each pass. Once stored, it serves any number of left batches."""
+    return _keyed(right, [step.values() for step in passes], payload, null_safe)
+
+
+def entries_for(left: DataFrame, index: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    """The part of an index that the left rows could match. For few stored rows, the index is not shuffled."""
+    return found_in(index, _keyed(left, passes, [], null_safe=True), _PASS_KEY)
+
+
+def match_indexed(
+    left: DataFrame,
+    index: DataFrame,
+    passes: Sequence[Pass],
+    *,
+    keep_unmatched: bool = False,
+    require_unique: bool = False,
+    amend: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``cascade_match`` against a ``match_index``."""
+    names, payload = _left_columns(passes), index.drop(*_PASS_KEY).columns
+    chosen = _with_first_pass(left.select(*names).distinct(), index, passes)
     chosen = chosen.withColumn("_key", F.element_at(_keys(passes), F.col("match_pass")))
     links = lookup(chosen, index, _PASS_KEY, "inner").select(*names, *payload, "match_pass")
     if require_unique:
@@ -53,7 +76,11 @@ def with_first_pass(
     distinct_left: DataFrame, right: DataFrame, passes: Sequence[Pass], null_safe: bool = True
 ) -> DataFrame:
     """Add to distinct left rows the first ``match_pass`` that finds any right row, or null."""
-    index = _keyed(right, [step.values() for step in passes], [], null_safe).distinct()
+    return _with_first_pass(distinct_left, match_index(right, passes, [], null_safe), passes)
+
+
+def _with_first_pass(distinct_left: DataFrame, index: DataFrame, passes: Sequence[Pass]) -> DataFrame:
+    index = index.select(*_PASS_KEY).distinct()
     tries = _keyed(distinct_left, passes, distinct_left.columns, null_safe=True)
     outcomes = lookup(tries, index.withColumn("_hit", F.col("match_pass")), _PASS_KEY)
     return outcomes.groupBy(*distinct_left.columns).agg(F.min("_hit").alias("match_pass"))

@@ -1,15 +1,17 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
 Points are sorted along a space-filling curve and packed, a fixed number at a time, into boxes, and
-the boxes into larger boxes. A point's own box shows a radius within which its neighbours must lie.
-The search then descends from the outermost box, one join per level, and follows only boxes that
-reach into that radius. No box is larger than the others, however the points cluster.
+the boxes into larger boxes. A point's own box shows a radius within which its neighbours must lie, but
+for an outlier, or at a jump of the curve, that radius is far too wide. So a first descent from the
+outermost box, one join per level, follows only the few nearest boxes to tighten it. A second descent
+then follows every box that reaches into the radius. No box is larger than the others, however the points
+cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from sidelined.storage import materialize
 
 POINTS_PER_BOX = 32
 BOXES_PER_BOX = 16
+SCOUTED_BOXES = 6
 _CURVE_BITS = 40
 _MAX_BITS_PER_FEATURE = 12
 
@@ -36,15 +39,15 @@ def nearest_neighbours(points: DataFrame, key: str, features: Sequence[str], cou
     lowest = searched.where(F.col("place") <= count).withColumnRenamed(key, "neighbour")
     surplus = lookup(missing_from(points.select(key, *features), searched, [key]), lowest, features, "inner")
 
-    near = _within_reach(searched.drop("place"), key, features, count).where(F.col("neighbour") != F.col(key))
+    near = within_reach(searched.drop("place"), key, features, count).where(F.col("neighbour") != F.col(key))
     nearest = top_per_key(near, [key], ["distance", "neighbour"], count, "place")
     return nearest.select(key, "place", "neighbour", "distance").union(
         surplus.select(key, "place", "neighbour", F.lit(0.0))
     )
 
 
-def _within_reach(points: DataFrame, key: str, features: Sequence[str], count: int) -> DataFrame:
-    """Each point with all points no further away than the ``count``-th nearest in its own box."""
+def within_reach(points: DataFrame, key: str, features: Sequence[str], count: int) -> DataFrame:
+    """Each point with all points, itself included, within a radius that is known to hold ``count`` others."""
     size = max(POINTS_PER_BOX, count + 1)
     boxes = max(points.count() // size, 1)
     placed = with_row_id(materialize(_on_curve(points, features)), "_place", ["_curve", key], start=0)
@@ -68,11 +71,28 @@ def _within_reach(points: DataFrame, key: str, features: Sequence[str], count: i
         F.expr(f"box div {BOXES_PER_BOX ** (len(levels) - 1)}").alias("box"),
     )
     probes = spread(materialize(probes), key)
+
+    def nearest_few(reached: DataFrame) -> DataFrame:
+        order = ["distance", _distance_to_centre(F.col("col"), features), "box"]
+        return top_per_key(reached, [key], order, max(SCOUTED_BOXES, count + 1), "place")
+
+    scouted = _descend(probes, levels, features, nearest_few).where(F.col("place") == count + 1)
+    tightened = probes.join(scouted.select(key, "distance"), key, "left")
+    tightened = materialize(tightened.withColumn("radius", F.least("radius", "distance")).drop("distance"))
+    return _descend(spread(tightened, key), levels, features).select(key, F.col("box").alias("neighbour"), "distance")
+
+
+def _descend(
+    probes: DataFrame, levels: Sequence[DataFrame], features: Sequence[str], narrow: Callable | None = None
+) -> DataFrame:
+    """Open the probes' boxes level by level, down to the points within their radius, which end up in ``box``."""
+    reached = probes
     for level in reversed(levels):
-        opened = lookup(probes, level, ["box"]).select(key, *features, "radius", F.explode("contents"))
+        opened = lookup(reached.select(*probes.columns), level, ["box"]).select(*probes.columns, F.explode("contents"))
         reached = opened.withColumns({"box": F.col("col.item"), "distance": _distance(F.col("col"), features)})
-        probes = reached.where(F.col("distance") <= F.col("radius")).drop("col")
-    return probes.select(key, F.col("box").alias("neighbour"), "distance")
+        reached = reached.where(F.col("distance") <= F.col("radius"))
+        reached = narrow(reached) if narrow else reached
+    return reached
 
 
 def _packed(items: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -96,6 +116,11 @@ def _distance(item: Column, features: Sequence[str]) -> Column:
     return F.sqrt(sum(gap * gap for gap in gaps))
 
 
+def _distance_to_centre(item: Column, features: Sequence[str]) -> Column:
+    gaps = [(item[f"low_{name}"] + item[f"high_{name}"]) / 2 - F.col(name) for name in features]
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
 def _on_curve(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the place on a Z-order ``_curve`` over each feature's quantiles, which outliers cannot squash."""
     bits = min(_CURVE_BITS // len(features), _MAX_BITS_PER_FEATURE)

@@ -4,7 +4,8 @@ The sort key is cut into ranges of about equal size, one per task. A window hand
 own, and what the earlier ranges add up to is added afterwards. The cuts and those offsets are fixed
 in the plan as constants, so a retried task gives the same numbers.
 
-The rows are shuffled once, but their key columns are read up to three times before: pass a stored table.
+The rows are shuffled once, but their key columns are read twice before: pass a stored table, which
+need not even be counted.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sidelined.functions.arrays import constant_array
+from sidelined.storage import row_bound
 
-# A range of fewer rows is not worth a task and a file, so a small table gets few ranges, but never just one.
+# A range of fewer rows is not worth a task and a file, so a small table gets few ranges, or only one.
 MIN_RANGE_SETTING = "spark.sidelined.minRangeRows"
 DEFAULT_MIN_RANGE_ROWS = 25_000
 # Ranges of more rows are split even if the session asks for fewer shuffle partitions.
@@ -40,12 +42,20 @@ class Ranges:
     count: int
 
     @classmethod
-    def of(cls, df: DataFrame, order_by: OrderBy, balancing: DataFrame | None = None, per_task: int = 1) -> Ranges:
-        """Cut so that the ranges share the rows of ``df`` evenly, or those of its part ``balancing``."""
+    def of(
+        cls, df: DataFrame, order_by: OrderBy, balancing: DataFrame | None = None, per_task: int = 1, weight: int = 1
+    ) -> Ranges:
+        """Cut so that the ranges share the rows of ``df`` evenly, or those of its part ``balancing``.
+
+        Where a row is as much work as ``weight`` ordinary ones, ranges have that much fewer rows.
+        """
         parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
         named = [part.alias(f"part_{index}") for index, part in enumerate(parts)]
         key = parts[0] if len(parts) == 1 else F.struct(*named)
-        cuts = _sampled_cuts((df if balancing is None else balancing).select(key.alias("key")), per_task)
+        cuts = _sampled_cuts(df if balancing is None else balancing, key, per_task, weight)
+        if not cuts:
+            # A plain constant would be optimised away, and Spark would warn of a window without partitions.
+            return cls(df.withColumn(RANGE, F.pmod(F.hash(key), F.lit(1))), order_by, 1)
         return cls(with_bucket(df, RANGE, key, cuts), order_by, len(cuts) + 1)
 
     def one_per_task(self, rows: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ class Ranges:
     def _totals_before(self, amounts: Mapping[str, Column]) -> dict[str, Column]:
         """Each amount's sum over all ranges before the row's own."""
         per_range = self.rows.groupBy(RANGE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        sums = {row[RANGE]: row for row in per_range.collect()}
+        sums = {row[RANGE]: row for row in per_range.collect()} if self.count > 1 else {}
 
         def before(name: str) -> Column:
             sizes = (sums[number][name] if number in sums else 0 for number in range(self.count - 1))
@@ -104,13 +114,16 @@ def with_bucket(df: DataFrame, name: str, value: Column, cuts: Sequence) -> Data
     return df
 
 
-def _sampled_cuts(keys: DataFrame, per_task: int) -> list:
+def _sampled_cuts(df: DataFrame, key: Column, per_task: int, weight: int) -> list:
     """Ascending keys that part the rows evenly. A poor sample costs balance, but cannot change a result."""
-    settings, rows = keys.sparkSession.conf, keys.count()
-    worthwhile = rows // int(settings.get(MIN_RANGE_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
-    wanted = max(per_task * int(settings.get("spark.sql.shuffle.partitions")), rows // MAX_RANGE_ROWS)
+    settings, bound = df.sparkSession.conf, row_bound(df)
+    rows = df.count() if bound is None else bound
+    worthwhile = weight * rows // int(settings.get(MIN_RANGE_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
+    wanted = max(per_task * int(settings.get("spark.sql.shuffle.partitions")), weight * rows // MAX_RANGE_ROWS)
+    if worthwhile < 2:
+        return []
     ranges = max(2, min(worthwhile, wanted, MAX_RANGES))
-    sampled = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
+    sampled = df.select(key.alias("key")).sample(min(1.0, ranges * SAMPLES_PER_RANGE / rows), seed=0)
     sample = sampled.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     cuts = f"transform(sequence(1L, {ranges - 1}), cut -> get(keys, int(cut * size(keys) div {ranges})))"
     return json.loads(sample.selectExpr(f"to_json(array_compact({cuts}))").first()[0])

@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sidelined.storage import subset
+
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 _FEW_COLUMNS = 8
 
@@ -24,7 +25,7 @@ class Screened(NamedTuple):
 def screen(df: DataFrame, faults: Mapping[str, Column]) -> Screened:
     """Reject each row for the first of the named faults that it has."""
     reason = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
-    return Screened(df.where(reason.isNull()), df.withColumn("reason", reason).dropna(subset="reason"))
+    return Screened(subset(df, reason.isNull()), df.withColumn("reason", reason).dropna(subset="reason"))
 
 
 def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -71,19 +72,6 @@ def top_per_key(
     return df.withColumn(place, number).where(F.col(place) <= count)
 
 
-def thin_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key and Arrow batch, without a shuffle, ahead of a step that removes all repeats.
-
-    A flood of one key shrinks by thousands. The keys must be filled; only they go to Python.
-    """
-
-    @F.pandas_udf("boolean")
-    def is_repeat(batch: pd.DataFrame) -> pd.Series:
-        return batch.duplicated()
-
-    return df.where(~is_repeat.asNondeterministic()(F.struct(*keys)))
-
-
 def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Stack frames by column name, with each one's name in a new first column ``label``."""
     labelled = [part.select(F.lit(name).alias(label), "*") for name, part in parts.items()]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidelined.functions.numbers import or_zero
+from sidelined.functions.numbers import or_zero, total
 from sidelined.operators.intervals import totals_in_spans
 from sidelined.operators.joins import found_in, lookup
 from sidelined.operators.rows import top_per_key
@@ -19,6 +19,10 @@ from sidelined.storage import materialize
 _SPAN = ("date_from", "date_until")
 ABSENCE_KEY = ["code", *_SPAN]
 APPEARANCES_COMPARED = 3
+WORKLOAD_DAYS = 14
+WORKLOAD_STEP = 90
+# An injury is put down to an appearance at most this many days before it.
+ONSET_DAYS = 7
 
 
 def outlook(
@@ -95,6 +99,42 @@ def form_after_return(matched: DataFrame, gameweeks: DataFrame, count: int = APP
     )
 
 
+def rate_by_workload(matched: DataFrame, gameweeks: DataFrame) -> DataFrame:
+    """Injuries per 1,000 hours played, by position and by the minutes played in the two weeks before.
+
+    Each onset is charged to its player's last appearance in the week up to it. Appearances are summed per
+    day first, so the calendar bounds each player's window, and onsets are sorted in among those days.
+    """
+    onsets = materialize(matched.select("code", F.col("date_from").alias("date")).distinct())
+    rows = current_rows(gameweeks, "code", "date", "position", "minutes").where("minutes > 0 AND date IS NOT NULL")
+    summed = rows.groupBy("code", "date", "position").agg(
+        F.count("*").alias("appearances"), total("minutes"), F.max("row_seq").alias("row_seq")
+    )
+    played = materialize(found_in(summed, onsets, ["code"]))
+
+    days = played.groupBy("code", "date").agg(total("minutes"), F.max("row_seq").alias("row_seq"))
+    by_day = Window.partitionBy("code").orderBy(F.unix_date("date"))
+    earlier_minutes = or_zero(F.sum("minutes").over(by_day.rangeBetween(-WORKLOAD_DAYS, -1)))
+    appearance = F.when(F.col("row_seq").isNotNull(), F.struct("date", "row_seq"))
+    mixed = days.unionByName(onsets.dropna(), allowMissingColumns=True).select(
+        "code",
+        F.when(appearance.isNotNull(), earlier_minutes).alias("workload"),
+        F.max(appearance).over(by_day.rangeBetween(-ONSET_DAYS, 0)).alias("last"),
+    )
+    loads = mixed.groupBy("code", "last.date", F.col("last.row_seq").alias("last_seq")).agg(
+        (F.max("workload") - F.max("workload") % WORKLOAD_STEP).alias("workload_from"),
+        F.count_if(F.col("workload").isNull()).alias("onsets"),
+    )
+    injuries = F.when(F.col("row_seq") == F.col("last_seq"), F.col("onsets"))
+    return (
+        lookup(played, loads, ["code", "date"])
+        .withColumn("injuries", injuries)
+        .groupBy("position", "workload_from")
+        .agg(total("appearances"), F.count_distinct("code").alias("players"), total("minutes"), total("injuries"))
+        .withColumn("per_1000_hours", 60_000 * F.col("injuries") / F.col("minutes"))
+    )
+
+
 def _nearest_form(appearances: DataFrame, spans: DataFrame, day: str, count: int, later: bool) -> DataFrame:
     """Per code and ``day`` of the spans: the ``form`` over the nearest appearances on one side of it.
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.markup import INNER_HTML, TEXT, Pick, if_it_may_have_class, pick
-from sidelined.functions.urls import (
-    drop_segments,
-    is_numbered_page,
-    numbered_page,
-    with_section,
-    without_page_number,
-)
+from sidelined.functions.urls import drop_segments, is_numbered_page, numbered_page, with_section
 from sidelined.operators.constraints import any_overlong
-from sidelined.operators.joins import found_in, lookup
+from sidelined.operators.joins import lookup
 from sidelined.operators.ordering import with_row_id
 from sidelined.operators.rows import Screened, last_per_key, screen, spread
 from sidelined.plans import pages
@@ -46,16 +42,15 @@ def is_injury_page() -> Column:
     return F.col("url").contains(f"/{INJURY_SECTION}/")
 
 
-def latest_pages(fetches: DataFrame, with_class: str | None = None) -> DataFrame:
-    """Each address's newest successful fetch. Older fetches are dropped before any HTML is read.
+def latest_pages(fetches: DataFrame, take: Pick | Mapping, with_class: str | None = None) -> DataFrame:
+    """Each ``url`` with the ``page_id`` of its newest successful fetch, and what was ``found`` on that page.
 
-    If only pages ``with_class`` matter, the HTML of the others is dropped before the shuffle. Their
-    rows take part, since they can replace an older page that had the class.
+    Pages are read where they are scanned, so only what was found is shuffled, and never their HTML. If
+    only pages ``with_class`` matter, the others count as empty; they can still replace an older page.
     """
-    landed = fetches.where(succeeded()).drop("http_status")
-    if with_class:
-        landed = landed.withColumn("html", if_it_may_have_class(F.col("html"), with_class))
-    return last_per_key(landed, ["url"], ["fetched_at", "page_id"])
+    html = if_it_may_have_class(F.col("html"), with_class) if with_class else F.col("html")
+    read = fetches.where(succeeded()).select("url", "fetched_at", "page_id", pick(html, take).alias("found"))
+    return last_per_key(read, ["url"], ["fetched_at", "page_id"]).drop("fetched_at")
 
 
 def league_lists(fetches: DataFrame, site: str = SITE) -> DataFrame:
@@ -71,9 +66,8 @@ def league_lists(fetches: DataFrame, site: str = SITE) -> DataFrame:
             F.when(path != "#", F.concat(F.lit(site), path)).alias("team_url"),
         )
 
-    leagues = latest_pages(fetches.where(is_league_page()))
     cells = F.transform("found", read)
-    return leagues.select("url", pick(F.col("html"), TEAM_LINKS).alias("found")).select(
+    return latest_pages(fetches.where(is_league_page()), TEAM_LINKS).select(
         F.col("url").alias("league_url"),
         F.array_compact(cells["team_name"]).alias("names"),
         F.filter(cells, lambda cell: cell["team_url"].isNotNull()).alias("links"),
@@ -106,8 +100,7 @@ def team_urls(fetches: DataFrame, site: str = SITE) -> Screened:
 
 def listed_players(teams: DataFrame, fetches: DataFrame, site: str = SITE) -> Screened:
     """Each row of ``teams`` with everyone on its squad page, and the address of their injury page."""
-    squads = found_in(latest_pages(fetches, PLAYER_CLASS), teams, {"url": "team_url"})
-    squads = squads.select("url", pick(F.col("html"), PLAYER_LINKS).alias("links"))
+    squads = latest_pages(fetches, PLAYER_LINKS, PLAYER_CLASS).select("url", F.col("found").alias("links"))
     listed = lookup(teams, squads, {"team_url": "url"}, "inner").select(
         *teams.columns, F.posexplode("links").alias("index", "link")
     )
@@ -126,9 +119,8 @@ def player_urls(teams: DataFrame, fetches: DataFrame, site: str = SITE) -> Scree
 
 def numbered_pages(fetches: DataFrame) -> DataFrame:
     """The address of every numbered page that a paginated page stands for, landed or not."""
-    first_pages = latest_pages(fetches.where(~is_numbered_page(F.col("url"))), pages.PAGINATION_CLASS)
-    lists = first_pages.select("url", pick(F.col("html"), pages.PAGINATION).alias("pagination"))
-    numbers = pages.page_numbers(F.col("url"), F.col("pagination"))
+    lists = latest_pages(fetches.where(~is_numbered_page(F.col("url"))), pages.PAGINATION, pages.PAGINATION_CLASS)
+    numbers = pages.page_numbers(F.col("url"), F.col("found"))
     expanded = lists.select("url", F.explode(numbers).alias("page_no"), F.size(numbers).alias("page_count"))
     return expanded.withColumn("page_url", numbered_page(F.col("url"), F.col("page_no")))
 
@@ -139,7 +131,7 @@ def injury_rows(players: DataFrame, fetches: DataFrame) -> Screened:
     A paginated history is taken from its numbered pages, oldest first. Every page is read once,
     however many players list it.
     """
-    read = materialize(pages.read_injury_pages(_pages_of_histories(players, fetches)))
+    read = materialize(latest_injury_pages(fetches))
     first_pages = lookup(players, read.select("url", "pagination"), {"player_url": "url"}, "inner")
     paginated, player_url = F.col("pagination").isNotNull(), F.col("player_url")
     numbers = F.when(paginated, pages.page_numbers(player_url, F.col("pagination"))).otherwise(F.array(F.lit(1)))
@@ -158,12 +150,7 @@ def injury_rows(players: DataFrame, fetches: DataFrame) -> Screened:
     return Screened(numbered.select("injury_id", *values), rejected.drop("paginated", "page_no"))
 
 
-def _pages_of_histories(players: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The latest pages under the players' addresses, numbered ones included.
-
-    They are chosen by their addresses alone, so the HTML passes one evenly spread shuffle at most.
-    """
-    histories = players.select(without_page_number(F.col("player_url")).alias("history"))
-    latest = latest_pages(fetches.drop("html")).select("page_id", without_page_number(F.col("url")).alias("history"))
-    chosen = found_in(latest, histories, ["history"]).select("page_id")
-    return spread(fetches.where(succeeded()), "page_id").join(chosen, "page_id", "left_semi")
+def latest_injury_pages(fetches: DataFrame) -> DataFrame:
+    """All that the newest page of each address in the injury section holds. Every player's address is there."""
+    landed = spread(fetches.where(succeeded() & is_injury_page()), "page_id")
+    return pages.injury_page_fields(latest_pages(landed, pages.INJURY_PAGE))

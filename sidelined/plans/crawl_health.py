@@ -77,11 +77,15 @@ def frontier(fetches: DataFrame, site: str = crawl.SITE) -> DataFrame:
     )
 
 
+def link_targets(fetches: DataFrame, site: str = crawl.SITE) -> DataFrame:
+    """Each landed page with the distinct addresses that it links to."""
+    targets = F.array_distinct(F.transform("found", lambda href: resolve(href, site)))
+    return crawl.latest_pages(fetches, Pick("a", "href")).select("page_id", "url", targets.alias("targets"))
+
+
 def link_depth(fetches: DataFrame, site: str = crawl.SITE) -> DataFrame:
     """Per landed page: the fewest links from a league page (null if unreachable), and the pages linking to it."""
-    picked = crawl.latest_pages(fetches).select("page_id", "url", pick(F.col("html"), Pick("a", "href")).alias("hrefs"))
-    targets = F.array_distinct(F.transform("hrefs", lambda href: resolve(href, site)))
-    landed = materialize(picked.select("page_id", "url", targets.alias("targets")))
+    landed = materialize(link_targets(fetches, site))
 
     outgoing = landed.select(F.col("page_id").alias("src"), F.explode("targets").alias("url"))
     resolved = lookup(outgoing, landed.select("url", F.col("page_id").alias("dst")), ["url"], "inner")

@@ -18,6 +18,8 @@ QUANTILE_ACCURACY = 1_000
 # A sketch keeps 2**14 hashes: it is exact up to that many players, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 SUMMARY_KEY = ["season", "nationality"]
+# How the summaries of several loads become one.
+SUMMARY_TOTALS = {"row_count": "sum(row_count)", "sketch": f"theta_union_agg(sketch, {SKETCH_BITS})"}
 
 
 def recovery_quantiles(raw: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
@@ -43,12 +45,6 @@ def player_summaries(raw: DataFrame) -> DataFrame:
     )
 
 
-def combine_summaries(summaries: DataFrame) -> DataFrame:
-    """One summary per season and nationality from those of several loads."""
-    merged = F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")
-    return summaries.groupBy(*SUMMARY_KEY).agg(total("row_count"), merged)
-
-
 def distinct_players(summaries: DataFrame) -> DataFrame:
     """Estimated distinct players per season and nationality, with all subtotals, from summaries alone."""
     by_season, by_nationality = F.col("season").isNotNull(), F.col("nationality").isNotNull()

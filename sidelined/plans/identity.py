@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,15 @@ from sidelined.functions.text import fold_letters, is_present
 from sidelined.operators.fuzzy import within_two_edits
 from sidelined.operators.graph import connected_components
 from sidelined.operators.joins import lookup
-from sidelined.operators.matching import apply_overrides, cascade_match, with_first_pass, with_winning_rule
+from sidelined.operators.matching import (
+    apply_overrides,
+    cascade_match,
+    entries_for,
+    match_index,
+    match_indexed,
+    with_first_pass,
+    with_winning_rule,
+)
 from sidelined.operators.rows import first_per_key
 from sidelined.plans.cleaning import clean_injuries
 from sidelined.storage import materialize
@@ -45,9 +53,24 @@ def assign_codes(
 
     ``cleaned`` is read twice, the first time for its names and clubs alone.
     """
-    overridden = partial(apply_overrides, rules=code_overrides, target="code", fields=OVERRIDE_FIELDS)
+    players, amend = _with_team(cleaned), _overridden_by(code_overrides)
+    return cascade_match(players, materialize(game_roster), PASSES, ["code"], keep_unmatched=keep_unmatched, amend=amend)
+
+
+def roster_index(game_roster: DataFrame) -> DataFrame:
+    """The roster's codes under the keys of all passes."""
+    return match_index(game_roster, PASSES, ["code"])
+
+
+def code_arrivals(cleaned: DataFrame, index: DataFrame, code_overrides: DataFrame) -> DataFrame:
+    """As ``assign_codes`` with the unmatched rows, for a small stored batch and a stored ``roster_index``."""
     players = _with_team(cleaned)
-    return cascade_match(players, game_roster, PASSES, ["code"], keep_unmatched=keep_unmatched, amend=overridden)
+    needed = materialize(entries_for(players, index, PASSES))
+    return match_indexed(players, needed, PASSES, keep_unmatched=True, amend=_overridden_by(code_overrides))
+
+
+def _overridden_by(code_overrides: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return partial(apply_overrides, rules=code_overrides, target="code", fields=OVERRIDE_FIELDS)
 
 
 def unmatched_players(cleaned: DataFrame, game_roster: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ TABLE_HEADERS = Pick("table", Pick("th"), first=True)
 TABLE = Pick("table", {"headers": Pick("th"), "rows": Pick("tr", Pick("td"))}, first=True)
 PAGINATION_CLASS = "tm-pagination"
 PAGINATION = Pick(f"ul.{PAGINATION_CLASS}", Pick("a"), first=True)
+INJURY_PAGE = {"profile": PROFILE, "table": TABLE, "pagination": PAGINATION}
 
 # A table with fewer header cells is some other table.
 MIN_HEADER_CELLS = len(INJURY_CELLS)
@@ -72,10 +73,13 @@ def injury_tables(pages: DataFrame) -> DataFrame:
 
 def read_injury_pages(pages: DataFrame) -> DataFrame:
     """All that an injury page holds, in one reading: profile fields, ``table`` and ``pagination``."""
-    found = pick(F.col("html"), {"profile": PROFILE, "table": TABLE, "pagination": PAGINATION})
-    return pages.select("page_id", "url", found.alias("page")).select(
-        "page_id", "url", *_profile_fields(F.col("page.profile")), "page.table", "page.pagination"
-    )
+    return injury_page_fields(pages.withColumn("found", pick(F.col("html"), INJURY_PAGE)))
+
+
+def injury_page_fields(read_pages: DataFrame) -> DataFrame:
+    """Spread out what the pick ``INJURY_PAGE`` has ``found``."""
+    profile = _profile_fields(F.col("found.profile"))
+    return read_pages.select("page_id", "url", *profile, "found.table", "found.pagination")
 
 
 def table_rows(read_pages: DataFrame, keep: Sequence[str]) -> DataFrame:

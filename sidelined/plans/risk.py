@@ -11,7 +11,7 @@ from sidelined.operators.ordering import with_row_id
 from sidelined.operators.ranking import with_approx_percentile, with_percentile
 from sidelined.operators.rows import Screened, first_per_key
 from sidelined.plans.cleaning import is_closed
-from sidelined.storage import materialize
+from sidelined.storage import materialize, subset
 
 # Missed games are spread over the years since this age.
 CAREER_START_AGE = 18
@@ -81,9 +81,8 @@ def approx_risk_percentiles(matched: DataFrame, max_error: float = 0.01) -> Data
 
 def closed_injuries(matched: DataFrame) -> DataFrame:
     """The finished injuries of matched players, numbered afresh in their original order."""
-    closed = matched.where(is_closed()).withColumnRenamed("injury_id", "source_id")
-    numbered = with_row_id(closed, "injury_id", ["source_id", "code"])
-    return numbered.select("code", *INJURY_START, *INJURY_END, *INJURY_COST, "injury_id")
+    numbered = with_row_id(subset(matched, is_closed()), "number", ["injury_id", "code"])
+    return numbered.select("code", *INJURY_START, *INJURY_END, *INJURY_COST, F.col("number").alias("injury_id"))
 
 
 def injury_records(bios: DataFrame, closed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from sidelined.operators.ranking import number_by_first_appearance
 from sidelined.operators.rows import Screened, first_per_key, screen, top_per_key
 from sidelined.sources.schemas import columns
 from sidelined.storage import materialize
+from sidelined.threads import side_by_side
 
 DIM_PLAYERS = columns(
     """player_id bigint, player_name string, age double, height double, nationality string, int_caps double,
@@ -181,11 +182,23 @@ def best_value_picks(players: DataFrame, max_risk: int = 5, picks: int = 10) ->
 
 
 def _keyed(gameweeks: DataFrame, teams: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """The match rows with the fact's keys. They are numbered last, so that the fact is stored in order."""
-    ranges = Ranges.of(gameweeks, ["row_seq"])
-    rows = lookup(ranges.rows, teams, ["team"], null_safe=True)
-    rows = lookup(rows, fixtures.select("fixture", "fixture_id"), ["fixture"], null_safe=True)
-    keys = {"performance_id": ranges.row_id(), "date_id": F.col("date"), "player_id": F.col("id")}
+    """The match rows with the fact's keys. They are numbered last, so that the fact is stored in order.
+
+    Both ids are resolved on the distinct pairs of team and fixture. The wide rows are then joined only
+    once, and the fixtures spread a team that holds a large share of them.
+    """
+
+    def numbering() -> tuple[Ranges, Column]:
+        ranges = Ranges.of(gameweeks, ["row_seq"])
+        return ranges, ranges.row_id()
+
+    with side_by_side(gameweeks.sparkSession) as start:
+        numbered = start(numbering)
+        pairs = lookup(gameweeks.select("team", "fixture").distinct(), teams, ["team"], null_safe=True)
+        pairs = materialize(lookup(pairs, fixtures.select("fixture", "fixture_id"), ["fixture"], null_safe=True))
+    ranges, row_id = numbered.result()
+    rows = lookup(ranges.rows, pairs, ["team", "fixture"], null_safe=True)
+    keys = {"performance_id": row_id, "date_id": F.col("date"), "player_id": F.col("id")}
     return ranges.one_per_task(rows).withColumns(keys).drop(RANGE)
 
 

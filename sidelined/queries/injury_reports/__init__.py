@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sidelined.jobs.run import session_day
 from sidelined.plans import availability, episodes, estimates, identity, risk, scrapes
-from sidelined.queries.inputs import matched_absences, matched_profiles
+from sidelined.queries.inputs import matched_absences, matched_onsets, matched_profiles
 from sidelined.sources.catalog import Catalog
 
 
@@ -72,6 +72,12 @@ def form_after_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.form_after_return(matched_absences(sources), sources["gameweeks"])
 
 
+def injury_rate_by_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injuries per 1,000 hours played, by position and by the minutes played in the two weeks before."""
+    sources = Catalog(spark, data_dir)
+    return availability.rate_by_workload(matched_onsets(sources), sources["gameweeks"])
+
+
 def risk_within_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's injury risk among club-mates, beside the risk among all players."""
     sources = Catalog(spark, data_dir)

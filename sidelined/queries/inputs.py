@@ -23,6 +23,12 @@ def matched_absences(sources: Catalog) -> DataFrame:
     return _with_codes(sources, materialize(relevant))
 
 
+def matched_onsets(sources: Catalog) -> DataFrame:
+    """Stands in for the matched rows where only the days on which injuries began matter."""
+    onsets = cleaned_injuries(sources).select("first_name", "second_name", "current_club", "date_from").distinct()
+    return _with_codes(sources, materialize(onsets))
+
+
 def matched_profiles(sources: Catalog) -> DataFrame:
     """Stands in for the matched rows where only careers matter, and is summed up before the matching."""
     return _with_codes(sources, materialize(risk.summed_per_biography(cleaned_injuries(sources))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sidelined.plans import clubs, players, star
+from sidelined.plans import clubs, players, squad, star
 from sidelined.queries.inputs import player_dimension
 from sidelined.sources.catalog import Catalog
 
@@ -22,6 +22,12 @@ def best_value_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.best_value_picks(player_dimension(Catalog(spark, data_dir)))
 
 
+def pick_squad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen low-risk players with most predicted points that the budget, the quotas and the club limit allow."""
+    sources = Catalog(spark, data_dir)
+    return squad.pick_squad(player_dimension(sources), sources["gameweeks"])
+
+
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season in sums, with the percentile of their points."""
     return players.season_totals(_gameweeks(spark, data_dir))

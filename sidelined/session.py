@@ -7,6 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# No stream drops late rows, so its state only grows and must be able to leave the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # These apply unless the cluster, spark-submit or the caller sets them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,11 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this timestamp type has statistics that filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No stream drops late rows, so its state only grows and must be able to leave the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
 }
 # These are read once, when the session starts.
 STARTUP_SETTINGS = {
@@ -36,12 +39,16 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(options or {})}).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unless_set(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session has no value of its own for."""
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

@@ -1,42 +1,61 @@
-"""Merging a batch into a stored table that has one row per key."""
+"""How the batches of a merged table combine into its current rows.
+
+A merge never rewrites the stored table: it adds the combined batch as one more part. The rule is stored
+with the table, and is applied when parts are read or folded together.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.operators.constraints import repeated_keys
-from sidelined.operators.joins import found_in, lookup
-from sidelined.sinks.warehouse import Transaction
+from sidelined.operators.joins import found_in, lookup, missing_from
 from sidelined.storage import materialize
 
 # Reduces rows of a table's shape to those that the table keeps for each key.
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def merge_into(transaction: Transaction, table: str, batch: DataFrame, keys: Sequence[str], combine: Combine) -> None:
-    """Merge ``batch`` into the table, which is created if need be.
+@dataclass(frozen=True)
+class MergeRule:
+    """What a table keeps for each value of ``keys``. All expressions are SQL text, so that a commit can hold them.
 
-    If ``combine`` ignores order and repeats, as minima and maxima do, then so does the merge: batches
-    can come late or twice. Of the stored table only the key columns are read whole, and files without
-    a key of the batch stay as they are. ``batch`` is read twice, the first time for its keys alone.
+    The columns in ``totals`` are aggregates, which must give the same however the rows are grouped
+    first. All other columns come from the row with the greatest ``newest_by``; with ``keep_ties``, all
+    distinct rows that share it stay. A key is left out unless its combined row satisfies ``keep_if``.
+    A ``wide`` batch is searched for repeated keys first, so that only their rows are shuffled.
     """
-    if not transaction.has(table):
-        transaction.replace(table, combine(batch))
-        return
-    stored = transaction.read(table)
-    located = stored.select(*keys, F.substring_index("_metadata.file_path", "/", -2).alias("part"))
-    hit = found_in(located, batch, keys, null_safe=True).select("part").distinct()
-    # These are names of files, of which Spark holds the full list here anyway.
-    touched = {row["part"] for row in hit.collect()}
-    untouched = {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()} - touched
-
-    rows = batch.select(*stored.columns)
-    if touched:
-        rows = transaction.read(table, sorted(touched)).union(rows)
-    transaction.replace(table, combine(rows).select(*stored.columns), keep=sorted(untouched))
+
+    keys: Sequence[str]
+    newest_by: Sequence[str] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
+    keep_ties: bool = False
+    keep_if: str = "true"
+    wide: bool = False
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        order = f"({', '.join(self.newest_by)})"
+        if self.keep_ties:
+            ranked = rows.distinct().withColumn("_order", F.expr(order))
+            newest = ranked.groupBy(*self.keys).agg(F.max("_order").alias("_order"))
+            return lookup(ranked, newest, newest.columns, "left_semi", null_safe=True).drop("_order")
+        values = {name: f"max_by(`{name}`, {order})" for name in rows.drop(*self.keys).columns} | dict(self.totals)
+        if not values:
+            return rows.distinct()
+        combined = rows.groupBy(*self.keys).agg(*[F.expr(f"{value} AS `{name}`") for name, value in values.items()])
+        return combined.where(self.keep_if).select(*rows.columns)
+
+    def combine_batch(self, batch: DataFrame) -> DataFrame:
+        return only_where_repeated(self.combine, self.keys)(batch) if self.wide else self.combine(batch)
+
+    def update(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Combine rows that are combined already with a few changes. Rows of other keys bypass the aggregate."""
+        touched = found_in(base, changes, self.keys, null_safe=True)
+        return missing_from(base, changes, self.keys, null_safe=True).union(self.combine(touched.union(changes)))
 
 
 def only_where_repeated(combine: Combine, keys: Sequence[str]) -> Combine:

@@ -1,11 +1,11 @@
 """Parquet tables that are published whole or not at all.
 
 Overwriting a folder deletes the old rows before the new ones exist. So Spark always writes to a new
-folder, ``<root>/<table>/<version>``, and a small numbered file in ``<root>/_commits`` says which
-folders are current. Renaming that file into place publishes any number of tables in one step.
+folder, ``<root>/<table>/<part>``, and a small numbered file in ``<root>/_commits`` says which parts
+are current. Renaming that file into place publishes any number of tables in one step.
 
-Published files are never deleted, since a reader may still be using them; ``unused_folders`` lists
-what a retention policy may remove.
+Publishing deletes no files, since a reader may still be using them; ``unused_folders`` lists what a
+retention policy may remove.
 """
 
 from __future__ import annotations
@@ -13,20 +13,34 @@ from __future__ import annotations
 import json
 import threading
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sidelined.errors import CommitError, ConstraintError, SourceError
-from sidelined.storage import Location, OwnLocation, write_parquet
+from sidelined.errors import CommitError, SourceError
+from sidelined.operators.constraints import require_columns
+from sidelined.operators.joins import found_in
+from sidelined.sinks.merge import MergeRule
+from sidelined.storage import Location, OwnLocation, with_row_bound, write_parquet
 
+# A table with more small parts than this has the smallest ones folded together.
+MAX_SMALL_PARTS = 12
+SMALL_PART_ROWS = 50_000_000
+# A lookup hands the scan at most this many key values to skip files by.
+_MAX_PUSHED_VALUES = 500
 _COMMIT_LOCK = threading.Lock()
 
 
 class Snapshot:
-    """The tables of one commit, and the ``marks`` in which jobs note how far they have come."""
+    """The tables of one commit, and the ``marks`` in which jobs note how far they have come.
+
+    A table's entry has its ``schema``, its ``parts`` with their numbers of rows, its merge ``rule`` if it
+    has one, and a ``revision`` that changes with its content, but not when parts are only folded.
+    """
 
     def __init__(self, root: Location, number: int, tables: dict, marks: dict):
         self.root = root
@@ -37,46 +51,115 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or only those in some of its files or folders."""
+    def parts(self, table: str) -> dict[str, int]:
         if not self.has(table):
             raise SourceError(f"table {table} has not been published in {self.root.path}")
-        entry, folder = self.tables[table], (self.root / table).path
-        paths = [f"{folder}/{part}" for part in (entry["parts"] if parts is None else parts)]
-        return self.root.spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(*paths)
+        return self.tables[table]["parts"]
+
+    def stored_rows(self, table: str) -> int:
+        """The rows in the table's files, known without a job. Those of a merged table may combine into fewer."""
+        return sum(self.parts(table).values())
+
+    def read(self, table: str) -> DataFrame:
+        return with_row_bound(self._combined(table, self.parts(table)), self.stored_rows(table))
+
+    def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a merged table whose keys are in ``wanted``. Files without their first key are skipped."""
+        rule, rows = self._rule(table), self._scan(table, self.parts(table))
+        first_key = F.col(rule.keys[0])
+        values = [row[0] for row in wanted.select(first_key).dropna().distinct().take(_MAX_PUSHED_VALUES + 1)]
+        if len(values) <= _MAX_PUSHED_VALUES:
+            rows = rows.where(first_key.isin(values) | first_key.isNull())
+        return rule.combine(found_in(rows, wanted, rule.keys, null_safe=True))
+
+    def _rule(self, table: str) -> MergeRule | None:
+        return MergeRule(**rule) if (rule := self.tables[table]["rule"]) else None
+
+    def _schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(self.tables[table]["schema"])
+
+    def _scan(self, table: str, parts: Collection[str]) -> DataFrame:
+        folder = (self.root / table).path
+        return self.root.spark.read.schema(self._schema(table)).parquet(*[f"{folder}/{part}" for part in parts])
+
+    def _combined(self, table: str, parts: Mapping[str, int]) -> DataFrame:
+        rule, largest = self._rule(table), max(parts, key=parts.get)
+        if rule is None or len(parts) == 1:
+            return self._scan(table, parts)
+        if parts[largest] >= 0.9 * sum(parts.values()):
+            return rule.update(self._scan(table, [largest]), self._scan(table, parts.keys() - {largest}))
+        return rule.combine(self._scan(table, parts))
 
 
 class Transaction(Snapshot):
-    """A snapshot plus its own writes, which nobody else sees before the commit."""
+    """A snapshot plus its own writes, which nobody else sees before the commit.
+
+    Rows for an existing table must have exactly its columns and types, in any order.
+    """
 
-    def __init__(self, base: Snapshot):
+    def __init__(self, base: Snapshot, allow_new_schemas: bool):
         super().__init__(base.root, base.number, dict(base.tables), dict(base.marks))
         self.base = base
         self.written: list[OwnLocation] = []
+        self._allow_new_schemas = allow_new_schemas
 
-    def replace(self, table: str, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Make ``df`` the table, beside the parts to ``keep``, and return the rows just written."""
-        if keep and df.dtypes != self.read(table, keep[:1]).dtypes:
-            raise ConstraintError(f"rows added to {table} must have its columns, not {df.dtypes}")
-        folder = (self.root / table).new_child()
-        self.written.append(folder)
-        write_parquet(df, folder)
-        self.tables[table] = {"schema": df.schema.jsonValue(), "parts": [*keep, folder.name]}
-        return self.read(table, [folder.name])
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Make ``df`` the table, and return its stored rows."""
+        self._add_part(table, df if self._allow_new_schemas else self._fitted(table, df), beside={})
+        return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add ``df`` to the table, which is created if need be, and return the rows just written."""
-        return self.replace(table, df, keep=self.tables[table]["parts"] if self.has(table) else ())
+        return self._extend(table, self._fitted(table, df))
+
+    def merge(self, table: str, batch: DataFrame, rule: MergeRule) -> DataFrame:
+        """Merge ``batch`` into the table without reading that, and return the combined batch as written.
+
+        If the rule ignores order and repeats, as minima and maxima do, batches can come late or twice.
+        """
+        combined = self._fitted(table, rule.combine_batch(batch))
+        return self._extend(table, combined.sortWithinPartitions(*rule.keys), rule)
+
+    def fold(self, table: str, parts: Collection[str], files: int | None = None) -> None:
+        """Rewrite some parts as one, of evenly sized ``files``. The table's content stays the same."""
+        chosen = {part: self.parts(table)[part] for part in parts}
+        rows, rule = self._combined(table, chosen), self._rule(table)
+        rows = rows.repartition(files) if files else rows.hint("rebalance")
+        folded = self._write(table, rows.sortWithinPartitions(*rule.keys) if rule else rows)
+        self.tables[table] = self.tables[table] | {"parts": _without(self.parts(table), chosen) | folded}
+
+    def _fitted(self, table: str, df: DataFrame) -> DataFrame:
+        return require_columns(df, self._schema(table), table) if self.has(table) else df
+
+    def _extend(self, table: str, df: DataFrame, rule: MergeRule | None = None) -> DataFrame:
+        part = self._add_part(table, df, self.parts(table) if self.has(table) else {}, rule)
+        if due := parts_to_fold(self.parts(table)):
+            self.fold(table, due)
+        return self._scan(table, part)
+
+    def _add_part(self, table: str, df: DataFrame, beside: dict, rule: MergeRule | None = None) -> dict[str, int]:
+        part = self._write(table, df)
+        if any(part.values()) or not beside:
+            described = {"schema": df.schema.jsonValue(), "rule": rule and asdict(rule)}
+            self.tables[table] = described | {"parts": beside | part, "revision": min(part)}
+        return part
+
+    def _write(self, table: str, df: DataFrame) -> dict[str, int]:
+        folder = (self.root / table).new_child()
+        self.written.append(folder)
+        return {folder.name: write_parquet(df, folder)}
 
 
 class Warehouse:
-    """The tables under one folder.
+    """The tables under one folder. A replacement may change a table's columns only with ``allow_new_schemas``.
 
     Several processes may write at once only where a rename refuses to overwrite, as on HDFS.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, allow_new_schemas: bool = False):
         self.root = Location(spark, root)
+        self._allow_new_schemas = allow_new_schemas
+        self._own_parts: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Tables read from one snapshot always belong together."""
@@ -93,7 +176,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all that the block writes. If it raises, remove those files and publish nothing."""
-        transaction = Transaction(self.snapshot())
+        transaction = Transaction(self.snapshot(), self._allow_new_schemas)
         try:
             yield transaction
         except BaseException:
@@ -102,6 +185,7 @@ class Warehouse:
             raise
         with _COMMIT_LOCK:
             self._commit(transaction)
+            self._own_parts.update(folder.name for folder in transaction.written)
 
     def publish(self, table: str, df: DataFrame) -> DataFrame:
         """Replace one table and return it."""
@@ -110,16 +194,26 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The folders of published tables that the latest commit does not need, or not yet."""
-        unused = []
-        for table, entry in self.snapshot().tables.items():
-            folder, used = self.root / table, {part.split("/")[0] for part in entry["parts"]}
-            unused += [f"{folder.path}/{name}" for name in folder.names() if name not in used]
-        return unused
+        latest = self.snapshot()
+        return [
+            f"{(self.root / table).path}/{name}"
+            for table in latest.tables
+            for name in (self.root / table).names()
+            if name not in latest.parts(table)
+        ]
+
+    def remove_superseded(self, table: str) -> None:
+        """Remove the parts that the table no longer needs, as far as this very object wrote and committed them."""
+        folder = self.root / table
+        own = self._own_parts.intersection(folder.names())
+        for name in own - self.snapshot().parts(table).keys():
+            OwnLocation(folder, name).remove()
+            self._own_parts.remove(name)
 
     def _commit(self, transaction: Transaction) -> None:
         latest = self.snapshot()
         content = {
-            "tables": _rebased(transaction.base.tables, transaction.tables, latest.tables),
+            "tables": _rebased(transaction.base.tables, transaction.tables, latest.tables, _fold_beside_load),
             "marks": _rebased(transaction.base.marks, transaction.marks, latest.marks),
         }
         if content == {"tables": latest.tables, "marks": latest.marks}:
@@ -134,9 +228,39 @@ class Warehouse:
         return self.root / f"_commits/{number:012d}.json"
 
 
-def _rebased(base: dict, own: dict, latest: dict) -> dict:
-    """The latest entries with one's own changes, provided that nobody else changed the same ones."""
+def parts_to_fold(parts: Mapping[str, int]) -> list[str]:
+    """If there are too many small parts: the smallest, up to one that is over twice as large as all before it.
+
+    A row's part grows by half with each fold, so a row is rewritten only logarithmically often.
+    """
+    small = sorted((part for part in parts if parts[part] < SMALL_PART_ROWS), key=parts.get)
+    if len(small) <= MAX_SMALL_PARTS:
+        return []
+    count = 2
+    while count < len(small) and parts[small[count]] <= 2 * sum(map(parts.get, small[:count])):
+        count += 1
+    return small[:count]
+
+
+def _without(parts: Mapping[str, int], others: Collection[str]) -> dict[str, int]:
+    return {part: rows for part, rows in parts.items() if part not in others}
+
+
+def _rebased(base: dict, own: dict, latest: dict, reconcile: Callable | None = None) -> dict:
+    """The latest entries with one's own changes, provided that others' changes to the same ones ``reconcile``."""
     changes = {name: entry for name, entry in own.items() if entry != base.get(name)}
-    if contested := [name for name in changes if latest.get(name) != base.get(name)]:
+    for name, entry in changes.items():
+        if latest.get(name) != base.get(name):
+            changes[name] = reconcile(base[name], entry, latest[name]) if reconcile and name in base else None
+    if contested := [name for name, entry in changes.items() if entry is None]:
         raise CommitError(f"another run changed {', '.join(contested)} meanwhile")
     return latest | changes
+
+
+def _fold_beside_load(base: dict, own: dict, other: dict) -> dict | None:
+    """Both changes to a table, if one of them only folded parts that the other left alone."""
+    folding, loading = (own, other) if own["revision"] == base["revision"] else (other, own)
+    folded = _without(base["parts"], folding["parts"])
+    if folding["revision"] != base["revision"] or _without(folded, loading["parts"]):
+        return None
+    return loading | {"parts": _without(loading["parts"], folded) | _without(folding["parts"], base["parts"])}

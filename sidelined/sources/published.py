@@ -27,5 +27,5 @@ class PublishedSource:
         return self.snapshot.read(self.table)
 
     def freeze(self, spark: SparkSession, declared: Mapping[str, str]) -> FrozenSource:
-        parts = pa.table({"part": self.snapshot.tables[self.table]["parts"]})
+        parts = pa.table({"part": list(self.snapshot.parts(self.table))})
         return FrozenSource(self.read(spark, declared), version=spark.createDataFrame(parts))

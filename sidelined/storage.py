@@ -12,7 +12,7 @@ from functools import cache
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.errors import SidelinedError
@@ -44,6 +44,11 @@ class Location:
         """The names of the entries in this folder."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each data file in this folder."""
+        entries = self._files.listStatus(self._hadoop_path)
+        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:
@@ -91,6 +96,7 @@ class _Stored(NamedTuple):
 
 _SCRATCH_NAME = f"sidelined-{_unique_name()}"
 _stored: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
+_row_bounds: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _tables_in_scope: ContextVar[list[OwnLocation] | None] = ContextVar("tables_in_scope", default=None)
 
 
@@ -130,12 +136,43 @@ def row_count(df: DataFrame) -> int:
     return _stored[df].rows if df in _stored else df.count()
 
 
+def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Return ``df``, noting that it has at most so many ``rows``."""
+    _row_bounds[df] = rows
+    return df
+
+
+def row_bound(df: DataFrame) -> int | None:
+    """How many rows ``df`` has at most, if that is known without a job."""
+    return _stored[df].rows if df in _stored else _row_bounds.get(df)
+
+
+def subset(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows that satisfy the condition, under any bound that is known for all of them."""
+    bound = row_bound(df)
+    return df.where(condition) if bound is None else with_row_bound(df.where(condition), bound)
+
+
 def release(*tables: DataFrame) -> None:
-    """Remove results of ``materialize`` that nothing will read again, such as the earlier steps of an iteration."""
+    """Remove results of ``materialize`` that nothing will read again."""
     for table in tables:
         _stored.pop(table).folder.remove()
 
 
+class Steps:
+    """The tables of an iteration in which each step is computed from the one before alone."""
+
+    def __init__(self) -> None:
+        self._latest: list[DataFrame] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``materialize`` the next step, and remove the table of the one before."""
+        table = materialize(df)
+        release(*self._latest)
+        self._latest = [table]
+        return table
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, the tables that this thread materializes in it.

@@ -9,44 +9,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.functions.dates import utc_day, week_start
-from sidelined.functions.numbers import total
 from sidelined.jobs.run import Run
-from sidelined.operators.joins import found_in
-from sidelined.operators.rows import last_per_key, thin_repeats
-from sidelined.plans.players import current_rows
-from sidelined.sinks.merge import merge_into
+from sidelined.operators.joins import missing_from
+from sidelined.sinks.merge import MergeRule
 from sidelined.sinks.warehouse import Transaction
 from sidelined.storage import materialize
 from sidelined.streaming.publishing import CATCH_UP, Pace, publish_batches
 
 VERSIONS = "live_gameweek_versions"
+SEEN_VERSIONS = "live_seen_gameweek_versions"
 COUNTED_ROWS = "live_counted_gameweeks"
 WEEKLY_POINTS = "live_club_weekly_points"
 
 # These say when a row came, not what it holds.
 DELIVERY_COLUMNS = ("row_seq", "loaded_at")
-_ROW_KEY = ["player_id", "fixture"]
-_WEEK_KEY = ["team", "week_start"]
+_DIGESTS = ("digest_0", "digest_1")
 _FIGURES = ("total_points", "goals_scored", "minutes")
 _TOTALS = ("player_rows", *_FIGURES)
 
+# The fixture leads the keys, because a batch is about few fixtures, and most stored files about others.
+_EACH_VERSION = MergeRule(["fixture", "id", *_DIGESTS])
+_NEWEST_ROW = MergeRule(["fixture", "id"], newest_by=["row_seq"])
+# All zeros mean no change in a batch, and no rows left in the table.
+_WEEKLY_SUMS = MergeRule(
+    ["week_start", "team"],
+    totals={name: f"coalesce(sum({name}), 0)" for name in _TOTALS},
+    keep_if=" OR ".join(f"{name} <> 0" for name in _TOTALS),
+)
+
 
 def drop_redeliveries(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each version of a match row once: corrections pass, plain repeats do not.
 
-    The state holds the player and a 128-bit digest per version instead of the row. Streaming
-    deduplication has no step before its shuffle, so copies are first thinned where they are read;
-    otherwise a flood of one row would meet in one task.
+    No version may ever be forgotten, so their 128-bit digests are a table, not state in the executors.
+    Repeats within a batch are dropped by an aggregate, which thins a flood of one row where it is read.
     """
-    rows = pace.read(run, "gameweeks")
-    digest = _digest(rows.drop(*DELIVERY_COLUMNS).columns)
-    version_key = ["id", *digest]
-    versions = thin_repeats(rows.withColumns(digest), version_key).dropDuplicates(version_key).drop(*digest)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        transaction.append(VERSIONS, batch)
+        digested = batch.withColumns(_digests(batch.drop(*DELIVERY_COLUMNS).columns))
+        versions = digested.dropDuplicates(_EACH_VERSION.keys)
+        if transaction.has(SEEN_VERSIONS):
+            versions = materialize(versions)
+            seen = transaction.look_up(SEEN_VERSIONS, versions)
+            versions = missing_from(versions, seen, _EACH_VERSION.keys, null_safe=True)
+        new = transaction.append(VERSIONS, versions.drop(*_DIGESTS))
+        digests = _digests(new.drop(*DELIVERY_COLUMNS).columns)
+        transaction.merge(SEEN_VERSIONS, new.withColumns(digests).select(*_EACH_VERSION.keys), _EACH_VERSION)
 
-    return publish_batches(run, "gameweek_versions", versions, write, pace)
+    return publish_batches(run, "gameweek_versions", pace.read(run, "gameweeks"), write, pace)
 
 
 def track_weekly_points(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -56,28 +66,22 @@ def track_weekly_points(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     and each batch changes the totals by the difference that it makes to them, in the same commit.
     """
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, _ROW_KEY, ["row_seq"])
-
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        arrived = current_rows(batch, "team", "kickoff_time", *_FIGURES)
-        if transaction.has(COUNTED_ROWS):
-            arrived = materialize(arrived)
-            before = materialize(found_in(transaction.read(COUNTED_ROWS), arrived, _ROW_KEY))
-            change = _contributions(newest(before.unionByName(arrived)), 1).union(_contributions(before, -1))
-            merge_into(transaction, COUNTED_ROWS, arrived, _ROW_KEY, newest)
-        else:
-            change = _contributions(transaction.replace(COUNTED_ROWS, arrived), 1)
-        merge_into(transaction, WEEKLY_POINTS, change, _WEEK_KEY, _summed)
+        arrived = transaction.merge(COUNTED_ROWS, batch, _NEWEST_ROW)
+        change = _contributions(arrived, 1)
+        if transaction.base.has(COUNTED_ROWS):
+            before = materialize(transaction.base.look_up(COUNTED_ROWS, arrived))
+            change = _contributions(_NEWEST_ROW.combine(before.union(arrived)), 1).union(_contributions(before, -1))
+        transaction.merge(WEEKLY_POINTS, change, _WEEKLY_SUMS)
 
     rows = pace.read(run, "gameweeks").select("id", "fixture", "row_seq", "team", "kickoff_time", *_FIGURES)
-    return publish_batches(run, "club_weekly_points", rows, write, pace)
+    return publish_batches(run, "club_weekly_points", rows.dropna(subset="fixture"), write, pace)
 
 
-def _digest(columns: Sequence[str]) -> dict[str, Column]:
+def _digests(columns: Sequence[str]) -> dict[str, Column]:
     """Two independent 64-bit hashes of the columns. Hashing skips nulls, so their places are hashed too."""
     content = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    return {f"digest_{seed}": F.expr(f"xxhash64({seed}, {content})") for seed in range(2)}
+    return {name: F.expr(f"xxhash64({seed}, {content})") for seed, name in enumerate(_DIGESTS)}
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
@@ -88,9 +92,3 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
         weight.alias("player_rows"),
         *[(weight * F.col(name)).alias(name) for name in _FIGURES],
     )
-
-
-def _summed(contributions: DataFrame) -> DataFrame:
-    """Totals per club and week. All zeros mean no change in a batch, and no rows left in the table."""
-    totals = contributions.groupBy(*_WEEK_KEY).agg(*map(total, _TOTALS))
-    return totals.where(F.greatest(*map(F.abs, _TOTALS)) > 0)

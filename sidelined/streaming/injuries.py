@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.functions.text import is_present
 from sidelined.jobs.run import Run
-from sidelined.plans import cleaning, episodes, identity, scrapes
-from sidelined.sinks.merge import merge_into
+from sidelined.plans import cleaning, episodes, identity
+from sidelined.sinks.merge import MergeRule
 from sidelined.sinks.warehouse import Snapshot, Transaction
 from sidelined.storage import materialize
 from sidelined.streaming.publishing import CATCH_UP, Pace, publish_batches
@@ -38,10 +38,10 @@ def clean_and_route(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
 
 def assign_codes(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Match arriving rows to the roster as it is at the start, keeping the unmatched ones apart."""
-    roster = materialize(identity.roster(run.sources["gameweeks"]))
+    index = materialize(identity.roster_index(identity.roster(run.sources["gameweeks"])))
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        coded = identity.assign_codes(_cleaned(run, batch), roster, run.sources["code_overrides"], keep_unmatched=True)
+        coded = identity.code_arrivals(_cleaned(run, batch), index, run.sources["code_overrides"])
         with side_by_side(run.spark) as start:
             start(transaction.append, MATCHED, coded.where(F.col("code").isNotNull()))
             start(transaction.append, UNMATCHED, coded.where(F.col("code").isNull()))
@@ -55,14 +55,12 @@ def track_open_injuries(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     A scrape leaves one row without an injury beside those of its open injuries. That row remembers
     the time of a scrape in which the player is fit, so that an older scrape cannot reopen anything.
     """
-
-    def only_latest(rows: DataFrame) -> DataFrame:
-        return scrapes.latest_scrapes(rows.distinct())
+    only_latest = MergeRule(["site_id"], newest_by=["upload_time"], keep_ties=True)
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
         still_open = episodes.sightings(batch).where("is_open").select(*episodes.EPISODE_KEY, "upload_time")
         rows = still_open.unionByName(batch.select("site_id", "upload_time"), allowMissingColumns=True)
-        merge_into(transaction, LATEST_SCRAPES, rows, ["site_id"], only_latest)
+        transaction.merge(LATEST_SCRAPES, rows, only_latest)
 
     rows = pace.read(run, "raw_injuries").where(is_present(F.col("site_id")))
     needed = rows.select("injury_id", "site_id", "injury", "date_from", "date_until", "upload_time")
@@ -77,4 +75,5 @@ def injured_now(snapshot: Snapshot, as_of: date) -> DataFrame:
 
 
 def _cleaned(run: Run, batch: DataFrame) -> DataFrame:
-    return cleaning.clean_injuries(batch, run.sources["club_aliases"], run.as_of)
+    """The batch cleaned once, for all the steps that read it."""
+    return materialize(cleaning.clean_injuries(batch, run.sources["club_aliases"], run.as_of))

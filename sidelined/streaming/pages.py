@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sidelined.functions.numbers import or_zero
 from sidelined.functions.urls import is_numbered_page
 from sidelined.jobs.run import Run, quarantine_of
-from sidelined.operators.rows import last_per_key, screen, spread
+from sidelined.operators.rows import screen, spread
 from sidelined.plans import crawl, pages
-from sidelined.sinks.merge import merge_into
+from sidelined.sinks.merge import MergeRule
 from sidelined.sinks.warehouse import Transaction
 from sidelined.sources.schemas import INJURY_CELLS, PROFILE_FIELDS
 from sidelined.storage import materialize
@@ -43,13 +43,10 @@ def extract_pages(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
 
 def track_progress(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep counts of fetches, failures and volume per kind of page and five-minute window."""
-    keys = ["kind", "window_start"]
-
-    def fullest(windows: DataFrame) -> DataFrame:
-        return last_per_key(windows, keys, ["fetches"])
+    fullest = MergeRule(["window_start", "kind"], newest_by=["fetches"])
 
     def write(changed_windows: DataFrame, transaction: Transaction) -> None:
-        merge_into(transaction, CRAWL_PROGRESS, materialize(changed_windows), keys, fullest)
+        transaction.merge(CRAWL_PROGRESS, changed_windows, fullest)
 
     kinds = [F.when(F.col("url").contains(piece), kind) for kind, piece in PAGE_KINDS.items()]
     landed = crawl.succeeded() & F.col("html").isNotNull()

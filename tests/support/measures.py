@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import contextmanager
 
@@ -25,3 +26,10 @@ def jobs_run(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffles(df) -> list[tuple[str, list[str]]]:
+    """How each shuffle in the plan deals its rows, and their columns."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan)
+    return [(partitioning, re.findall(r"(\w+)#", columns)) for columns, partitioning in found]

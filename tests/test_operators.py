@@ -19,13 +19,14 @@ from sidelined.operators.graph import connected_components, distances_from
 from sidelined.operators.intervals import merge_spans, totals_in_spans
 from sidelined.operators.joins import found_in, lookup, missing_from
 from sidelined.operators.matching import apply_overrides, cascade_match
-from sidelined.operators.neighbours import nearest_neighbours
+from sidelined.operators.neighbours import nearest_neighbours, within_reach
 from sidelined.operators.ordering import MIN_RANGE_SETTING, with_bucket, with_row_id, with_running_totals
 from sidelined.operators.ranking import number_by_first_appearance, with_approx_percentile, with_percentile, with_place
 from sidelined.operators.rows import first_per_key, last_per_key, screen
 from sidelined.operators.timeline import HOT_KEY_SETTING, Timeline
 from sidelined.plans.identity import PASSES
 from sidelined.session import settings
+from sidelined.storage import scratch_folder
 from tests.support.measures import edit_distance, jobs_run
 from tests.support.tables import assert_same, frame, tuples
 
@@ -286,6 +287,30 @@ def test_nearest_neighbours_are_exact(spark, rng, size):
     assert_same(nearest_neighbours(table, "id", ["x", "y", "z"], 5), expected)
 
 
+def test_outliers_and_skewed_features_leave_every_point_few_candidates(spark):
+    points = np.random.default_rng(0).lognormal(0, [0.3, 0.5, 1, 1.5], (6_000, 4))
+    points[:20] += np.random.default_rng(1).normal(0, 100, (20, 4))
+    table = frame(spark, "id bigint, a double, b double, c double, d double", [(n, *own) for n, own in enumerate(points)])
+    candidates = within_reach(table, "id", "abcd", 5).groupBy("id").count()
+    fewest, mean, most = candidates.agg(F.min("count"), F.avg("count"), F.max("count")).first()
+    assert fewest >= 6 and mean < 10 and most < 200
+
+
+def test_iterations_leave_only_their_last_table(spark):
+    links = frame(spark, "src bigint, dst bigint", [(node, node + 1) for node in range(6)])
+    edges = links.union(links.select("dst", "src")).withColumn("weight", F.lit(1.0))
+    nodes = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"), F.max("dst").alias("push"))
+    # The scratch folder exists only once something has been stored.
+    connected_components(links.limit(0))
+    before = len(scratch_folder(spark).names())
+    results = [
+        connected_components(links),
+        distances_from(nodes.where("node = 0"), links),
+        solve_on_graph(nodes, edges, anchor=0, anchor_weight=1, relative_error=0.01),
+    ]
+    assert len(scratch_folder(spark).names()) == before + 3 and [result.count() for result in results] == [7] * 3
+
+
 def test_length_counts_characters_not_bytes(spark):
     rows = frame(spark, "id int, a string, b string", [(1, "😀" * 255, None), (2, "x" * 256, "é" * 300)])
     assert_same(constraints.overlong_cells(rows, "id"), [(2, "a", 256), (2, "b", 300)])

@@ -7,11 +7,12 @@ from datetime import date
 
 import pytest
 
-from sidelined.errors import ConstraintError, EmptyInputError, SourceError
+from sidelined.errors import ConstraintError, EmptyExtractionError, EmptyInputError, SourceError
 from sidelined.jobs import injuries, lake, refresh, star
 from sidelined.jobs.run import quarantine_of
+from sidelined.sinks.warehouse import Warehouse
 from sidelined.sources.catalog import Catalog
-from tests.support.tables import land, moment, tuples, write_sources
+from tests.support.tables import land, moment, read_source, tuples, write_sources
 
 
 class Stopped(Exception):
@@ -28,7 +29,7 @@ def stopping(job: refresh.Job) -> refresh.Job:
     return replace(job, build=build)
 
 
-def versions(run) -> dict[str, list[str]]:
+def versions(run) -> dict[str, dict]:
     return {table: entry["parts"] for table, entry in run.warehouse.snapshot().tables.items()}
 
 
@@ -150,6 +151,21 @@ def test_an_empty_crawl_leaves_the_stored_list(spark, run, empty_dir):
     assert tuples(run.warehouse.read(lake.TEAM_URLS)) == teams
 
 
+def test_pages_that_yield_nothing_leave_each_lake_table_whole(spark, run, small_dir, tmp_path):
+    refresh.run_jobs(run, refresh.LAKE)
+    published = versions(run)
+    # The notice is made up for the test.
+    blocked = [page | {"html": "<p>Please enable scripts</p>"} for page in read_source(small_dir, "crawl_pages")]
+    walled = replace(run, sources=Catalog(spark, write_sources(tmp_path / "in", {"crawl_pages": blocked})))
+    for job in refresh.LAKE:
+        with pytest.raises(EmptyExtractionError, match=job.table):
+            refresh.run_jobs(walled, [job])
+    assert versions(run) == published and run.warehouse.unused_folders() == []
+
+    first_run = replace(walled, warehouse=Warehouse(spark, str(tmp_path / "new")))
+    assert refresh.run_jobs(first_run, [refresh.TEAM_URLS]).read(lake.TEAM_URLS).isEmpty()
+
+
 def test_rejected_rows_are_kept_with_their_reason(spark, run, awkward_dir):
     run = replace(run, sources=Catalog(spark, awkward_dir))
     published = refresh.run_jobs(run, [*refresh.LAKE, *refresh.BIOGRAPHIES, *refresh.STAR])

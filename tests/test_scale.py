@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from sidelined.operators.joins import lookup
 from sidelined.operators.ordering import with_row_id
-from sidelined.operators.rows import thin_repeats
 from sidelined.operators.timeline import Timeline
+from sidelined.plans import crawl as crawl_plans
+from sidelined.plans import crawl_health, star
 from sidelined.queries import crawl, injury_reports, match_reports
 from sidelined.session import settings
+from sidelined.sources.catalog import Catalog
 from sidelined.storage import materialize
+from tests.support.measures import jobs_run, shuffles
 from tests.support.tables import assert_same
 
 ROWS = 60_000
@@ -54,12 +57,6 @@ def test_a_timeline_splits_the_hot_key(skewed):
     assert timeline.rows.where("rows > 2 AND NOT earlier <=> rows - 2").isEmpty()
 
 
-def test_thinning_ends_a_flood_and_keeps_every_key(skewed):
-    thinned = materialize(thin_repeats(skewed, ["key"]))
-    assert thinned.where("key = 0").count() <= 8
-    assert_same(thinned.select("key").distinct(), zip(range(5_000)))
-
-
 def test_retried_tasks_publish_each_row_once_under_the_same_number(spark, as_if_large, warehouse):
     @F.arrow_udf("bigint")
     def lost_once(values: pa.Array) -> pa.Array:
@@ -94,3 +91,34 @@ def test_a_report_reads_only_its_columns_and_needs_no_python(spark, small_dir, c
 
 def test_a_top_ten_is_cut_before_its_shuffle(spark, small_dir, capsys):
     assert "row_number(), 10, Partial" in plan_of(match_reports.transfer_leaders(spark, small_dir), capsys)
+
+
+def test_rows_without_a_key_stay_out_of_an_inner_lookup(skewed, capsys):
+    rows = materialize(skewed)
+    plan = plan_of(lookup(rows, skewed.select("key").distinct(), ["key"], "inner"), capsys)
+    assert "IsNotNull(key)" in plan
+
+
+def test_the_fact_is_shuffled_twice_at_most_and_never_by_team_alone(spark, as_if_large, small_dir):
+    gameweeks, calendar = (Catalog(spark, small_dir)[name] for name in ("gameweeks", "calendar_days"))
+    teams, fixtures = materialize(star.dim_teams(gameweeks)), materialize(star.numbered_fixtures(gameweeks))
+    # The calendar does not grow with the data.
+    facts = star.fct_performance(gameweeks, teams, fixtures, F.broadcast(calendar)).accepted
+    wide = [partitioning for partitioning, columns in shuffles(facts) if "ict_index" in columns]
+    assert len(wide) == 2 and all("fixture#" in partitioning for partitioning in wide if "team#" in partitioning)
+
+
+def test_html_is_never_shuffled_when_the_scan_has_splits_enough(spark, as_if_large, small_dir, capsys):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "256"}):
+        fetches = Catalog(spark, small_dir)["crawl_pages"]
+        injury_pages, links = crawl_plans.latest_injury_pages(fetches), crawl_health.link_targets(fetches)
+        assert "StringContains(url,/verletzungen/)" in plan_of(injury_pages, capsys)
+        assert ["html" in columns for _, columns in shuffles(injury_pages) + shuffles(links)] == [False, False]
+
+
+def test_numbering_a_small_stored_table_needs_no_pass_of_its_own(spark):
+    stored = materialize(spark.range(100))
+    with jobs_run(spark) as jobs:
+        numbered = with_row_id(stored, "place", [-F.col("id")])
+    assert jobs == []
+    assert_same(numbered, [(100 - number, number) for number in range(100)])

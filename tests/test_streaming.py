@@ -101,3 +101,11 @@ def test_tables_refuse_a_stream_that_lost_its_checkpoint(run):
         transaction.marks["stream:crawl_progress"] = {"stream": None, "batch": 0}
     with pytest.raises(StreamingQueryException, match="checkpoint of stream crawl_progress"):
         pages.track_progress(run).awaitTermination()
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, small_dir):
+    other = spark.newSession()
+    assert other.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    stream = pages.track_progress(Run.in_scratch(other, small_dir))
+    stream.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)

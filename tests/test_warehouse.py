@@ -7,13 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sidelined.errors import CommitError, ConstraintError, SidelinedError, SourceError
-from sidelined.operators.rows import last_per_key
+from sidelined.errors import CommitError, ConstraintError, SchemaChangeError, SidelinedError, SourceError
+from sidelined.jobs import upkeep
 from sidelined.session import settings
-from sidelined.sinks.merge import merge_into, only_where_repeated
+from sidelined.sinks.merge import MergeRule, only_where_repeated
+from sidelined.sinks.warehouse import MAX_SMALL_PARTS, Warehouse, parts_to_fold
 from sidelined.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from tests.support.tables import assert_same, frame
 
+NEWEST = MergeRule(["key"], newest_by=["version"])
+
 
 def test_the_latest_of_many_commits_is_read(spark, warehouse):
     for size in range(6):
@@ -64,21 +67,83 @@ def test_appended_rows_must_fit_the_table(spark, warehouse):
         transaction.append("numbers", frame(spark, "id string", [("1",)]))
 
 
-def test_a_merge_rewrites_only_the_files_with_its_keys(spark, warehouse):
-    def merge(*rows):
-        with warehouse.transaction() as transaction:
-            batch = frame(spark, "key int, version int", rows)
-            merge_into(transaction, "table", batch, ["key"], lambda both: last_per_key(both, ["key"], ["version"]))
+def test_a_replacement_keeps_the_schema_unless_a_new_one_is_allowed(spark, warehouse):
+    warehouse.publish("table", frame(spark, "a int, b string, c date", [(1, "x", None)]))
+    warehouse.publish("table", frame(spark, "c date, b string, a int", [(None, "y", 2)]))
+    changed = frame(spark, "a bigint, c date, d int", [(3, None, 4)])
+    with pytest.raises(SchemaChangeError, match=r"a \(type\), b \(missing\), d \(extra\)"):
+        warehouse.publish("table", changed)
+    assert_same(warehouse.read("table"), [(2, "y", None)])
+    Warehouse(spark, warehouse.root.path, allow_new_schemas=True).publish("table", changed)
+    assert_same(warehouse.read("table"), [(3, None, 4)])
+
+
+def merge(warehouse, batch, rule=NEWEST):
+    with warehouse.transaction() as transaction:
+        transaction.merge("table", batch, rule)
+
+
+def append(warehouse, rows):
+    with warehouse.transaction() as transaction:
+        transaction.append("table", rows)
 
-    def file_of(key):
-        return warehouse.read("table").where(F.col("key") == key).select(F.input_file_name()).first()[0]
 
-    merge((1, 1), (2, 1), (None, 1))
-    merge((3, 1))
-    before = file_of(1), file_of(3)
-    merge((1, 2), (2, 0), (None, 5), (4, 1), (4, 2))
+def test_merged_batches_read_as_the_newest_row_of_each_key(spark, warehouse):
+    for rows in [(1, 1), (2, 1), (None, 1)], [(3, 1)], [(1, 2), (2, 0), (None, 5), (4, 1), (4, 2)]:
+        merge(warehouse, frame(spark, "key int, version int", rows))
     assert_same(warehouse.read("table"), [(1, 2), (2, 1), (3, 1), (4, 2), (None, 5)])
-    assert file_of(1) != before[0] and file_of(3) == before[1]
+    wanted = frame(spark, "key int", [(1,), (None,), (9,)])
+    assert_same(warehouse.snapshot().look_up("table", wanted), [(1, 2), (None, 5)])
+
+
+def test_a_merge_writes_only_its_batch(spark, as_if_large, warehouse):
+    merge(warehouse, spark.range(0, 20_000, numPartitions=32).selectExpr("id AS key", "1 AS version"))
+    files = set(warehouse.read("table").inputFiles())
+    merge(warehouse, spark.range(0, 20_000, 200).selectExpr("id AS key", "2 AS version"))
+    assert len(files) == 32 and files < set(warehouse.read("table").inputFiles())
+    assert warehouse.snapshot().stored_rows("table") == 20_100
+    assert_same(warehouse.read("table").groupBy("version").count(), [(1, 19_900), (2, 100)])
+
+
+def test_many_batches_are_folded_into_few_parts(spark, warehouse):
+    sums = MergeRule(["key"], totals={"n": "sum(n)"}, keep_if="n <> 0")
+    for number in range(MAX_SMALL_PARTS + 4):
+        merge(warehouse, frame(spark, "key int, n bigint", [(1, 1), (2, (-1) ** number)]), sums)
+    assert_same(warehouse.read("table"), [(1, MAX_SMALL_PARTS + 4)])
+    assert len(warehouse.snapshot().parts("table")) <= 5
+
+
+def test_the_list_of_parts_stays_short_and_rows_are_seldom_rewritten():
+    parts, rewritten = {}, 0
+    for batch in range(10_000):
+        parts[f"batch {batch}"] = 100
+        if due := parts_to_fold(parts):
+            parts[f"fold {batch}"] = sum(map(parts.pop, due))
+            rewritten += parts[f"fold {batch}"]
+        assert len(parts) <= MAX_SMALL_PARTS
+    assert rewritten < 10 * sum(parts.values())
+
+
+def test_a_load_during_compaction_is_neither_lost_nor_repeated(spark, warehouse):
+    for start in range(0, 30, 10):
+        append(warehouse, spark.range(start, start + 10, numPartitions=2))
+    with warehouse.transaction() as compaction:
+        assert upkeep.fold_small_files(compaction, "table") == (6, 1)
+        append(warehouse, spark.range(30, 40, numPartitions=2))
+    with warehouse.transaction() as slow_load:
+        slow_load.append("table", spark.range(40, 50, numPartitions=1))
+        assert upkeep.compact(warehouse, "table") == (3, 1)
+    assert_same(warehouse.read("table"), zip(range(50)))
+    assert len(warehouse.read("table").inputFiles()) == 2 and warehouse.unused_folders() == []
+    assert upkeep.compact(warehouse, "table", target_bytes=10) == (2, 2)
+
+
+def test_compaction_cannot_bring_back_replaced_rows(spark, warehouse):
+    append(warehouse, spark.range(0, 10, numPartitions=2))
+    with pytest.raises(CommitError), warehouse.transaction() as compaction:
+        upkeep.fold_small_files(compaction, "table")
+        warehouse.publish("table", spark.range(3))
+    assert_same(warehouse.read("table"), zip(range(3)))
 
 
 def test_rows_without_a_rival_bypass_the_combining(spark):
