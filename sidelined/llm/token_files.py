@@ -42,6 +42,8 @@ MAGIC = b"S8BIDS01"
 MAX_TOKENIZER_BYTES = 2**27
 _IDS_AT_ONCE = 2**18
 _FILES_PER_TASK = 16
+# Tokenizing a document is at least as much work as numbering this many rows.
+_ROWS_PER_DOCUMENT = 50
 
 
 def write_token_files(
@@ -69,7 +71,7 @@ def write_token_files(
     keys = [f"key_{place}" for place in range(len(order_by))]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint"), text, *order_by).toDF("doc_id", "text", *keys)
-    ranges = Ranges.of(rows.where(F.col("doc_id").isNotNull()), keys)
+    ranges = Ranges.of(rows.where(F.col("doc_id").isNotNull()), keys, weight=_ROWS_PER_DOCUMENT)
     ordered = ranges.one_per_task(ranges.rows).sortWithinPartitions(*keys, "doc_id", "text").select("doc_id", "text")
     write = partial(_write_shards, uri=(target / "shards").uri, tokenizer=tokenizer, end_id=end_id, size=shard_bytes)
     shards = stored(ordered.mapInArrow(write, "task bigint, part bigint, file string, n_documents bigint, n_tokens bigint"))
