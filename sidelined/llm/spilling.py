@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 import weakref
-from collections import deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -17,6 +17,8 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 
 PRIORITY, POSITION, SHARED = range(3)
 _TUPLE_BYTES = 12
+# What an array takes besides its values.
+_BLOCK_OVERHEAD = 160
 
 
 def tuples(priorities: np.ndarray | int, positions: np.ndarray, shared: np.ndarray | int = 0) -> np.ndarray:
@@ -109,8 +111,8 @@ class Tape:
 
     def __init__(self, spill: Spill):
         self._spill = spill
-        self.on_disk: deque[_Stretch] = deque()
-        self.in_memory: deque[np.ndarray] = deque()
+        self.on_disk: list[_Stretch] = []
+        self.in_memory: list[np.ndarray] = []
 
     def __bool__(self) -> bool:
         return bool(self.on_disk or self.in_memory)
@@ -118,17 +120,17 @@ class Tape:
     def append(self, block: np.ndarray) -> None:
         self.in_memory.append(block)
         self._spill.tapes_in_memory.add(self)
-        self._spill.bytes_held += block.nbytes
+        self._spill.bytes_held += block.nbytes + _BLOCK_OVERHEAD
         self._spill.make_room()
 
     def take_first(self) -> np.ndarray:
-        return self.on_disk.popleft().read() if self.on_disk else self._released(self.in_memory.popleft())
+        return self.on_disk.pop(0).read() if self.on_disk else self._released(self.in_memory.pop(0))
 
     def take_last(self) -> np.ndarray:
         return self._released(self.in_memory.pop()) if self.in_memory else self.on_disk.pop().read()
 
     def _released(self, block: np.ndarray) -> np.ndarray:
-        self._spill.bytes_held -= block.nbytes
+        self._spill.bytes_held -= block.nbytes + _BLOCK_OVERHEAD
         return block
 
 
@@ -142,19 +144,19 @@ class PriorityQueue:
     def __init__(self, spill: Spill, edges: np.ndarray):
         self._spill = spill
         self._edges = np.concatenate([[np.iinfo(np.int32).min], edges, [np.iinfo(np.int32).max]]).astype(np.int32)
-        self._pages = [Tape(spill) for _ in self._edges[1:]]
+        self._pages: dict[int, Tape] = defaultdict(lambda: Tape(spill))
 
     def push(self, block: np.ndarray) -> None:
         if (block[1:, PRIORITY] < block[:-1, PRIORITY]).any():
             block = block.take(stable_order(block[:, PRIORITY]), axis=0)
         cuts = np.searchsorted(block[:, PRIORITY], self._edges)
-        for page in np.flatnonzero(cuts[1:] > cuts[:-1]):
+        for page in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
             self._pages[page].append(block[cuts[page] : cuts[page + 1]].copy())
 
     def drain(self) -> Iterator[tuple[np.ndarray, int]]:
         """Blocks in order of priority, each with the lowest priority that may still be pushed after it."""
-        for page, (lowest, beyond) in zip(self._pages, pairwise(self._edges.tolist())):
-            is_uniform = beyond == lowest + 1
+        for number, (lowest, beyond) in enumerate(pairwise(self._edges.tolist())):
+            page, is_uniform = self._pages[number], beyond == lowest + 1
             while page:
                 blocks, rows = [], 0
                 while page and not (is_uniform and rows >= self._spill.block_rows):
@@ -162,3 +164,4 @@ class PriorityQueue:
                     rows += len(blocks[-1])
                 block = np.concatenate(blocks)
                 yield (block, lowest) if is_uniform else (block.take(stable_order(block[:, PRIORITY]), axis=0), beyond)
+            del self._pages[number]
