@@ -4,8 +4,10 @@ Distinct lines get MinHash signatures of their character shingles, and meet in b
 Every link is verified by exact Jaccard similarity, and union-find keeps one line of each component.
 
 No bucket is expanded into its pairs. Its members are first compared with its most frequent line only,
-which usually connects them all. The members of buckets that stay divided are searched by prefix
-filtering (Xiao, Wang, Lin and Yu, 2008), which is exact, so no link within a bucket is lost.
+which usually connects them all. Where a bucket stays divided, the remaining links are sought between its
+components: directly if it is small, and by prefix filtering (Xiao, Wang, Lin and Yu, 2008) if it is crowded.
+Bitmaps of the shingles rule out most of those candidates unread. Both filters are exact, so no link within
+a bucket is lost.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from sidelined.operators.joins import lookup
 from sidelined.storage import release, row_count
 
 # Shingles are hashed this many to a row: Spark compiles such columns, whereas it interprets loops over arrays.
-_HASHES = [f"hash_{place}" for place in range(16)]
+_HASHES = [f"hash_{place}" for place in range(32)]
 # An odd number near 2**64 divided by the golden ratio. Its multiples spread evenly over all 64-bit values.
 _GOLDEN = 0x9E3779B97F4A7C15
+_BITMAP_CELLS = 64
 _ROUNDING = 1e-9
 
 
@@ -41,21 +44,24 @@ class LineLikeness:
     band_rows: int = 4
 
 
-def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(), crowd: int = 256) -> DataFrame:
     """Keep, of each connected group of alike lines, only the first occurrence in the order of ``doc_id`` and line.
 
     The result has, per ``doc_id``: ``n_lines``, the numbers from 0 of the ``removed_lines``, and the
     remaining ``text``. Lines and shingles are identified by 64-bit hashes. A line shorter than a shingle
     is alike only to its equals, and lines without a word always stay. A null text is empty, and so one
     blank line. Ids that are null or repeated, and other columns, are read as ``corpus.documents`` says.
+    A bucket of more than ``crowd`` distinct lines counts as crowded.
     """
     docs = documents(docs)
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
     signed = stored(_signed(lines, likeness))
-    grouped = _with_component(signed.select("line", "first", "copies"), _similar_roots(lines, signed, likeness))
-    firsts = grouped.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("size"))
-    keepers = lookup(grouped, firsts.where("size > 1"), ["component"], "inner").select("line", "keeper")
+    found = _similar_roots(lines, signed, likeness, crowd)
+    linked = found.union(found.select("root", "root").distinct()).withColumnRenamed("node", "line")
+    grouped = signed.join(linked, "line", "left").where("copies > 1 OR root IS NOT NULL")
+    grouped = grouped.select("line", "first", F.coalesce("root", "line").alias("component"))
+    keepers = lookup(grouped, grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
     surplus = lines.join(keepers, "line").where(F.struct("doc_id", "number") != F.col("keeper"))
     removed = stored(surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
     release(signed)
@@ -88,7 +94,7 @@ def _signed(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
 
 
 def _shingle_hashes(rows: DataFrame, chars: int) -> DataFrame:
-    """Replace ``text`` by rows of its shingles' hashes; the last row is filled up with repeats."""
+    """Replace ``text`` by rows of its shingles' hashes, the last filled up with repeats, and their ``size_bound``."""
     # In UTF-32 a character is found by its offset, without counting up to it.
     wide = rows.withColumn("text", F.encode("text", "UTF-32"))
     wide = wide.withColumn("last", F.greatest(F.length("text") - 4 * chars, F.lit(0)))
@@ -97,23 +103,22 @@ def _shingle_hashes(rows: DataFrame, chars: int) -> DataFrame:
         f"xxhash64(substring(text, 1 + least(at + {4 * place}, last), {4 * chars})) AS {name}"
         for place, name in enumerate(_HASHES)
     ]
-    return wide.selectExpr(*rows.drop("text").columns, *hashes)
+    return wide.selectExpr(*rows.drop("text").columns, "last div 4 + 1 AS size_bound", *hashes)
 
 
-def _similar_roots(lines: DataFrame, signed: DataFrame, likeness: LineLikeness) -> DataFrame:
+def _similar_roots(lines: DataFrame, signed: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     placed = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
-    shared = stored(placed.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = stored(placed.join(shared, "bucket", "left_semi"))
+    shared = stored(placed.groupBy("bucket").count().where("count > 1"))
+    members = stored(placed.join(shared, "bucket"))
     texts = lines.join(members.select("line").distinct(), "line", "left_semi").select("line", "text")
     texts = stored(texts.dropDuplicates(["line"]))
 
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("pivot"))
-    found = roots(_verified(lookup(members, pivots, ["bucket"]).select("line", "pivot"), texts, likeness))
-    unsettled = stored(_in_divided_buckets(members, found).join(texts, "line"))
+    pivoted = lookup(members, pivots, ["bucket"]).where("line <> pivot")
+    found = roots(_verified(pivoted.select("line", "pivot"), texts, likeness))
+    unsettled = stored(_in_divided_buckets(pivoted.where("count > 2"), found))
     if row_count(unsettled):
-        prefixes = stored(_prefixes(unsettled, likeness))
-        found = roots(_verified(_prefix_pairs(prefixes, likeness.threshold), texts, likeness).union(found))
-        release(prefixes)
+        found = roots(_verified(_remaining_pairs(unsettled, texts, likeness, crowd), texts, likeness).union(found))
     release(shared, members, texts, unsettled)
     return found
 
@@ -130,15 +135,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> Dat
     hashed = _shingle_hashes(sides.repartition("a", "b"), likeness.shingle_chars)
 
     def shingles(side: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(F.when(F.col("line") == F.col(side), F.array(*_HASHES)))))
+        return F.flatten(F.collect_list(F.when(F.col("line") == F.col(side), F.array(*_HASHES))))
 
-    sets = hashed.groupBy("a", "b").agg(F.array(F.struct(shingles("a").alias("a"), shingles("b").alias("b"))).alias("sets"))
-
-    def are_alike(both: Column) -> Column:
-        needed = _overlap_needed(F.size(both["a"]) + F.size(both["b"]), likeness.threshold)
-        return F.size(F.array_intersect(both["a"], both["b"])) >= needed
-
-    return sets.where(F.exists("sets", are_alike)).select("a", "b")
+    common, either = (F.size(combined(shingles("a"), shingles("b"))) for combined in (F.array_intersect, F.array_union))
+    are_alike = (common >= likeness.threshold * either - _ROUNDING).alias("alike")
+    return hashed.groupBy("a", "b").agg(are_alike).where("alike").select("a", "b")
 
 
 def _overlap_needed(both_sizes: Column, threshold: float) -> Column:
@@ -146,22 +147,61 @@ def _overlap_needed(both_sizes: Column, threshold: float) -> Column:
 
 
 def _in_divided_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The lines, with their component so far, of the buckets that hold several components and uncompared pairs."""
-    grouped = _with_component(members, found)
-    is_divided = (F.min("component") != F.max("component")) & (F.count("*") > 2)
-    divided = grouped.groupBy("bucket").agg(is_divided.alias("divided")).where("divided")
-    return lookup(grouped, divided, ["bucket"], "left_semi").select("line", "component").distinct()
-
-
-def _prefixes(unsettled: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each line's rarest shingles, as many that any alike line has one of them too, and the ``rest`` from each on."""
-    hashed = _shingle_hashes(unsettled.repartition("line"), likeness.shingle_chars)
-    shingles = hashed.select("line", "component", F.explode(F.array(*_HASHES)).alias("shingle")).distinct()
+    """The members, with their component so far, of the buckets in which they belong to several components."""
+    grouped = _with_component(members.select("bucket", "count", "line"), found)
+    divided = grouped.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("divided"))
+    return lookup(grouped, divided.where("divided"), ["bucket"], "left_semi")
+
+
+def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
+    """All pairs of lines that could still link two components of one bucket."""
+
+    def hashed(members: DataFrame) -> DataFrame:
+        lines = members.select("line", "component").distinct().join(texts, "line")
+        return _shingle_hashes(lines.repartition("line"), likeness.shingle_chars)
+
+    bitmaps = stored(_bitmaps(hashed(unsettled)))
+    may_be_alike = _bitmaps_allow(likeness.threshold)
+    small = unsettled.where(F.col("count") <= crowd).join(bitmaps, "line")
+    pairs = small.alias("one").join(small.alias("other"), "bucket").where("one.component < other.component")
+    pairs = pairs.where(may_be_alike).select("one.line", "other.line")
+
+    crowded = unsettled.where(F.col("count") > crowd)
+    if not crowded.isEmpty():
+        sharing = _prefix_pairs(_prefixes(hashed(crowded), likeness.threshold), likeness.threshold)
+        sharing = sharing.join(bitmaps.alias("one"), F.expr("a = one.line"))
+        sharing = sharing.join(bitmaps.alias("other"), F.expr("b = other.line"))
+        pairs = pairs.union(sharing.where(may_be_alike).select("a", "b"))
+    return pairs.toDF("a", "b")
+
+
+def _bitmaps(hashed: DataFrame) -> DataFrame:
+    """Each ``line`` with a ``bitmap`` that has one bit set for each of its shingles, and their ``size_bound``."""
+    shingles = hashed.select("line", "size_bound", F.explode(F.array(*_HASHES)).alias("shingle"))
+    cells = shingles.groupBy("line", "size_bound", F.expr(f"shiftright(shingle, 6) & {_BITMAP_CELLS - 1} AS cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
+    bitmap = ", ".join(f"bit_or(if(cell = {cell}, bits, 0L))" for cell in range(_BITMAP_CELLS))
+    return filled.groupBy("line", "size_bound").agg(F.expr(f"array({bitmap}) AS bitmap"))
+
+
+def _bitmaps_allow(threshold: float) -> Column:
+    """Whether the lines ``one`` and ``other`` can be alike: each bit in just one bitmap is a shingle in just one line."""
+    differing = " + ".join(f"bit_count(one.bitmap[{cell}] ^ other.bitmap[{cell}])" for cell in range(_BITMAP_CELLS))
+    both_sizes = F.col("one.size_bound") + F.col("other.size_bound")
+    # Wrapped up, the sum is not taken apart into a test for null on each of its terms.
+    return F.coalesce(F.expr(differing) <= both_sizes - 2 * _overlap_needed(both_sizes, threshold), F.lit(True))
+
+
+def _prefixes(hashed: DataFrame, threshold: float) -> DataFrame:
+    """Each line's rarest shingles, so many that any alike line has one of them too, and the ``rest`` from each on."""
+    own = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
+    sets = stored(hashed.groupBy("line", "component").agg(own.alias("shingles")))
+    shingles = sets.select("line", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
-    own = Window.partitionBy("line").orderBy(F.desc("count"), "shingle")
-    size = F.count("*").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = counted.withColumns({"rest": F.row_number().over(own), "size": size})
-    return ranked.where((F.col("rest") >= likeness.threshold * F.col("size") - _ROUNDING) & (F.col("count") > 1)).drop("count")
+    ranked = counted.withColumn("rest", F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), "shingle")))
+    prefixes = stored(ranked.where((F.col("rest") >= threshold * F.col("size") - _ROUNDING) & (F.col("count") > 1)).drop("count"))
+    release(sets)
+    return prefixes
 
 
 def _prefix_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
@@ -175,4 +215,4 @@ def _prefix_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
     needed = _overlap_needed(F.col("one.size") + F.col("other.size"), threshold)
     may_link = (F.col("one.component") != F.col("other.component")) & (F.least("one.rest", "other.rest") >= needed)
     pairs = probes.join(prefixes.alias("other"), "shingle").where(may_link)
-    return pairs.select(F.col("one.line").alias("a"), F.col("other.line").alias("b"))
+    return pairs.select(F.col("one.line").alias("a"), F.col("other.line").alias("b")).distinct()

@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+import pytest
+
 from sidelined.llm import queries
 from sidelined.llm.fuzzy_lines import LineLikeness, remove_similar_lines
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, texts_of
@@ -33,7 +35,8 @@ def places_removed(result):
     return {(doc_id, number) for doc_id, row in result.items() for number in row.removed_lines}
 
 
-def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large):
+@pytest.mark.parametrize("crowd", [2, 256])
+def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large, crowd):
     hub, chain = prose(1, 30), [prose(2, 40)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 1))
@@ -42,7 +45,7 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large):
     rows += [(200, "ok\nok!\n \n \nok"), *odd_rows()]
     texts = texts_of(rows)
     # With bands of one row, a pair at the threshold is missed once in 10 ** 14 times.
-    cut = remove_similar_lines(frame(spark, rows), LineLikeness(bands=20, band_rows=1))
+    cut = remove_similar_lines(frame(spark, rows), LineLikeness(bands=20, band_rows=1), crowd)
     result, expected = by_id(cut), removed_lines(texts)
     assert result.keys() == texts.keys() and places_removed(result) == expected
     for doc_id, text in texts.items():
