@@ -42,7 +42,8 @@ def rotate_perspectives(conversations: DataFrame, part_chars: int = 100_000) ->
     long_ones = stored(sizes.where(F.col("chars") > part_chars).select("conv_id"))
 
     if row_count(long_ones):
-        short, long = (lookup(messages, long_ones, ["conv_id"], how, null_safe=True) for how in ("left_anti", "left_semi"))
+        short = lookup(messages, long_ones, ["conv_id"], "left_anti", null_safe=True)
+        long = lookup(messages, long_ones, ["conv_id"], "left_semi", null_safe=True)
         views = _whole_views(short).unionByName(_views_in_parts(stored(long), size, part_chars))
     else:
         views = _whole_views(messages)
@@ -79,7 +80,8 @@ def _rendered(messages: Column, perspective: Column) -> Column:
         role = F.when(is_own, "assistant").when(message["role"] == SYSTEM, SYSTEM)
         header = F.concat(F.lit(OPENING), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
         body = F.concat(_defused(message["text"]), F.lit(CLOSING))
-        return F.struct(F.concat(header, body, F.lit("\n")).alias("text"), F.when(is_own, F.length(body)).alias("learned"))
+        learned = F.when(is_own, F.length(body))
+        return F.struct(F.concat(header, body, F.lit("\n")).alias("text"), learned.alias("learned"))
 
     def advanced(state: Column, segment: Column) -> Column:
         length = state["length"] + F.length(segment["text"])

@@ -64,7 +64,8 @@ def _walks_that_may_repeat(docs: DataFrame, window: int, anchor: int) -> DataFra
     """Where ``length`` edges from ``tail`` to ``head`` are walked, for all edges whose anchor occurs twice."""
     find = partial(_find_runs, window=window, anchor=anchor)
     runs = stored(docs.mapInArrow(find, "anchor bigint, spelling bigint, doc_id bigint, start int, length int"))
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("spelling") == F.max("spelling")).alias("whole"))
+    has_one_spelling = F.min("spelling") == F.max("spelling")
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), has_one_spelling.alias("whole"))
     shared = stored(anchors.where("n > 1").drop("n"))
     chosen = runs.join(shared, "anchor").groupBy("doc_id")
     chosen = stored(chosen.agg(F.collect_list(F.struct("start", "length", "whole")).alias("runs")))
@@ -163,7 +164,7 @@ def _digest_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _verify_and_cut(batches: Iterator[pa.RecordBatch], separator: str | None) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "text"):
-        rows = [_cut(text, spans or [], separator) for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
+        rows = [_cut(row["text"], row["spans"] or [], separator) for row in batch.to_pylist()]
         n_words, n_removed, spans, texts = map(list, zip(*rows))
         counts = {"doc_id": batch["doc_id"], "n_words": n_words, "n_removed": n_removed}
         yield pa.record_batch({**counts, "spans": pa.array(spans, _SPANS), "text": pa.array(texts, pa.string())})

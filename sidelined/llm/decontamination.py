@@ -68,7 +68,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 def mark_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Every ``doc_id`` with ``contaminated``, ``n_items``, and the closest of its leaks as in ``find_leaks``."""
     docs = documents(docs)
-    closest = F.min_by(F.struct("item_id", "score", "similarity", "start", "end"), F.struct(-F.col("similarity"), "item_id"))
+    leak = F.struct("item_id", "score", "similarity", "start", "end")
+    closest = F.min_by(leak, F.struct(-F.col("similarity"), "item_id"))
     found = _leaks(docs, items, rules).groupBy("doc_id").agg(F.count("*").alias("n_items"), closest.alias("leak"))
     marked = docs.select("doc_id").join(found, "doc_id", "left").fillna({"n_items": 0})
     return marked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "leak.*")
@@ -81,14 +82,14 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
 
     hits = suspects.select("doc_id", F.inline("grams")).join(seeds, "gram")
     passages = _seeded_regions(hits).join(suspects.select("doc_id", "words"), "doc_id")
-    passages = passages.select("doc_id", "item_id", "first", F.slice("words", F.col("first") + 1, "size").alias("passage"))
+    passages = passages.withColumn("passage", F.slice("words", F.col("first") + 1, "size")).drop("words", "size")
     aligned = passages.join(items.select("item_id", "words"), "item_id").mapInArrow(
         _align_batches, "doc_id bigint, item_id bigint, full_score bigint, score bigint, start bigint, end bigint"
     )
     leaks = aligned.where(F.col("score") >= rules.required_score(F.col("full_score")))
     leak = F.struct("score", (F.col("score") / F.col("full_score")).alias("similarity"), "start", "end")
-    best = leaks.groupBy("doc_id", "item_id").agg(F.min_by(leak, F.struct(-F.col("score"), "end", "start")).alias("leak"))
-    return best.select("doc_id", "item_id", "leak.*")
+    best = F.min_by(leak, F.struct(-F.col("score"), "end", "start")).alias("leak")
+    return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "leak.*")
 
 
 def _distinct_items(items: DataFrame, seed_words: int) -> DataFrame:
@@ -100,7 +101,8 @@ def _distinct_items(items: DataFrame, seed_words: int) -> DataFrame:
 def _word_surprisals(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The ``bits`` of each ``word`` of the items, from its count in all documents."""
     vocabulary = items.select(F.explode("words").alias("word")).distinct()
-    counted = docs.select("text").mapInArrow(partial(_count_words, wanted=_bit_filter(vocabulary)), "word bigint, n bigint")
+    count = partial(_count_words, wanted=_bit_filter(vocabulary))
+    counted = docs.select("text").mapInArrow(count, "word bigint, n bigint")
     counts = stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     share = (F.coalesce("n", F.lit(0)) + 1) / (total + 1)
@@ -112,8 +114,8 @@ def _rare_seeds(items: DataFrame, surprisals: DataFrame, rules: LeakRules) -> Da
     own = items.select("item_id", F.posexplode("words").alias("place", "word")).join(surprisals, "word")
     ahead = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, rules.seed_words - 1)
     bits = own.select("item_id", "place", F.sum("bits").over(ahead).alias("bits"))
-    placed = items.select("item_id", F.size("words").alias("length"), F.inline("grams")).join(bits, ["item_id", "place"])
-    grams = placed.groupBy("item_id", "length", "gram").agg(
+    placed = items.select("item_id", F.size("words").alias("length"), F.inline("grams"))
+    grams = placed.join(bits, ["item_id", "place"]).groupBy("item_id", "length", "gram").agg(
         F.min("bits").alias("bits"), F.min("place").alias("first_place"), F.max("place").alias("last_place")
     )
     holders = items.select(F.explode(F.array_distinct("grams.gram")).alias("gram")).groupBy("gram").count()
@@ -151,7 +153,8 @@ def _with_grams(texts: DataFrame, width: int, wanted: Broadcast | None = None) -
             own = pa.ListArray.from_arrays(offsets, words.view(np.int64))
             yield pa.record_batch({key: batch[key], "words": own, "grams": found}).take(np.unique(row))
 
-    return texts.mapInArrow(find_grams, f"{key} bigint, words array<bigint>, grams array<struct<place:int,gram:bigint>>")
+    schema = f"{key} bigint, words array<bigint>, grams array<struct<place:int,gram:bigint>>"
+    return texts.mapInArrow(find_grams, schema)
 
 
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,9 +188,9 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _bit_filter(hashes: DataFrame) -> Broadcast:
     """A set of the leading bits of one column of hashes. It takes 8 MB however many there are."""
     bits = hashes.select(F.shiftrightunsigned(hashes.columns[0], 64 - _FILTER_BITS).alias("bit"))
-    cells = bits.groupBy(F.expr("bit div 64").alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("set"))
+    cells = bits.groupBy(F.expr("bit div 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
     filled, table = cells.toArrow(), np.zeros(2**_FILTER_BITS // 64, "<i8")
-    table[filled["cell"].to_numpy()] = filled["set"].to_numpy()
+    table[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return hashes.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
 

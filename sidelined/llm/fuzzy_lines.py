@@ -185,7 +185,7 @@ def _bitmaps(hashed: DataFrame) -> DataFrame:
 
 
 def _bitmaps_allow(threshold: float) -> Column:
-    """Whether the lines ``one`` and ``other`` can be alike: each bit in just one bitmap is a shingle in just one line."""
+    """Whether ``one`` and ``other`` can be alike: each bit in just one bitmap is a shingle in just one line."""
     differing = " + ".join(f"bit_count(one.bitmap[{cell}] ^ other.bitmap[{cell}])" for cell in range(_BITMAP_CELLS))
     both_sizes = F.col("one.size_bound") + F.col("other.size_bound")
     # Wrapped up, the sum is not taken apart into a test for null on each of its terms.
@@ -196,10 +196,11 @@ def _prefixes(hashed: DataFrame, threshold: float) -> DataFrame:
     """Each line's rarest shingles, so many that any alike line has one of them too, and the ``rest`` from each on."""
     own = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
     sets = stored(hashed.groupBy("line", "component").agg(own.alias("shingles")))
-    shingles = sets.select("line", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shingles = sets.selectExpr("line", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
-    ranked = counted.withColumn("rest", F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), "shingle")))
-    prefixes = stored(ranked.where((F.col("rest") >= threshold * F.col("size") - _ROUNDING) & (F.col("count") > 1)).drop("count"))
+    commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "shingle")
+    ranked = counted.withColumn("rest", F.row_number().over(commonest_first)).where("count > 1").drop("count")
+    prefixes = stored(ranked.where(F.col("rest") >= threshold * F.col("size") - _ROUNDING))
     release(sets)
     return prefixes
 

@@ -119,7 +119,8 @@ class _Level:
                 shared[unknown] = _common_prefixes(self.text, positions[unknown], before, 0, depth)
                 # Neighbours with one first symbol share that, and then the least that lies between their inducers.
                 pairs = np.flatnonzero(induced[1:, PRIORITY] == induced[:-1, PRIORITY])
-                least = _range_minima(shared.astype(np.min_scalar_type(depth)), inducers[pairs] + 1, inducers[pairs + 1] + 1)
+                narrow = shared.astype(np.min_scalar_type(depth))
+                least = _range_minima(narrow, inducers[pairs] + 1, inducers[pairs + 1] + 1)
                 induced[pairs + 1, SHARED] = np.minimum(least, depth - 1) + 1
             queue.push(induced)
             previous = positions[-1]

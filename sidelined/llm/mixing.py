@@ -86,7 +86,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     level = 0.0
     while True:
         is_capped = level * weight >= cap
-        capped_words, open_weight = sources.agg(F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))).first()
+        totals = sources.agg(F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight)))
+        capped_words, open_weight = totals.first()
         raised = (budget - (capped_words or 0)) / open_weight if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(level * weight, cap))

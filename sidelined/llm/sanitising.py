@@ -72,7 +72,8 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 
     spans = F.transform("edits", lambda edit: F.struct(*[edit[name].alias(name) for name in ("kind", "start", "end")]))
     text = F.when(F.col("edits").isNull(), F.col("text")).otherwise(_edited(F.col("text"), F.col("edits")))
-    return docs.join(edits, "doc_id", "left").select("doc_id", text.alias("text"), F.coalesce(spans, F.array()).alias("spans"))
+    edited = docs.join(edits, "doc_id", "left")
+    return edited.select("doc_id", text.alias("text"), F.coalesce(spans, F.array()).alias("spans"))
 
 
 def _matches(docs: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -85,12 +86,11 @@ def _matches(docs: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     found = docs.select("doc_id", F.inline(F.array(*map(with_gaps, patterns))))
     found = found.select("doc_id", "kind", F.posexplode(F.arrays_zip("value", "gap"))).where("col.value IS NOT NULL")
     step = F.concat("col.gap", "col.value")
-    found = found.select("doc_id", "kind", "pos", "col.value", F.length(step).alias("chars"), F.octet_length(step).alias("bytes"))
+    lengths = F.length(step).alias("chars"), F.octet_length(step).alias("bytes")
     so_far = Window.partitionBy("doc_id", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    ends = found.select(
-        "doc_id", "kind", "value", F.sum("chars").over(so_far).alias("end"), F.sum("bytes").over(so_far).alias("end_byte")
-    )
-    return ends.withColumns({"start": F.col("end") - F.length("value"), "start_byte": F.col("end_byte") - F.octet_length("value")})
+    ends = F.sum("chars").over(so_far).alias("end"), F.sum("bytes").over(so_far).alias("end_byte")
+    placed = found.select("doc_id", "kind", "pos", "col.value", *lengths).select("doc_id", "kind", "value", *ends)
+    return placed.selectExpr("*", "`end` - length(value) AS start", "end_byte - octet_length(value) AS start_byte")
 
 
 def _passes_its_check() -> Column:
@@ -163,7 +163,7 @@ def _term_edits(suspects: DataFrame, risky: DataFrame, rules: DisclosureRules) -
 
 
 def _per_document(edits: DataFrame) -> DataFrame:
-    """Each document's ``edits`` in order, each with the byte that earlier ones ``reach``. Terms in entities drop out."""
+    """Each document's ``edits`` in order, with the byte that earlier ones ``reach``. Terms in entities drop out."""
     ranked = edits.withColumn("rank", F.array_position(constant_array(KINDS, "string"), F.col("kind")))
     earlier = Window.partitionBy("doc_id").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     ranked = ranked.withColumn("reach", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))

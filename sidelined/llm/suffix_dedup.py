@@ -76,18 +76,18 @@ def remove_repeated_bytes(
     spans = stored(_merged_spans(reduce(DataFrame.union, removed, repeats)))
     release(*tables)
 
-    cut = texts.join(spans, "doc_id", "left")
-    return cut.select(
+    kept = F.when(F.col("spans").isNull(), F.col("bytes")).otherwise(_outside(F.col("bytes"), F.col("spans")))
+    return texts.join(spans, "doc_id", "left").select(
         "doc_id",
         F.length("bytes").cast("bigint").alias("n_bytes"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.when(F.col("spans").isNull(), F.col("bytes")).otherwise(_outside(F.col("bytes"), F.col("spans"))).alias("kept"),
+        kept.alias("kept"),
     )
 
 
 def _pieces(passages: DataFrame, window: int, anchor: int, crowd: int) -> DataFrame:
-    """The windows that may repeat, each in exactly one piece: a passage with its ``end`` and ``home``, null if crowded."""
+    """The windows that may repeat, each in one piece: a passage with its ``end`` and ``home``, null if crowded."""
     find = partial(_find_runs, window=window, anchor=anchor)
     runs = stored(passages.mapInArrow(find, "anchor bigint, doc_id bigint, origin int, start int, length int"))
     home = F.min(F.xxhash64(*_PASSAGE, F.shiftright("start", _HOME_BITS)))

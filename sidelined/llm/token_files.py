@@ -74,7 +74,8 @@ def write_token_files(
     ranges = Ranges.of(rows.where(F.col("doc_id").isNotNull()), keys, weight=_ROWS_PER_DOCUMENT)
     ordered = ranges.one_per_task(ranges.rows).sortWithinPartitions(*keys, "doc_id", "text").select("doc_id", "text")
     write = partial(_write_shards, uri=(target / "shards").uri, tokenizer=tokenizer, end_id=end_id, size=shard_bytes)
-    shards = stored(ordered.mapInArrow(write, "task bigint, part bigint, file string, n_documents bigint, n_tokens bigint"))
+    entries = "task bigint, part bigint, file string, n_documents bigint, n_tokens bigint"
+    shards = stored(ordered.mapInArrow(write, entries))
     totalled = with_running_totals(shards, ["task", "part"], {"end": F.col("n_tokens")})
     manifest = totalled.select("file", "n_documents", "n_tokens", (F.col("end") - F.col("n_tokens")).alias("start"))
     manifest.write.parquet((target / "manifest").path)

@@ -15,7 +15,8 @@ def shingles(line):
 
 
 def are_alike(one, other):
-    return 5 * min(len(one), len(other)) >= 4 * max(len(one), len(other)) and 5 * len(one & other) >= 4 * len(one | other)
+    smaller, larger = sorted([len(one), len(other)])
+    return 5 * smaller >= 4 * larger and 5 * len(one & other) >= 4 * len(one | other)
 
 
 def removed_lines(texts):

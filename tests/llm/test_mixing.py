@@ -61,4 +61,5 @@ def test_the_query_comes_within_a_document_of_every_target(spark, small_dir, sam
 
 def test_a_corpus_without_words_draws_nothing(spark):
     assert mix_sources(frame(spark, []), (1,)).documents.collect() == []
-    assert by_id(mix_sources(frame(spark, [(1, None), (2, " ")]), (1,)).documents, "target", "taken") == {1: (0, 0), 2: (0, 0)}
+    blank = mix_sources(frame(spark, [(1, None), (2, " ")]), (1,))
+    assert by_id(blank.documents, "target", "taken") == {1: (0, 0), 2: (0, 0)}

@@ -40,12 +40,12 @@ def entities(text):
 
 
 def test_entities_equal_those_of_the_plain_patterns(spark, as_if_large):
-    bits = ["a", "b.c", "@", "_", ".", "-", " ", "+1", "0", "255", "256", "4111111111111111", "1.2.3.4", "(55)", "é😀"]
+    bits = ["a", "b.c", "@", "_", ".", "-", " ", "+1", "0", "255", "256", "4" + "1" * 15, "1.2.3.4", "(55)", "é😀"]
     chance = random.Random(0)
     rows = [(number, "".join(chance.choices(bits, k=40))) for number in range(300)]
     rows += [(300, "a@b.c_d@e.f 0001.2.3.0255.7.8.9.10 +4 1111 1111 1117"), *odd_rows()]
     result = sanitise(frame(spark, rows))
-    found = {doc_id: [tuple(span) for span in spans if span.kind in FORMS] for doc_id, spans in by_id(result, "spans").items()}
+    found = {key: [tuple(span) for span in row.spans if span.kind in FORMS] for key, row in by_id(result).items()}
     assert found == {doc_id: entities(text) for doc_id, text in texts_of(rows).items()}
     assert {span[0] for spans in found.values() for span in spans} == set(FORMS)
     assert not runs_in_python(result)
@@ -64,7 +64,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     ]
     result = by_id(sanitise(frame(spark, rows)))
     assert result[1].text == "😀 write to Tho* at [EMAIL] about the "
-    assert [tuple(span) for span in result[1].spans] == [("generalised", 11, 20), ("email", 24, 40), ("removed", 51, 56)]
+    assert list(map(tuple, result[1].spans)) == [("generalised", 11, 20), ("email", 24, 40), ("removed", 51, 56)]
     assert result[2].text == "the  of tho* is [EMAIL] alone"
     assert result[3].text == result[4].text == "the quaggle is at [IP]"
     assert (result[5].text, [span.kind for span in result[5].spans]) == ("call [PHONE].", ["phone", "card"])
