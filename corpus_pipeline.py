@@ -32,14 +32,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group. Texts without words are one group."""
-    surplus = near_duplicate_groups(docs).where("doc_id <> component_id")
-    return _documents(docs).join(surplus, "doc_id", "left_anti")
+    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``, even an edited one."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return _documents(docs).join(leaks, "doc_id", "left_anti")
+    return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +70,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Once stored, the dropped ids have a known size, so Spark shuffles the texts only if it has to."""
+    return _documents(docs).join(stored(dropped.select("doc_id")), "doc_id", "left_anti")
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return documents(docs, "source", "lang", "n_chars").select(DOCUMENT_COLUMNS)
