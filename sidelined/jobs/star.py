@@ -49,7 +49,8 @@ def fct_performance(run: Run, transaction: Transaction) -> None:
 
 def check_foreign_keys(run: Run, tables: Snapshot) -> None:
     """Refuse a fact with a key that the calendar or a stored dimension lacks. Only the date may be null."""
-    parents = {PRIMARY_KEYS[name]: tables.read(name).select(PRIMARY_KEYS[name]) for name in filter(tables.has, DIMENSIONS)}
+    dimensions = {PRIMARY_KEYS[name]: tables.read(name) for name in DIMENSIONS if tables.has(name)}
+    parents = {key: dimension.select(key) for key, dimension in dimensions.items()}
     parents["date_id"] = run.sources["calendar_days"]
     require_foreign_keys(tables.read(FACTS), parents, FACTS, optional=["date_id"])
 

@@ -84,8 +84,9 @@ def score(run: Run, cutoff: date = CUTOFF) -> DataFrame:
 def _with_evidence(run: Run, reviews: DataFrame) -> DataFrame:
     """Add each feature at its highest over all descriptions of the pair's two sides."""
     raw = found_in(run.sources["raw_injuries"], reviews, ["site_id"])
-    scraped = clean_injuries(raw, run.sources["club_aliases"], keep=["site_id"]).withColumnRenamed("current_club", "team")
-    site = materialize(scraped.select("site_id", "team", "first_name", "second_name").distinct())
+    scraped = clean_injuries(raw, run.sources["club_aliases"], keep=["site_id"])
+    team = F.col("current_club").alias("team")
+    site = materialize(scraped.select("site_id", team, "first_name", "second_name").distinct())
     listed = run.sources["gameweeks"].select("code", "team", "first_name", "second_name", "web_name").distinct()
     game = materialize(found_in(listed, reviews, ["code"]))
 

@@ -95,7 +95,8 @@ def require_foreign_keys(
         values = [f"`{name}`" if name == key else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in kinds.items()]
         return [f"'{key}' AS key", f"`{key}` IS NULL AS is_null", *values]
 
-    rows = df.selectExpr(f"inline(array({', '.join('struct(' + ', '.join(only(key)) + ')' for key in kinds)}))", "true AS lost")
+    one_by_one = F.array(*[F.struct(*map(F.expr, only(key))) for key in kinds])
+    rows = df.select(F.inline(one_by_one), F.lit(True).alias("lost"))
     for key, parent in parents.items():
         rows = rows.union(parent.toDF(key).dropna().selectExpr(*only(key), "false"))
     needed = rows.where(~(F.col("is_null") & F.col("key").isin(*optional)))

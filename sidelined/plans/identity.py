@@ -53,8 +53,8 @@ def assign_codes(
 
     ``cleaned`` is read twice, the first time for its names and clubs alone.
     """
-    players, amend = _with_team(cleaned), _overridden_by(code_overrides)
-    return cascade_match(players, materialize(game_roster), PASSES, ["code"], keep_unmatched=keep_unmatched, amend=amend)
+    players, listed, amend = _with_team(cleaned), materialize(game_roster), _overridden_by(code_overrides)
+    return cascade_match(players, listed, PASSES, ["code"], keep_unmatched=keep_unmatched, amend=amend)
 
 
 def roster_index(game_roster: DataFrame) -> DataFrame:

@@ -90,8 +90,8 @@ def _undominated_by_club(shortlist: DataFrame, rules: SquadRules) -> list[list[_
     ranked = shortlist.sort(F.desc("predicted_points"), "tenths", "player_id")
     clubs, cheapest = defaultdict(list), defaultdict(dict)
     for player in ranked.select("player_id", "predicted_points", "player_position", "team", "tenths").collect():
-        rivals = cheapest[player.player_position]
-        if sum(price <= player.tenths for price in rivals.values()) < rules.quotas[player.player_position] + rules.full_clubs:
+        rivals, quota = cheapest[player.player_position], rules.quotas[player.player_position]
+        if sum(price <= player.tenths for price in rivals.values()) < quota + rules.full_clubs:
             places = [int(position == player.player_position) for position in rules.quotas]
             clubs[player.team].append(_Offer(player.player_id, player.predicted_points, (*places, player.tenths)))
             rivals[player.team] = min(player.tenths, rivals.get(player.team, math.inf))

@@ -77,4 +77,5 @@ def read_positional_csv(
     faults = {"open_quote": has_open_quote, "wrong_field_count": ~width.isin(*widths)}
     faults |= {f"bad_{name}": F.col(name).isNotNull() & value.isNull() for name, value in typed.items()}
     accepted, rejected = screen(records, faults)
-    return Screened(accepted.withColumns(typed).select(*declared), rejected.select("raw_record", "source_file", "reason"))
+    quarantined = rejected.select("raw_record", "source_file", "reason")
+    return Screened(accepted.withColumns(typed).select(*declared), quarantined)

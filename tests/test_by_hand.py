@@ -49,7 +49,8 @@ def test_risk_at_eighteen_with_ties_a_shared_code_and_an_override(spark, sources
     folder = sources(injuries, map(match, codes, codes.values()), risk_overrides=[{"code": 3, "injury_risk": 9}])
     assert_same(
         warehouse.player_bios_risk(spark, folder).select("code", "first_name", "age", "injury_risk"),
-        [(1, "Ada", 28, 2), (2, "Bo", 28, 4), (3, "Cy", 28, 9), (4, "Di", 28, 7), (6, "Fay", 18, 10), (7, "Gus", 18, None)],
+        [(1, "Ada", 28, 2), (2, "Bo", 28, 4), (3, "Cy", 28, 9), (4, "Di", 28, 7)]
+        + [(6, "Fay", 18, 10), (7, "Gus", 18, None)],
     )
 
 
@@ -92,7 +93,8 @@ def test_age_changes_on_the_birthday(spark, sources):
 
 
 def test_the_outlook_adds_the_median_to_injuries_open_in_the_latest_scrape(spark, sources):
-    injuries = [injury("Ada", f"Jan 1, {year}", f"Jan {day}, {year}") for year, day in [(2019, 3), (2020, 11), (2021, 31)]]
+    ends = {2019: 3, 2020: 11, 2021: 31}
+    injuries = [injury("Ada", f"Jan 1, {year}", f"Jan {day}, {year}") for year, day in ends.items()]
     injuries += [
         injury("Ada", "Dec 1, 2022", "-"),
         injury("Bo", "Dec 28, 2022", "-"),

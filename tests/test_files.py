@@ -65,7 +65,7 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path):
 def test_an_export_is_put_back_if_the_swap_fails(spark, tmp_path, monkeypatch):
     exports, move = Location(spark, tmp_path), Location.move_to
     export_csv(spark.range(0, 2, numPartitions=1), exports, "ids")
-    monkeypatch.setattr(Location, "move_to", lambda folder, target: "_drafts" not in folder.path and move(folder, target))
+    monkeypatch.setattr(Location, "move_to", lambda old, new: "_drafts" not in old.path and move(old, new))
     with pytest.raises(CommitError):
         export_csv(spark.range(9), exports, "ids")
     assert [part.read_text() for part in (tmp_path / "ids").glob("*.csv")] == ["id\n0\n1\n"]

@@ -290,7 +290,7 @@ def test_nearest_neighbours_are_exact(spark, rng, size):
 def test_outliers_and_skewed_features_leave_every_point_few_candidates(spark):
     points = np.random.default_rng(0).lognormal(0, [0.3, 0.5, 1, 1.5], (6_000, 4))
     points[:20] += np.random.default_rng(1).normal(0, 100, (20, 4))
-    table = frame(spark, "id bigint, a double, b double, c double, d double", [(n, *own) for n, own in enumerate(points)])
+    table = frame(spark, "id bigint, a double, b double, c double, d double", zip(range(len(points)), *points.T))
     candidates = within_reach(table, "id", "abcd", 5).groupBy("id").count()
     fewest, mean, most = candidates.agg(F.min("count"), F.avg("count"), F.max("count")).first()
     assert fewest >= 6 and mean < 10 and most < 200
