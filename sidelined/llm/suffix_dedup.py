@@ -58,8 +58,9 @@ def remove_repeated_bytes(
     texts = documents(docs).select("doc_id", F.col("text").cast("binary").alias("bytes"))
 
     passages, tables, removed = texts.withColumn("origin", F.lit(0)), [], []
-    for width in (anchor, window):
-        tables.append(_pieces(passages, window, width, crowd))
+    # Crowded whole windows are first folded in stretches. Only what is crowded even then goes window by window.
+    for width, in_stretches in ((anchor, False), (window, True), (window, False)):
+        tables.append(_pieces(passages, window, width, crowd, in_stretches))
         crowded = tables[-1].where("home IS NULL")
         firsts = crowded.groupBy("bytes").agg(F.min(F.struct(*_PASSAGE)).alias("first"))
         passages = stored(firsts.select("first.*", "bytes"))
@@ -86,8 +87,11 @@ def remove_repeated_bytes(
     )
 
 
-def _pieces(passages: DataFrame, window: int, anchor: int, crowd: int) -> DataFrame:
-    """The windows that may repeat, each in one piece: a passage with its ``end`` and ``home``, null if crowded."""
+def _pieces(passages: DataFrame, window: int, anchor: int, crowd: int, in_stretches: bool) -> DataFrame:
+    """The windows that may repeat, each in one piece: a passage with its ``end`` and ``home``, null if crowded.
+
+    Neighbouring runs with one home are one piece, and so are crowded ones if they are wanted ``in_stretches``.
+    """
     find = partial(_find_runs, window=window, anchor=anchor)
     runs = stored(passages.mapInArrow(find, "anchor bigint, doc_id bigint, origin int, start int, length int"))
     home = F.min(F.xxhash64(*_PASSAGE, F.shiftright("start", _HOME_BITS)))
@@ -96,7 +100,8 @@ def _pieces(passages: DataFrame, window: int, anchor: int, crowd: int) -> DataFr
 
     in_order = Window.partitionBy(*_PASSAGE).orderBy("start")
     before = F.lag(F.struct("home", (F.col("start") + F.col("length")).alias("stop"))).over(in_order)
-    continues = (before["home"] == F.col("home")) & (before["stop"] == F.col("start"))
+    same_home = before["home"].eqNullSafe(F.col("home")) if in_stretches else before["home"] == F.col("home")
+    continues = same_home & (before["stop"] == F.col("start"))
     shared = runs.join(homes, "anchor").withColumn("first", F.when(continues, None).otherwise(F.col("start")))
     merged = shared.withColumn("first", F.max("first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     merged = merged.groupBy(*_PASSAGE, "first", "home").agg((F.sum("length") + window - 1).cast("int").alias("size"))
