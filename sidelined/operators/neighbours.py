@@ -24,7 +24,7 @@ from sidelined.storage import materialize
 
 POINTS_PER_BOX = 32
 BOXES_PER_BOX = 16
-SCOUTED_BOXES = 6
+SCOUTED_BOXES = 24
 _CURVE_BITS = 40
 _MAX_BITS_PER_FEATURE = 12
 

@@ -29,6 +29,10 @@ RECOMMENDED_SETTINGS = {
 STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates far more than the hundred classes that Spark keeps, and needs many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code asks the session for every name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
