@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from sidelined.llm.corpus import documents, stored, without_lines
 from sidelined.llm.union_find import roots
 from sidelined.operators.joins import lookup
+from sidelined.session import settings, unless_set
 from sidelined.storage import release, row_count
 
 # Shingles are hashed this many to a row: Spark compiles such columns, whereas it interprets loops over arrays.
-_HASHES = [f"hash_{place}" for place in range(32)]
+_HASHES = [f"hash_{place}" for place in range(16)]
+_CELLS = [f"cell_{place}" for place in range(64)]
 # An odd number near 2**64 divided by the golden ratio. Its multiples spread evenly over all 64-bit values.
 _GOLDEN = 0x9E3779B97F4A7C15
-_BITMAP_CELLS = 64
+_CONTENDERS = 10
 _ROUNDING = 1e-9
 
 
@@ -47,50 +49,79 @@ class LineLikeness:
 def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(), crowd: int = 256) -> DataFrame:
     """Keep, of each connected group of alike lines, only the first occurrence in the order of ``doc_id`` and line.
 
-    The result has, per ``doc_id``: ``n_lines``, the numbers from 0 of the ``removed_lines``, and the
+    The result has, per ``doc_id``: ``n_removed``, the numbers from 0 of the ``removed_lines``, and the
     remaining ``text``. Lines and shingles are identified by 64-bit hashes. A line shorter than a shingle
     is alike only to its equals, and lines without a word always stay. A null text is empty, and so one
     blank line. Ids that are null or repeated, and other columns, are read as ``corpus.documents`` says.
     A bucket of more than ``crowd`` distinct lines counts as crowded.
     """
-    docs = documents(docs)
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
-    signed = stored(_signed(lines, likeness))
-    found = _similar_roots(lines, signed, likeness, crowd)
-    linked = found.union(found.select("root", "root").distinct()).withColumnRenamed("node", "line")
-    grouped = signed.join(linked, "line", "left").where("copies > 1 OR root IS NOT NULL")
-    grouped = grouped.select("line", "first", F.coalesce("root", "line").alias("component"))
-    keepers = lookup(grouped, grouped.groupBy("component").agg(F.min("first").alias("keeper")), ["component"])
-    surplus = lines.join(keepers, "line").where(F.struct("doc_id", "number") != F.col("keeper"))
-    removed = stored(surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
-    release(signed)
+    docs, spark = documents(docs), docs.sparkSession
+    # Adaptive execution may then hash the small side of a join, if it finds it small, instead of sorting both.
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    with settings(spark, unless_set(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small})):
+        removed = _surplus_lines(docs, likeness, crowd)
+    numbers = F.coalesce("numbers", F.array())
     return docs.join(removed, "doc_id", "left").select(
         "doc_id",
-        F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"),
-        F.coalesce("numbers", F.array()).alias("removed_lines"),
+        F.size(numbers).cast("bigint").alias("n_removed"),
+        numbers.alias("removed_lines"),
         without_lines(F.col("text"), F.col("numbers")).alias("text"),
     )
 
 
-def _signed(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each distinct ``line`` with its ``first`` place, its number of ``copies``, and its ``buckets``."""
-    distinct = lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("copies"), F.first("text").alias("text")
-    )
+def _surplus_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
+    """Per document, the ``numbers`` of its lines that are not the first of their component."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = lines.withColumn("line", F.xxhash64("text"))
+    quick = stored(_signed(lines, likeness, _CONTENDERS))
+    capped = stored(quick.where("is_capped").select("line"))
+    redone = stored(_signed(lines.join(capped, "line", "left_semi"), likeness, contenders=2**31))
+    signed = quick.where("NOT is_capped").union(redone)
+    placed = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
+    shared = stored(placed.groupBy("bucket").count().where("count > 1"))
+    members = stored(placed.join(shared, "bucket"))
+
+    # Only a line that repeats or shares a bucket can go, or be needed for a comparison.
+    suspects = members.select("line").union(signed.where("copies > 1").select("line")).distinct()
+    occurrences = stored(lines.join(suspects, "line", "left_semi"))
+    release(quick, capped, redone, shared)
+    texts = stored(occurrences.select("line", "text").dropDuplicates(["line"]))
+    grouped = _with_component(occurrences.drop("text"), _similar_roots(members, texts, likeness, crowd))
+
+    place = F.struct("doc_id", "number")
+    keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
+    surplus = lookup(grouped, keepers, ["component"]).where(place != F.col("keeper"))
+    removed = stored(surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
+    release(members, occurrences, texts)
+    return removed
+
+
+def _signed(lines: DataFrame, likeness: LineLikeness, contenders: int) -> DataFrame:
+    """Each distinct ``line`` that has a word, with its number of ``copies`` and its ``buckets``.
+
+    Minima are sought below a ceiling that only so many ``contenders`` are expected to undercut, which makes
+    the comparisons predictable and nearly twice as fast. If one is not found there, as in a line that
+    repeats itself, the line ``is_capped`` and has to be signed again.
+    """
+    filled = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
+    distinct = filled.groupBy("line").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     # The rows stay partitioned by line, so the signatures are gathered without another shuffle.
-    hashed = _shingle_hashes(distinct.select("line", "first.*", "copies", "text"), likeness.shingle_chars)
+    hashed = _shingle_hashes(distinct, likeness.shingle_chars)
+    ceiling = f"(shiftleft(1L, 62) div size_bound * least(size_bound, {contenders}) - shiftleft(1L, 61) - 1) * 4"
+    hashed = hashed.withColumn("ceiling", F.coalesce(F.expr(ceiling), F.lit(0)))
 
-    def minimum(number: int) -> str:
+    def minimum(number: int) -> Column:
         # The hashes are random already, so flipping a fixed set of bits is a permutation that is as good as any.
         mask = number * _GOLDEN % 2**64 - 2**63
-        return f"min(least({', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))"
+        return F.expr(f"min(least(ceiling, {', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))")
 
     rows = likeness.band_rows
-    bands = [", ".join(minimum(band * rows + row) for row in range(rows)) for band in range(likeness.bands)]
-    buckets = F.array(*[F.expr(f"xxhash64({band})") for band in bands]).alias("buckets")
-    signatures = hashed.groupBy("line", "doc_id", "number", "copies").agg(buckets)
-    return signatures.select("line", F.struct("doc_id", "number").alias("first"), "copies", "buckets")
+    names = [f"minimum_{number}" for number in range(likeness.bands * rows)]
+    minima = [minimum(number).alias(name) for number, name in enumerate(names)]
+    buckets = F.array(*[F.xxhash64(*names[first : first + rows]) for first in range(0, len(names), rows)])
+    is_capped = F.col("ceiling").isin(*map(F.col, names))
+    signatures = hashed.groupBy("line", "copies", "ceiling").agg(*minima)
+    return signatures.select("line", "copies", buckets.alias("buckets"), is_capped.alias("is_capped"))
 
 
 def _shingle_hashes(rows: DataFrame, chars: int) -> DataFrame:
@@ -106,20 +137,14 @@ def _shingle_hashes(rows: DataFrame, chars: int) -> DataFrame:
     return wide.selectExpr(*rows.drop("text").columns, "last div 4 + 1 AS size_bound", *hashes)
 
 
-def _similar_roots(lines: DataFrame, signed: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
-    placed = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
-    shared = stored(placed.groupBy("bucket").count().where("count > 1"))
-    members = stored(placed.join(shared, "bucket"))
-    texts = lines.join(members.select("line").distinct(), "line", "left_semi").select("line", "text")
-    texts = stored(texts.dropDuplicates(["line"]))
-
+def _similar_roots(members: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("pivot"))
     pivoted = lookup(members, pivots, ["bucket"]).where("line <> pivot")
     found = roots(_verified(pivoted.select("line", "pivot"), texts, likeness))
     unsettled = stored(_in_divided_buckets(pivoted.where("count > 2"), found))
     if row_count(unsettled):
         found = roots(_verified(_remaining_pairs(unsettled, texts, likeness, crowd), texts, likeness).union(found))
-    release(shared, members, texts, unsettled)
+    release(unsettled)
     return found
 
 
@@ -137,9 +162,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> Dat
     def shingles(side: str) -> Column:
         return F.flatten(F.collect_list(F.when(F.col("line") == F.col(side), F.array(*_HASHES))))
 
-    common, either = (F.size(combined(shingles("a"), shingles("b"))) for combined in (F.array_intersect, F.array_union))
-    are_alike = (common >= likeness.threshold * either - _ROUNDING).alias("alike")
-    return hashed.groupBy("a", "b").agg(are_alike).where("alike").select("a", "b")
+    common, either = (F.size(both(shingles("a"), shingles("b"))) for both in (F.array_intersect, F.array_union))
+    # The union is worked out only if the bounds on the two sizes do not settle the matter.
+    is_clear = common >= _overlap_needed(F.min("size_bound") + F.max("size_bound"), likeness.threshold)
+    are_alike = F.when(is_clear, True).otherwise(common >= likeness.threshold * either - _ROUNDING)
+    return hashed.groupBy("a", "b").agg(are_alike.alias("alike")).where("alike").select("a", "b")
 
 
 def _overlap_needed(both_sizes: Column, threshold: float) -> Column:
@@ -176,17 +203,17 @@ def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLiken
 
 
 def _bitmaps(hashed: DataFrame) -> DataFrame:
-    """Each ``line`` with a ``bitmap`` that has one bit set for each of its shingles, and their ``size_bound``."""
+    """Each ``line`` with its ``size_bound``, and the cells of a bitmap that has one bit set for each shingle."""
     shingles = hashed.select("line", "size_bound", F.explode(F.array(*_HASHES)).alias("shingle"))
-    cells = shingles.groupBy("line", "size_bound", F.expr(f"shiftright(shingle, 6) & {_BITMAP_CELLS - 1} AS cell"))
+    cells = shingles.groupBy("line", "size_bound", F.expr(f"shiftright(shingle, 6) & {len(_CELLS) - 1} AS cell"))
     filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
-    bitmap = ", ".join(f"bit_or(if(cell = {cell}, bits, 0L))" for cell in range(_BITMAP_CELLS))
-    return filled.groupBy("line", "size_bound").agg(F.expr(f"array({bitmap}) AS bitmap"))
+    bitmap = [F.expr(f"bit_or(if(cell = {place}, bits, 0L)) AS {name}") for place, name in enumerate(_CELLS)]
+    return filled.groupBy("line", "size_bound").agg(*bitmap)
 
 
 def _bitmaps_allow(threshold: float) -> Column:
     """Whether ``one`` and ``other`` can be alike: each bit in just one bitmap is a shingle in just one line."""
-    differing = " + ".join(f"bit_count(one.bitmap[{cell}] ^ other.bitmap[{cell}])" for cell in range(_BITMAP_CELLS))
+    differing = " + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _CELLS)
     both_sizes = F.col("one.size_bound") + F.col("other.size_bound")
     # Wrapped up, the sum is not taken apart into a test for null on each of its terms.
     return F.coalesce(F.expr(differing) <= both_sizes - 2 * _overlap_needed(both_sizes, threshold), F.lit(True))

@@ -43,7 +43,7 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large, crowd)
         chain.append(edited(chain[-1], step, 1))
     rows = [(number, f"{edited(hub, number, number % 4)}\n\nok\n{prose(number + 100, 10)}") for number in range(60)]
     rows += [(100 + 5 * step % 13, line) for step, line in enumerate(chain)]
-    rows += [(200, "ok\nok!\n \n \nok"), *odd_rows()]
+    rows += [(200, "ok\nok!\n \n \nok"), (201, "ha ho " * 900), (202, "ha ho " * 700), *odd_rows()]
     texts = texts_of(rows)
     # With bands of one row, a pair at the threshold is missed once in 10 ** 14 times.
     cut = remove_similar_lines(frame(spark, rows), LineLikeness(bands=20, band_rows=1), crowd)
@@ -51,7 +51,7 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large, crowd)
     assert result.keys() == texts.keys() and places_removed(result) == expected
     for doc_id, text in texts.items():
         kept = [line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in expected]
-        assert (result[doc_id].n_lines, result[doc_id].text) == (text.count("\n") + 1, "\n".join(kept))
+        assert (result[doc_id].n_removed, result[doc_id].text) == (text.count("\n") + 1 - len(kept), "\n".join(kept))
     assert not runs_in_python(cut)
 
 
