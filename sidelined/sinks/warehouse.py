@@ -105,7 +105,8 @@ class Transaction(Snapshot):
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the table, and return its stored rows."""
-        self._add_part(table, df if self._allow_new_schemas else self._fitted(table, df), beside={})
+        rows = df if self._allow_new_schemas else self._fitted(table, df)
+        self._describe(table, rows, self._write(table, rows))
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
@@ -132,17 +133,18 @@ class Transaction(Snapshot):
         return require_columns(df, self._schema(table), table) if self.has(table) else df
 
     def _extend(self, table: str, df: DataFrame, rule: MergeRule | None = None) -> DataFrame:
-        part = self._add_part(table, df, self.parts(table) if self.has(table) else {}, rule)
+        earlier, added = self.parts(table) if self.has(table) else {}, self._write(table, df)
+        if earlier and not any(added.values()):
+            OwnLocation(self.root / table, *added).remove()
+            return self._scan(table, earlier).limit(0)
+        self._describe(table, df, earlier | added, rule)
         if due := parts_to_fold(self.parts(table)):
             self.fold(table, due)
-        return self._scan(table, part)
-
-    def _add_part(self, table: str, df: DataFrame, beside: dict, rule: MergeRule | None = None) -> dict[str, int]:
-        part = self._write(table, df)
-        if any(part.values()) or not beside:
-            described = {"schema": df.schema.jsonValue(), "rule": rule and asdict(rule)}
-            self.tables[table] = described | {"parts": beside | part, "revision": min(part)}
-        return part
+        return self._scan(table, added)
+
+    def _describe(self, table: str, df: DataFrame, parts: dict[str, int], rule: MergeRule | None = None) -> None:
+        layout = {"schema": df.schema.jsonValue(), "rule": rule and asdict(rule)}
+        self.tables[table] = layout | {"parts": parts, "revision": next(reversed(parts))}
 
     def _write(self, table: str, df: DataFrame) -> dict[str, int]:
         folder = (self.root / table).new_child()

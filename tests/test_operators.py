@@ -330,3 +330,23 @@ def test_broken_primary_keys_are_refused(spark, keys):
 def test_empty_input_is_refused(spark):
     with pytest.raises(EmptyInputError, match="prices"):
         constraints.require_rows(spark.range(0), "prices")
+
+
+def test_all_foreign_keys_are_checked_in_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def check(*rows):
+        facts = frame(spark, "team bigint, day date", rows).mapInArrow(counted, "team bigint, day date")
+        parents = {"team": spark.range(3), "day": frame(spark, "listed date", [(date(2022, 1, 1),)])}
+        constraints.require_foreign_keys(facts, parents, "facts", optional=["day"])
+
+    check((1, date(2022, 1, 1)), (2, None))
+    assert scanned.value == 2
+    for row, named in [((3, None), "'3'"), ((None, None), "team"), ((1, date(2030, 1, 1)), "2030-01-01")]:
+        with pytest.raises(ConstraintError, match=named):
+            check(row)
