@@ -17,6 +17,7 @@ A shard is little-endian, with every part aligned for mapping into memory:
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -122,6 +123,8 @@ def _write_shards(
     task = TaskContext.get().partitionId()
     for part, rows in enumerate(_shard_rows(batches, size)):
         ids, offsets = _encoder(tokenizer).encode(rows["text"])
+        # Arrow would otherwise keep the memory of its hash table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         name = f"{task:05}-{part:05}-{uuid.uuid4().hex[:16]}.s8b"
         with files.open_output_stream(f"{folder}/{name}") as stream:
@@ -133,6 +136,8 @@ def _write_shards(
 def _encoder(tokenizer: Broadcast) -> Encoder:
     """A worker process keeps a broadcast's value between tasks, so an encoder stored there keeps what it has met."""
     if "encoder" not in tokenizer.value:
+        # A task has one core, and each further thread of the tokenizer would bring its own cache and heap.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
     return tokenizer.value["encoder"]
 
@@ -159,3 +164,4 @@ def _read_shards(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
             ids = simple8b.decode(packed, bounds[0], bounds[-1]).astype("<u4", copy=False)
             places = {"doc_id": doc_ids[first:stop], "start": entry["start"] + bounds[:-1], "n_tokens": np.diff(bounds)}
             yield pa.record_batch({**places, "ids": binary_array(ids, bounds - bounds[0])})
+    pa.default_memory_pool().release_unused()
