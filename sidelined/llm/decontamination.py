@@ -23,6 +23,7 @@ from sidelined.llm.alignment import MATCH, align
 from sidelined.llm.batches import by_size, window_hashes, word_hashes
 from sidelined.llm.corpus import WHITE_SPACE, documents, stored
 from sidelined.operators.joins import lookup
+from sidelined.storage import release
 
 # Spaces and punctuation beyond ASCII: those of Latin-1, the general ones, and those of East Asian scripts.
 _OTHER_SEPARATORS = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
@@ -89,7 +90,9 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     leaks = aligned.where(F.col("score") >= rules.required_score(F.col("full_score")))
     leak = F.struct("score", (F.col("score") / F.col("full_score")).alias("similarity"), "start", "end")
     best = F.min_by(leak, F.struct(-F.col("score"), "end", "start")).alias("leak")
-    return leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "leak.*")
+    found = stored(leaks.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "leak.*"))
+    release(items, seeds, suspects)
+    return found
 
 
 def _distinct_items(items: DataFrame, seed_words: int) -> DataFrame:

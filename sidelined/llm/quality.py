@@ -61,7 +61,8 @@ def judge_quality(
     n_words, n_removed = F.col("n_words"), F.coalesce("n_words_removed", F.lit(0))
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     depleted = n_words - n_removed < F.greatest(rules.min_kept_share * n_words, F.lit(rules.min_words))
-    return measured.join(removed, "doc_id", "left").select(
+    # Boilerplate is in a fixed share of all documents, so this side is never one to broadcast.
+    return measured.join(removed.hint("merge"), "doc_id", "left").select(
         *measured.drop("text").columns,
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),
