@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from sidelined.llm.corpus import WHITE_SPACE
 
 # The odd multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**19) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def word_hashes(texts: pa.Array, separators: str = WHITE_SPACE) -> tuple[np.ndar
     left = np.repeat(lengths, counts) - skipped
     chunks = np.ndarray(len(data) - 7, "<u8", data, strides=1)[np.repeat(starts, counts) + skipped]
     chunks <<= (np.maximum(8 - left, 0) << 3).view(np.uint64)
-    hashes = np.add.reduceat(mix(chunks + left.view(np.uint64) * _GOLDEN), offsets_of(counts)[:-1])
+    hashes = np.add.reduceat(mix(chunks + left.view(np.uint64) * GOLDEN), offsets_of(counts)[:-1])
     return hashes, np.searchsorted(starts, offsets)
 
 
@@ -80,7 +80,7 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     symbols = symbols.astype(np.uint64, copy=False)
     hashes, span = symbols, 1
     for digit in f"{width:b}"[1:]:
-        hashes, span = hashes[:-span] * pow(_GOLDEN, span, 2**64) + hashes[span:], 2 * span
+        hashes, span = hashes[:-span] * pow(GOLDEN, span, 2**64) + hashes[span:], 2 * span
         if digit == "1":
-            hashes, span = hashes[:-1] * _GOLDEN + symbols[span:], span + 1
+            hashes, span = hashes[:-1] * GOLDEN + symbols[span:], span + 1
     return mix(hashes)

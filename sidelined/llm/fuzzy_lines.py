@@ -1,7 +1,7 @@
-"""Removing lines that equal or nearly equal an earlier line of the corpus, in DataFrame operations alone.
+"""Removing lines that equal or nearly equal an earlier line of the corpus.
 
-Distinct lines get MinHash signatures of their character shingles, and meet in buckets by bands of those.
-Every link is verified by exact Jaccard similarity, and union-find keeps one line of each component.
+Lines get MinHash signatures of their character shingles, and distinct ones meet in buckets by bands of
+those. Every link is verified by exact Jaccard similarity, and union-find keeps one line of each component.
 
 No bucket is expanded into its pairs. Its members are first compared with its most frequent line only,
 which usually connects them all. Where a bucket stays divided, the remaining links are sought between its
@@ -17,18 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sidelined.llm import shingles
 from sidelined.llm.corpus import documents, stored, without_lines
 from sidelined.llm.union_find import roots
 from sidelined.operators.joins import lookup
-from sidelined.session import settings, unless_set
 from sidelined.storage import release, row_count
 
-# Shingles are hashed this many to a row: Spark compiles such columns, whereas it interprets loops over arrays.
-_HASHES = [f"hash_{place}" for place in range(16)]
-_CELLS = [f"cell_{place}" for place in range(64)]
-# An odd number near 2**64 divided by the golden ratio. Its multiples spread evenly over all 64-bit values.
-_GOLDEN = 0x9E3779B97F4A7C15
-_CONTENDERS = 10
+_BITMAP_CELLS = 64
 _ROUNDING = 1e-9
 
 
@@ -50,18 +45,15 @@ def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
     """Keep, of each connected group of alike lines, only the first occurrence in the order of ``doc_id`` and line.
 
     The result has, per ``doc_id``: ``n_removed``, the numbers from 0 of the ``removed_lines``, and the
-    remaining ``text``. Lines and shingles are identified by 64-bit hashes. A line shorter than a shingle
-    is alike only to its equals, and lines without a word always stay. A null text is empty, and so one
-    blank line. Ids that are null or repeated, and other columns, are read as ``corpus.documents`` says.
-    A bucket of more than ``crowd`` distinct lines counts as crowded.
+    remaining ``text``. A bucket of more than ``crowd`` distinct lines counts as crowded.
+
+    Lines and shingles are identified by 64-bit hashes. A line shorter than a shingle is alike only to its
+    equals, and lines without a word always stay. A null text is empty, and so one blank line. Ids that are
+    null or repeated, and other columns, are read as ``corpus.documents`` says.
     """
-    docs, spark = documents(docs), docs.sparkSession
-    # Adaptive execution may then hash the small side of a join, if it finds it small, instead of sorting both.
-    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    with settings(spark, unless_set(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small})):
-        removed = _surplus_lines(docs, likeness, crowd)
+    docs = documents(docs)
     numbers = F.coalesce("numbers", F.array())
-    return docs.join(removed, "doc_id", "left").select(
+    return docs.join(_surplus_lines(docs, likeness, crowd), "doc_id", "left").select(
         "doc_id",
         F.size(numbers).cast("bigint").alias("n_removed"),
         numbers.alias("removed_lines"),
@@ -73,19 +65,17 @@ def _surplus_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataF
     """Per document, the ``numbers`` of its lines that are not the first of their component."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
     lines = lines.withColumn("line", F.xxhash64("text"))
-    quick = stored(_signed(lines, likeness, _CONTENDERS))
-    capped = stored(quick.where("is_capped").select("line"))
-    redone = stored(_signed(lines.join(capped, "line", "left_semi"), likeness, contenders=2**31))
-    signed = quick.where("NOT is_capped").union(redone)
+    signed = stored(_signed(lines, likeness))
     placed = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
     shared = stored(placed.groupBy("bucket").count().where("count > 1"))
     members = stored(placed.join(shared, "bucket"))
 
-    # Only a line that repeats or shares a bucket can go, or be needed for a comparison.
+    # Only a line that repeats or shares a bucket can go, and only the latter is ever compared.
     suspects = members.select("line").union(signed.where("copies > 1").select("line")).distinct()
     occurrences = stored(lines.join(suspects, "line", "left_semi"))
-    release(quick, capped, redone, shared)
-    texts = stored(occurrences.select("line", "text").dropDuplicates(["line"]))
+    release(signed, shared)
+    texts = occurrences.select("line", "text").dropDuplicates(["line"])
+    texts = stored(texts.join(members.select("line").distinct(), "line"))
     grouped = _with_component(occurrences.drop("text"), _similar_roots(members, texts, likeness, crowd))
 
     place = F.struct("doc_id", "number")
@@ -93,58 +83,26 @@ def _surplus_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataF
     surplus = lookup(grouped, keepers, ["component"]).where(place != F.col("keeper"))
     removed = stored(surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
     release(members, occurrences, texts)
-    return removed
-
+    # Repeated lines are in a fixed share of all documents, so this table is never one to broadcast.
+    return removed.hint("merge")
 
-def _signed(lines: DataFrame, likeness: LineLikeness, contenders: int) -> DataFrame:
-    """Each distinct ``line`` that has a word, with its number of ``copies`` and its ``buckets``.
 
-    Minima are sought below a ceiling that only so many ``contenders`` are expected to undercut, which makes
-    the comparisons predictable and nearly twice as fast. If one is not found there, as in a line that
-    repeats itself, the line ``is_capped`` and has to be signed again.
-    """
+def _signed(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each distinct ``line`` that has a word, with its ``copies`` and ``buckets``. No text is shuffled for this."""
     filled = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
-    distinct = filled.groupBy("line").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-    # The rows stay partitioned by line, so the signatures are gathered without another shuffle.
-    hashed = _shingle_hashes(distinct, likeness.shingle_chars)
-    ceiling = f"(shiftleft(1L, 62) div size_bound * least(size_bound, {contenders}) - shiftleft(1L, 61) - 1) * 4"
-    hashed = hashed.withColumn("ceiling", F.coalesce(F.expr(ceiling), F.lit(0)))
-
-    def minimum(number: int) -> Column:
-        # The hashes are random already, so flipping a fixed set of bits is a permutation that is as good as any.
-        mask = number * _GOLDEN % 2**64 - 2**63
-        return F.expr(f"min(least(ceiling, {', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))")
-
-    rows = likeness.band_rows
-    names = [f"minimum_{number}" for number in range(likeness.bands * rows)]
-    minima = [minimum(number).alias(name) for number, name in enumerate(names)]
-    buckets = F.array(*[F.xxhash64(*names[first : first + rows]) for first in range(0, len(names), rows)])
-    is_capped = F.col("ceiling").isin(*map(F.col, names))
-    signatures = hashed.groupBy("line", "copies", "ceiling").agg(*minima)
-    return signatures.select("line", "copies", buckets.alias("buckets"), is_capped.alias("is_capped"))
-
-
-def _shingle_hashes(rows: DataFrame, chars: int) -> DataFrame:
-    """Replace ``text`` by rows of its shingles' hashes, the last filled up with repeats, and their ``size_bound``."""
-    # In UTF-32 a character is found by its offset, without counting up to it.
-    wide = rows.withColumn("text", F.encode("text", "UTF-32"))
-    wide = wide.withColumn("last", F.greatest(F.length("text") - 4 * chars, F.lit(0)))
-    wide = wide.withColumn("at", F.explode(F.sequence(F.lit(0), "last", F.lit(4 * len(_HASHES)))))
-    hashes = [
-        f"xxhash64(substring(text, 1 + least(at + {4 * place}, last), {4 * chars})) AS {name}"
-        for place, name in enumerate(_HASHES)
-    ]
-    return wide.selectExpr(*rows.drop("text").columns, "last div 4 + 1 AS size_bound", *hashes)
+    buckets = shingles.band_keys(F.col("text"), likeness.shingle_chars, likeness.bands, likeness.band_rows)
+    signed = filled.select("line", buckets.alias("buckets"))
+    return signed.groupBy("line").agg(F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
 
 
 def _similar_roots(members: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("pivot"))
-    pivoted = lookup(members, pivots, ["bucket"]).where("line <> pivot")
+    pivoted = stored(lookup(members, pivots, ["bucket"]).where("line <> pivot"))
     found = roots(_verified(pivoted.select("line", "pivot"), texts, likeness))
     unsettled = stored(_in_divided_buckets(pivoted.where("count > 2"), found))
     if row_count(unsettled):
         found = roots(_verified(_remaining_pairs(unsettled, texts, likeness, crowd), texts, likeness).union(found))
-    release(unsettled)
+    release(pivoted, unsettled)
     return found
 
 
@@ -154,19 +112,11 @@ def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Those of the pairs of lines, as ``a`` and ``b``, whose exact Jaccard similarity reaches the threshold."""
-    pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b"))
-    sides = pairs.where("a <> b").distinct().withColumn("line", F.explode(F.array("a", "b"))).join(texts, "line")
-    hashed = _shingle_hashes(sides.repartition("a", "b"), likeness.shingle_chars)
-
-    def shingles(side: str) -> Column:
-        return F.flatten(F.collect_list(F.when(F.col("line") == F.col(side), F.array(*_HASHES))))
-
-    common, either = (F.size(both(shingles("a"), shingles("b"))) for both in (F.array_intersect, F.array_union))
-    # The union is worked out only if the bounds on the two sizes do not settle the matter.
-    is_clear = common >= _overlap_needed(F.min("size_bound") + F.max("size_bound"), likeness.threshold)
-    are_alike = F.when(is_clear, True).otherwise(common >= likeness.threshold * either - _ROUNDING)
-    return hashed.groupBy("a", "b").agg(are_alike.alias("alike")).where("alike").select("a", "b")
+    """Those of the pairs of different lines, as ``a`` and ``b``, whose Jaccard similarity reaches the threshold."""
+    pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")).distinct()
+    read = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
+    similarity = shingles.jaccard(F.col("one"), F.col("other"), likeness.shingle_chars)
+    return read.where(similarity >= likeness.threshold).select("a", "b")
 
 
 def _overlap_needed(both_sizes: Column, threshold: float) -> Column:
@@ -182,49 +132,42 @@ def _in_divided_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     """All pairs of lines that could still link two components of one bucket."""
-
-    def hashed(members: DataFrame) -> DataFrame:
-        lines = members.select("line", "component").distinct().join(texts, "line")
-        return _shingle_hashes(lines.repartition("line"), likeness.shingle_chars)
-
-    bitmaps = stored(_bitmaps(hashed(unsettled)))
-    may_be_alike = _bitmaps_allow(likeness.threshold)
-    small = unsettled.where(F.col("count") <= crowd).join(bitmaps, "line")
-    pairs = small.alias("one").join(small.alias("other"), "bucket").where("one.component < other.component")
-    pairs = pairs.where(may_be_alike).select("one.line", "other.line")
-
-    crowded = unsettled.where(F.col("count") > crowd)
+    chars, text = likeness.shingle_chars, F.col("text")
+    size_bound = F.greatest(F.length(text) - chars + 1, F.lit(1)).alias("size_bound")
+    bitmap = shingles.bitmap(text, chars, _BITMAP_CELLS).alias("bitmap")
+    bitmaps = stored(unsettled.select("line").distinct().join(texts, "line").select("line", size_bound, bitmap))
+
+    small = unsettled.where(F.col("count") <= crowd)
+    own = small.groupBy("line", "component").agg(F.collect_list("bucket").alias("buckets")).join(bitmaps, "line")
+    placed = own.withColumn("bucket", F.explode("buckets"))
+    # A pair is judged in the first bucket that it shares. One expression keeps the cheap tests ahead.
+    is_first = F.array_min(F.array_intersect("one.buckets", "other.buckets")) == F.col("bucket")
+    may_link = F.when(F.expr("one.component < other.component") & is_first, _bitmaps_allow(likeness.threshold))
+    pairs = placed.alias("one").join(placed.alias("other"), "bucket").where(may_link).select("one.line", "other.line")
+
+    crowded = unsettled.where(F.col("count") > crowd).select("line", "component")
     if not crowded.isEmpty():
-        sharing = _prefix_pairs(_prefixes(hashed(crowded), likeness.threshold), likeness.threshold)
+        sets = crowded.distinct().join(texts, "line").withColumn("shingles", shingles.shingle_set(text, chars))
+        sharing = _prefix_pairs(_prefixes(sets.drop("text"), likeness.threshold), likeness.threshold)
         sharing = sharing.join(bitmaps.alias("one"), F.expr("a = one.line"))
         sharing = sharing.join(bitmaps.alias("other"), F.expr("b = other.line"))
-        pairs = pairs.union(sharing.where(may_be_alike).select("a", "b"))
+        pairs = pairs.union(sharing.where(_bitmaps_allow(likeness.threshold)).select("a", "b"))
     return pairs.toDF("a", "b")
 
 
-def _bitmaps(hashed: DataFrame) -> DataFrame:
-    """Each ``line`` with its ``size_bound``, and the cells of a bitmap that has one bit set for each shingle."""
-    shingles = hashed.select("line", "size_bound", F.explode(F.array(*_HASHES)).alias("shingle"))
-    cells = shingles.groupBy("line", "size_bound", F.expr(f"shiftright(shingle, 6) & {len(_CELLS) - 1} AS cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
-    bitmap = [F.expr(f"bit_or(if(cell = {place}, bits, 0L)) AS {name}") for place, name in enumerate(_CELLS)]
-    return filled.groupBy("line", "size_bound").agg(*bitmap)
-
-
 def _bitmaps_allow(threshold: float) -> Column:
     """Whether ``one`` and ``other`` can be alike: each bit in just one bitmap is a shingle in just one line."""
-    differing = " + ".join(f"bit_count(one.{name} ^ other.{name})" for name in _CELLS)
+    counts = F.zip_with("one.bitmap", "other.bitmap", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
     both_sizes = F.col("one.size_bound") + F.col("other.size_bound")
-    # Wrapped up, the sum is not taken apart into a test for null on each of its terms.
-    return F.coalesce(F.expr(differing) <= both_sizes - 2 * _overlap_needed(both_sizes, threshold), F.lit(True))
+    return differing <= both_sizes - 2 * _overlap_needed(both_sizes, threshold)
 
 
-def _prefixes(hashed: DataFrame, threshold: float) -> DataFrame:
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """Each line's rarest shingles, so many that any alike line has one of them too, and the ``rest`` from each on."""
-    own = F.array_distinct(F.flatten(F.collect_list(F.array(*_HASHES))))
-    sets = stored(hashed.groupBy("line", "component").agg(own.alias("shingles")))
-    shingles = sets.selectExpr("line", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    counted = lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"])
+    sets = stored(sets)
+    each = sets.selectExpr("line", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    counted = lookup(each, each.groupBy("shingle").count(), ["shingle"])
     commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "shingle")
     ranked = counted.withColumn("rest", F.row_number().over(commonest_first)).where("count > 1").drop("count")
     prefixes = stored(ranked.where(F.col("rest") >= threshold * F.col("size") - _ROUNDING))
