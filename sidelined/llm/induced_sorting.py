@@ -183,9 +183,11 @@ def _with_chains(block: np.ndarray, priority: Callable, horizon: int) -> np.ndar
         first += len(own)
     page, parents = np.concatenate(waves), np.concatenate(parents)
 
-    involved = np.union1d(parents[len(block) :], np.arange(len(block), len(page)))
+    is_involved = np.arange(len(page)) >= len(block)
+    is_involved[parents[len(block) :]] = True
+    involved = np.flatnonzero(is_involved)
     keys = page[involved, PRIORITY].astype(np.int64) << 32 | np.minimum(involved, len(block))
-    parents = np.searchsorted(involved, parents[involved])
+    parents = np.cumsum(is_involved)[parents[involved]] - 1
     while True:
         distinct, ranks = np.unique(keys, return_inverse=True)
         if len(distinct) == len(keys):
