@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidelined.session import settings
+from sidelined.session import settings, unless_set
 from sidelined.storage import materialize
 
 # The characters that part words: space, and tab to carriage return.
@@ -60,6 +60,12 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def hashing_small_sides(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose joins hash a side whose partitions all prove small, instead of sorting both sides."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return settings(spark, unless_set(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small}))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``materialize`` a step and free its shuffle files, so that an operator needs only the disk of its largest."""
     with freeing_shuffles(df.sparkSession):

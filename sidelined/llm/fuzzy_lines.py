@@ -1,4 +1,4 @@
-"""Removing lines that equal or nearly equal an earlier line of the corpus.
+"""Removing lines that equal or nearly equal an earlier line of the corpus, in DataFrame operations alone.
 
 Lines get MinHash signatures of their character shingles, and distinct ones meet in buckets by bands of
 those. Every link is verified by exact Jaccard similarity, and union-find keeps one line of each component.
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidelined.llm import shingles
-from sidelined.llm.corpus import documents, stored, without_lines
+from sidelined.llm.corpus import documents, hashing_small_sides, stored, without_lines
 from sidelined.llm.union_find import roots
 from sidelined.operators.joins import lookup
 from sidelined.storage import release, row_count
 
-_BITMAP_CELLS = 64
+_FEW_CONTENDERS, _ALL_CONTENDERS = 10, 2**31 - 1
 _ROUNDING = 1e-9
 
 
@@ -52,8 +52,10 @@ def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
     null or repeated, and other columns, are read as ``corpus.documents`` says.
     """
     docs = documents(docs)
+    with hashing_small_sides(docs.sparkSession):
+        removed = _surplus_lines(docs, likeness, crowd)
     numbers = F.coalesce("numbers", F.array())
-    return docs.join(_surplus_lines(docs, likeness, crowd), "doc_id", "left").select(
+    return docs.join(removed, "doc_id", "left").select(
         "doc_id",
         F.size(numbers).cast("bigint").alias("n_removed"),
         numbers.alias("removed_lines"),
@@ -64,35 +66,42 @@ def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
 def _surplus_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     """Per document, the ``numbers`` of its lines that are not the first of their component."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    lines = lines.withColumn("line", F.xxhash64("text"))
-    signed = stored(_signed(lines, likeness))
+    lines = lines.withColumns({"line": F.xxhash64("text"), "occurrence": F.xxhash64("doc_id", "number")})
+    lines = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
+    quick = stored(_signed(lines, likeness, _FEW_CONTENDERS))
+    capped = stored(quick.where("is_capped").select("line"))
+    redone = stored(_signed(lookup(lines, capped, ["line"], "left_semi"), likeness, _ALL_CONTENDERS))
+    signed = quick.where("NOT is_capped").union(redone)
     placed = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
     shared = stored(placed.groupBy("bucket").count().where("count > 1"))
     members = stored(placed.join(shared, "bucket"))
 
     # Only a line that repeats or shares a bucket can go, and only the latter is ever compared.
-    suspects = members.select("line").union(signed.where("copies > 1").select("line")).distinct()
-    occurrences = stored(lines.join(suspects, "line", "left_semi"))
-    release(signed, shared)
-    texts = occurrences.select("line", "text").dropDuplicates(["line"])
-    texts = stored(texts.join(members.select("line").distinct(), "line"))
+    compared = signed.join(members.select("line", F.lit(True).alias("is_compared")).distinct(), "line", "left")
+    suspects = compared.where("copies > 1 OR is_compared").select("line", "is_compared", "witness")
+    witness_text = F.when(F.expr("is_compared AND occurrence = witness"), F.col("text")).alias("text")
+    occurrences = stored(lookup(lines, suspects, ["line"], "inner").select("doc_id", "number", "line", witness_text))
+    release(quick, capped, redone, shared)
+    texts = occurrences.select("line", "text").where("text IS NOT NULL")
     grouped = _with_component(occurrences.drop("text"), _similar_roots(members, texts, likeness, crowd))
 
     place = F.struct("doc_id", "number")
     keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
     surplus = lookup(grouped, keepers, ["component"]).where(place != F.col("keeper"))
     removed = stored(surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
-    release(members, occurrences, texts)
+    release(members, occurrences)
     # Repeated lines are in a fixed share of all documents, so this table is never one to broadcast.
     return removed.hint("merge")
 
 
-def _signed(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each distinct ``line`` that has a word, with its ``copies`` and ``buckets``. No text is shuffled for this."""
-    filled = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
-    buckets = shingles.band_keys(F.col("text"), likeness.shingle_chars, likeness.bands, likeness.band_rows)
-    signed = filled.select("line", buckets.alias("buckets"))
-    return signed.groupBy("line").agg(F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+def _signed(lines: DataFrame, likeness: LineLikeness, contenders: int) -> DataFrame:
+    """Each distinct ``line`` with its ``copies`` and ``buckets``. No text is shuffled for this.
+
+    The ``witness`` is the one occurrence from which the text will be taken, should it be needed.
+    """
+    hashed = shingles.hashed(lines.select("line", "occurrence", "text"), likeness.shingle_chars)
+    copies, witness = F.count_if("is_first").alias("copies"), F.min("occurrence").alias("witness")
+    return shingles.signatures(hashed, "line", likeness.bands, likeness.band_rows, contenders, copies, witness)
 
 
 def _similar_roots(members: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
@@ -114,9 +123,27 @@ def _with_component(rows: DataFrame, found: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Those of the pairs of different lines, as ``a`` and ``b``, whose Jaccard similarity reaches the threshold."""
     pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")).distinct()
-    read = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    similarity = shingles.jaccard(F.col("one"), F.col("other"), likeness.shingle_chars)
-    return read.where(similarity >= likeness.threshold).select("a", "b")
+    sides = pairs.withColumn("line", F.explode(F.array("a", "b"))).join(texts, "line")
+    # Texts are smaller than their hashes, so the two of a pair meet before they are hashed.
+    hashed = shingles.packed(shingles.hashed(sides.repartition("a", "b"), likeness.shingle_chars))
+    sets = hashed.groupBy("a", "b").agg(
+        shingles.collected(F.expr("line = a")).alias("one"),
+        shingles.collected(F.expr("line = b")).alias("other"),
+        (F.min("size_bound") + F.max("size_bound")).alias("both_sizes"),
+    )
+    # Coming from a generator, the overlap is worked out once, not once for each mention below.
+    sets = sets.withColumn("common", F.explode(F.array(F.size(F.array_intersect("one", "other")))))
+
+    def suffices_for(either: Column) -> Column:
+        return F.col("common") >= likeness.threshold * F.size(either) - _ROUNDING
+
+    # The union is worked out only if neither an upper nor a lower bound on its size settles the matter.
+    are_alike = (
+        F.when(F.col("common") >= _overlap_needed(F.col("both_sizes"), likeness.threshold), True)
+        .when(~suffices_for(F.expr("array_distinct(slice(one, 1, 2 * common + 1))")), False)
+        .otherwise(suffices_for(F.array_union("one", "other")))
+    )
+    return sets.where(are_alike).select("a", "b")
 
 
 def _overlap_needed(both_sizes: Column, threshold: float) -> Column:
@@ -132,11 +159,12 @@ def _in_divided_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     """All pairs of lines that could still link two components of one bucket."""
-    chars, text = likeness.shingle_chars, F.col("text")
-    size_bound = F.greatest(F.length(text) - chars + 1, F.lit(1)).alias("size_bound")
-    bitmap = shingles.bitmap(text, chars, _BITMAP_CELLS).alias("bitmap")
-    bitmaps = stored(unsettled.select("line").distinct().join(texts, "line").select("line", size_bound, bitmap))
 
+    def hashed(members: DataFrame) -> DataFrame:
+        lines = members.groupBy("line").agg(F.min("component").alias("component")).join(texts, "line")
+        return shingles.hashed(lines, likeness.shingle_chars)
+
+    bitmaps = stored(shingles.bitmaps(hashed(unsettled), "line", "size_bound"))
     small = unsettled.where(F.col("count") <= crowd)
     own = small.groupBy("line", "component").agg(F.collect_list("bucket").alias("buckets")).join(bitmaps, "line")
     placed = own.withColumn("bucket", F.explode("buckets"))
@@ -145,10 +173,11 @@ def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLiken
     may_link = F.when(F.expr("one.component < other.component") & is_first, _bitmaps_allow(likeness.threshold))
     pairs = placed.alias("one").join(placed.alias("other"), "bucket").where(may_link).select("one.line", "other.line")
 
-    crowded = unsettled.where(F.col("count") > crowd).select("line", "component")
+    crowded = unsettled.where(F.col("count") > crowd)
     if not crowded.isEmpty():
-        sets = crowded.distinct().join(texts, "line").withColumn("shingles", shingles.shingle_set(text, chars))
-        sharing = _prefix_pairs(_prefixes(sets.drop("text"), likeness.threshold), likeness.threshold)
+        grouped = shingles.packed(hashed(crowded)).groupBy("line", "component")
+        sets = grouped.agg(F.array_distinct(shingles.collected()).alias("shingles"))
+        sharing = _prefix_pairs(_prefixes(sets, likeness.threshold), likeness.threshold)
         sharing = sharing.join(bitmaps.alias("one"), F.expr("a = one.line"))
         sharing = sharing.join(bitmaps.alias("other"), F.expr("b = other.line"))
         pairs = pairs.union(sharing.where(_bitmaps_allow(likeness.threshold)).select("a", "b"))

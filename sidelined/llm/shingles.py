@@ -1,99 +1,74 @@
-"""Column functions on the character shingles of non-empty texts, worked out on Arrow batches.
+"""Signatures, sets and bitmaps of the character shingles of non-empty texts, in DataFrame functions alone.
 
 A shingle is a run of so many code points, identified by a 64-bit hash. A shorter text is one shingle.
+``hashed`` lays a text's shingles out sixteen to a row, and the other functions aggregate such rows.
+Spark compiles that form, whereas it interprets a loop over an array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.llm.batches import GOLDEN, by_size, mix, offsets_of, window_hashes
-
-_BYTES_AT_ONCE = 2**16
-
-
-def band_keys(text: Column, chars: int, bands: int, rows: int) -> Column:
-    """One hash for each band of ``rows`` MinHash values."""
-    # The hashes are random already, so flipping a fixed set of bits is a permutation that is as good as any.
-    masks = np.arange(bands * rows, dtype=np.uint64) * GOLDEN
-
-    @F.arrow_udf("array<bigint>")
-    def signed(texts: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, offsets in _hashed(texts, chars):
-            minima = np.array([np.minimum.reduceat(hashes ^ mask, offsets[:-1]) for mask in masks])
-            parts.append(mix(minima).reshape(bands, rows, -1).sum(axis=1).T.ravel())
-        return _lists(parts, np.full(len(texts), bands))
-
-    return signed(text)
-
-
-def jaccard(one: Column, other: Column, chars: int) -> Column:
-    """The shingles that both texts have, as a share of those that either has."""
-
-    def similarity(first: np.ndarray, second: np.ndarray) -> float:
-        either = len(_distinct(np.concatenate([first, second])))
-        return (len(first) + len(second) - either) / either
-
-    @F.arrow_udf("double")
-    def compared(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(similarity, _sets(ones, chars), _sets(others, chars)), pa.float64())
-
-    # The flag stops the optimizer from moving the call into the condition of a join.
-    return compared.asNondeterministic()(one, other)
-
+_HASHES = [f"hash_{place}" for place in range(16)]
+_BITMAP_CELLS = 64
+# An odd number near 2**64 divided by the golden ratio. Its multiples spread evenly over all 64-bit values.
+_GOLDEN = 0x9E3779B97F4A7C15
 
-def shingle_set(text: Column, chars: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def listed(texts: pa.Array) -> pa.Array:
-        sets = list(_sets(texts, chars))
-        return _lists(sets, np.fromiter(map(len, sets), np.int64))
 
-    return listed(text)
+def hashed(rows: DataFrame, chars: int) -> DataFrame:
+    """Replace ``text`` by rows of its shingles' hashes, the last of them filled up with repeats.
 
+    One row of each text ``is_first``, and all have ``size_bound``: its number of shingles, repeats included.
+    """
+    # In UTF-32 a character is found by its offset, without counting up to it.
+    wide = rows.withColumn("text", F.encode("text", "UTF-32"))
+    wide = wide.withColumn("last", F.greatest(F.length("text") - 4 * chars, F.lit(0)) + 1)
+    wide = wide.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(_HASHES)))))
+    hashes = [
+        f"xxhash64(substring(text, least(at + {4 * place}, last), {4 * chars})) AS {name}"
+        for place, name in enumerate(_HASHES)
+    ]
+    return wide.selectExpr(*rows.drop("text").columns, "at = 1 AS is_first", "last div 4 + 1 AS size_bound", *hashes)
 
-def bitmap(text: Column, chars: int, cells: int) -> Column:
-    """So many 64-bit ``cells``, in which each shingle sets one bit."""
 
-    @F.arrow_udf("array<bigint>")
-    def marked(texts: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, offsets in _hashed(texts, chars):
-            parts.append(np.zeros(cells * (len(offsets) - 1), np.uint64))
-            firsts = np.repeat(np.arange(0, len(parts[-1]), cells), np.diff(offsets))
-            np.bitwise_or.at(parts[-1], firsts + ((hashes >> 6) % cells).view(np.int64), 1 << (hashes & 63))
-        return _lists(parts, np.full(len(texts), cells))
+def signatures(rows: DataFrame, key: str, bands: int, band_rows: int, contenders: int, *others: Column) -> DataFrame:
+    """Per ``key`` of ``hashed`` rows: ``buckets``, a hash of each band of MinHash values, and the ``others``.
 
-    return marked(text)
+    Minima are sought below a ceiling that only so many ``contenders`` are expected to undercut, which makes
+    the comparisons predictable for the processor. If one is not found there, as in a text that repeats
+    itself, the signature ``is_capped`` and not valid. With as many contenders as shingles, none is.
+    """
+    ceiling = f"(shiftleft(1L, 62) div size_bound * least(size_bound, {contenders}) - shiftleft(1L, 61) - 1) * 4"
+    rows = rows.withColumn("ceiling", F.coalesce(F.expr(ceiling), F.lit(0)))
 
+    def minimum(number: int) -> Column:
+        # The hashes are random already, so flipping a fixed set of bits is a permutation that is as good as any.
+        mask = number * _GOLDEN % 2**64 - 2**63
+        return F.expr(f"min(least(ceiling, {', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))")
 
-def _hashed(texts: pa.Array, chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of all shingles of a few texts at a time, with their offsets."""
-    for batch in by_size([pa.record_batch({"text": texts})], "text", _BYTES_AT_ONCE):
-        padded = pc.utf8_rpad(batch["text"], chars, "\n")
-        code_points = np.frombuffer("".join(padded.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(padded).to_numpy()
-        across_texts = np.cumsum(lengths)[:-1, None] - np.arange(1, chars)
-        yield np.delete(window_hashes(code_points, chars), across_texts.ravel()), offsets_of(lengths - chars + 1)
+    names = [f"minimum_{number}" for number in range(bands * band_rows)]
+    minima = [minimum(number).alias(name) for number, name in enumerate(names)]
+    buckets = F.array(*[F.xxhash64(*names[first : first + band_rows]) for first in range(0, len(names), band_rows)])
+    is_capped = F.col("ceiling").isin(*map(F.col, names))
+    signed = rows.groupBy(key, "ceiling").agg(*others, *minima)
+    return signed.withColumns({"buckets": buckets, "is_capped": is_capped}).drop("ceiling", *names)
 
 
-def _sets(texts: pa.Array, chars: int) -> Iterator[np.ndarray]:
-    for hashes, offsets in _hashed(texts, chars):
-        yield from (_distinct(hashes[start:stop]) for start, stop in pairwise(offsets))
+def packed(rows: DataFrame) -> DataFrame:
+    """``hashed`` rows with one array of ``hashes``, which is far cheaper to collect than the columns."""
+    return rows.withColumn("hashes", F.array(*_HASHES)).drop(*_HASHES)
 
 
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(hashes)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+def collected(where: Column | None = None) -> Column:
+    """Aggregate: the hashes, repeats included, of all ``packed`` rows or of those that satisfy a condition."""
+    return F.flatten(F.collect_list("hashes" if where is None else F.when(where, F.col("hashes"))))
 
 
-def _lists(parts: list[np.ndarray], lengths: np.ndarray) -> pa.ListArray:
-    values = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
-    return pa.ListArray.from_arrays(offsets_of(lengths), values)
+def bitmaps(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per group of ``hashed`` rows, a ``bitmap`` of 64-bit cells in which each shingle sets one bit."""
+    each = rows.select(*keys, F.explode(F.array(*_HASHES)).alias("shingle"))
+    cells = each.groupBy(*keys, F.expr(f"shiftright(shingle, 6) & {_BITMAP_CELLS - 1} AS cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
+    bitmap = [F.expr(f"bit_or(if(cell = {place}, bits, 0L))") for place in range(_BITMAP_CELLS)]
+    return filled.groupBy(*keys).agg(F.array(*bitmap).alias("bitmap"))

@@ -4,10 +4,11 @@ from itertools import combinations
 
 import pytest
 
-from sidelined.llm import queries
+from sidelined.llm import corpus, queries
 from sidelined.llm.fuzzy_lines import LineLikeness, remove_similar_lines
+from sidelined.storage import materialize
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, texts_of
-from tests.llm.plain import smallest_reachable, words
+from tests.llm.plain import runs_in_python, smallest_reachable, words
 
 
 def shingles(line):
@@ -36,6 +37,15 @@ def places_removed(result):
     return {(doc_id, number) for doc_id, row in result.items() for number in row.removed_lines}
 
 
+@pytest.fixture(autouse=True)
+def no_step_runs_in_python(monkeypatch):
+    def checked(step):
+        assert not runs_in_python(step)
+        return materialize(step)
+
+    monkeypatch.setattr(corpus, "materialize", checked)
+
+
 @pytest.mark.parametrize("crowd", [2, 256])
 def test_groups_chains_and_odd_rows_equal_brute_force(spark, as_if_large, crowd):
     hub, chain = prose(1, 30), [prose(2, 40)]
@@ -61,6 +71,11 @@ def test_the_default_bands_recall_pairs_near_the_threshold(spark):
     assert 300 < len(alike) < 900 and found <= alike and len(found) >= 0.99 * len(alike)
 
 
+def test_a_line_that_repeats_itself_is_alike_to_one_repetition(spark):
+    rows = [(number, f"{(line := prose(number, 30) + ' ')}\n{line * (2 + number)}") for number in range(40)]
+    assert places_removed(by_id(remove_similar_lines(frame(spark, rows)))) == {(number, 1) for number in range(40)}
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, small_dir, sample_texts):
     assert places_removed(by_id(queries.fuzzy_line_dedup(spark, small_dir))) == removed_lines(sample_texts)
 
