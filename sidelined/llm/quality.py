@@ -1,7 +1,7 @@
 """Quality rules: measures of each text, and removal of the lines that a host repeats across its documents.
 
-Everything is a DataFrame operation. The measures are array expressions on one row, so words are never
-shuffled; lines travel as hashes.
+Everything is a DataFrame operation. The measures are array expressions on one row. Lines travel as hashes,
+and so do the word pairs of the texts that may be near copies.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.llm.corpus import documents, let, stored, without_lines, words
+from sidelined.llm.union_find import roots
 from sidelined.operators.joins import lookup
 from sidelined.storage import release
 
@@ -26,8 +27,11 @@ class QualityRules:
 
     A text fails the base rules with fewer than ``min_words`` words, or with over ``max_repeat_percent``
     of them in repeated windows. A line is boilerplate if more than ``max_line_documents`` documents of
-    its host hold it, and also more than ``max_line_share`` of them. A document is depleted if under
-    ``min_kept_share`` of its words, or fewer than ``min_words``, are left without its boilerplate.
+    its host hold it. A limit below ``line_documents_ceiling`` rises to ``max_line_share`` of the host's
+    documents, but never above that ceiling, so by default it is five on a host of any size. A document is
+    depleted if under ``min_kept_share`` of its words, or fewer than ``min_words``, are left without its
+    boilerplate. Two texts are near copies if both the ratio of their word counts and the Jaccard
+    similarity of their pairs of adjacent words reach ``near_copy_similarity``.
     """
 
     min_words: int = 20
@@ -35,6 +39,8 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     min_kept_share: float = 0.5
+    line_documents_ceiling: int = 5
+    near_copy_similarity: float = 0.8
 
 
 def judge_quality(
@@ -48,13 +54,14 @@ def judge_quality(
     ``n_words_removed`` describe the boilerplate.
 
     Lines are compared without regard to case, spacing or the value of numbers, and blank ones always
-    stay. Documents with the same text count once, so being copied does not make a text boilerplate.
+    stay. Documents with the same text count once, and so do the near copies of a frequent line's typical
+    holder, so that being copied does not make a text boilerplate.
     All documents without a host share one. A null or empty text has no words and fails. Ids that are
     null or repeated, and other columns, are read as ``corpus.documents`` says.
     """
     docs = documents(docs, *dict.fromkeys([host, *carry]))
     lines = stored(_hashed_lines(docs.select("doc_id", "text", F.col(host).alias("host"))))
-    removed = stored(_boilerplate_per_document(lines, rules))
+    removed = _boilerplate_per_document(lines, docs, rules)
     release(lines)
 
     measured = docs.select("doc_id", "text", *carry, F.inline(F.array(_measures(F.col("text")))))
@@ -85,16 +92,52 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return described.drop("raw").where("n_words > 0")
 
 
-def _boilerplate_per_document(lines: DataFrame, rules: QualityRules) -> DataFrame:
+def _boilerplate_per_document(lines: DataFrame, docs: DataFrame, rules: QualityRules) -> DataFrame:
+    holders = stored(_holders_of_frequent_lines(lines, rules.max_line_documents))
+    copies = _near_copy_roots(holders, docs, rules.near_copy_similarity)
     # A distinct count first groups by the counted value too, which spreads a hot host or line over all tasks.
     hosts = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    grouped = lookup(holders, copies, {"doc_id": "node"})
+    counts = grouped.groupBy("host", "line").agg(F.count_distinct(F.coalesce("root", "doc_id")).alias("documents"))
     frequent = lookup(counts.where(F.col("documents") > rules.max_line_documents), hosts, ["host"], null_safe=True)
-    boilerplate = frequent.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-    found = lookup(lines, boilerplate, ["line", "host"], "left_semi", null_safe=True)
-    return found.groupBy("doc_id").agg(
-        F.collect_list("number").alias("numbers"), F.sum("n_words").alias("n_words_removed")
+    allowed = F.least(rules.max_line_share * F.col("host_documents"), F.lit(rules.line_documents_ceiling))
+    found = lookup(lines, frequent.where(F.col("documents") > allowed), ["line", "host"], "left_semi", null_safe=True)
+    totals = F.collect_list("number").alias("numbers"), F.sum("n_words").alias("n_words_removed")
+    removed = stored(found.groupBy("doc_id").agg(*totals))
+    release(holders)
+    return removed
+
+
+def _holders_of_frequent_lines(lines: DataFrame, limit: int) -> DataFrame:
+    """For each ``line`` in over ``limit`` texts of a ``host``: each text's first ``doc_id`` and ``size`` in words."""
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    found = lookup(lines, counts.where(F.col("documents") > limit), ["line", "host"], "left_semi", null_safe=True)
+    holders = found.groupBy("host", "line", "content").agg(F.min("doc_id").alias("doc_id")).drop("content")
+    return holders.join(lines.groupBy("doc_id").agg(F.sum("n_words").alias("size")).hint("merge"), "doc_id")
+
+
+def _near_copy_roots(holders: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The groups that arise from linking each line's typical holder to its near copies among the other holders.
+
+    The typical holder is the first of the commonest size. So a hot line costs one comparison per holder.
+    """
+    sizes = holders.groupBy("host", "line", "size").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+    typical = sizes.groupBy("host", "line").agg(F.max(F.struct("texts", "size", "doc_id")).alias("typical"))
+    paired = lookup(holders, typical, ["line", "host"], null_safe=True).where("doc_id <> typical.doc_id")
+    paired = paired.where(F.least("size", "typical.size") >= similarity * F.greatest("size", "typical.size"))
+    pairs = stored(paired.selectExpr("doc_id AS a", "typical.doc_id AS b").distinct())
+
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    word_pairs = F.array_distinct(_window_hashes(words(F.col("text")), 2)).alias("word_pairs")
+    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", word_pairs))
+    read = lookup(lookup(pairs, sets.toDF("a", "one"), ["a"]), sets.toDF("b", "other"), ["b"])
+    jaccard = let(
+        F.size(F.array_intersect("one", "other")),
+        lambda both: F.try_divide(both, F.size("one") + F.size("other") - both),
     )
+    found = roots(read.where(jaccard >= similarity).select("a", "b"))
+    release(pairs, ids, sets)
+    return found
 
 
 def _measures(text: Column) -> Column:
@@ -117,8 +160,8 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _window_hashes(own: Column) -> Column:
-    """A 64-bit hash of each window of words, built from those of windows half as long."""
+def _window_hashes(own: Column, width: int = WINDOW_WORDS) -> Column:
+    """A 64-bit hash of each window of ``width`` words, built from those of windows half as long."""
 
     def doubled(hashes: Column, span: int) -> Column:
         count = F.greatest(F.size(hashes) - span, F.lit(0))
@@ -130,7 +173,7 @@ def _window_hashes(own: Column) -> Column:
             return F.transform(own, lambda word: F.xxhash64(word))
         return let(windows(span // 2), lambda halves: doubled(halves, span // 2))
 
-    return windows(WINDOW_WORDS)
+    return windows(width)
 
 
 def _words_in_repeats(windows: Column) -> Column:

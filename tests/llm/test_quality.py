@@ -5,7 +5,7 @@ from collections import Counter
 
 from sidelined.llm import queries
 from sidelined.llm.quality import QualityRules, judge_quality
-from tests.llm.corpora import by_id, frame, odd_rows, prose, texts_of
+from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, texts_of
 from tests.llm.plain import runs_in_python, words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -47,6 +47,26 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark, as
     assert all(result[number] == (True, 0, 0, text) for number, text, host in rows if host in ("b", "c", "d"))
 
 
+def test_a_hot_host_loses_its_rare_footers_and_keeps_clean_documents_and_near_copies(spark, as_if_large):
+    article = "\n".join(prose(number, 40) for number in range(5000, 5004))
+    bodies = {number: prose(number, 30) for number in range(3000)}
+    bodies |= {3000 + number: edited(article, number, number % 3) for number in range(90)}
+    # Five documents may share a line, and six may not.
+    bodies |= {number: f"{bodies[number]}\nThanks for reading" for number in range(10, 15)}
+    bodies[0] = prose(0, 18)
+    footers = dict.fromkeys(range(6), "\nAll rights reserved.")
+    footers |= dict.fromkeys([*range(20, 25), *range(3000, 3010)], "\nAccept all cookies")
+    rows = [(number, body + footers.get(number, ""), "hot") for number, body in bodies.items()]
+    result = by_id(judge_quality(frame(spark, rows)), "base_failed", "kept", "text")
+    assert result == {number: (False, number != 0, body) for number, body in bodies.items()}
+
+
+def test_pages_that_are_mostly_template_do_not_pass_for_near_copies(spark):
+    rows = [(number, f"{prose(5000, 80) if number < 6 else ''}\n{prose(number, 20)}", "hot") for number in range(700)]
+    result = by_id(judge_quality(frame(spark, rows)), "kept", "n_words_removed")
+    assert result == {number: (False, 80) if number < 6 else (True, 0) for number in range(700)}
+
+
 def test_the_query_measures_the_sample_and_keeps_its_prose(spark, small_dir, sample_texts):
     result = by_id(queries.quality_verdicts(spark, small_dir), *MEASURES, "kept")
     assert {doc_id: row[:-1] for doc_id, row in result.items()} == {
