@@ -21,14 +21,15 @@ _BYTES_AT_ONCE = 2**16
 
 def band_keys(text: Column, chars: int, bands: int, rows: int) -> Column:
     """One hash for each band of ``rows`` MinHash values."""
-    # The hashes are random already, so flipping a fixed set of bits is a permutation that is as good as any.
-    masks = np.arange(bands * rows, dtype=np.uint64) * GOLDEN
+    # Unrelated odd factors give unrelated orders. Flipping bits would not: the same few leading bits of a
+    # short text's hashes would decide every minimum.
+    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN) | 1
 
     @F.arrow_udf("array<bigint>")
     def signed(texts: pa.Array) -> pa.Array:
         parts = []
         for hashes, offsets in _hashed(texts, chars):
-            minima = np.array([np.minimum.reduceat(hashes ^ mask, offsets[:-1]) for mask in masks])
+            minima = np.array([np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in factors])
             parts.append(mix(minima).reshape(bands, rows, -1).sum(axis=1).T.ravel())
         return _lists(parts, np.full(len(texts), bands))
 

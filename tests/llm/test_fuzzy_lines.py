@@ -1,6 +1,8 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -61,6 +63,19 @@ def test_the_default_bands_recall_pairs_near_the_threshold(spark):
     assert 300 < len(alike) < 900 and found <= alike and len(found) >= 0.99 * len(alike)
 
 
+def test_the_default_bands_recall_short_lines_near_the_threshold(spark):
+    # Made-up lines of random letters, so that no two pairs are alike. Each grows as far as the threshold allows.
+    chance, lengths = random.Random(0), [*range(11, 31)] * 250
+    longer = ["".join(chance.choices(ascii_lowercase, k=length + (length - 6) // 4)) for length in lengths]
+    pairs = [(line[:length], line) for line, length in zip(longer, lengths)]
+    assert all(are_alike(shingles(one), shingles(other)) for one, other in pairs)
+    found = places_removed(by_id(remove_similar_lines(frame(spark, enumerate(map("\n".join, pairs))))))
+    assert found <= {(number, 1) for number in range(len(pairs))}
+    for span in (range(11, 21), range(21, 31)):
+        alike = {(number, 1) for number, length in enumerate(lengths) if length in span}
+        assert len(found & alike) >= 0.99 * len(alike)
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, small_dir, sample_texts):
     assert places_removed(by_id(queries.fuzzy_line_dedup(spark, small_dir))) == removed_lines(sample_texts)
 
