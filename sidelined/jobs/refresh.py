@@ -17,6 +17,7 @@ from sidelined.jobs import injuries, lake, star
 from sidelined.jobs.run import Run
 from sidelined.operators.constraints import require_primary_key
 from sidelined.operators.rows import union_labelled
+from sidelined.session import small_page_batches
 from sidelined.sinks.warehouse import Snapshot, Transaction
 from sidelined.sources.base import FrozenSource
 from sidelined.sources.catalog import Catalog
@@ -143,7 +144,7 @@ def run_jobs(run: Run, jobs: Sequence[Job], input_version: str | None = None) ->
         with nullcontext(whole_star) if job in STAR else run.warehouse.transaction() as transaction:
             _build(run, job, transaction, input_version)
 
-    with run.warehouse.transaction() as whole_star:
+    with small_page_batches(run.spark), run.warehouse.transaction() as whole_star:
         with side_by_side(run.spark) as start:
             running = {}
             for job in jobs:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark's own limit lets a batch hold ten thousand whole pages, and a Python worker has several copies of its batch.
+PAGE_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**21)}
 # These apply unless the cluster, spark-submit or the caller sets them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     # Unlike the legacy default, this timestamp type has statistics that filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     **STATE_SETTINGS,
+    **PAGE_BATCH_SETTINGS,
 }
 # These are read once, when the session starts.
 STARTUP_SETTINGS = {
@@ -67,3 +70,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def small_page_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions hand pages to Python a few megabytes at a time, unless the session sets its own limit."""
+    return settings(spark, unless_set(spark, PAGE_BATCH_SETTINGS))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sidelined.errors import CommitError
 from sidelined.jobs.run import Run
-from sidelined.session import STATE_SETTINGS, settings, unless_set
+from sidelined.session import PAGE_BATCH_SETTINGS, STATE_SETTINGS, settings, unless_set
 from sidelined.sinks.warehouse import Transaction
 from sidelined.storage import scratch_scope
 
@@ -66,5 +66,5 @@ def publish_batches(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(publish)
     # A stream copies the session's settings when it starts.
-    with settings(run.spark, unless_set(run.spark, STATE_SETTINGS)):
+    with settings(run.spark, unless_set(run.spark, STATE_SETTINGS | PAGE_BATCH_SETTINGS)):
         return writer.option("checkpointLocation", (run.warehouse.root / "_streams" / name).path).start()
