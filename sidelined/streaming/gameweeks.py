@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sidelined.functions.dates import utc_day, week_start
 from sidelined.jobs.run import Run
 from sidelined.operators.joins import missing_from
-from sidelined.sinks.merge import MergeRule
+from sidelined.sinks.merge import MergeRule, only_where_repeated
 from sidelined.sinks.warehouse import Transaction
 from sidelined.storage import materialize
 from sidelined.streaming.publishing import CATCH_UP, Pace, publish_batches
@@ -43,17 +43,21 @@ def drop_redeliveries(run: Run, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     No version may ever be forgotten, so their 128-bit digests are a table, not state in the executors.
     Repeats within a batch are dropped by an aggregate, which thins a flood of one row where it is read.
+    A player's only row for a fixture repeats nothing in the batch, and is not shuffled for that.
     """
 
     def write(batch: DataFrame, transaction: Transaction) -> None:
-        digested = batch.withColumns(_digests(batch.drop(*DELIVERY_COLUMNS).columns))
-        versions = digested.dropDuplicates(_EACH_VERSION.keys)
+        digests = _digests(batch.drop(*DELIVERY_COLUMNS).columns)
+
+        def each_once(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(digests).dropDuplicates(_EACH_VERSION.keys).drop(*_DIGESTS)
+
+        versions = only_where_repeated(each_once, _NEWEST_ROW.keys)(batch).withColumns(digests)
         if transaction.has(SEEN_VERSIONS):
             versions = materialize(versions)
             seen = transaction.look_up(SEEN_VERSIONS, versions)
             versions = missing_from(versions, seen, _EACH_VERSION.keys, null_safe=True)
         new = transaction.append(VERSIONS, versions.drop(*_DIGESTS))
-        digests = _digests(new.drop(*DELIVERY_COLUMNS).columns)
         transaction.merge(SEEN_VERSIONS, new.withColumns(digests).select(*_EACH_VERSION.keys), _EACH_VERSION)
 
     return publish_batches(run, "gameweek_versions", pace.read(run, "gameweeks"), write, pace)

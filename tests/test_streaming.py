@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sidelined.jobs.run import Run
-from sidelined.sinks.warehouse import Warehouse
+from sidelined.sinks.warehouse import Transaction, Warehouse
 from sidelined.sources.catalog import Catalog
 from sidelined.streaming import gameweeks, injuries, pages
 from sidelined.streaming.publishing import Pace
@@ -109,3 +110,19 @@ def test_state_is_kept_off_the_heap_in_any_session(spark, small_dir):
     stream = pages.track_progress(Run.in_scratch(other, small_dir))
     stream.awaitTermination()
     assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+
+
+def test_rows_delivered_once_stay_in_the_task_that_read_them(spark, as_if_large, warehouse, tmp_path, monkeypatch):
+    append, tasks = Transaction.append, []
+
+    def watched(transaction, table, rows):
+        tasks.extend(task for player, task in rows.select("id", F.spark_partition_id()).collect() if player >= 100)
+        return append(transaction, table, rows)
+
+    monkeypatch.setattr(Transaction, "append", watched)
+    versions = [(player, "Oak-Elm" if player % 2 else None, 1) for player in range(300)] + [(0, None, 2)]
+    deliveries = [dict(zip(["id", "fixture", "bonus"], version)) for version in versions + versions[:100]]
+    land(tmp_path, "gameweeks", [row | {"row_seq": number} for number, row in enumerate(deliveries)])
+    gameweeks.drop_redeliveries(Run(Catalog(spark, str(tmp_path)), warehouse)).awaitTermination()
+    assert_same(warehouse.read(gameweeks.VERSIONS).select("id", "fixture", "bonus"), versions)
+    assert len(tasks) == 200 and len(set(tasks)) == 1
