@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from sidelined.storage import subset
 
+TASK_ROWS_SETTING = "spark.sidelined.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
 _FEW_COLUMNS = 8
 
@@ -85,3 +88,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle so many ``rows`` by the keys, to tasks of about ``spark.sidelined.taskRows`` at most.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's shuffle partitions,
+    so what a task holds to aggregate and sort its rows would grow with the table.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if tasks <= 1:
+        return df.repartition(*keys)
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

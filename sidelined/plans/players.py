@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sidelined.functions.numbers import finite_or_zero, from_tenths, nan_to_null, or_zero, per_match, total
 from sidelined.operators.neighbours import nearest_neighbours
 from sidelined.operators.ranking import with_percentile
-from sidelined.operators.rows import last_per_key, top_per_key
+from sidelined.operators.rows import in_bounded_tasks, last_per_key, top_per_key
 from sidelined.operators.timeline import Timeline, find_hot_keys
-from sidelined.storage import materialize
+from sidelined.storage import materialize, row_count
 
 FORM_FIXTURES = 5
 # A regular has played at least five full matches, enough for figures per 90 minutes to mean something.
@@ -119,6 +119,6 @@ def _by_kickoff(gameweeks: DataFrame, *columns: str) -> Timeline:
     hot_players = find_hot_keys(gameweeks.select(F.col("id").alias("player_id")), ["player_id"])
     if hot_players is None:
         # No player is too much for a task, so one shuffle serves both the choice of rows and the windows.
-        gameweeks = gameweeks.repartition("id")
+        gameweeks = in_bounded_tasks(gameweeks, ["id"], row_count(gameweeks))
     rows = current_rows(gameweeks, "kickoff_time", *columns).dropna(subset="kickoff_time")
     return Timeline(rows, ["player_id"], ["kickoff_time", "row_seq"]).split(hot_players)

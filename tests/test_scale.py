@@ -9,7 +9,7 @@ from sidelined.operators.joins import lookup
 from sidelined.operators.ordering import with_row_id
 from sidelined.operators.timeline import Timeline
 from sidelined.plans import crawl as crawl_plans
-from sidelined.plans import crawl_health, star
+from sidelined.plans import crawl_health, players, star
 from sidelined.queries import crawl, injury_reports, match_reports
 from sidelined.session import settings
 from sidelined.sources.catalog import Catalog
@@ -122,3 +122,18 @@ def test_numbering_a_small_stored_table_needs_no_pass_of_its_own(spark):
         numbered = with_row_id(stored, "place", [-F.col("id")])
     assert jobs == []
     assert_same(numbered, [(100 - number, number) for number in range(100)])
+
+
+def rows_in_fullest_task(spark, report, rows: int) -> int:
+    """For a report on so many match rows, ten per player, in a session that asks for tasks of 500 rows."""
+    gameweeks = spark.range(rows).selectExpr(
+        *("id AS row_seq", "id div 10 AS id", "string(id % 10) AS fixture", "timestamp_seconds(id) AS kickoff_time"),
+        *("1 AS total_points", "90 AS minutes", "int(id % 10) AS value"),
+    )
+    with settings(spark, {"spark.sidelined.taskRows": "500"}):
+        return report(gameweeks).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("rows", [5_000, 20_000])
+def test_more_match_rows_give_form_more_tasks_and_not_larger_ones(spark, rows):
+    assert rows_in_fullest_task(spark, players.form, rows) < 1_000
