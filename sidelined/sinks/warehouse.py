@@ -122,10 +122,18 @@ class Transaction(Snapshot):
         return self._extend(table, combined.sortWithinPartitions(*rule.keys), rule)
 
     def fold(self, table: str, parts: Collection[str], files: int | None = None) -> None:
-        """Rewrite some parts as one, of evenly sized ``files``. The table's content stays the same."""
+        """Rewrite some parts as one, of so many ``files``. The table's content stays the same.
+
+        Rows that need no combining are not shuffled: each task copies its share of the old files into a new one.
+        """
         chosen = {part: self.parts(table)[part] for part in parts}
         rows, rule = self._combined(table, chosen), self._rule(table)
-        rows = rows.repartition(files) if files else rows.hint("rebalance")
+        if not files:
+            rows = rows.hint("rebalance")
+        elif rule is None and rows.rdd.getNumPartitions() >= files:
+            rows = rows.coalesce(files)
+        else:
+            rows = rows.repartition(files)
         folded = self._write(table, rows.sortWithinPartitions(*rule.keys) if rule else rows)
         self.tables[table] = self.tables[table] | {"parts": _without(self.parts(table), chosen) | folded}
 

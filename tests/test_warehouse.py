@@ -176,3 +176,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(SidelinedError, match=SHARED_FOLDER_SETTING):
         scratch_folder(cluster)
+
+
+def test_compaction_copies_rows_without_shuffling_them(spark, warehouse):
+    for start in range(0, 300, 100):
+        append(warehouse, spark.range(start, start + 100, numPartitions=1))
+    with warehouse.transaction() as compaction:
+        compaction.fold("table", compaction.parts("table"), files=2)
+    rows = warehouse.read("table")
+    assert_same(rows, zip(range(300)))
+    assert len(rows.inputFiles()) == 2
+    assert rows.selectExpr("id div 100", "input_file_name()").distinct().count() == 3
+
+
+def test_compaction_makes_its_number_of_files_from_fewer_splits_too(spark, warehouse):
+    append(warehouse, spark.range(0, 60, numPartitions=6))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}), warehouse.transaction() as compaction:
+        compaction.fold("table", compaction.parts("table"), files=3)
+    assert_same(warehouse.read("table"), zip(range(60)))
+    assert len(warehouse.read("table").inputFiles()) == 3
