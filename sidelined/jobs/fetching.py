@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sidelined.jobs.run import Run
 from sidelined.operators.ordering import with_row_id
 from sidelined.plans import crawl, crawl_health
+from sidelined.session import small_page_batches
 from sidelined.sources.web import fetch_pages
 from sidelined.storage import materialize, scratch_scope
 
@@ -25,7 +26,7 @@ Fetch = Callable[[DataFrame], DataFrame]
 
 def crawl_site(run: Run, league_urls: DataFrame, fetch: Fetch = fetch_pages) -> DataFrame:
     """Fetch everything that the one column of ``league_urls`` leads to, and return the page table."""
-    with scratch_scope():
+    with scratch_scope(), small_page_batches(run.spark):
         leagues = _land(run, league_urls, fetch)
         teams = crawl.listed_teams(leagues, run.site).accepted.select("team_url").distinct()
         squads = _land(run, teams, fetch)
@@ -38,7 +39,7 @@ def crawl_site(run: Run, league_urls: DataFrame, fetch: Fetch = fetch_pages) ->
 def fetch_missing(run: Run, fetch: Fetch = fetch_pages) -> DataFrame:
     """Finish a stopped or unlucky crawl: fetch only the pages that are called for but never landed."""
     for kind in crawl_health.FRONTIER_KINDS:
-        with scratch_scope():
+        with scratch_scope(), small_page_batches(run.spark):
             missing = crawl_health.frontier(run.warehouse.read(CRAWL_PAGES), run.site)
             _land(run, missing.where(F.col("kind") == kind).select("url"), fetch)
     return run.warehouse.read(CRAWL_PAGES)

@@ -8,9 +8,12 @@ from email import message_from_string
 from functools import partial
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sidelined.jobs.fetching import crawl_site, fetch_missing
+from sidelined.jobs.run import Run
 from sidelined.plans.crawl import SITE
 from sidelined.sources.web import Manners, fetch_pages, http_get
 from tests.support.tables import frame, tuples
@@ -71,3 +74,18 @@ def test_missing_pages_are_fetched_with_all_that_they_lead_to(spark, run):
     crawl_site(run, frame(spark, "url string", [(LEAGUE,)]), serving({LEAGUE: PAGES[LEAGUE]}))
     landed = fetch_missing(run, serving(PAGES)).where("http_status = 200")
     assert tuples(landed.select("url", "html")) == tuples(PAGES.items())
+
+
+def test_a_crawl_hands_python_small_batches_in_any_session(spark, empty_dir):
+    @F.arrow_udf("string")
+    def batch_bytes(pages: pa.Array) -> pa.Array:
+        return pa.array([str(pages.nbytes)] * len(pages))
+
+    def fetch(urls):
+        fetched = fetch_pages(urls, lambda request, attempt: (200, "x" * 100_000), NO_PAUSES)
+        return fetched.withColumn("html", batch_bytes("html"))
+
+    plain = spark.newSession()
+    leagues = frame(plain, "url string", [(f"{LEAGUE}{number}",) for number in range(200)])
+    sizes = [int(page.html) for page in crawl_site(Run.in_scratch(plain, empty_dir), leagues, fetch).collect()]
+    assert len(sizes) == 200 and max(sizes) < 2**22
