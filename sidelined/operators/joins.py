@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = Sequence[str] | Mapping[str, str]
 
+# Even among a billion distinct rows, a seed fails only once in 37 times.
+_SEEDS = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", null_safe: bool = False
@@ -45,6 +48,20 @@ def missing_from(rows: DataFrame, table: DataFrame, on: Keys, null_safe: bool =
     return lookup(rows, _distinct_keys(table, on), on, "left_anti", null_safe)
 
 
+def short_key(values: DataFrame) -> Column:
+    """A number computed from the columns of ``values`` that differs for each of its distinct, stored rows.
+
+    It can stand for those columns in a shuffle. It is a hash whose seed is changed until no two rows share it.
+    """
+    # Hashing skips nulls, so their places are hashed too.
+    content = [part for name in values.columns for part in (F.isnull(name), F.col(name))]
+    for seed in range(_SEEDS):
+        key = F.xxhash64(F.lit(seed), *content)
+        if values.groupBy(key).count().where("count > 1").isEmpty():
+            return key
+    raise ValueError("rows that are to be told apart by a short key must be distinct")
+
+
 def _distinct_keys(table: DataFrame, on: Keys) -> DataFrame:
     # Spark cannot split the right side of a semi or anti join, so its repeats go first.
     return table.select(*(on.values() if isinstance(on, Mapping) else on)).distinct()

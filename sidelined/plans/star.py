@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sidelined.functions.numbers import from_tenths, nan_to_null, or_zero, per_match, total
 from sidelined.functions.text import full_name, piece
 from sidelined.operators.constraints import conform
-from sidelined.operators.joins import lookup
-from sidelined.operators.ordering import RANGE, Ranges
+from sidelined.operators.joins import lookup, short_key
+from sidelined.operators.ordering import RANGE, Ranges, with_row_id
 from sidelined.operators.ranking import number_by_first_appearance
 from sidelined.operators.rows import Screened, first_per_key, screen, top_per_key
 from sidelined.sources.schemas import columns
@@ -90,9 +90,20 @@ def dim_players(gameweeks: DataFrame, bios: DataFrame, prices: DataFrame, predic
 def enriched_gameweeks(
     gameweeks: DataFrame, teams: DataFrame, fixtures: DataFrame, bios: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """Every match row with its numbers in the star, and its player's name, biography and price."""
-    described = lookup(_keyed(gameweeks, teams, fixtures), _code_facts(bios, prices), ["code"])
-    return described.withColumns({"player_name": player_name(), **fixture_sides()}).select(
+    """Every match row with its numbers in the star, and its player's name, biography and price.
+
+    What a player's rows have in common is resolved once per distinct description. The rows are numbered
+    and joined to their fixtures with a short key in its place, and receive it after their last shuffle.
+    """
+    descriptions = materialize(gameweeks.select("id", "code", "first_name", "second_name", "team").distinct())
+    key, name = short_key(descriptions).alias("description"), player_name().alias("player_name")
+    players = descriptions.select(key, F.col("id").alias("player_id"), name, "team", "code")
+    players = lookup(lookup(players, teams, ["team"], null_safe=True), _code_facts(bios, prices), ["code"])
+    rows = gameweeks.select(key, "row_seq", "fixture", F.col("date").alias("date_id"), "total_points")
+    rows = with_row_id(rows, "performance_id", ["row_seq"])
+    rows = lookup(rows, fixtures.select("fixture", "fixture_id"), ["fixture"], null_safe=True)
+    described = lookup(rows, players, ["description"])
+    return described.withColumns(fixture_sides()).select(
         *("performance_id", "date_id", "player_id", "player_name", "team", "team_id"),
         *("fixture_id", "home_team", "away_team", "total_points", *_BIOGRAPHY_FACTS, "now_cost"),
     )
