@@ -137,3 +137,8 @@ def rows_in_fullest_task(spark, report, rows: int) -> int:
 @pytest.mark.parametrize("rows", [5_000, 20_000])
 def test_more_match_rows_give_form_more_tasks_and_not_larger_ones(spark, rows):
     assert rows_in_fullest_task(spark, players.form, rows) < 1_000
+
+
+@pytest.mark.parametrize("rows", [5_000, 20_000])
+def test_more_match_rows_give_price_changes_more_tasks_and_not_larger_ones(spark, rows):
+    assert rows_in_fullest_task(spark, players.price_changes, rows) < 1_000
