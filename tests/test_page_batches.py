@@ -38,3 +38,8 @@ def watched_run(spark, small_dir, tmp_path, monkeypatch) -> Run:
 def test_a_job_reads_pages_in_small_batches_and_leaves_the_session_as_it_was(watched_run):
     assert refresh.run_jobs(watched_run, [refresh.TEAM_URLS]).stored_rows(refresh.TEAM_URLS.table) > 0
     assert watched_run.spark.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_the_nightly_refresh_reads_its_frozen_pages_in_small_batches(watched_run):
+    published = refresh.refresh(watched_run, refresh.NIGHTLY, stop_after=refresh.PLAYER_URLS.name)
+    assert published.stored_rows(refresh.PLAYER_URLS.table) > 0
