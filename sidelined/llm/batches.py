@@ -5,6 +5,8 @@ Many texts are held as one flat array with ``offsets``: text ``i`` is ``flat[off
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -27,6 +29,13 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**19) -
             yield batch.slice(start, stop - start)
 
 
+def return_freed_memory() -> None:
+    """Hand back what Arrow and the C library would otherwise keep for as long as the worker lives, idle or not."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, and their offsets."""
     texts = texts.cast(pa.large_binary())

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidelined.session import settings
+from sidelined.session import settings, small_page_batches
 from sidelined.storage import materialize
 
 # The characters that part words: space, and tab to carriage return.
@@ -61,6 +61,9 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``materialize`` a step and free its shuffle files, so that an operator needs only the disk of its largest."""
-    with freeing_shuffles(df.sparkSession):
+    """``materialize`` a step and free its shuffle files, so that an operator needs only the disk of its largest.
+
+    Texts reach Python a few megabytes at a time, since both the executor and its worker hold a batch outside the heap.
+    """
+    with freeing_shuffles(df.sparkSession), small_page_batches(df.sparkSession):
         return materialize(df)

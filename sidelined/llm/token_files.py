@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from sidelined.errors import CommitError, SourceError
 from sidelined.llm import simple8b
-from sidelined.llm.batches import binary_array, by_size
+from sidelined.llm.batches import binary_array, by_size, return_freed_memory
 from sidelined.llm.corpus import stored
 from sidelined.llm.tokenizing import Encoder
 from sidelined.operators.ordering import OrderBy, Ranges, with_running_totals
@@ -122,17 +122,23 @@ def _write_shards(
     files.create_dir(folder)
     task = TaskContext.get().partitionId()
     for part, rows in enumerate(_shard_rows(batches, size)):
-        ids, offsets = _encoder(tokenizer).encode(rows["text"])
-        # Arrow would otherwise keep the memory of its hash table for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
-        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         name = f"{task:05}-{part:05}-{uuid.uuid4().hex[:16]}.s8b"
-        with files.open_output_stream(f"{folder}/{name}") as stream:
-            stream.write(_shard_content(rows["doc_id"].to_numpy(), offsets, simple8b.encode(ids)))
-        entry = {"task": task, "part": part, "file": name, "n_documents": len(rows), "n_tokens": len(ids)}
+        n_tokens = _write_shard(rows, _encoder(tokenizer), end_id, files, f"{folder}/{name}")
+        return_freed_memory()
+        entry = {"task": task, "part": part, "file": name, "n_documents": len(rows), "n_tokens": n_tokens}
         yield pa.RecordBatch.from_pylist([entry])
 
 
+def _write_shard(rows: pa.RecordBatch, encoder: Encoder, end_id: int, files: FileSystem, path: str) -> int:
+    """Write the documents as one shard, and count its ids."""
+    ids, offsets = encoder.encode(rows["text"])
+    return_freed_memory()
+    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    with files.open_output_stream(path) as stream:
+        stream.write(_shard_content(rows["doc_id"].to_numpy(), offsets, simple8b.encode(ids)))
+    return len(ids)
+
+
 def _encoder(tokenizer: Broadcast) -> Encoder:
     """A worker process keeps a broadcast's value between tasks, so an encoder stored there keeps what it has met."""
     if "encoder" not in tokenizer.value:
@@ -147,8 +153,8 @@ def _shard_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
     for batch in by_size(batches, "text", max(1, size // 8)):
         waiting.append(batch)
         if sum(part.nbytes for part in waiting) >= size:
-            yield pa.concat_batches(waiting)
-            waiting = []
+            rows, waiting = pa.concat_batches(waiting), []
+            yield rows
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -164,4 +170,4 @@ def _read_shards(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
             ids = simple8b.decode(packed, bounds[0], bounds[-1]).astype("<u4", copy=False)
             places = {"doc_id": doc_ids[first:stop], "start": entry["start"] + bounds[:-1], "n_tokens": np.diff(bounds)}
             yield pa.record_batch({**places, "ids": binary_array(ids, bounds - bounds[0])})
-    pa.default_memory_pool().release_unused()
+    return_freed_memory()

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from sidelined.llm.batches import binary_array, flat_bytes, offsets_of
+from sidelined.llm.batches import binary_array, by_size, flat_bytes, offsets_of
 
 _REMEMBERED_BYTES = 2**25
+_MAX_CHUNKS = 256
 _TEXTS_AT_ONCE = 1024
 # The last two UTF-8 bytes of every white-space character beyond ASCII; the last of those is U+3000.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
@@ -30,8 +31,7 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._cuts_freely = _is_plain_byte_bpe(json.loads(definition))
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._met = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -45,20 +45,32 @@ class Encoder:
         if not self._cuts_freely:
             ids = self._tokenize(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        data, offsets = flat_bytes(texts)
-        cuts = _safe_cuts(data, offsets)
-        ids = self._recall(binary_array(data, cuts))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        distinct, parts = _numbered_pieces(texts)
+        pa.default_memory_pool().release_unused()
+        ids_by_number = self._recall(distinct)
+        pa.default_memory_pool().release_unused()
+        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int32)]
+        for numbers, offsets in parts:
+            own = ids_by_number.take(numbers)
+            ids.append(own.values.to_numpy())
+            lengths.append(np.diff(own.offsets.to_numpy()[offsets]))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
     def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``pieces``. Those met before are neither copied nor put in a hash table."""
         # Frequent pieces are met early, so the later half is the one to forget.
-        while self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._pieces, self._ids = self._pieces[: len(self._pieces) // 2], self._ids[: len(self._ids) // 2]
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(coded.dictionary[known:])])
-        self._pieces = coded.dictionary
-        return self._ids.take(coded.indices[known:])
+        while self._met.num_rows and self._met.nbytes > _REMEMBERED_BYTES:
+            self._met = self._met.slice(0, self._met.num_rows // 2)
+        places = pc.index_in(self._met["piece"], value_set=pieces)
+        known, recalled = places.drop_null().to_numpy(), self._met["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(pieces)), known)
+        unmet = pieces.take(new)
+        tokenized = self._tokenize(unmet)
+        if len(new):
+            self._met = pa.concat_tables([self._met, pa.table([unmet, tokenized], schema=self._met.schema)])
+        if self._met["piece"].num_chunks > _MAX_CHUNKS:
+            self._met = self._met.combine_chunks()
+        return pa.concat_arrays([*recalled.chunks, tokenized]).take(np.argsort(np.concatenate([known, new])))
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         lengths, ids = [], [np.empty(0, np.uint32)]
@@ -70,6 +82,20 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
 
 
+def _numbered_pieces(texts: pa.Array) -> tuple[pa.Array, list[tuple[pa.Array, np.ndarray]]]:
+    """The distinct pieces, and for a few texts at a time the numbers of their pieces with each text's offset."""
+    pieces, firsts = [], []
+    for batch in by_size([pa.record_batch({"text": texts})], "text"):
+        data, offsets = flat_bytes(batch["text"])
+        cuts = _safe_cuts(data, offsets)
+        # Each part ends in an empty piece, because Arrow would leave out a part that has none.
+        pieces.append(binary_array(data, np.append(cuts, len(data))))
+        firsts.append(np.searchsorted(cuts, offsets))
+    coded = pa.chunked_array(pieces, pa.binary()).dictionary_encode().chunks
+    distinct = coded[-1].dictionary if coded else pa.array([], pa.binary())
+    return distinct, [(part.indices, offsets) for part, offsets in zip(coded, firsts, strict=True)]
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (

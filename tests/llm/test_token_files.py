@@ -1,6 +1,7 @@
 """The coding by round trips, and the files against the tokenizer on whole texts."""
 
 import os
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -68,6 +69,19 @@ def test_forgetting_pieces_changes_no_id(encoder, ids_of, monkeypatch):
         assert encoded(encoder, [prose(seed, 200)]) == [ids_of(prose(seed, 200))]
 
 
+def test_encoding_a_shard_takes_little_memory_besides_its_ids(encoder, ids_of):
+    texts = [prose(seed, 200) for seed in range(10)] + [""]
+    shard = pa.array(texts * 600)
+    encoded(encoder, texts)
+    tracemalloc.start()
+    ids, offsets = encoder.encode(shard)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(ids, np.tile([one for text in texts for one in ids_of(text)], 600))
+    assert np.diff(offsets).tolist() == [len(ids_of(text)) for text in texts] * 600
+    assert peak < ids.nbytes + shard.nbytes // 2
+
+
 def test_other_tokenizers_get_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     texts, tokenizer = ["Hello,  World.\nAgain", ""], Tokenizer.from_str(definition)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sidelined.functions.markup import pick
 from sidelined.jobs import refresh
 from sidelined.jobs.run import Run
+from sidelined.llm.corpus import stored
 from sidelined.plans import crawl
 from sidelined.sinks.warehouse import Warehouse
 from sidelined.sources.catalog import Catalog
@@ -43,3 +44,15 @@ def test_a_job_reads_pages_in_small_batches_and_leaves_the_session_as_it_was(wat
 def test_the_nightly_refresh_reads_its_frozen_pages_in_small_batches(watched_run):
     published = refresh.refresh(watched_run, refresh.NIGHTLY, stop_after=refresh.PLAYER_URLS.name)
     assert published.stored_rows(refresh.PLAYER_URLS.table) > 0
+
+
+def test_a_stored_corpus_step_reads_texts_in_small_batches(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    plain = spark.newSession()
+    texts = plain.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    sizes = [row[0] for row in stored(texts.select(batch_bytes("text").alias("size"))).collect()]
+    assert len(sizes) == 200 and max(sizes) < 2**22
+    assert plain.conf.get(BATCH_LIMIT, None) is None
