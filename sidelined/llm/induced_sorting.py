@@ -21,6 +21,8 @@ from sidelined.llm.spilling import POSITION, PRIORITY, SHARED, PriorityQueue, Sp
 
 MAX_TEXT_BYTES = 2**31 - 2**16
 _UPWARD, _DOWNWARD = 2, -2
+# From so many pairs on, a pass for each symbol is cheaper than one table of all their symbols.
+_MANY_PAIRS = 256
 Blocks = Iterable[np.ndarray]
 
 
@@ -60,7 +62,7 @@ class _Level:
             in_text_order.push(tuples(numbers, names))
             splitters.extend(names[-seen % rows :: rows])
             seen += len(names)
-        text = self.spill.array((block[:, POSITION] for block, _ in in_text_order.drain()), np.int32)
+        text = self.spill.array((_by_number(block) for block, _ in in_text_order.drain()), np.int32)
         return _Level(text, np.unique(splitters), -(-self.depth // 2), self.spill)
 
     def _named_stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -69,7 +71,7 @@ class _Level:
         unordered = (tuples(0, valleys[at : at + rows]) for at in range(0, len(valleys), rows))
         name = last_position = last_length = 0
         for positions in self._regrouped(map(self._valleys_in, self._both_sweeps(unordered, depth=0))):
-            numbers = np.searchsorted(valleys, positions)
+            numbers = _places_in(valleys, positions)
             ends = np.where(numbers + 1 < len(valleys), valleys.take(numbers + 1, mode="clip"), len(text))
             lengths = ends - positions + 1
             limits = np.where(lengths == _shifted(lengths, last_length), lengths, 0)
@@ -79,8 +81,8 @@ class _Level:
             name, last_position, last_length = names[-1], positions[-1], lengths[-1]
 
     def _valleys_in(self, swept_down: np.ndarray) -> np.ndarray:
-        rising = _induced(swept_down)[:, POSITION]
-        return rising[(rising > 0) & (self.text.take(rising - 1) > self.text.take(rising))]
+        rising = swept_down[:, POSITION][np.flatnonzero(swept_down[:, PRIORITY] & 1 == 0)]
+        return rising.compress((rising > 0) & (self.text.take(rising - 1) > self.text.take(rising)))
 
     def _both_sweeps(self, valleys: Blocks, depth: int) -> Iterator[np.ndarray]:
         falling = map(_induced, self._sweep(valleys, _UPWARD, depth))
@@ -109,9 +111,10 @@ class _Level:
             if horizon > block[0, PRIORITY]:
                 block = _with_chains(block, priority, horizon)
             positions, shared = block[:, POSITION].astype(np.int64), block[:, SHARED]
-            targets = priority(positions - 1)
+            symbols = self.text.take(positions - 1)
+            targets = np.multiply(symbols, direction, dtype=np.int32)
             inducers = np.flatnonzero((positions > 0) & (targets >= horizon))
-            inducers = inducers[stable_order(targets[inducers])]
+            inducers = inducers[stable_order(symbols[inducers] if direction == _UPWARD else ~symbols[inducers])]
             induced = tuples(targets[inducers], positions[inducers] - 1)
             if depth:
                 unknown = np.flatnonzero(shared == 0)
@@ -153,6 +156,20 @@ def _induced(block: np.ndarray) -> np.ndarray:
     return block.compress(block[:, PRIORITY] & 1 == 0, axis=0)
 
 
+def _by_number(block: np.ndarray) -> np.ndarray:
+    """The values of tuples whose priorities are consecutive numbers, in the order of those."""
+    numbers, values = block[:, PRIORITY].astype(np.int64), np.empty(len(block), np.int32)
+    values[numbers - numbers.min()] = block[:, POSITION]
+    return values
+
+
+def _places_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``searchsorted`` in the order of the values, so that each search finds its path in the processor's cache."""
+    order, places = stable_order(values), np.empty(len(values), np.int64)
+    places[order] = np.searchsorted(ascending, values[order])
+    return places
+
+
 def _shifted(values: np.ndarray, first: int) -> np.ndarray:
     return np.concatenate([[first], values[:-1]])
 
@@ -168,7 +185,7 @@ def _valleys(text: np.ndarray, step: int) -> Iterator[np.ndarray]:
 
 
 def _with_chains(block: np.ndarray, priority: Callable, horizon: int) -> np.ndarray:
-    """A page of several priorities, completed by the chains of suffixes that it induces into itself.
+    """A page of several priorities in order, completed by the chains of suffixes that it induces into itself.
 
     Within a priority, these follow the queued tuples in the order of their inducers. Comparing
     ever farther inducers settles that in logarithmically many steps, however long a chain is.
@@ -216,10 +233,21 @@ def _common_prefixes(
     shared = np.zeros(len(ones), np.int64) + known
     pending = np.flatnonzero(shared < limits)
     while len(pending):
-        stride = min(128, 1 + 4096 // len(pending))
-        steps = shared[pending] + np.arange(stride)[:, None]
-        equal = text.take(ones[pending] + steps, mode="clip") == text.take(others[pending] + steps, mode="clip")
-        gained = equal[0] if stride == 1 else np.logical_and.accumulate(equal).sum(axis=0)
-        shared[pending] += gained
-        pending = pending.compress((gained == stride) & (shared[pending] < limits[pending]))
+        stride, so_far = min(128, 4 + 8192 // len(pending)), shared[pending]
+        gained = _agreeing(text, ones[pending] + so_far, others[pending] + so_far, stride)
+        shared[pending] = so_far = so_far + gained
+        pending = pending.compress((gained == stride) & (so_far < limits[pending]))
     return np.minimum(shared, limits)
+
+
+def _agreeing(text: np.ndarray, ones: np.ndarray, others: np.ndarray, stride: int) -> np.ndarray:
+    """For how many of the next ``stride`` symbols pairs of places agree. The last symbol repeats beyond the end."""
+    if len(ones) < _MANY_PAIRS:
+        steps = np.arange(stride)[:, None]
+        equal = text.take(ones + steps, mode="clip") == text.take(others + steps, mode="clip")
+        return np.logical_and.accumulate(equal).sum(axis=0)
+    equal, count = np.ones(len(ones), bool), np.zeros(len(ones), np.uint8)
+    for step in range(min(stride, len(text))):
+        equal &= text[step:].take(ones, mode="clip") == text[step:].take(others, mode="clip")
+        count += equal.view(np.uint8)
+    return count

@@ -28,8 +28,15 @@ def tuples(priorities: np.ndarray | int, positions: np.ndarray, shared: np.ndarr
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of 32-bit keys, by way of NumPy's far faster sort of plain values."""
-    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & (2**32 - 1)
+    """A stable ``argsort``: of bytes by counting, of 32-bit keys by way of NumPy's far faster sort of plain values."""
+    if keys.itemsize == 1:
+        return np.argsort(keys, kind="stable")
+    packed = keys.astype(np.int64)
+    packed <<= 32
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= 2**32 - 1
+    return packed
 
 
 class Spill:
@@ -138,7 +145,7 @@ class PriorityQueue:
     """A queue for priorities that never fall below the last one taken; equal ones leave in the order they came.
 
     The ascending ``edges`` cut the priorities into pages, each a tape. A page of one priority may hold any
-    number of tuples, since it needs no sorting. Any other is sorted in memory when its turn comes.
+    number of tuples, since it needs no sorting. Any other leaves as one block, to be ordered in memory.
     """
 
     def __init__(self, spill: Spill, edges: np.ndarray):
@@ -154,7 +161,10 @@ class PriorityQueue:
             self._pages[page].append(block[cuts[page] : cuts[page + 1]].copy())
 
     def drain(self) -> Iterator[tuple[np.ndarray, int]]:
-        """Blocks in order of priority, each with the lowest priority that may still be pushed after it."""
+        """Blocks in order of priority, each with the lowest priority that may still be pushed after it.
+
+        Within a block, the tuples are in the order in which they came.
+        """
         for number, (lowest, beyond) in enumerate(pairwise(self._edges.tolist())):
             page, is_uniform = self._pages[number], beyond == lowest + 1
             while page:
@@ -162,6 +172,5 @@ class PriorityQueue:
                 while page and not (is_uniform and rows >= self._spill.block_rows):
                     blocks.append(page.take_first())
                     rows += len(blocks[-1])
-                block = np.concatenate(blocks)
-                yield (block, lowest) if is_uniform else (block.take(stable_order(block[:, PRIORITY]), axis=0), beyond)
+                yield np.concatenate(blocks), lowest if is_uniform else beyond
             del self._pages[number]

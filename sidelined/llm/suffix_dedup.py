@@ -166,7 +166,7 @@ def _repeats_in_shard(
         for starts in _later_starts(descending_suffixes(text, window, spill), offsets, window):
             in_text_order.push(tuples(starts, starts))
         for block, _ in in_text_order.drain():
-            starts = block[:, POSITION]
+            starts = np.sort(block[:, POSITION])
             breaks = np.diff(starts) > 1
             firsts, lasts = starts[np.append(True, breaks)], starts[np.append(breaks, True)]
             piece = np.searchsorted(offsets, firsts, "right") - 1
@@ -178,7 +178,10 @@ def _later_starts(suffixes: Iterator[np.ndarray], offsets: np.ndarray, window: i
     """In each interval of suffixes with one first window: all that have it within a piece, but for the earliest."""
     nowhere, earliest_so_far = offsets[-1], np.empty(0, np.int64)
     for block in suffixes:
-        starts, intervals = block[:, POSITION].astype(np.int64), np.cumsum(block[:, SHARED] < window)
+        opens = block[:, SHARED] < window
+        # Most suffixes are alone in their interval, and so no repeat. The last interval may go on in the next block.
+        in_company = np.flatnonzero(~(opens & np.append(opens[1:], False)))
+        starts, intervals = block[in_company, POSITION].astype(np.int64), np.cumsum(opens[in_company])
         earliest = np.full(intervals[-1] + 1, nowhere)
         inside = starts + window <= offsets[np.searchsorted(offsets, starts, "right")]
         starts = np.concatenate([earliest_so_far, starts[inside]])

@@ -6,6 +6,7 @@ import tracemalloc
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from sidelined.llm import queries
 from sidelined.llm.induced_sorting import descending_suffixes
 from sidelined.llm.spilling import Spill
-from sidelined.llm.suffix_dedup import remove_repeated_bytes
+from sidelined.llm.suffix_dedup import _repeats_in_shard, remove_repeated_bytes
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, texts_of
 from tests.llm.plain import repeated_places, sha256
 
@@ -58,6 +59,25 @@ def test_a_shard_far_beyond_memory_is_sorted_on_disk_and_leaves_no_files(tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+def test_a_shard_is_not_searched_at_random_for_every_suffix(tmp_path, monkeypatch):
+    texts = {number: prose(number % 198, 60) for number in range(200)}
+    pieces = [text.encode() for text in texts.values()]
+    shard = pa.record_batch({"doc_id": list(texts), "origin": [0] * len(pieces), "bytes": pieces})
+    search, scattered = np.searchsorted, []
+
+    def counting_search(ascending, values, side="left"):
+        if (np.diff(values.astype(np.int64)) < 0).any():
+            scattered.append(len(values))
+        return search(ascending, values, side)
+
+    monkeypatch.setattr(np, "searchsorted", counting_search)
+    ranges = pa.Table.from_batches(_repeats_in_shard([shard], 100, tmp_path.as_uri(), 2**22)).to_pylist()
+    found = {(row["doc_id"], at) for row in ranges for at in range(row["start"], row["end"])}
+    places = repeated_places(dict(zip(texts, pieces)), 100)
+    assert found == {(doc_id, at) for doc_id, gone in places.items() for at, is_gone in enumerate(gone) if is_gone}
+    assert found and sum(scattered) < sum(map(len, pieces)) / 10
+
+
 @pytest.mark.parametrize(("window", "anchor", "crowd"), [(100, 32, 256), (12, 4, 3)])
 def test_overlaps_crowds_and_odd_rows_equal_brute_force(spark, as_if_large, window, anchor, crowd):
     chance, passage = random.Random(window), prose(1, 120)
