@@ -21,10 +21,17 @@ from sidelined.llm import shingles
 from sidelined.llm.corpus import documents, stored, without_lines
 from sidelined.llm.union_find import roots
 from sidelined.operators.joins import lookup
+from sidelined.session import settings, unless_set
 from sidelined.storage import release, row_count
 
 _BITMAP_CELLS = 64
 _ROUNDING = 1e-9
+_STEP_SETTINGS = {
+    # Most joins look many rows up among few. Where all partitions of one side prove small, neither is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The stored steps hold mostly hashes, which no dictionary shortens.
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -52,8 +59,10 @@ def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
     null or repeated, and other columns, are read as ``corpus.documents`` says.
     """
     docs = documents(docs)
+    with settings(docs.sparkSession, unless_set(docs.sparkSession, _STEP_SETTINGS)):
+        surplus = _surplus_lines(docs, likeness, crowd)
     numbers = F.coalesce("numbers", F.array())
-    return docs.join(_surplus_lines(docs, likeness, crowd), "doc_id", "left").select(
+    return docs.join(surplus, "doc_id", "left").select(
         "doc_id",
         F.size(numbers).cast("bigint").alias("n_removed"),
         numbers.alias("removed_lines"),
@@ -90,9 +99,7 @@ def _surplus_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataF
 def _signed(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each distinct ``line`` that has a word, with its ``copies`` and ``buckets``. No text is shuffled for this."""
     filled = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
-    buckets = shingles.band_keys(F.col("text"), likeness.shingle_chars, likeness.bands, likeness.band_rows)
-    signed = filled.select("line", buckets.alias("buckets"))
-    return signed.groupBy("line").agg(F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+    return shingles.band_keys(filled, "line", likeness.shingle_chars, likeness.bands, likeness.band_rows)
 
 
 def _similar_roots(members: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
@@ -115,8 +122,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> Dat
     """Those of the pairs of different lines, as ``a`` and ``b``, whose Jaccard similarity reaches the threshold."""
     pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")).distinct()
     read = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    similarity = shingles.jaccard(F.col("one"), F.col("other"), likeness.shingle_chars)
-    return read.where(similarity >= likeness.threshold).select("a", "b")
+    compared = shingles.jaccard(read, ["a", "b"], likeness.shingle_chars)
+    return compared.where(F.col("similarity") >= likeness.threshold).select("a", "b")
 
 
 def _overlap_needed(both_sizes: Column, threshold: float) -> Column:
@@ -132,10 +139,10 @@ def _in_divided_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
 
 def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
     """All pairs of lines that could still link two components of one bucket."""
-    chars, text = likeness.shingle_chars, F.col("text")
-    size_bound = F.greatest(F.length(text) - chars + 1, F.lit(1)).alias("size_bound")
-    bitmap = shingles.bitmap(text, chars, _BITMAP_CELLS).alias("bitmap")
-    bitmaps = stored(unsettled.select("line").distinct().join(texts, "line").select("line", size_bound, bitmap))
+    chars = likeness.shingle_chars
+    size_bound = F.greatest(F.length("text") - chars + 1, F.lit(1))
+    sized = unsettled.select("line").distinct().join(texts, "line").withColumn("size_bound", size_bound)
+    bitmaps = stored(shingles.bitmaps(sized, ["line", "size_bound"], chars, _BITMAP_CELLS))
 
     small = unsettled.where(F.col("count") <= crowd)
     own = small.groupBy("line", "component").agg(F.collect_list("bucket").alias("buckets")).join(bitmaps, "line")
@@ -147,8 +154,8 @@ def _remaining_pairs(unsettled: DataFrame, texts: DataFrame, likeness: LineLiken
 
     crowded = unsettled.where(F.col("count") > crowd).select("line", "component")
     if not crowded.isEmpty():
-        sets = crowded.distinct().join(texts, "line").withColumn("shingles", shingles.shingle_set(text, chars))
-        sharing = _prefix_pairs(_prefixes(sets.drop("text"), likeness.threshold), likeness.threshold)
+        sets = shingles.sets(crowded.distinct().join(texts, "line"), ["line", "component"], chars)
+        sharing = _prefix_pairs(_prefixes(sets, likeness.threshold), likeness.threshold)
         sharing = sharing.join(bitmaps.alias("one"), F.expr("a = one.line"))
         sharing = sharing.join(bitmaps.alias("other"), F.expr("b = other.line"))
         pairs = pairs.union(sharing.where(_bitmaps_allow(likeness.threshold)).select("a", "b"))

@@ -1,100 +1,87 @@
-"""Column functions on the character shingles of non-empty texts, worked out on Arrow batches.
+"""Signatures, sets and bitmaps of the character shingles of non-empty texts, in DataFrame operations alone.
 
 A shingle is a run of so many code points, identified by a 64-bit hash. A shorter text is one shingle.
+The hashes of a text are laid out in rows of columns and then aggregated: Spark compiles that form,
+whereas it interprets a function over an array, at ten times the cost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+import random
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sidelined.llm.batches import GOLDEN, by_size, mix, offsets_of, window_hashes
+from sidelined.llm.corpus import let
+from sidelined.session import settings
 
-_BYTES_AT_ONCE = 2**16
+# With twice as many to a row, the generated method is too long for the JVM to compile.
+_HASHES = [f"hash_{place}" for place in range(32)]
 
 
-def band_keys(text: Column, chars: int, bands: int, rows: int) -> Column:
-    """One hash for each band of ``rows`` MinHash values."""
+def band_keys(texts: DataFrame, key: str, chars: int, bands: int, rows: int) -> DataFrame:
+    """Per ``key`` of a ``text``: its ``copies``, and as ``buckets`` a hash of each band of ``rows`` MinHash values."""
     # Unrelated odd factors give unrelated orders. Flipping bits would not: the same few leading bits of a
     # short text's hashes would decide every minimum.
-    factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64) * GOLDEN) | 1
-
-    @F.arrow_udf("array<bigint>")
-    def signed(texts: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, offsets in _hashed(texts, chars):
-            minima = np.array([np.minimum.reduceat(hashes * factor, offsets[:-1]) for factor in factors])
-            parts.append(mix(minima).reshape(bands, rows, -1).sum(axis=1).T.ravel())
-        return _lists(parts, np.full(len(texts), bands))
-
-    return signed(text)
-
-
-def jaccard(one: Column, other: Column, chars: int) -> Column:
-    """The shingles that both texts have, as a share of those that either has."""
-
-    def similarity(first: np.ndarray, second: np.ndarray) -> float:
-        either = len(_distinct(np.concatenate([first, second])))
-        return (len(first) + len(second) - either) / either
-
-    @F.arrow_udf("double")
-    def compared(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(similarity, _sets(ones, chars), _sets(others, chars)), pa.float64())
-
-    # The flag stops the optimizer from moving the call into the condition of a join.
-    return compared.asNondeterministic()(one, other)
-
-
-def shingle_set(text: Column, chars: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def listed(texts: pa.Array) -> pa.Array:
-        sets = list(_sets(texts, chars))
-        return _lists(sets, np.fromiter(map(len, sets), np.int64))
-
-    return listed(text)
-
-
-def bitmap(text: Column, chars: int, cells: int) -> Column:
-    """So many 64-bit ``cells``, in which each shingle sets one bit."""
-
-    @F.arrow_udf("array<bigint>")
-    def marked(texts: pa.Array) -> pa.Array:
-        parts = []
-        for hashes, offsets in _hashed(texts, chars):
-            parts.append(np.zeros(cells * (len(offsets) - 1), np.uint64))
-            firsts = np.repeat(np.arange(0, len(parts[-1]), cells), np.diff(offsets))
-            np.bitwise_or.at(parts[-1], firsts + ((hashes >> 6) % cells).view(np.int64), 1 << (hashes & 63))
-        return _lists(parts, np.full(len(texts), cells))
-
-    return marked(text)
-
-
-def _hashed(texts: pa.Array, chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of all shingles of a few texts at a time, with their offsets."""
-    for batch in by_size([pa.record_batch({"text": texts})], "text", _BYTES_AT_ONCE):
-        padded = pc.utf8_rpad(batch["text"], chars, "\n")
-        code_points = np.frombuffer("".join(padded.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
-        lengths = pc.utf8_length(padded).to_numpy()
-        across_texts = np.cumsum(lengths)[:-1, None] - np.arange(1, chars)
-        yield np.delete(window_hashes(code_points, chars), across_texts.ravel()), offsets_of(lengths - chars + 1)
-
-
-def _sets(texts: pa.Array, chars: int) -> Iterator[np.ndarray]:
-    for hashes, offsets in _hashed(texts, chars):
-        yield from (_distinct(hashes[start:stop]) for start, stop in pairwise(offsets))
-
-
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    ordered = np.sort(hashes)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
-
-
-def _lists(parts: list[np.ndarray], lengths: np.ndarray) -> pa.ListArray:
-    values = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
-    return pa.ListArray.from_arrays(offsets_of(lengths), values)
+    chance = random.Random(0)
+    factors = {f"minimum_{number}": int(chance.random() * 2**31) | 1 for number in range(bands * rows)}
+    minima = [
+        F.expr(f"min(least({', '.join(f'{name} * {factor}' for name in _HASHES)})) AS {minimum}")
+        for minimum, factor in factors.items()
+    ]
+    halves = [f"int(shiftright({name}, 32)) AS {name}" for name in _HASHES]
+    hashed = _hashed(texts, chars)
+    # The products are meant to wrap around. An expression keeps the mode under which it was built.
+    with settings(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        signed = hashed.selectExpr(key, "at", *halves).groupBy(key).agg(F.expr("count_if(at = 1) AS copies"), *minima)
+    names = list(factors)
+    buckets = [F.xxhash64(F.lit(first), *names[first : first + rows]) for first in range(0, len(names), rows)]
+    return signed.select(key, "copies", F.array(*buckets).alias("buckets"))
+
+
+def jaccard(pairs: DataFrame, keys: list[str], chars: int) -> DataFrame:
+    """Per ``keys``, the ``similarity`` of the texts ``one`` and ``other``: shingles in both over those in either."""
+    sides = pairs.select(*keys, F.posexplode(F.array("one", "other")).alias("side", "text"))
+    hashes = [_collected(F.when(F.col("side") == side, F.col("hashes"))) for side in (0, 1)]
+    both = _packed(sides, chars).groupBy(*keys).agg(hashes[0].alias("one"), hashes[1].alias("other"))
+    return both.selectExpr(*keys, "size(array_intersect(one, other)) / size(array_union(one, other)) AS similarity")
+
+
+def sets(texts: DataFrame, keys: list[str], chars: int) -> DataFrame:
+    """Per ``keys`` of a ``text``, its distinct ``shingles``."""
+    return _packed(texts, chars).groupBy(*keys).agg(F.array_distinct(_collected(F.col("hashes"))).alias("shingles"))
+
+
+def bitmaps(texts: DataFrame, keys: list[str], chars: int, cells: int) -> DataFrame:
+    """Per ``keys`` of a ``text``, a ``bitmap`` of so many 64-bit ``cells``, in which each shingle sets one bit."""
+
+    def in_order(filled: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda cell: F.coalesce(filled[cell], F.lit(0)))
+
+    each = _hashed(texts, chars).select(*keys, F.explode(F.array(*_HASHES)).alias("shingle"))
+    by_cell = each.groupBy(*keys, F.expr(f"int(shiftrightunsigned(shingle, 6) % {cells}) AS cell"))
+    marked = by_cell.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
+    bitmap = let(F.map_from_entries(F.collect_list(F.struct("cell", "bits"))), in_order)
+    return marked.groupBy(*keys).agg(bitmap.alias("bitmap"))
+
+
+def _hashed(texts: DataFrame, chars: int) -> DataFrame:
+    """Replace ``text`` by rows of its shingles' hashes from byte ``at`` on, the last row filled up with repeats."""
+    # In UTF-32 a character is found by its offset, without counting up to it.
+    wide = texts.withColumn("text", F.coalesce(F.encode("text", "UTF-32"), F.lit(b"")))
+    wide = wide.withColumn("last", F.greatest(F.length("text") - 4 * chars + 1, F.lit(1)))
+    wide = wide.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(_HASHES)))))
+    hashes = [
+        f"xxhash64(substring(text, least(at + {4 * place}, last), {4 * chars})) AS {name}"
+        for place, name in enumerate(_HASHES)
+    ]
+    return wide.selectExpr(*texts.drop("text").columns, "at", *hashes)
+
+
+def _packed(texts: DataFrame, chars: int) -> DataFrame:
+    """``_hashed`` rows with one array of ``hashes``, which is far cheaper to collect than the columns."""
+    return _hashed(texts, chars).withColumn("hashes", F.array(*_HASHES)).drop("at", *_HASHES)
+
+
+def _collected(hashes: Column) -> Column:
+    return F.flatten(F.collect_list(hashes))

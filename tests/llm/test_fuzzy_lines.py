@@ -1,13 +1,16 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
 import random
+import re
 from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
 
-from sidelined.llm import queries
+from sidelined.llm import corpus, queries
 from sidelined.llm.fuzzy_lines import LineLikeness, remove_similar_lines
+from sidelined.llm.shingles import jaccard
+from sidelined.storage import materialize
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, texts_of
 from tests.llm.plain import smallest_reachable, words
 
@@ -80,5 +83,29 @@ def test_the_query_equals_brute_force_on_the_sample(spark, small_dir, sample_tex
     assert places_removed(by_id(queries.fuzzy_line_dedup(spark, small_dir))) == removed_lines(sample_texts)
 
 
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
+    def explained(step):
+        step.explain()
+        return materialize(step)
+
+    monkeypatch.setattr(corpus, "materialize", explained)
+    rows = [(number, edited(prose(1, 30), number, number % 5)) for number in range(30)]
+    before = spark.conf.getAll
+    explained(remove_similar_lines(frame(spark, rows), crowd=2))
+    plans = capsys.readouterr().out
+    assert not re.search("EvalPython|InArrow|InPandas", plans)
+    assert all(f"{column}#" in plans for column in ("buckets", "bitmap", "shingles"))
+    assert spark.conf.getAll == before
+
+
+def test_similarity_is_exact_at_every_length(spark):
+    # Made-up text with characters of one to four bytes, and so few of them that shingles repeat.
+    text = "".join(random.Random(0).choices("aé字😀", weights=[9, 1, 1, 1], k=150))
+    pairs = [(length, text[:length], text[length // 9 : length + length % 3]) for length in range(1, 150)]
+    compared = jaccard(spark.createDataFrame(pairs, "pair int, one string, other string"), ["pair"], 7)
+    sets = {pair: (shingles(one), shingles(other)) for pair, one, other in pairs}
+    assert dict(compared.collect()) == {pair: len(a & b) / len(a | b) for pair, (a, b) in sets.items()}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(frame(spark, [])).collect() == []
