@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidelined.llm import shingles
-from sidelined.llm.corpus import documents, stored, without_lines
+from sidelined.llm.corpus import documents, let, stored
 from sidelined.llm.union_find import roots
 from sidelined.operators.joins import lookup
 from sidelined.session import settings, unless_set
@@ -60,46 +60,74 @@ def remove_similar_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness(
     """
     docs = documents(docs)
     with settings(docs.sparkSession, unless_set(docs.sparkSession, _STEP_SETTINGS)):
-        surplus = _surplus_lines(docs, likeness, crowd)
-    numbers = F.coalesce("numbers", F.array())
-    return docs.join(surplus, "doc_id", "left").select(
-        "doc_id",
-        F.size(numbers).cast("bigint").alias("n_removed"),
-        numbers.alias("removed_lines"),
-        without_lines(F.col("text"), F.col("numbers")).alias("text"),
-    )
-
-
-def _surplus_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
-    """Per document, the ``numbers`` of its lines that are not the first of their component."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    lines = lines.withColumn("line", F.xxhash64("text"))
-    signed = stored(_signed(lines, likeness))
-    placed = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
+        kept = _kept_lines(docs, likeness, crowd)
+    cut = _cut_to(F.col("text"), F.coalesce("kept", F.array())).alias("cut")
+    cuts = docs.join(kept, "doc_id", "left").select("doc_id", cut)
+    return cuts.select("doc_id", F.size("cut.removed_lines").cast("bigint").alias("n_removed"), "cut.*")
+
+
+def _cut_to(text: Column, kept: Column) -> Column:
+    """The ``removed_lines``, which have a word but not a ``kept`` number, and the ``text`` that is left."""
+
+    def cut(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+
+        def without(removed: Column) -> Column:
+            rest = F.array_join(F.transform(F.array_except(numbers, removed), lambda number: lines[number]), "\n")
+            left = F.when(F.size(removed) > 0, rest).otherwise(text)
+            return F.struct(removed.alias("removed_lines"), left.alias("text"))
+
+        return let(F.filter(F.array_except(numbers, kept), lambda number: _has_word(lines[number])), without)
+
+    return let(F.split(text, "\n"), cut)
+
+
+def _kept_lines(docs: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
+    """Per document, as ``kept``, the numbers of its lines that have a word and are the first of their component."""
+    signed = stored(_signed(docs, likeness))
+    placed = signed.select("line", F.explode("buckets").alias("bucket"))
     shared = stored(placed.groupBy("bucket").count().where("count > 1"))
-    members = stored(placed.join(shared, "bucket"))
+    members = stored(placed.join(shared, "bucket").join(signed.drop("buckets"), "line"))
 
-    # Only a line that repeats or shares a bucket can go, and only the latter is ever compared.
-    suspects = members.select("line").union(signed.where("copies > 1").select("line")).distinct()
-    occurrences = stored(lines.join(suspects, "line", "left_semi"))
-    release(signed, shared)
-    texts = occurrences.select("line", "text").dropDuplicates(["line"])
-    texts = stored(texts.join(members.select("line").distinct(), "line"))
-    grouped = _with_component(occurrences.drop("text"), _similar_roots(members, texts, likeness, crowd))
+    # Only a line that shares a bucket is ever compared, or can lose its first occurrence.
+    compared = members.select("line", "doc_id", "number").distinct()
+    texts = stored(_texts(docs, compared))
+    grouped = _with_component(compared, _similar_roots(members.drop("doc_id", "number"), texts, likeness, crowd))
 
     place = F.struct("doc_id", "number")
     keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
-    surplus = lookup(grouped, keepers, ["component"]).where(place != F.col("keeper"))
-    removed = stored(surplus.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("numbers")))
-    release(members, occurrences, texts)
-    # Repeated lines are in a fixed share of all documents, so this table is never one to broadcast.
-    return removed.hint("merge")
+    surplus = lookup(grouped, keepers, ["component"]).where(place != F.col("keeper")).select("doc_id", "number")
+    marked = signed.select("doc_id", "number").unionByName(surplus.toDF("doc_id", "surplus"), allowMissingColumns=True)
+    numbers = F.array_except(F.collect_list("number"), F.collect_list("surplus"))
+    # A document's lines lie in many tasks, so collecting them before the shuffle would only wrap each in a list.
+    kept = stored(marked.repartition("doc_id").groupBy("doc_id").agg(numbers.alias("kept")))
+    release(signed, shared, members, texts)
+    # Nearly every document keeps a line, so this table is never one to broadcast.
+    return kept.hint("merge")
+
+
+def _has_word(text: Column) -> Column:
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
+
+
+def _signed(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each distinct ``line`` that has a word, with its ``copies``, ``buckets`` and first ``doc_id`` and ``number``.
+
+    Copies are folded first, so a line is signed once, and by one task: its minima are never shuffled.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    by_line = lines.where(_has_word(F.col("text"))).groupBy(F.xxhash64("text").alias("line"))
+    folded = by_line.agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "number", "text")).alias("first"))
+    firsts, keys = folded.select("line", "copies", "first.*"), ["line", "copies", "doc_id", "number"]
+    return shingles.band_keys(firsts, keys, likeness.shingle_chars, likeness.bands, likeness.band_rows)
 
 
-def _signed(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each distinct ``line`` that has a word, with its ``copies`` and ``buckets``. No text is shuffled for this."""
-    filled = lines.where((F.ascii("text") > ord(" ")) | F.col("text").rlike(r"\S"))
-    return shingles.band_keys(filled, "line", likeness.shingle_chars, likeness.bands, likeness.band_rows)
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``line`` and ``text`` at each ``doc_id`` and ``number``."""
+    wanted = places.groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
+    picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number]))
+    texts = docs.join(wanted, "doc_id").select(F.explode(picked).alias("text"))
+    return texts.select(F.xxhash64("text").alias("line"), "text")
 
 
 def _similar_roots(members: DataFrame, texts: DataFrame, likeness: LineLikeness, crowd: int) -> DataFrame:
@@ -122,8 +150,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: LineLikeness) -> Dat
     """Those of the pairs of different lines, as ``a`` and ``b``, whose Jaccard similarity reaches the threshold."""
     pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")).distinct()
     read = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    compared = shingles.jaccard(read, ["a", "b"], likeness.shingle_chars)
-    return compared.where(F.col("similarity") >= likeness.threshold).select("a", "b")
+    return shingles.jaccard(read, ["a", "b"], likeness.shingle_chars, likeness.threshold).select("a", "b")
 
 
 def _overlap_needed(both_sizes: Column, threshold: float) -> Column:

@@ -1,8 +1,8 @@
 """Signatures, sets and bitmaps of the character shingles of non-empty texts, in DataFrame operations alone.
 
 A shingle is a run of so many code points, identified by a 64-bit hash. A shorter text is one shingle.
-The hashes of a text are laid out in rows of columns and then aggregated: Spark compiles that form,
-whereas it interprets a function over an array, at ten times the cost.
+For signatures, the hashes of a text are laid out in rows of columns and then aggregated: Spark compiles
+that form, whereas it would interpret a function over an array once for every minimum.
 """
 
 from __future__ import annotations
@@ -13,75 +13,94 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.llm.corpus import let
+from sidelined.operators.rows import with_required
 from sidelined.session import settings
 
 # With twice as many to a row, the generated method is too long for the JVM to compile.
 _HASHES = [f"hash_{place}" for place in range(32)]
+_CHAR_BYTES = 4
+# A shingle is no likelier to have this hash than that of another shingle.
+_SEPARATOR = 0
 
 
-def band_keys(texts: DataFrame, key: str, chars: int, bands: int, rows: int) -> DataFrame:
-    """Per ``key`` of a ``text``: its ``copies``, and as ``buckets`` a hash of each band of ``rows`` MinHash values."""
+def band_keys(texts: DataFrame, keys: list[str], chars: int, bands: int, rows: int) -> DataFrame:
+    """Per ``keys`` of a ``text``, its ``buckets``: a hash of each band of ``rows`` MinHash values."""
     # Unrelated odd factors give unrelated orders. Flipping bits would not: the same few leading bits of a
     # short text's hashes would decide every minimum.
     chance = random.Random(0)
     factors = {f"minimum_{number}": int(chance.random() * 2**31) | 1 for number in range(bands * rows)}
-    minima = [
-        F.expr(f"min(least({', '.join(f'{name} * {factor}' for name in _HASHES)})) AS {minimum}")
-        for minimum, factor in factors.items()
-    ]
-    halves = [f"int(shiftright({name}, 32)) AS {name}" for name in _HASHES]
-    hashed = _hashed(texts, chars)
+    # Spark computes each repeated half once and shares it. As columns, all would be copied to every minimum.
+    halves = [f"int(shiftright({name}, 32))" for name in _HASHES]
+    hashed = _hashed(texts, chars, _HASHES)
     # The products are meant to wrap around. An expression keeps the mode under which it was built.
     with settings(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        signed = hashed.selectExpr(key, "at", *halves).groupBy(key).agg(F.expr("count_if(at = 1) AS copies"), *minima)
+        minima = [
+            F.expr(f"min(least({', '.join(f'{half} * {factor}' for half in halves)})) AS {minimum}")
+            for minimum, factor in factors.items()
+        ]
+        signed = hashed.groupBy(*keys).agg(*minima)
     names = list(factors)
     buckets = [F.xxhash64(F.lit(first), *names[first : first + rows]) for first in range(0, len(names), rows)]
-    return signed.select(key, "copies", F.array(*buckets).alias("buckets"))
+    return signed.select(*keys, F.array(*buckets).alias("buckets"))
 
 
-def jaccard(pairs: DataFrame, keys: list[str], chars: int) -> DataFrame:
-    """Per ``keys``, the ``similarity`` of the texts ``one`` and ``other``: shingles in both over those in either."""
-    sides = pairs.select(*keys, F.posexplode(F.array("one", "other")).alias("side", "text"))
-    hashes = [_collected(F.when(F.col("side") == side, F.col("hashes"))) for side in (0, 1)]
-    both = _packed(sides, chars).groupBy(*keys).agg(hashes[0].alias("one"), hashes[1].alias("other"))
-    return both.selectExpr(*keys, "size(array_intersect(one, other)) / size(array_union(one, other)) AS similarity")
+def jaccard(pairs: DataFrame, keys: list[str], chars: int, at_least: float = 0.0) -> DataFrame:
+    """Per ``keys``, the ``similarity`` of the texts ``one`` and ``other``: shingles in both over those in either.
+
+    Only pairs that are ``at_least`` so similar are returned.
+    """
+    both = pairs.select(*keys, *[_all_hashes(text, chars).alias(text) for text in ("one", "other")])
+    # A union keeps the order of first occurrence, so the separator's place counts the shingles of ``one``.
+    united = both.withColumn("united", F.array_union(F.array_append("one", F.lit(_SEPARATOR).cast("bigint")), "other"))
+    in_either = F.size("united") - 1
+    only_in_other = F.size("united") - F.array_position("united", _SEPARATOR)
+    # Counted with repeats, the shingles of ``other`` bound the similarity without a second set being built.
+    bound, exact = ((F.size(other) - only_in_other) / in_either for other in ("other", F.array_distinct("other")))
+    compared = with_required(united, "similarity", F.when(bound >= at_least, exact))
+    return compared.select(*keys, "similarity").where(F.col("similarity") >= at_least)
 
 
 def sets(texts: DataFrame, keys: list[str], chars: int) -> DataFrame:
     """Per ``keys`` of a ``text``, its distinct ``shingles``."""
-    return _packed(texts, chars).groupBy(*keys).agg(F.array_distinct(_collected(F.col("hashes"))).alias("shingles"))
+    return texts.select(*keys, F.array_distinct(_all_hashes("text", chars)).alias("shingles"))
 
 
 def bitmaps(texts: DataFrame, keys: list[str], chars: int, cells: int) -> DataFrame:
     """Per ``keys`` of a ``text``, a ``bitmap`` of so many 64-bit ``cells``, in which each shingle sets one bit."""
-
-    def in_order(filled: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda cell: F.coalesce(filled[cell], F.lit(0)))
-
-    each = _hashed(texts, chars).select(*keys, F.explode(F.array(*_HASHES)).alias("shingle"))
+    each = _hashed(texts, chars, ["shingle"])
     by_cell = each.groupBy(*keys, F.expr(f"int(shiftrightunsigned(shingle, 6) % {cells}) AS cell"))
     marked = by_cell.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
-    bitmap = let(F.map_from_entries(F.collect_list(F.struct("cell", "bits"))), in_order)
+    bitmap = F.array(*[F.expr(f"bit_or(if(cell = {cell}, bits, 0L))") for cell in range(cells)])
     return marked.groupBy(*keys).agg(bitmap.alias("bitmap"))
 
 
-def _hashed(texts: DataFrame, chars: int) -> DataFrame:
-    """Replace ``text`` by rows of its shingles' hashes from byte ``at`` on, the last row filled up with repeats."""
-    # In UTF-32 a character is found by its offset, without counting up to it.
-    wide = texts.withColumn("text", F.coalesce(F.encode("text", "UTF-32"), F.lit(b"")))
-    wide = wide.withColumn("last", F.greatest(F.length("text") - 4 * chars + 1, F.lit(1)))
-    wide = wide.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * len(_HASHES)))))
-    hashes = [
-        f"xxhash64(substring(text, least(at + {4 * place}, last), {4 * chars})) AS {name}"
-        for place, name in enumerate(_HASHES)
-    ]
-    return wide.selectExpr(*texts.drop("text").columns, "at", *hashes)
+def _hashed(texts: DataFrame, chars: int, names: list[str]) -> DataFrame:
+    """Replace ``text`` by rows of its shingles' hashes under the ``names``, the last row filled up with repeats."""
+    wide = texts.withColumn("text", _fixed_width("text")).withColumn("last", _last_start(F.col("text"), chars))
+    wide = wide.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_CHAR_BYTES * len(names)))))
+    starts = [F.expr(f"least(at + {_CHAR_BYTES * place}, last)") for place in range(len(names))]
+    hashes = [_hash_at(F.col("text"), start, chars).alias(name) for start, name in zip(starts, names)]
+    return wide.select(*texts.drop("text").columns, *hashes)
+
+
+def _all_hashes(text: str, chars: int) -> Column:
+    """The hashes of all shingles in the column ``text``, repeats included."""
+
+    def hashes(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(wide, chars), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: _hash_at(wide, start, chars))
+
+    return let(_fixed_width(text), hashes)
+
+
+def _fixed_width(text: str) -> Column:
+    """In UTF-32 a character is found by its offset, without counting up to it."""
+    return F.coalesce(F.encode(text, "UTF-32"), F.lit(b""))
 
 
-def _packed(texts: DataFrame, chars: int) -> DataFrame:
-    """``_hashed`` rows with one array of ``hashes``, which is far cheaper to collect than the columns."""
-    return _hashed(texts, chars).withColumn("hashes", F.array(*_HASHES)).drop("at", *_HASHES)
+def _last_start(wide: Column, chars: int) -> Column:
+    return F.greatest(F.length(wide) - _CHAR_BYTES * chars + 1, F.lit(1))
 
 
-def _collected(hashes: Column) -> Column:
-    return F.flatten(F.collect_list(hashes))
+def _hash_at(wide: Column, start: Column, chars: int) -> Column:
+    return F.xxhash64(F.substring(wide, start, F.lit(_CHAR_BYTES * chars)))

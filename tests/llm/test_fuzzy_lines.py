@@ -2,17 +2,18 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import pytest
 
 from sidelined.llm import corpus, queries
 from sidelined.llm.fuzzy_lines import LineLikeness, remove_similar_lines
-from sidelined.llm.shingles import jaccard
+from sidelined.llm.shingles import band_keys, jaccard
 from sidelined.storage import materialize
 from tests.llm.corpora import by_id, edited, frame, odd_rows, prose, texts_of
 from tests.llm.plain import smallest_reachable, words
+from tests.support.measures import shuffles
 
 
 def shingles(line):
@@ -107,5 +108,33 @@ def test_similarity_is_exact_at_every_length(spark):
     assert dict(compared.collect()) == {pair: len(a & b) / len(a | b) for pair, (a, b) in sets.items()}
 
 
+def test_copies_are_signed_once_and_no_minima_are_shuffled(spark, monkeypatch):
+    seen = {}
+
+    def watched(texts, *arguments):
+        signed = band_keys(texts, *arguments)
+        seen.update(texts=sorted(row.text for row in texts.collect()), shuffles=shuffles(signed))
+        return signed
+
+    monkeypatch.setattr("sidelined.llm.shingles.band_keys", watched)
+    footer, bodies = prose(0, 12), [prose(number, 12) for number in range(1, 21)]
+    rows = [(number, f"{footer}\n{body}\n \n{footer}") for number, body in enumerate(bodies)]
+    assert places_removed(by_id(remove_similar_lines(frame(spark, rows)))) == removed_lines(dict(rows))
+    assert seen["texts"] == sorted([footer, *bodies])
+    assert len(seen["shuffles"]) == len(shuffles(frame(spark, rows))) + 1
+    assert all(len(columns) < 10 for _, columns in seen["shuffles"])
+
+
+def test_a_least_similarity_loses_no_pair_whose_shingles_repeat(spark):
+    # Made-up text of two letters, so that shingles repeat, and a pair exactly at the threshold.
+    text = "".join(random.Random(1).choices("ab", k=120))
+    texts = [text[:length] * times for length in range(5, 120, 6) for times in (1, 3)] + ["abcdefghij", "abcdefghijk"]
+    pairs = [(pair, *both) for pair, both in enumerate(product(texts, texts))]
+    rows = spark.createDataFrame(pairs, "pair int, one string, other string")
+    alike = {pair for pair, one, other in pairs if are_alike(shingles(one), shingles(other))}
+    assert {row.pair for row in jaccard(rows, ["pair"], 7, at_least=0.8).collect()} == alike
+    assert len(texts) < len(alike) < len(pairs)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(frame(spark, [])).collect() == []
